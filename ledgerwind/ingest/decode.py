@@ -57,27 +57,31 @@ def well_formed_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     return split_fields(record_lines(lines, layout), layout.columns).where(F.col(MISCOUNTED).isNull())
 
 
-def decode_lines(
-    lines: DataFrame, layout: Layout, dates: DateRepair = DateRepair(), empty_as: str | None = ""
-) -> DataFrame:
-    """Add one typed column per field of `layout`, under its stored name, and `reject_reason`.
-
-    The reason is the first of "field_count", "number" and "date" that applies, and null for a good
-    line. A typed field that is empty or bad is null; an empty text field is `empty_as`.
-    """
+def reject_reason(layout: Layout, dates: DateRepair = DateRepair()) -> Column:
+    """For split lines, the first of "field_count", "number" and "date" that is wrong; null for a good line."""
     kinds = layout.typed_columns
-    values = {name: _typed(F.col(name), kind, dates) for name, kind in kinds.items()}
 
     def any_unreadable(names: list[str]) -> Column:
-        return reduce(or_, (F.col(name).isNotNull() & values[name].isNull() for name in names), F.lit(False))
+        unreadable = (F.col(name).isNotNull() & _typed(F.col(name), kinds[name], dates).isNull() for name in names)
+        return reduce(or_, unreadable, F.lit(False))
 
-    reason = (
+    return (
         F.when(F.col(MISCOUNTED).isNotNull(), "field_count")
         .when(any_unreadable([name for name in kinds if kinds[name] is not Kind.DATETIME]), "number")
         .when(any_unreadable([name for name in kinds if kinds[name] is Kind.DATETIME]), "date")
     )
-    decoded = split_fields(lines, layout.columns).withColumns({**values, REASON: reason})
-    return fill_empty_text(decoded, [name for name in layout.columns if name not in kinds], empty_as)
+
+
+def decode_lines(
+    lines: DataFrame, layout: Layout, dates: DateRepair = DateRepair(), empty_as: str | None = ""
+) -> DataFrame:
+    """Add one typed column per field of `layout`, under its stored name, and `reject_reason`.
+
+    A typed field that is empty or bad is null; an empty text field is `empty_as`.
+    """
+    values = {name: _typed(F.col(name), kind, dates) for name, kind in layout.typed_columns.items()}
+    decoded = split_fields(lines, layout.columns).withColumns({**values, REASON: reject_reason(layout, dates)})
+    return fill_empty_text(decoded, [name for name in layout.columns if name not in values], empty_as)
 
 
 def fill_empty_text(fields: DataFrame, columns: Sequence[str], empty_as: str | None = "") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,12 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) ->
     # Spark discovers partitions under one root at a time, but takes any number of flat roots at once.
     scans = ([flat] if flat else []) + [[path] for path in partitioned]
     return union_aligned(reader.parquet(*roots) for roots in scans)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows of a Parquet folder as a stream that follows new files, or those of a single file."""
+    if storage.is_file(spark, path):
+        # The file source takes only a folder or a glob, so a file is named by a glob that fits just it.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder or '.'}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)

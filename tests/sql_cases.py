@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL, with that SQL."""
 
 from ledgerwind.ingest import audits, audits_sql, configured, configured_sql, inferred, inferred_sql
+from ledgerwind.maintenance import partitions, partitions_sql, refresh, refresh_sql, versions, versions_sql
 from ledgerwind.plans import (
     anomalies,
     anomalies_sql,
@@ -16,7 +17,10 @@ from ledgerwind.plans import (
     profiles_sql,
     research,
     research_sql,
+    temperatures,
+    temperatures_sql,
 )
+from ledgerwind.streaming import jumps, jumps_sql, ledgers, ledgers_sql, records, records_sql, weather, weather_sql
 
 SQL_CASES = [
     (funding.payer_specialty_funding_merged, funding_sql.PAYER_SPECIALTY_FUNDING),
@@ -61,4 +65,30 @@ SQL_CASES = [
     (anomalies.double_reported_payments, anomalies_sql.DOUBLE_REPORTS),
     (anomalies.match_reversals, anomalies_sql.REVERSALS),
     (anomalies.payment_outliers, anomalies_sql.OUTLIERS),
+    (versions.latest_record_versions, versions_sql.LATEST_VERSIONS),
+    (versions.record_version_history, versions_sql.VERSION_HISTORY),
+    (versions.refresh_field_changes, versions_sql.FIELD_CHANGES),
+    (refresh.upsert_general_refresh, refresh_sql.MERGED_PAYMENTS),
+    (refresh.refresh_funding_totals, refresh_sql.TOTALS_BEFORE_AND_AFTER),
+    (partitions.reload_program_year, partitions_sql.YEARS_AFTER_RELOAD),
+    (partitions.compact_stream_archive, partitions_sql.ARCHIVE_HOURS),
+    (records.publish_lines, records_sql.PUBLISHED_LINES),
+    (records.stream_csv_to_json, records_sql.TYPED_MESSAGES),
+    (records.stream_archive_orc, records_sql.ARCHIVED_MESSAGES),
+    (records.csv_replay_to_archive, records_sql.ARCHIVED_LINES),
+    (ledgers.stream_payer_totals, ledgers_sql.PAYER_TOTALS),
+    (ledgers.stream_topic_health, ledgers_sql.TOPIC_HEALTH),
+    (ledgers.stream_upsert_records, ledgers_sql.NEWEST_RECORDS),
+    (ledgers.stream_drop_redeliveries, ledgers_sql.FIRST_DELIVERIES),
+    (ledgers.stream_flag_against_history, ledgers_sql.HISTORY_FLAGS),
+    (weather.shape_observations, weather_sql.OBSERVATIONS),
+    (weather.stream_hourly_average, weather_sql.HOURLY_AVERAGES),
+    (weather.stream_hourly_average_resumed, weather_sql.HOURLY_AVERAGES_DAY_BY_DAY),
+    (weather.responses_to_hourly_average, weather_sql.HOURLY_RESPONSE_AVERAGES),
+    (weather.stream_sliding_temperature, weather_sql.MOVING_RANGES),
+    (weather.stream_feed_sessions, weather_sql.FEED_SESSIONS),
+    (weather.stream_cross_check_feeds, weather_sql.COMPARED_FEEDS),
+    (jumps.stream_temperature_jumps, jumps_sql.JUMPS),
+    (temperatures.daily_temperature_summary, temperatures_sql.DAILY_SUMMARY),
+    (temperatures.hourly_temperature_filled, temperatures_sql.REGULAR_HOURS),
 ]
