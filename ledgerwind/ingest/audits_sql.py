@@ -1,6 +1,6 @@
 """The checks on raw lines in DuckDB SQL."""
 
-from ledgerwind.ingest.decode_sql import ALL_LINES, PLAIN_DECIMAL
+from ledgerwind.ingest.decode_sql import ALL_LINES, SCIENTIFIC
 from ledgerwind.layouts import LAYOUTS
 
 FAILING_LINES = f"SELECT dataset, line_id, source_file, reason FROM {ALL_LINES} WHERE reason IS NOT NULL"
@@ -28,7 +28,7 @@ SELECT dataset, layout, field_pos, field_name,
        CASE WHEN count(cell) = 0 THEN 'string'
             WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS INT) IS NOT NULL) THEN 'int'
             WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(cell, '{PLAIN_DECIMAL}([eE][+-]?[0-9]+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(cell, '{SCIENTIFIC}')) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(cell) AS n_values
 FROM names LEFT JOIN (SELECT * FROM cells WHERE cell <> '') USING (dataset, layout, field_pos)

@@ -149,6 +149,16 @@ def ingest_csv_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(stored, "record_id", "payer_id", PROGRAM_YEAR, payment_count, "amount", "paid_on", "payer", MISCOUNTED)
 
 
+def ingest_csv_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the research files with only two typed positions: the amount as a float, and the date."""
+    folder = new_folder(spark, "ingest")
+    kinds = {"Total_Amount_of_Payment_USDollars": Kind.FLOAT, "Date_of_Payment": Kind.DATETIME}
+    target = {"output_path": f"{folder}/research", "rejects_path": f"{folder}/rejects"}
+    entries = {name: describe_layout(Layout(layout.fields, kinds)) | target for name, layout in LAYOUTS["research"].items()}
+    _load_landed(spark, data_dir, "research", entries)
+    return pick(read_parquet(spark, target["output_path"]), *_TYPED_COLUMNS, "payer", "study")
+
+
 def csv_to_combined_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the general and the research files, then report their combined funding from the datasets."""
     folder = new_folder(spark, "ingest")

@@ -25,6 +25,13 @@ UNION ALL BY NAME
 SELECT line_text AS corrupt_line FROM lines WHERE miscounted
 """
 
+RESEARCH_WITH_FLOAT_AMOUNTS = f"""
+SELECT record_id, program_year, float_amount AS amount, paid_on, payer_name AS payer, name_of_study AS study
+FROM {RESEARCH_LINES}
+WHERE NOT miscounted AND (total_amount_of_payment_usdollars = '' OR float_amount IS NOT NULL)
+  AND date_outcome NOT IN ('unreadable', 'impossible')
+"""
+
 
 def _loaded_totals(lines: str) -> str:
     return f"""(SELECT physician_specialty AS specialty, year, sum(amount) AS amount

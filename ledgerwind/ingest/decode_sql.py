@@ -3,6 +3,7 @@
 from ledgerwind.layouts import LAYOUTS, Layout
 
 PLAIN_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+SCIENTIFIC = PLAIN_DECIMAL + "([eE][+-]?[0-9]+)?"
 
 _FIELDS = """list_transform(
     regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
@@ -41,11 +42,12 @@ def typed_sql(split: str) -> str:
              THEN 'number' ELSE message_reason END AS reason
     FROM (
         SELECT *, {digits_sql('record_id', 'BIGINT')} AS id, {digits_sql('program_year', 'INT')} AS year,
-            {money_sql("replace(total_amount_of_payment_usdollars, ',', '')")} AS amount,
+            replace(total_amount_of_payment_usdollars, ',', '') AS number, {money_sql('number')} AS amount,
+            CASE WHEN regexp_full_match(number, '{SCIENTIFIC}') THEN TRY_CAST(number AS FLOAT) END AS float_amount,
             contains(date_of_payment, '-') AS dashed,
             list_transform(string_split(date_of_payment, if(dashed, '-', '/')), lambda p: TRY_CAST(p AS INT)) AS parts,
             TRY(make_date(parts[3], parts[if(dashed, 2, 1)], parts[if(dashed, 1, 2)])) AS written_day,
-            CASE WHEN date_of_payment = '' THEN 'empty'
+            CASE WHEN coalesce(date_of_payment, '') = '' THEN 'empty'
                  WHEN NOT regexp_full_match(date_of_payment, '[0-9]+-[0-9]+-[0-9]+|[0-9]+/[0-9]+/[0-9]+')
                      THEN 'unreadable'
                  WHEN coalesce(parts[3], 0) NOT BETWEEN 2013 AND 2017 THEN 'replaced'

@@ -43,12 +43,12 @@ RESEARCH_TEAM_FUNDING = f"""
 SELECT hospital_name, pi1, pi2, pi3, pi4, pi5, sum(amount)::DOUBLE AS total FROM {RESEARCH} GROUP BY ALL
 """
 
-_YEAR_TOTALS = ", ".join(
+YEAR_TOTALS = ", ".join(
     f"(sum(amount) FILTER (program_year = {year}))::DOUBLE AS total_{year}" for year in range(2013, 2018)
 )
 
 RESEARCH_SPECIALTY_BY_YEAR = f"""
-SELECT specialty, sum(amount)::DOUBLE AS total_all_years, {_YEAR_TOTALS} FROM {RESEARCH} GROUP BY ALL
+SELECT specialty, sum(amount)::DOUBLE AS total_all_years, {YEAR_TOTALS} FROM {RESEARCH} GROUP BY ALL
 """
 
 MONTHLY_SHARE_OF_YEAR = f"""

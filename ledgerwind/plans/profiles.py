@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
 from ledgerwind.layouts import LAYOUTS
-from ledgerwind.operators.reshape import union_labelled
+from ledgerwind.operators.reshape import union_aligned, union_labelled
+from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, field
 from ledgerwind.sources.datasets import dataset_paths, read_merged
 
 
@@ -32,6 +33,22 @@ def layout_profile(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return profile.select("column_name", *presence, "n_null", "n_empty", "n_filled")
 
 
+def union_control_figures(layouts: Iterable[DataFrame]) -> DataFrame:
+    """Combine layouts whose columns may differ in type and order, and count what arrived per year and payer."""
+    return (
+        union_aligned(layouts)
+        .groupBy(PROGRAM_YEAR, field("payer").alias("payer"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(AMOUNT).alias("n_amounts"),
+            F.count("product_indicator").alias("n_v1_indicators"),
+            F.count("related_product_indicator").alias("n_v2_indicators"),
+            F.min(AMOUNT).alias("min_amount"),
+            F.max(AMOUNT).alias("max_amount"),
+        )
+    )
+
+
 def merged_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, empty and filled counts for every column of the merged general and research layouts."""
     profiles = {

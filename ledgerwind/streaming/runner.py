@@ -68,9 +68,15 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def catch_up(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+def catch_up(
+    rows: DataFrame,
+    settings: Mapping[str, str] | None = None,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Run a stream into a new working folder until nothing is waiting, and read what it appended."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stream")
-    wait_for(start(spark, to_files(rows, f"{folder}/out"), f"{folder}/checkpoint", None, settings))
-    return read_back(rows, f"{folder}/out")
+    writer = to_files(rows, f"{folder}/out", file_format, partition_by)
+    wait_for(start(spark, writer, f"{folder}/checkpoint", None, settings))
+    return read_back(rows, f"{folder}/out", file_format)

@@ -20,6 +20,7 @@ from ledgerwind.plans import (
     temperatures,
     temperatures_sql,
 )
+from ledgerwind.recipes import files, files_sql, streams, streams_sql, tables, tables_sql, values, values_sql
 from ledgerwind.streaming import jumps, jumps_sql, ledgers, ledgers_sql, records, records_sql, weather, weather_sql
 
 SQL_CASES = [
@@ -39,6 +40,7 @@ SQL_CASES = [
     (configured.ingest_general_csv, configured_sql.LOADED_GENERAL),
     (configured.ingest_research_csv, configured_sql.LOADED_RESEARCH),
     (configured.ingest_csv_flat, configured_sql.LENIENTLY_LOADED_GENERAL),
+    (configured.ingest_csv_configured, configured_sql.RESEARCH_WITH_FLOAT_AMOUNTS),
     (configured.csv_to_combined_funding, configured_sql.LOADED_COMBINED_FUNDING),
     (inferred.ingest_csv_inferred, inferred_sql.CONVERTED_GENERAL),
     (audits.validate_csv_lines, audits_sql.FAILING_LINES),
@@ -91,4 +93,45 @@ SQL_CASES = [
     (jumps.stream_temperature_jumps, jumps_sql.JUMPS),
     (temperatures.daily_temperature_summary, temperatures_sql.DAILY_SUMMARY),
     (temperatures.hourly_temperature_filled, temperatures_sql.REGULAR_HOURS),
+    (files.csv_with_inferred_types, files_sql.RESEARCH_FIELDS_AS_TEXT),
+    (files.text_files_by_line, files_sql.GENERAL_TEXT),
+    (files.flat_and_partitioned_roots, files_sql.RESEARCH_PAYMENTS),
+    (files.layouts_with_merged_schema, files_sql.MERGED_GENERAL),
+    (files.append_to_flat_dataset, files_sql.MERGED_RESEARCH),
+    (files.append_by_year, files_sql.MERGED_RESEARCH),
+    (files.rewrite_as_ten_files, files_sql.NEWER_GENERAL),
+    (files.report_in_one_json_file, files_sql.STATE_FUNDING),
+    (tables.payment_extract, tables_sql.PAYMENT_EXTRACT),
+    (tables.payments_of_one_year, tables_sql.PAYMENTS_OF_ONE_YEAR),
+    (tables.physicians_over_threshold, tables_sql.PHYSICIANS_OVER_THRESHOLD),
+    (tables.months_beside_totals, tables_sql.MONTHS_BESIDE_TOTALS),
+    (tables.general_beside_research, tables_sql.GENERAL_BESIDE_RESEARCH),
+    (tables.years_joined_side_by_side, tables_sql.YEARS_JOINED_SIDE_BY_SIDE),
+    (tables.funding_by_nature, tables_sql.FUNDING_BY_NATURE),
+    (tables.funding_by_month, tables_sql.FUNDING_BY_MONTH),
+    (tables.mean_temperatures, tables_sql.MEAN_TEMPERATURES),
+    (tables.yearly_shares_of_state, tables_sql.YEARLY_SHARES_OF_STATE),
+    (tables.payer_years_pivoted, tables_sql.PAYER_YEARS_PIVOTED),
+    (tables.best_funded_hospitals, tables_sql.BEST_FUNDED_HOSPITALS),
+    (tables.all_payments, tables_sql.ALL_PAYMENTS),
+    (tables.research_share, tables_sql.RESEARCH_SHARE),
+    (values.lines_without_headers, values_sql.LINES_WITHOUT_HEADERS),
+    (values.typed_csv_messages, values_sql.TYPED_CSV_MESSAGES),
+    (values.empty_fields, values_sql.EMPTY_FIELDS),
+    (values.weather_members, values_sql.WEATHER_MEMBERS),
+    (values.dates_in_two_formats, values_sql.DATES_IN_TWO_FORMATS),
+    (values.repaired_dates, values_sql.REPAIRED_DATES),
+    (values.local_broker_times, values_sql.LOCAL_BROKER_TIMES),
+    (values.event_times, values_sql.EVENT_TIMES),
+    (values.numbers_from_bytes, values_sql.NUMBERS_FROM_BYTES),
+    (values.payments_as_json, values_sql.PAYMENTS_AS_JSON),
+    (values.typed_json_messages, values_sql.TYPED_JSON_MESSAGES),
+    (streams.subscribe_to_topic, streams_sql.WEATHER_MESSAGES),
+    (streams.publish_stored_records, streams_sql.PUBLISHED_RECORDS),
+    (streams.raw_lines_to_orc, streams_sql.LINES_BY_MINUTE),
+    (streams.readings_to_json, streams_sql.READINGS_BY_DAY),
+    (streams.load_batch_by_batch, streams_sql.LOADED_MESSAGES),
+    (streams.readings_in_time, streams_sql.READINGS_IN_TIME),
+    (streams.hourly_traffic, streams_sql.HOURLY_TRAFFIC),
+    (streams.copy_across_restarts, streams_sql.CSV_TOPIC_LINES),
 ]
