@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from ledgerwind.functions.dates import DateRepair
-from ledgerwind.layouts import LAYOUTS, Kind, Layout
+from ledgerwind.layouts import NAMED_LAYOUTS, Kind, Layout
 from ledgerwind.payments import PROGRAM_YEAR
+from ledgerwind.sources import storage
 
 _SETTINGS = {
     "input_path",
@@ -78,6 +81,10 @@ class Load:
             raise ValueError("the cap on files must be positive")
 
 
+def read_config(spark: SparkSession, path: str) -> list[Load]:
+    return parse_config(storage.read_text(spark, path))
+
+
 def parse_config(text: str) -> list[Load]:
     """The loads of a configuration, in order. A mistake in any entry is reported before one runs."""
     loads = []
@@ -122,13 +129,10 @@ def _parse_entry(name: str, entry: Mapping[str, Any]) -> Load:
 
 
 def _parse_layout(entry: Mapping[str, Any]) -> Layout:
-    if "layout" in entry:
-        dataset, _, version = entry["layout"].partition("_")
-        if version not in LAYOUTS.get(dataset, {}):
-            raise ValueError(f"unknown layout {entry['layout']!r}")
-        base = LAYOUTS[dataset][version]
-    else:
+    if "layout" not in entry:
         base = Layout.from_header(entry["schema"])
+    elif (base := NAMED_LAYOUTS.get(entry["layout"])) is None:
+        raise ValueError(f"unknown layout {entry['layout']!r}")
     kinds = dict(base.kinds)
     for kind in Kind:
         for position in entry.get(f"{kind}_fields", ()):

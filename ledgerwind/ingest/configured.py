@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
-from ledgerwind.ingest.config import Load, Mode, OnError, describe_layout, parse_config
+from ledgerwind.ingest.config import Load, Mode, OnError, describe_layout, read_config
 from ledgerwind.ingest.decode import MISCOUNTED, REASON, carries_no_record, decode_lines
 from ledgerwind.layouts import LAYOUTS, Kind, Layout, merged_schema
 from ledgerwind.payments import PROGRAM_YEAR, pick
@@ -39,7 +39,7 @@ class LineCounts:
 
 def run_config(spark: SparkSession, config_path: str) -> dict[str, LineCounts]:
     """Run every entry of a JSON configuration, in order."""
-    return {load.name: run_load(spark, load) for load in parse_config(storage.read_text(spark, config_path))}
+    return {load.name: run_load(spark, load) for load in read_config(spark, config_path)}
 
 
 def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> LineCounts:
@@ -48,6 +48,8 @@ def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> Lin
     The lines are counted while the dataset is written. They are read a second time only if some
     were rejected, to set those aside. A strict load that meets a bad line adds nothing.
     """
+    if load.mode is not Mode.APPEND:
+        storage.ensure_apart(spark, [load.input_path], load.output_path)
     lines = read_lines(spark, load.input_path, line_end=load.line_end)
     decoded = decode_lines(lines, load.layout, load.dates, load.empty_as)
     skipped, bad = carries_no_record(load.layout, load.has_headers), F.col(REASON).isNotNull()

@@ -21,8 +21,9 @@ from ledgerwind.sources.files import CSV_DIALECT, LINE
 MISCOUNTED = "corrupt_line"
 REASON = "reject_reason"
 
-# The CSV parser fails the whole job on a line with more fields than this, so leave it ample room.
-_MOST_FIELDS = 1 << 20
+# Spark's CSV parser fails the whole job on a line with more than 20,480 fields. No shorter line can have that many.
+_SAFE_LINE_BYTES = 20_000
+_FIELD = '(?:"(?:[^"]++|"")*+)?[^,]*+'
 
 
 def carries_no_record(layout: Layout, has_headers: bool = True) -> Column:
@@ -44,12 +45,18 @@ def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     `corrupt_line` repeats the line if it has the wrong number of fields, and is null otherwise.
     """
     schema = ", ".join(f"{quoted(name)} string" for name in (*columns, MISCOUNTED))
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED, "maxColumns": str(_MOST_FIELDS)}
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED}
+    line, last = F.col(LINE), F.col(quoted(columns[-1]))
+    one_surplus_at_most = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns)}}}+", 0)
+    parsed = F.from_csv(F.when(F.octet_length(line) > _SAFE_LINE_BYTES, one_surplus_at_most).otherwise(line), schema, options)
     # As a generator, the parser runs once per line: Spark cannot copy it into the filters that follow.
-    fields = lines.select("*", F.inline_outer(F.array(F.from_csv(LINE, schema, options))))
-    # A quote that opens the last field at the very end of the line comes back as that field's text.
-    last = F.col(quoted(columns[-1]))
-    return fields.withColumn(columns[-1], F.when((last != '"') | ~F.col(LINE).endswith(',"'), last))
+    return lines.select("*", F.inline_outer(F.array(parsed))).withColumns(
+        {
+            MISCOUNTED: F.when(F.col(MISCOUNTED).isNotNull(), line),
+            # A quote that opens the last field at the very end of the line comes back as that field's text.
+            columns[-1]: F.when((last != '"') | ~line.endswith(',"'), last),
+        }
+    )
 
 
 def well_formed_fields(lines: DataFrame, layout: Layout) -> DataFrame:

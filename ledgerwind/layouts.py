@@ -200,4 +200,8 @@ LAYOUTS: dict[str, dict[str, Layout]] = {
     },
 }
 
+NAMED_LAYOUTS = {
+    f"{dataset}_{version}": layout for dataset, layouts in LAYOUTS.items() for version, layout in layouts.items()
+}
+
 RESEARCH_MESSAGE = Layout(LAYOUTS["research"]["v2"].fields, MESSAGE_KINDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,25 @@ from ledgerwind.operators.reshape import union_aligned, union_labelled
 from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, field
 from ledgerwind.sources.datasets import dataset_paths, read_merged
 
+_COLUMNS_PER_SCAN = 48
+
 
 def column_profile(frame: DataFrame) -> DataFrame:
-    """Per column, how many values are null, '' and anything else. One pass; no row is unpivoted."""
-    present = ", ".join(f"count({quoted(name)})" for name in frame.columns)
-    empty = ", ".join(f"count(IF({quoted(name)} = '', 1, NULL))" if kind == "string" else "0L" for name, kind in frame.dtypes)
-    counts = frame.selectExpr("count(*) AS n_rows", f"array({present}) AS present", f"array({empty}) AS empty")
-    return counts.select("*", F.posexplode(F.lit(frame.columns)).alias("at", "column_name")).selectExpr(
+    """Per column, how many values are null, '' and anything else.
+
+    Columns are counted in groups. From columnar files that still reads each value once, and it
+    keeps every scan narrow enough for Spark's batch reader and generated code.
+    """
+    return union_aligned(_count_values(frame, dict(group)) for group in batched(frame.dtypes, _COLUMNS_PER_SCAN))
+
+
+def _count_values(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    present = (f"count({quoted(name)})" for name in types)
+    empty = (f"count_if({quoted(name)} = '')" if kind == "string" else "0L" for name, kind in types.items())
+    counts = frame.selectExpr(
+        "count(*) AS n_rows", f"array({', '.join(present)}) AS present", f"array({', '.join(empty)}) AS empty"
+    )
+    return counts.select("*", F.posexplode(F.lit(list(types))).alias("at", "column_name")).selectExpr(
         "column_name", "n_rows - present[at] AS n_null", "empty[at] AS n_empty", "present[at] - empty[at] AS n_filled"
     )
 

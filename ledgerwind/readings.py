@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import parse_epoch_seconds
 from ledgerwind.functions.numbers import PLAIN_DECIMAL, SCIENTIFIC, matches
 from ledgerwind.functions.payloads import encode_object, parse_object
 from ledgerwind.operators.reshape import with_costly_column
+from ledgerwind.sources.files import spread_lone_file, stream_parquet
 
 # The zone whose calendar days the temperature reports use.
 LOCAL_ZONE = "Asia/Kolkata"
@@ -36,6 +37,12 @@ def complete_readings(messages: DataFrame) -> DataFrame:
     return readings_in_messages(messages).where(F.col("location").isNotNull() & F.col("temp_c").isNotNull())
 
 
+def landed_responses(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    """The weather service's responses that have landed at `path`."""
+    responses = stream_parquet(spark, path, RESPONSE_SCHEMA) if as_stream else spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    return spread_lone_file(responses, path, "response_id")
+
+
 def readings_in_responses(responses: DataFrame) -> DataFrame:
     """The reading of each response whose current temperature is a number or a quoted plain decimal."""
     written = F.to_json(parse_object(F.col("response_body"), _RESPONSE_MEMBERS).current_observation.condition.temperature)

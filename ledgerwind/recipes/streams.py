@@ -20,14 +20,14 @@ from ledgerwind.sources.topics import FolderTopic, stored_topic
 from ledgerwind.streaming.codec import as_lines, decode_records, encode_records
 from ledgerwind.streaming.records import ARCHIVE_PARTITIONS
 from ledgerwind.streaming.replay import deliver_in_turn
-from ledgerwind.streaming.runner import catch_up, start, to_files, wait_for
+from ledgerwind.streaming.runner import catch_up, start, start_appending, wait_for
 from ledgerwind.streaming.weather import DATE_PARTITIONS, LATENESS
 from ledgerwind.workspace import new_folder
 
 
 def subscribe_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather topic and keep each message's id, broker time and text."""
-    return catch_up(as_lines(stored_topic(data_dir, "weather_topic").stream(spark)))
+    return catch_up(as_lines(stored_topic(data_dir, "weather_topic", spread=False).stream(spark)))
 
 
 def publish_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def publish_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_lines_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the CSV topic's lines undecoded, as ORC partitioned by broker minute."""
-    lines = as_lines(stored_topic(data_dir, "research_csv_topic").stream(spark))
+    lines = as_lines(stored_topic(data_dir, "research_csv_topic", spread=False).stream(spark))
     dated = lines.withColumns(calendar_parts("broker_ts", ARCHIVE_PARTITIONS))
-    return catch_up(dated, file_format="orc", partition_by=ARCHIVE_PARTITIONS)
+    return catch_up(dated.hint("rebalance", *ARCHIVE_PARTITIONS), file_format="orc", partition_by=ARCHIVE_PARTITIONS)
 
 
 def readings_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,13 @@ def _restart_each_day(spark: SparkSession, data_dir: str, transform: Callable[[D
     folder = new_folder(spark, "stream")
     for topic in deliver_in_turn(stored_topic(data_dir, name).read(spark), date_in("broker_ts")):
         rows = transform(topic.stream(spark))
-        wait_for(start(spark, to_files(rows, f"{folder}/out"), f"{folder}/checkpoint", interval=None))
+        wait_for(start_appending(rows, f"{folder}/out", f"{folder}/checkpoint", interval=None))
     return read_back(rows, f"{folder}/out")
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tumbling window: the messages and bytes of the weather topic per closed hour of broker time."""
-    messages = stored_topic(data_dir, "weather_topic").stream(spark).withWatermark("broker_ts", LATENESS)
+    messages = stored_topic(data_dir, "weather_topic", spread=False).stream(spark).withWatermark("broker_ts", LATENESS)
     hours = messages.groupBy(F.window("broker_ts", "1 hour")).agg(
         F.count("*").alias("n_messages"), F.sum(F.octet_length("payload")).alias("n_bytes")
     )

@@ -7,13 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+WRITE_DEFAULTS = {
+    # Keep a file open for each program year rather than sort a task's rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Wide rows make generated methods longer than the JVM will compile, and those run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SESSION_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.session.timeZone": "UTC"}
+
 
 def build_session(name: str = "ledgerwind", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. `settings` and `spark-submit` options beat the defaults."""

@@ -22,6 +22,7 @@ _STORED_TYPES = {
     "physician_profile_id": "string",
     "teaching_hospital_id": "string",
 }
+_LAYOUT_MARKS = {"v1": "product_indicator", "v2": "related_product_indicator"}
 
 
 def conform(payments: DataFrame) -> DataFrame:
@@ -55,6 +56,19 @@ def read_unioned(spark: SparkSession, *paths: str) -> DataFrame:
     return union_aligned(read_merged(spark, path) for path in paths)
 
 
+def read_by_layout(spark: SparkSession, *paths: str) -> dict[str, DataFrame]:
+    """The rows of payment datasets by the name of their layout, which their product columns reveal."""
+    layouts: dict[str, list[DataFrame]] = {}
+    for payments in (read_merged(spark, path) for path in paths):
+        marks = [version for version, column in _LAYOUT_MARKS.items() if column in payments.columns]
+        for version in marks:
+            # In a dataset that holds both layouts, only the newer one's rows have a value in its column.
+            is_newer = F.col(_LAYOUT_MARKS["v2"]).isNotNull()
+            rows = payments.where(is_newer == (version == "v2")) if len(marks) > 1 else payments
+            layouts.setdefault(version, []).append(rows)
+    return {version: union_aligned(frames) for version, frames in layouts.items()}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 

@@ -15,6 +15,8 @@ LINE = "line_text"
 # A quote inside a quoted field is written twice; backslashes are ordinary characters.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+_BYTES_WORTH_A_TASK = 512 << 10
+
 
 def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
     """One row per line of the files under `paths`, with the columns `source_file` and `line_text`.
@@ -39,6 +41,17 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) ->
     return union_aligned(reader.parquet(*roots) for roots in scans)
 
 
+def spread_lone_file(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
+    """Deal rows that are costly to parse over the cores, if `path` is a single file that is not tiny.
+
+    Spark cannot split a Parquet row group, so such a file often gets just one task. Rows from a
+    folder are returned as they are, without a shuffle.
+    """
+    spark = rows.sparkSession
+    tasks = min(storage.file_size(spark, path) // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, unique_id) if tasks > 1 else rows
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The rows of a Parquet folder as a stream that follows new files, or those of a single file."""
     if storage.is_file(spark, path):

@@ -1,7 +1,4 @@
-"""Restoring CSV files from a landing table, which keeps raw deliveries as one row per line.
-
-A landing table has the columns `line_id`, `source_file`, `layout` and `line_text`.
-"""
+"""Restoring CSV files from a landing table, which keeps raw deliveries as one row per line."""
 
 from __future__ import annotations
 
@@ -11,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.sources import storage
-from ledgerwind.sources.datasets import read_table
-from ledgerwind.sources.files import LINE
+from ledgerwind.sources.datasets import table_path
+from ledgerwind.sources.files import LINE, spread_lone_file
 
+LANDING_SCHEMA = "line_id bigint, source_file string, layout string, line_text string"
 LINE_END = "\n"
 
 
 def read_landed(spark: SparkSession, data_dir: str, dataset: str, layout: str | None = None) -> DataFrame:
     """The landed lines of the dataset "general" or "research", of one layout or of all."""
-    lines = read_table(spark, data_dir, f"{dataset}_lines")
+    path = table_path(data_dir, f"{dataset}_lines")
+    lines = spread_lone_file(spark.read.schema(LANDING_SCHEMA).parquet(path), path, "line_id")
     return lines if layout is None else lines.where(F.col("layout") == layout)
 
 

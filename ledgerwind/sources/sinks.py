@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
-from ledgerwind.session import job_defaults
+from ledgerwind.session import WRITE_DEFAULTS, job_defaults
 
-# Shuffled bytes per compacted file. Columnar encoding makes the file itself several times smaller.
-COMPACTED_BYTES = "512m"
+# Shuffled bytes per compacted file. Columnar encoding makes the file itself smaller.
+COMPACTED_BYTES = "128m"
 
 
 def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -43,7 +43,8 @@ def write_parquet(
         frame = frame.repartition(max_files)
     save_mode, scope = ("overwrite", "dynamic") if mode == "overwrite_partitions" else (mode, "static")
     writer = frame.write.mode(save_mode).option("partitionOverwriteMode", scope).partitionBy(*partition_by)
-    (writer.option("maxRecordsPerFile", 0) if max_files else writer).parquet(path)
+    with job_defaults(frame.sparkSession, WRITE_DEFAULTS):
+        (writer.option("maxRecordsPerFile", 0) if max_files else writer).parquet(path)
 
 
 def replace_parquet(
@@ -67,7 +68,7 @@ def replace_compacted(
     Spark measures the shuffled rows: a small partition becomes one file and a large one is split
     over many tasks.
     """
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes}
+    sizing = {**WRITE_DEFAULTS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes}
     with job_defaults(frame.sparkSession, sizing):
         writer = frame.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "static")
         writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by))

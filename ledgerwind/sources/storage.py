@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at `path`; 0 for anything that is not one file."""
+    files, location = locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = locate(spark, path)
     files.mkdirs(location)

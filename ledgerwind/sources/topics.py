@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwind.sources import storage
 from ledgerwind.sources.datasets import table_path
-from ledgerwind.sources.files import stream_parquet
+from ledgerwind.sources.files import spread_lone_file, stream_parquet
 
 ENVELOPE = "message_id bigint, broker_ts timestamp, message_key binary, payload binary"
 
@@ -72,16 +72,20 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. A folder is fed either by batch jobs or by one stream, not by both."""
+    """Messages in Parquet files. A folder is fed either by batch jobs or by one stream, not by both.
+
+    Turn `spread` off for a reader that does not parse the payloads or that shuffles them first anyway.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    spread: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._with_ids(spark.read.schema(ENVELOPE).parquet(self.path))
+        return self._as_messages(spark.read.schema(ENVELOPE).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._with_ids(stream_parquet(spark, self.path, ENVELOPE, self.options))
+        return self._as_messages(stream_parquet(spark, self.path, ENVELOPE, self.options))
 
     def publish(self, payloads: DataFrame) -> None:
         if storage.exists(payloads.sparkSession, f"{self.path}/_spark_metadata"):
@@ -97,11 +101,12 @@ class FolderTopic:
         broker_ts = F.timestamp_millis(F.unix_millis(F.current_timestamp()))
         return payloads.select(broker_ts.alias("broker_ts"), F.col("payload").cast("binary"))
 
-    @staticmethod
-    def _with_ids(messages: DataFrame) -> DataFrame:
+    def _as_messages(self, stored: DataFrame) -> DataFrame:
         """A message without an id of its own is numbered by its place in its file."""
         position = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2) + F.col("_metadata.row_index")
-        return messages.select(F.coalesce("message_id", position).alias("message_id"), "broker_ts", "message_key", "payload")
+        message_id = F.coalesce("message_id", position).alias("message_id")
+        messages = stored.select(message_id, "broker_ts", "message_key", "payload")
+        return spread_lone_file(messages, self.path, "message_id") if self.spread else messages
 
 
 Topic = KafkaTopic | FolderTopic
@@ -118,6 +123,6 @@ def open_topic(address: str) -> Topic:
     raise ValueError(f"expected kafka://host:port/name, got {location}")
 
 
-def stored_topic(data_dir: str, name: str) -> FolderTopic:
+def stored_topic(data_dir: str, name: str, spread: bool = True) -> FolderTopic:
     """The topic whose messages are kept as a table of a data folder."""
-    return FolderTopic(table_path(data_dir, name))
+    return FolderTopic(table_path(data_dir, name), spread=spread)

@@ -18,7 +18,7 @@ from ledgerwind.sources.datasets import read_research
 from ledgerwind.sources.topics import Topic, stored_topic
 from ledgerwind.sources.versioned import UpsertTable
 from ledgerwind.streaming.codec import as_lines, well_formed_records
-from ledgerwind.streaming.runner import LARGE_STATE, LIVE_INTERVAL, start, to_files, to_table, wait_for
+from ledgerwind.streaming.runner import LARGE_STATE, LIVE_INTERVAL, start, start_appending, to_table, wait_for
 from ledgerwind.workspace import new_folder
 
 FLAG_SCHEMA = "message_id bigint, record_id string, payer_id string, amount decimal(18,2), stored_max decimal(18,2), reason string"
@@ -117,7 +117,7 @@ def start_first_deliveries(
     thinned = marked.withWatermark("batch_time", "1 second").dropDuplicates(["digest", "lane", "batch_time"])
     firsts = thinned.select("payload", "digest").dropDuplicates(["digest"]).select("payload")
     settings = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return start(spark, to_files(well_formed_records(firsts), path), checkpoint, interval, settings)
+    return start_appending(well_formed_records(firsts), path, checkpoint, interval, settings)
 
 
 def start_history_flags(
@@ -136,7 +136,7 @@ def start_history_flags(
         .withColumn("reason", F.when(stored_max.isNull(), "no_history").when(amount > stored_max, "above_history"))
         .where(F.col("reason").isNotNull())
     )
-    return start(spark, to_files(flags, path), checkpoint, interval)
+    return start_appending(flags, path, checkpoint, interval)
 
 
 def stream_payer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def stream_upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the JSON topic without the messages that it delivered again."""
-    folder, topic = new_folder(spark, "first-deliveries"), stored_topic(data_dir, "research_json_topic")
+    folder, topic = new_folder(spark, "first-deliveries"), stored_topic(data_dir, "research_json_topic", spread=False)
     wait_for(start_first_deliveries(spark, topic, f"{folder}/out", f"{folder}/checkpoint", interval=None))
     records = spark.read.schema(merged_schema([RESEARCH_MESSAGE])).parquet(f"{folder}/out")
     return pick(records, "record_id", F.col(PUBLICATION).alias("published"), "payer", "amount")

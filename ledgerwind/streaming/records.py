@@ -17,11 +17,14 @@ from ledgerwind.sources.files import LINE, read_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
 from ledgerwind.sources.topics import FolderTopic, Topic, stored_topic
 from ledgerwind.streaming.codec import WELL_FORMED, as_lines, decode_records, encode_records, read_header_file
-from ledgerwind.streaming.runner import LIVE_INTERVAL, start, to_files, wait_for
+from ledgerwind.streaming.runner import LIVE_INTERVAL, start, start_appending, wait_for
 from ledgerwind.workspace import new_folder, scratch_folder
 
 ARCHIVE_PARTITIONS = ("year", "month", "day", "hour", "minute")
 
+# A task can hold many minutes, and an open ORC file takes buffers for each of its many columns.
+ONE_FILE_AT_A_TIME = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
+
 
 def publish_files(spark: SparkSession, paths: Sequence[str], topic: Topic, line_end: str | None = None) -> None:
     """Publish every line of the files as a message, headers and empty lines too, in no particular order."""
@@ -48,7 +51,7 @@ def start_csv_to_json(
     rejects = decoded.where(F.col(REASON).isNotNull()).select("message_id", "broker_ts", LINE, REASON)
     return (
         start(spark, target.writer(records), f"{checkpoint}/records", interval),
-        start(spark, to_files(rejects, rejects_path), f"{checkpoint}/rejects", interval),
+        start_appending(rejects, rejects_path, f"{checkpoint}/rejects", interval),
     )
 
 
@@ -64,10 +67,13 @@ def start_archive(
     """Archive every JSON message as an ORC row, partitioned by the broker's timestamp in UTC.
 
     A payment's own date plays no part, so no message is late. A broken payload is archived as nulls.
+    Each batch is regrouped by partition, so that a minute gets few files rather than one from every
+    task; Spark splits a minute that is too large for one task.
     """
     messages = topic.stream(spark).select("broker_ts", "payload").withColumns(calendar_parts("broker_ts", partition_by))
-    rows = decode_records(messages, read_header_file(spark, header_path)).drop(WELL_FORMED)
-    return start(spark, to_files(rows, path, "orc", partition_by), checkpoint, interval)
+    clustered = messages.hint("rebalance", *partition_by)
+    rows = decode_records(clustered, read_header_file(spark, header_path)).drop(WELL_FORMED)
+    return start_appending(rows, path, checkpoint, interval, ONE_FILE_AT_A_TIME, "orc", partition_by)
 
 
 def read_archive(
@@ -80,7 +86,7 @@ def read_archive(
 
 def archive_stored_topic(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Archive a data folder's JSON topic in `<folder>/archive`, and read the archive."""
-    topic, header = stored_topic(data_dir, "research_json_topic"), _write_header(spark, folder)
+    topic, header = stored_topic(data_dir, "research_json_topic", spread=False), _write_header(spark, folder)
     wait_for(start_archive(spark, topic, header, f"{folder}/archive", f"{folder}/checkpoint", interval=None))
     return read_archive(spark, f"{folder}/archive")
 

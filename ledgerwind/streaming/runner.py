@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwind.session import job_defaults
+from ledgerwind.session import WRITE_DEFAULTS, job_defaults
 from ledgerwind.sources.sinks import read_back
 from ledgerwind.sources.versioned import UpsertTable
 from ledgerwind.workspace import new_folder
@@ -41,8 +41,8 @@ def start(
     fixes that number for good, so set it before the first run if the cluster will grow.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(settings or {})}
-    with job_defaults(spark, defaults):
+    parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with job_defaults(spark, {**WRITE_DEFAULTS, **parts, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -68,6 +68,19 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def start_appending(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = LIVE_INTERVAL,
+    settings: Mapping[str, str] | None = None,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Start a stream that appends each of its rows to `path` exactly once."""
+    return start(rows.sparkSession, to_files(rows, path, file_format, partition_by), checkpoint, interval, settings)
+
+
 def catch_up(
     rows: DataFrame,
     settings: Mapping[str, str] | None = None,
@@ -75,8 +88,6 @@ def catch_up(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Run a stream into a new working folder until nothing is waiting, and read what it appended."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stream")
-    writer = to_files(rows, f"{folder}/out", file_format, partition_by)
-    wait_for(start(spark, writer, f"{folder}/checkpoint", None, settings))
+    folder = new_folder(rows.sparkSession, "stream")
+    wait_for(start_appending(rows, f"{folder}/out", f"{folder}/checkpoint", None, settings, file_format, partition_by))
     return read_back(rows, f"{folder}/out", file_format)

@@ -14,14 +14,13 @@ from ledgerwind.functions.dates import calendar_parts, date_in
 from ledgerwind.operators.aggregates import mean_by
 from ledgerwind.readings import (
     LOCAL_ZONE,
-    RESPONSE_SCHEMA,
     complete_readings,
     encode_readings,
+    landed_responses,
     readings_in_messages,
     readings_in_responses,
 )
-from ledgerwind.sources.datasets import read_table, table_path
-from ledgerwind.sources.files import stream_parquet
+from ledgerwind.sources.datasets import table_path
 from ledgerwind.sources.topics import FolderTopic, Topic, stored_topic
 from ledgerwind.streaming.replay import deliver_in_turn
 from ledgerwind.streaming.runner import LIVE_INTERVAL, catch_up, start, to_files, wait_for
@@ -124,10 +123,39 @@ def start_observations(
     spark: SparkSession, responses_path: str, topic: Topic, checkpoint: str, interval: str | None = LIVE_INTERVAL
 ) -> StreamingQuery:
     """Publish the reading of each weather service response that lands in `responses_path`."""
-    readings = readings_in_responses(stream_parquet(spark, responses_path, RESPONSE_SCHEMA))
+    readings = readings_in_responses(landed_responses(spark, responses_path, as_stream=True))
     return start(spark, topic.writer(encode_readings(readings)), checkpoint, interval)
 
 
+def start_moving_ranges(
+    spark: SparkSession, topic: Topic, path: str, checkpoint: str, interval: str | None = LIVE_INTERVAL
+) -> StreamingQuery:
+    """Append the `moving_ranges` of a topic to `path`, as Parquet."""
+    return start_appending(moving_ranges(complete_readings(topic.stream(spark))), path, checkpoint, interval)
+
+
+def start_feed_sessions(
+    spark: SparkSession, topic: Topic, path: str, checkpoint: str, interval: str | None = LIVE_INTERVAL
+) -> StreamingQuery:
+    """Append the `feed_sessions` of a topic to `path`, as Parquet."""
+    sessions = feed_sessions(complete_readings(topic.stream(spark)))
+    return start_appending(sessions, path, checkpoint, interval, SESSION_SETTINGS)
+
+
+def start_compared_feeds(
+    spark: SparkSession,
+    topic: Topic,
+    responses_path: str,
+    path: str,
+    checkpoint: str,
+    interval: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Append the `compared_feeds` of a topic and a folder of landed responses to `path`, as Parquet."""
+    responses = readings_in_responses(landed_responses(spark, responses_path, as_stream=True))
+    hours = compared_feeds(complete_readings(topic.stream(spark)), responses)
+    return start_appending(hours, path, checkpoint, interval)
+
+
 def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_readings(stored_topic(data_dir, "weather_topic").stream(spark))
 
@@ -139,7 +167,8 @@ def _average_until_idle(spark: SparkSession, topic: Topic, folder: str) -> None:
 def shape_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed weather responses as compact messages, and list the messages' members."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    topic.publish(encode_readings(readings_in_responses(read_table(spark, data_dir, "weather_responses"))))
+    responses = landed_responses(spark, table_path(data_dir, "weather_responses"))
+    topic.publish(encode_readings(readings_in_responses(responses)))
     members = F.from_json(F.col("payload").cast("string"), "location string, temp_c double, timestamp_s string")
     return topic.read(spark).select(F.inline(F.array(members)))
 
@@ -180,5 +209,5 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cross_check_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather topic against the service's responses, per location and hour."""
-    responses = stream_parquet(spark, table_path(data_dir, "weather_responses"), RESPONSE_SCHEMA)
+    responses = landed_responses(spark, table_path(data_dir, "weather_responses"), as_stream=True)
     return catch_up(compared_feeds(_stored_readings(spark, data_dir), readings_in_responses(responses)))

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.sources import storage
+from ledgerwind.sources.sinks import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,5 +64,5 @@ def materialize(frame: DataFrame, label: str, within: str | None = None) -> Data
     """
     spark = frame.sparkSession
     folder = f"{within}/{label}-{uuid.uuid4().hex}" if within else new_folder(spark, label)
-    frame.write.mode("append").parquet(folder)
+    write_parquet(frame, folder)
     return spark.read.schema(frame.schema).parquet(folder)

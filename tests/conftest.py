@@ -1,10 +1,14 @@
 """Fixtures: one Spark session for all tests, and the folder of sample tables."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_tables, write_data_folder
+from tests.rows import payment_table, write
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,3 +37,18 @@ def data_dir():
 @pytest.fixture(scope="session")
 def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def payments(spark, tmp_path):
+    """Makes a frame of stored payments from rows with short column names."""
+
+    def build(rows, layout="general_v2"):
+        return spark.read.parquet(write(payment_table(rows, layout), tmp_path / uuid.uuid4().hex))
+
+    return build
