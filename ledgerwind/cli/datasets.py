@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ledgerwind.ingest import audits
 from ledgerwind.ingest.config import read_config
-from ledgerwind.ingest.configured import run_config
+from ledgerwind.ingest.configured import load_and_combine, run_config
 from ledgerwind.ingest.inferred import CONVERTED_FILES, DATE_FIELDS, convert_csv
 from ledgerwind.layouts import NAMED_LAYOUTS
 from ledgerwind.maintenance.partitions import compact_archive, compact_by_year, reload_year
@@ -19,7 +19,7 @@ from ledgerwind.maintenance.versions import version_history
 from ledgerwind.payments import PROGRAM_YEAR, latest_versions
 from ledgerwind.sources.datasets import read_merged
 from ledgerwind.sources.files import read_lines
-from ledgerwind.sources.sinks import COMPACTED_BYTES, replace_json, replace_parquet
+from ledgerwind.sources.sinks import ROWS_PER_FILE, replace_json, replace_parquet
 from ledgerwind.sources.storage import ensure_apart
 
 _CHECKS = {"lines": audits.failing_lines, "dates": audits.date_outcomes, "types": audits.field_types}
@@ -30,6 +30,12 @@ def add_commands(commands) -> None:
     load.add_argument("config")
     load.set_defaults(run=_load)
 
+    combine = commands.add_parser("load-and-combine", help="load both datasets and report their combined funding")
+    combine.add_argument("general_config")
+    combine.add_argument("research_config")
+    combine.add_argument("--output", required=True, help="a folder, which is replaced")
+    combine.set_defaults(run=_load_and_combine)
+
     reload = commands.add_parser("reload", help="replace one program year from an entry of a configuration")
     reload.add_argument("config")
     reload.add_argument("--entry", required=True)
@@ -53,14 +59,14 @@ def add_commands(commands) -> None:
     compact = commands.add_parser("compact", help="rewrite payment datasets as few even files per year")
     compact.add_argument("sources", nargs="+")
     compact.add_argument("target")
-    compact.add_argument("--file-bytes", default=COMPACTED_BYTES)
-    compact.set_defaults(run=lambda spark, args: compact_by_year(spark, args.sources, args.target, args.file_bytes))
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compact.set_defaults(run=lambda spark, args: compact_by_year(spark, args.sources, args.target, args.rows_per_file))
 
     archive = commands.add_parser("compact-archive", help="rewrite the ORC archive by hour instead of by minute")
     archive.add_argument("source")
     archive.add_argument("target")
-    archive.add_argument("--file-bytes", default=COMPACTED_BYTES)
-    archive.set_defaults(run=lambda spark, args: compact_archive(spark, args.source, args.target, args.file_bytes))
+    archive.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    archive.set_defaults(run=lambda spark, args: compact_archive(spark, args.source, args.target, args.rows_per_file))
 
     latest = commands.add_parser("latest", help="keep only the last published version of each record")
     latest.add_argument("source")
@@ -84,6 +90,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({name: asdict(counts) for name, counts in run_config(spark, args.config).items()}))
 
 
+def _load_and_combine(spark: SparkSession, args: Namespace) -> None:
+    load_and_combine(spark, args.general_config, args.research_config, args.output)
+
+
 def _reload(spark: SparkSession, args: Namespace) -> None:
     loads = {load.name: load for load in read_config(spark, args.config)}
     if args.entry not in loads:

@@ -77,6 +77,8 @@ REPORTS = {
     "amount-quantiles": Report(estimates.amount_quantiles),
     "column-profile": Report(profiles.column_profile, ("dataset",)),
     "field-changes": Report(versions.field_changes, ("stored", "refresh")),
+    "restatements": Report(versions.restatements, ("stored", "refresh")),
+    "reading-lateness": Report(temperatures.lateness, _TOPIC, read=_from_topics(readings_in_messages)),
     "daily-temperatures": Report(temperatures.daily_summary, _TOPIC, {"zone": str}, _from_topics(readings_in_messages)),
     "hourly-temperatures": Report(temperatures.regular_hours, _TOPIC, {"longest_gap": int}, _from_topics(complete_readings)),
     "forecast-backtest": Report(forecast.backtest, _TOPIC, {"test_hours": int}, _from_topics(complete_readings)),

@@ -1,4 +1,4 @@
-"""The `publish` command, and the `stream` command with one subcommand per stream."""
+"""The `publish` and `replay` commands, and the `stream` command with one subcommand per stream."""
 
 from __future__ import annotations
 
@@ -36,6 +36,14 @@ def add_commands(commands) -> None:
     publish.add_argument("--topic", type=open_topic, required=True, help=_TOPIC_HELP)
     publish.set_defaults(run=lambda spark, args: records.publish_files(spark, args.files, args.topic))
 
+    replay = commands.add_parser("replay", help="send CSV files through both topics into the ORC archive")
+    replay.add_argument("files", nargs="*")
+    replay.add_argument("--topic", type=open_topic, required=True, help=_TOPIC_HELP)
+    replay.add_argument("--to-topic", type=open_topic, required=True, help=_TOPIC_HELP)
+    replay.add_argument("--header", required=True, metavar="PATH")
+    replay.add_argument("--output", required=True, help="the folder for the archive, the rejects and the checkpoints")
+    replay.set_defaults(run=_replay)
+
     stream = commands.add_parser("stream", help="run a stream")
     stream.set_defaults(run=_stream)
     names = stream.add_subparsers(dest="name", required=True, metavar="STREAM")
@@ -68,6 +76,10 @@ def add_commands(commands) -> None:
         add(name, summary, _plain(start), "output")
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    records.replay_into_archive(spark, args.files, args.topic, args.to_topic, args.header, args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     started = args.start(spark, args)
     wait_for(*(started if isinstance(started, tuple) else [started]))

@@ -14,9 +14,6 @@ from ledgerwind.functions.text import as_column
 
 UTC = "UTC"
 
-# The two ways in which payment files write a day.
-PAYMENT_DATE_FORMATS = ("M/d/yyyy", "d-M-yyyy")
-
 _ISO_INSTANT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]]]XXX"
 _CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour, "minute": F.minute}
 
@@ -57,9 +54,16 @@ def parse_iso_instant(text: Column) -> Column:
     return F.coalesce(F.try_to_timestamp(text, pattern), F.try_to_timestamp(F.concat(text, F.lit("Z")), pattern))
 
 
-def parse_date(text: Column | str, formats: Sequence[str] = PAYMENT_DATE_FORMATS) -> Column:
-    """The date given by the first of `formats` that fits; null if none does."""
-    return F.coalesce(*(F.try_to_date(as_column(text), pattern) for pattern in formats))
+def parse_date(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """The date given by the first of `formats` (Spark date patterns) that fits; null if none does.
+
+    Without `formats` it reads the two ways in which payment files write a day: month/day/year and
+    day-month-year, with a four-digit year and optional padding.
+    """
+    text = as_column(text)
+    if formats:
+        return F.coalesce(*(F.try_to_date(text, pattern) for pattern in formats))
+    return F.when(matches(text, r"[0-9]{1,2}([-/])[0-9]{1,2}\1(?!0000)[0-9]{4}"), date_in(_as_written(text)))
 
 
 @dataclass(frozen=True)
@@ -90,21 +94,20 @@ class DateRepair:
         )
 
     def _is_plausible(self, text: Column) -> Column:
-        return _integer(text, 3).isin(*range(self.first_year, self.last_year + 1)).eqNullSafe(True)
+        return _integer(text, F.lit(3)).isin(*range(self.first_year, self.last_year + 1)).eqNullSafe(True)
 
 
 def _is_three_integers(text: Column) -> Column:
     return matches(text, r"[0-9]+([-/])[0-9]+\1[0-9]+")
 
 
-def _integer(text: Column, position: int) -> Column:
-    leading = F.substring_index(F.replace(text, F.lit("-"), F.lit("/")), "/", position)
-    return F.substring_index(leading, "/", -1).try_cast("int")
+def _integer(text: Column, position: Column) -> Column:
+    return F.split_part(F.replace(text, F.lit("-"), F.lit("/")), F.lit("/"), position).try_cast("int")
 
 
 def _as_written(text: Column) -> Column:
-    first, second, year = (_integer(text, position) for position in (1, 2, 3))
-    return F.when(text.contains("-"), _midnight(year, second, first)).otherwise(_midnight(year, first, second))
+    month_position = F.when(text.contains("-"), 2).otherwise(1)
+    return _midnight(_integer(text, F.lit(3)), _integer(text, month_position), _integer(text, 3 - month_position))
 
 
 def _midnight(year: Column, month: Column, day: Column) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,10 +14,12 @@ from ledgerwind.functions.text import quoted
 from ledgerwind.ingest.config import Load, Mode, OnError, describe_layout, read_config
 from ledgerwind.ingest.decode import MISCOUNTED, REASON, carries_no_record, decode_lines
 from ledgerwind.layouts import LAYOUTS, Kind, Layout, merged_schema
+from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import PROGRAM_YEAR, pick
 from ledgerwind.plans.funding import combined_funding
 from ledgerwind.sources import storage
-from ledgerwind.sources.files import LINE, read_lines, read_parquet
+from ledgerwind.sources.datasets import conform
+from ledgerwind.sources.files import LINE, read_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
 from ledgerwind.sources.sinks import replace_json, write_parquet
 from ledgerwind.workspace import new_folder, scratch_folder
@@ -91,8 +94,29 @@ def _records(decoded: DataFrame, load: Load) -> DataFrame:
             return decoded.selectExpr(*blanked, MISCOUNTED)
 
 
-def _load_landed(spark: SparkSession, data_dir: str, dataset: str, entries: Mapping[str, dict]) -> None:
-    """Restore a dataset's landed lines as files and load each layout with its entry of `entries`."""
+def read_loaded(spark: SparkSession, config_path: str) -> DataFrame:
+    """What the entries of a configuration have stored, as one table with the columns of all their layouts."""
+    layouts: dict[str, list[Layout]] = {}
+    for load in read_config(spark, config_path):
+        layouts.setdefault(load.output_path, []).append(load.layout)
+        if load.on_error is OnError.NULL:
+            layouts[load.output_path].append(Layout((MISCOUNTED,)))
+    return union_aligned(spark.read.schema(merged_schema(held)).parquet(path) for path, held in layouts.items())
+
+
+def load_and_combine(spark: SparkSession, general_config: str, research_config: str, output: str) -> DataFrame:
+    """Run both configurations, then replace `output` by the combined funding of the stored datasets."""
+    loads = [*read_config(spark, general_config), *read_config(spark, research_config)]
+    storage.ensure_apart(spark, [path for load in loads for path in (load.input_path, load.output_path)], output)
+    for load in loads:
+        run_load(spark, load)
+    general, research = (conform(read_loaded(spark, config)) for config in (general_config, research_config))
+    return replace_json(combined_funding(general, research), output)
+
+
+@contextmanager
+def _landed_config(spark: SparkSession, data_dir: str, dataset: str, entries: Mapping[str, dict]) -> Iterator[str]:
+    """Restore a dataset's landed lines as files, and yield a configuration with each layout's entry."""
     with scratch_folder(spark, "delivery") as delivery:
         folders = restore_by_layout(read_landed(spark, data_dir, dataset), f"{delivery}/csv", entries)
         config = {
@@ -100,30 +124,34 @@ def _load_landed(spark: SparkSession, data_dir: str, dataset: str, entries: Mapp
             for version, entry in entries.items()
         }
         storage.create_text(spark, f"{delivery}/load.json", json.dumps(config, indent=2))
-        run_config(spark, f"{delivery}/load.json")
+        yield f"{delivery}/load.json"
+
+
+def _load_landed(spark: SparkSession, data_dir: str, dataset: str, entries: Mapping[str, dict]) -> DataFrame:
+    with _landed_config(spark, data_dir, dataset, entries) as config:
+        run_config(spark, config)
+        return read_loaded(spark, config)
 
 
-def load_by_year(spark: SparkSession, data_dir: str, dataset: str, folder: str) -> DataFrame:
-    """Load both layouts of a dataset's landed lines into `folder`, partitioned by year, and read it."""
+def _entries_by_year(dataset: str, folder: str) -> dict[str, dict]:
+    """Entries that append both layouts of a dataset to one place in `folder`, partitioned by year."""
     target = {
         "output_path": f"{folder}/{dataset}",
         "rejects_path": f"{folder}/{dataset}_rejects",
         "partition": {"type": "year", "count": FILES_PER_LOAD},
     }
-    layouts = LAYOUTS[dataset]
-    _load_landed(spark, data_dir, dataset, {version: describe_layout(layouts[version]) | target for version in layouts})
-    return spark.read.schema(merged_schema(layouts.values())).parquet(target["output_path"])
+    return {version: describe_layout(layout) | target for version, layout in LAYOUTS[dataset].items()}
 
 
 def ingest_general_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the general payment files of both layouts into one dataset, partitioned by program year."""
-    stored = load_by_year(spark, data_dir, "general", new_folder(spark, "ingest"))
+    stored = _load_landed(spark, data_dir, "general", _entries_by_year("general", new_folder(spark, "ingest")))
     return pick(stored, *_TYPED_COLUMNS, "payer", "specialty", "contextual_information", *_PRODUCT_INDICATORS)
 
 
 def ingest_research_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the research payment files of both layouts into one dataset, partitioned by program year."""
-    stored = load_by_year(spark, data_dir, "research", new_folder(spark, "ingest"))
+    stored = _load_landed(spark, data_dir, "research", _entries_by_year("research", new_folder(spark, "ingest")))
     text = ("payer", "hospital_name", "pi1", "pi5", "study", "context_of_research")
     return pick(stored, *_TYPED_COLUMNS, *text, *_PRODUCT_INDICATORS)
 
@@ -145,8 +173,7 @@ def ingest_csv_flat(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for version, layout in LAYOUTS["general"].items()
     }
-    _load_landed(spark, data_dir, "general", entries)
-    stored = read_parquet(spark, *(entry["output_path"] for entry in entries.values()))
+    stored = _load_landed(spark, data_dir, "general", entries)
     payment_count = F.col("number_of_payments").alias("payment_count")
     return pick(stored, "record_id", "payer_id", PROGRAM_YEAR, payment_count, "amount", "paid_on", "payer", MISCOUNTED)
 
@@ -157,12 +184,14 @@ def ingest_csv_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = {"Total_Amount_of_Payment_USDollars": Kind.FLOAT, "Date_of_Payment": Kind.DATETIME}
     target = {"output_path": f"{folder}/research", "rejects_path": f"{folder}/rejects"}
     entries = {name: describe_layout(Layout(layout.fields, kinds)) | target for name, layout in LAYOUTS["research"].items()}
-    _load_landed(spark, data_dir, "research", entries)
-    return pick(read_parquet(spark, target["output_path"]), *_TYPED_COLUMNS, "payer", "study")
+    return pick(_load_landed(spark, data_dir, "research", entries), *_TYPED_COLUMNS, "payer", "study")
 
 
 def csv_to_combined_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the general and the research files, then report their combined funding from the datasets."""
     folder = new_folder(spark, "ingest")
-    general, research = (load_by_year(spark, data_dir, dataset, folder) for dataset in ("general", "research"))
-    return replace_json(combined_funding(general, research), f"{folder}/report")
+    with (
+        _landed_config(spark, data_dir, "general", _entries_by_year("general", folder)) as general,
+        _landed_config(spark, data_dir, "research", _entries_by_year("research", folder)) as research,
+    ):
+        return load_and_combine(spark, general, research, f"{folder}/report")

@@ -5,9 +5,7 @@ Each step takes a frame with the column `line_text` and keeps the frame's other
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +64,7 @@ def well_formed_fields(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def reject_reason(layout: Layout, dates: DateRepair = DateRepair()) -> Column:
     """For split lines, the first of "field_count", "number" and "date" that is wrong; null for a good line."""
-    kinds = layout.typed_columns
-
-    def any_unreadable(names: list[str]) -> Column:
-        unreadable = (F.col(name).isNotNull() & _typed(F.col(name), kinds[name], dates).isNull() for name in names)
-        return reduce(or_, unreadable, F.lit(False))
-
-    return (
-        F.when(F.col(MISCOUNTED).isNotNull(), "field_count")
-        .when(any_unreadable([name for name in kinds if kinds[name] is not Kind.DATETIME]), "number")
-        .when(any_unreadable([name for name in kinds if kinds[name] is Kind.DATETIME]), "date")
-    )
+    return _reason(layout, _typed_values(layout, dates))
 
 
 def decode_lines(
@@ -86,8 +74,8 @@ def decode_lines(
 
     A typed field that is empty or bad is null; an empty text field is `empty_as`.
     """
-    values = {name: _typed(F.col(name), kind, dates) for name, kind in layout.typed_columns.items()}
-    decoded = split_fields(lines, layout.columns).withColumns({**values, REASON: reject_reason(layout, dates)})
+    values = _typed_values(layout, dates)
+    decoded = split_fields(lines, layout.columns).withColumns({**values, REASON: _reason(layout, values)})
     return fill_empty_text(decoded, [name for name in layout.columns if name not in values], empty_as)
 
 
@@ -96,6 +84,18 @@ def fill_empty_text(fields: DataFrame, columns: Sequence[str], empty_as: str | N
     return fields if empty_as is None or not columns else fields.fillna(empty_as, list(columns))
 
 
+def _reason(layout: Layout, values: Mapping[str, Column]) -> Column:
+    unreadable = {"number": F.lit(False), "date": F.lit(False)}
+    for name, kind in layout.typed_columns.items():
+        unreadable["date" if kind is Kind.DATETIME else "number"] |= F.col(name).isNotNull() & values[name].isNull()
+    reason = F.when(F.col(MISCOUNTED).isNotNull(), "field_count")
+    return reason.when(unreadable["number"], "number").when(unreadable["date"], "date")
+
+
+def _typed_values(layout: Layout, dates: DateRepair) -> dict[str, Column]:
+    return {name: _typed(F.col(name), kind, dates) for name, kind in layout.typed_columns.items()}
+
+
 def _typed(text: Column, kind: Kind, dates: DateRepair) -> Column:
     match kind:
         case Kind.INT | Kind.LONG:

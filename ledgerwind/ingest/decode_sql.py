@@ -33,7 +33,7 @@ def typed_sql(split: str) -> str:
     SELECT *,
         CASE date_outcome WHEN 'kept' THEN written_day::TIMESTAMP
                           WHEN 'replaced' THEN TIMESTAMP '2015-01-01' END AT TIME ZONE 'UTC' AS paid_on,
-        CASE WHEN regexp_full_match(date_of_payment, '[0-9]{{1,2}}[-/][0-9]{{1,2}}[-/][0-9]{{4}}')
+        CASE WHEN regexp_full_match(date_of_payment, '[0-9]{{1,2}}[-/][0-9]{{1,2}}[-/][0-9]{{4}}') AND parts[3] > 0
              THEN written_day END AS real_day,
         CASE WHEN miscounted THEN 'field_count'
              WHEN total_amount_of_payment_usdollars <> '' AND amount IS NULL THEN 'number'

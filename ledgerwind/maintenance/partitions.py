@@ -15,7 +15,7 @@ from ledgerwind.layouts import LAYOUTS
 from ledgerwind.payments import AMOUNT, PROGRAM_YEAR
 from ledgerwind.sources.datasets import dataset_paths, read_merged, read_table
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
-from ledgerwind.sources.sinks import COMPACTED_BYTES, read_back, replace_compacted, write_parquet
+from ledgerwind.sources.sinks import ROWS_PER_FILE, read_back, replace_compacted, write_parquet
 from ledgerwind.sources.storage import ensure_apart
 from ledgerwind.streaming.records import ARCHIVE_PARTITIONS, archive_stored_topic
 from ledgerwind.workspace import new_folder, scratch_folder
@@ -23,14 +23,14 @@ from ledgerwind.workspace import new_folder, scratch_folder
 HOURLY = ARCHIVE_PARTITIONS[:4]
 
 
-def compact_by_year(spark: SparkSession, sources: Sequence[str], target: str, file_bytes: str = COMPACTED_BYTES) -> DataFrame:
+def compact_by_year(spark: SparkSession, sources: Sequence[str], target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace `target` by all layouts of a dataset as one table, in a few even files per program year."""
     ensure_apart(spark, sources, target)
-    return replace_compacted(read_merged(spark, *sources), target, [PROGRAM_YEAR], file_bytes=file_bytes)
+    return replace_compacted(read_merged(spark, *sources), target, [PROGRAM_YEAR], rows_per_file=rows_per_file)
 
 
 def compact_archive(
-    spark: SparkSession, source: str, target: str, file_bytes: str = COMPACTED_BYTES, schema: StructType | None = None
+    spark: SparkSession, source: str, target: str, rows_per_file: int = ROWS_PER_FILE, schema: StructType | None = None
 ) -> DataFrame:
     """Replace `target` by an ORC archive with one partition per hour instead of one per minute.
 
@@ -38,7 +38,7 @@ def compact_archive(
     """
     ensure_apart(spark, [source], target)
     archive = spark.read.load(source, "orc", schema)
-    return replace_compacted(archive, target, HOURLY, file_format="orc", file_bytes=file_bytes)
+    return replace_compacted(archive, target, HOURLY, file_format="orc", rows_per_file=rows_per_file)
 
 
 def reload_year(spark: SparkSession, load: Load, year: int) -> LineCounts:
@@ -74,10 +74,10 @@ def compact_research_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the JSON topic by minute, rewrite the archive by hour, and give each hour's control figures."""
-    with scratch_folder(spark, "archive") as folder:
-        schema = archive_stored_topic(spark, data_dir, folder).schema
-        hourly = compact_archive(spark, f"{folder}/archive", new_folder(spark, "compacted"), schema=schema)
-    return _tally(hourly, HOURLY, F.bit_count(F.bit_or(F.expr("shiftleft(1L, minute)"))).cast("bigint").alias("n_minutes"), _n_records())
+    folder = new_folder(spark, "archive")
+    schema = archive_stored_topic(spark, data_dir, folder).schema
+    hourly = compact_archive(spark, f"{folder}/archive", f"{folder}/hourly", schema=schema)
+    return _tally(hourly, HOURLY, F.count_distinct("minute").alias("n_minutes"), _n_records())
 
 
 def reload_program_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from ledgerwind.functions.text import quoted
 from ledgerwind.operators.joins import join_summary
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_labelled
-from ledgerwind.payments import PROGRAM_YEAR, PUBLICATION, is_deleted, latest_versions, pick, published, version_order
+from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, PUBLICATION, is_deleted, latest_versions, pick, published, version_order
 from ledgerwind.sources.datasets import read_layouts, read_table
 from ledgerwind.sources.sinks import replace_parquet
 from ledgerwind.workspace import new_folder
 
 _VERSION = ["record_id", PUBLICATION]
+_RESTATED = [*_VERSION, "change_type", PROGRAM_YEAR, AMOUNT]
 
 
 def version_counts(payments: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
@@ -55,6 +56,32 @@ def as_of(history: DataFrame, day: Column) -> DataFrame:
     return history.where(begun & (F.col("is_current") | (F.col("valid_to") > day)) & ~is_deleted())
 
 
+def restatements(stored: DataFrame, refresh: DataFrame) -> DataFrame:
+    """For each program year and publication that touched it: the records and total then in force, and the change.
+
+    A version adds its amount on the day it is published and takes it back when the next one is, so
+    running sums give every day's state without a copy of the records for each day.
+    """
+    counted = version_history(pick(stored, *_RESTATED), pick(refresh, *_RESTATED)).where(~is_deleted())
+    amount = F.coalesce(F.col(AMOUNT), F.lit(0))
+    begins = F.struct(F.col("valid_from").alias("published"), F.lit(1).alias("n"), amount.alias("amount"))
+    ends = F.struct(F.col("valid_to").alias("published"), F.lit(-1).alias("n"), (-amount).alias("amount"))
+    moves = F.inline(F.when(F.col("is_current"), F.array(begins)).otherwise(F.array(begins, ends)))
+    changes = (
+        counted.select(PROGRAM_YEAR, moves)
+        .groupBy(PROGRAM_YEAR, "published")
+        .agg(F.sum("n").alias("n"), F.sum("amount").alias("change"))
+    )
+    so_far = Window.partitionBy(PROGRAM_YEAR).orderBy("published")
+    return changes.select(
+        PROGRAM_YEAR,
+        "published",
+        F.sum("n").over(so_far).alias("n_records"),
+        F.sum("change").over(so_far).cast("double").alias("total"),
+        F.col("change").cast("double"),
+    )
+
+
 def field_changes(stored: DataFrame, refresh: DataFrame) -> DataFrame:
     """One row per record and column whose value a later publication changed, with both values as text."""
     compared = {name: kind for name, kind in stored.dtypes if name not in ("change_type", *_VERSION)}
@@ -100,3 +127,8 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the refresh corrected in the newer general payments, field by field."""
     return field_changes(read_table(spark, data_dir, "general_v2"), read_table(spark, data_dir, "general_refresh"))
+
+
+def funding_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each publication moved the yearly totals of the newer general payments."""
+    return restatements(read_table(spark, data_dir, "general_v2"), read_table(spark, data_dir, "general_refresh"))

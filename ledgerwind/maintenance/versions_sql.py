@@ -12,17 +12,36 @@ FROM {GENERAL} WINDOW record AS (PARTITION BY layout, record_id)
 QUALIFY row_number() OVER (PARTITION BY layout, record_id ORDER BY {NEWEST_FIRST}) = 1
 """
 
-VERSION_HISTORY = f"""
+_HISTORY = f"""
 WITH versions AS (
     SELECT * FROM {STORED_AND_REFRESH}
     QUALIFY row_number() OVER (PARTITION BY record_id, payment_publication_date ORDER BY origin = 'stored') = 1
 )
 SELECT record_id, (row_number() OVER in_order)::INT AS version_no, published AS valid_from,
        lead(published) OVER in_order AS valid_to, change_type, amount,
-       lead(record_id) OVER in_order IS NULL AND change_type <> 'DELETED' AS is_current
+       lead(record_id) OVER in_order IS NULL AND change_type <> 'DELETED' AS is_current, program_year
 FROM versions WINDOW in_order AS (PARTITION BY record_id ORDER BY published NULLS FIRST, payment_publication_date)
 """
 
+VERSION_HISTORY = f"SELECT * EXCLUDE (program_year) FROM ({_HISTORY})"
+
+RESTATEMENTS = f"""
+WITH counted AS (
+    SELECT program_year, amount, coalesce(valid_from, '-infinity'::DATE) AS begins,
+           if(is_current, 'infinity'::DATE, coalesce(valid_to, '-infinity'::DATE)) AS ends
+    FROM ({_HISTORY}) WHERE change_type <> 'DELETED'
+), days AS (SELECT DISTINCT program_year, unnest([begins, ends]) AS day FROM counted),
+states AS (
+    SELECT days.program_year, day, count(begins) AS n_records, coalesce(sum(amount), 0) AS amount
+    FROM days LEFT JOIN counted
+      ON counted.program_year IS NOT DISTINCT FROM days.program_year AND begins <= day AND day < ends
+    WHERE day < 'infinity'::DATE GROUP BY days.program_year, day
+)
+SELECT program_year, nullif(day, '-infinity'::DATE) AS published, n_records, amount::DOUBLE AS total,
+       (amount - lag(amount, 1, 0) OVER (PARTITION BY program_year ORDER BY day))::DOUBLE AS change
+FROM states
+"""
+
 
 def _as_text(side: str, column: str) -> str:
     if column == "date_of_payment":

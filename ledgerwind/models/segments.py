@@ -76,9 +76,12 @@ def fit_segmentation(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmenta
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
     with scratch_folder(activity.sparkSession, "segments") as scratch:
-        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(materialize(cells, "cells", scratch))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[MEASURES.index("total")])
-    return Segmentation(means, deviations, centres)
+        cells = materialize(cells, "cells", scratch)
+        centres = [cell.features.toArray() for cell in cells.head(k + 1)]
+        if len(centres) > k:
+            centres = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells).clusterCenters()
+    by_total = sorted(centres, key=lambda centre: centre[MEASURES.index("total")])
+    return Segmentation(means, deviations, [centre.tolist() for centre in by_total])
 
 
 def _standardised(means: Sequence[float], deviations: Sequence[float]) -> list[Column]:

@@ -6,28 +6,36 @@ lets a job outlive its executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.workspace import materialize, scratch_folder
 
+# Bounds the links that a task holds at once: a million, with Arrow batches of the default size.
+BATCHES_PER_PIECE = 100
 NEIGHBOURS_PER_ROW = 4096
 _ITERATIONS_PER_TABLE = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, batches_per_piece: int = BATCHES_PER_PIECE) -> DataFrame:
     """`node` and `component` for every node of `links`. The component is named after one of its nodes.
 
-    In each pass every node merges into the first node of its neighbourhood under a fresh hash
-    order. That removes a constant share of the nodes whatever the graph's shape, so even a long
-    chain takes a logarithmic number of passes, each on a smaller graph than the last. See Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (2020).
+    Each pass orders the nodes by a fresh hash. Tasks find the components within their own pieces of
+    the links, every node merges into the first node that any piece connects it to, and the links
+    between merged nodes go on to the next pass. That merges at least as much as the randomised
+    contraction of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020), so
+    even a long chain takes a logarithmic number of passes, each on a smaller graph than the last.
     """
     with scratch_folder(links.sparkSession, "components") as folder:
         merges: list[DataFrame] = []
         links = materialize(_unordered(links), "links", folder)
         while not merges or not links.isEmpty():
-            merges.append(materialize(_first_neighbours(links, seed=len(merges)), "merges", folder))
+            merges.append(materialize(_first_connected(links, len(merges), batches_per_piece), "merges", folder))
             links = materialize(_contracted(links, merges[-1]), "links", folder)
 
         components = merges.pop()
@@ -77,9 +85,31 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("id")) for end in ("node", "neighbour"))
-    return _both_directions(links).groupBy("node").agg(F.min(F.least(own, other))["id"].alias("component"))
+def _first_connected(links: DataFrame, seed: int, batches_per_piece: int) -> DataFrame:
+    """For each node, the first node in hash order that some piece of the links connects it to."""
+
+    def firsts_in_piece(piece: pa.Table) -> pa.Table:
+        ends = pa.chunked_array(piece["a"].chunks + piece["b"].chunks).combine_chunks().dictionary_encode()
+        indices, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        hashes[indices] = np.concatenate([piece["hash_a"].to_numpy(), piece["hash_b"].to_numpy()])
+        in_order = np.argsort(hashes)
+        pairs, first = np.argsort(in_order)[indices].reshape(2, -1), np.arange(len(hashes))
+        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+            np.minimum.at(first, pairs.max(axis=0), pairs.min(axis=0))
+            while (first[first] != first).any():
+                first = first[first]
+            pairs = first[pairs]
+        nodes = ends.dictionary.take(in_order)
+        return pa.table({"node": nodes, "first": nodes.take(first), "hash": hashes[in_order][first]})
+
+    def firsts_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batched(batches, batches_per_piece):
+            yield from firsts_in_piece(pa.Table.from_batches(piece)).to_batches()
+
+    id_type = links.schema["a"].dataType.simpleString()
+    hashed = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    firsts = hashed.mapInArrow(firsts_in_task, f"node {id_type}, first {id_type}, hash bigint")
+    return firsts.groupBy("node").agg(F.min(F.struct("hash", "first"))["first"].alias("component"))
 
 
 def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:

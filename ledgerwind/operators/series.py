@@ -42,15 +42,17 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], step: str, value: str, lon
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time_slice: Column, row: Column, name: str) -> DataFrame:
-    """Add, as `name`, the struct `row` of the preceding row with the same keys, which must not be null.
+def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time_slice: Column, row: Column) -> DataFrame:
+    """The `keys`, the struct `row` and the `previous` one, for every row but the first of its keys.
 
-    Rows are ordered by `row`, and `time_slice` must not decrease along that order. A task orders
-    only one slice of a key at a time; the first row of a slice gets its predecessor from a summary
-    that has one row per slice.
+    Rows are ordered by `row`, and `time_slice` must not decrease along that order. A key is never
+    ordered as a whole: pairs within a slice are found slice by slice, and pairs across slices in a
+    summary that has only each slice's first and last row.
     """
-    sliced = rows.withColumns({"_slice": time_slice, "_row": row})
-    ends = sliced.groupBy(*keys, "_slice").agg(F.max("_row").alias("_row"))
-    carried = ends.select(*keys, "_slice", F.lag("_row").over(Window.partitionBy(*keys).orderBy("_slice")).alias(name))
-    within = sliced.withColumn("_within", F.lag("_row").over(Window.partitionBy(*keys, "_slice").orderBy("_row")))
-    return within.join(carried, [*keys, "_slice"]).select(*rows.columns, F.coalesce("_within", name).alias(name))
+    sliced = rows.select(*keys, time_slice.alias("slice"), row.alias("row"))
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("row")
+    within = sliced.select(*keys, "row", F.lag("row").over(in_slice).alias("previous"))
+
+    ends = sliced.groupBy(*keys, "slice").agg(F.min("row").alias("row"), F.max("row").alias("last"))
+    across = ends.select(*keys, "row", F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")).alias("previous"))
+    return within.unionByName(across).where(F.col("previous").isNotNull())

@@ -47,9 +47,14 @@ def reversals_with_originals(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """
     needed = ["record_id", PUBLICATION, *_PARTIES, "paid_on", "amount"]
     rows = union_labelled({name: pick(payments, *needed) for name, payments in layouts.items()}, "layout")
-    current = _between_known_parties(latest_versions(rows, ["layout", "record_id"])).withColumn("size", F.abs("amount"))
-    reversals, originals = current.where(F.col("amount") < 0), current.where(F.col("amount") > 0)
-    return asof_join(reversals, originals, [*_PARTIES, "size"], "paid_on", "record_id", "original").select(
+    keys, is_reversal = [*_PARTIES, "size"], F.col("amount") < 0
+    rows = rows.withColumn("size", F.abs("amount"))
+    current = _between_known_parties(latest_versions(rows, ["layout", "record_id"]))
+    reversals = current.where(is_reversal)
+    # Reversals are rare, so only the payments that one could cancel go on to be put in order.
+    reversed_somewhere = _between_known_parties(rows.where(is_reversal)).select(*keys).distinct()
+    originals = join_summary(current.where(F.col("amount") > 0), reversed_somewhere, keys, "semi")
+    return asof_join(reversals, originals, keys, "paid_on", "record_id", "original").select(
         "layout",
         "record_id",
         "amount",

@@ -21,6 +21,7 @@ from ledgerwind.operators.reshape import as_doubles
 from ledgerwind.payments import PROGRAM_YEAR, field, pick
 from ledgerwind.sources.datasets import dataset_paths, read_general, read_layouts, read_merged, read_unioned
 from ledgerwind.sources.sinks import replace_json
+from ledgerwind.sources.storage import ensure_apart
 from ledgerwind.workspace import new_folder
 
 REPORT_YEAR = 2015
@@ -118,6 +119,7 @@ def run_report(
 
     `inputs` holds, for each table that `report` takes, the paths of that table's layouts.
     """
+    ensure_apart(spark, [path for paths in inputs for path in paths], output)
     result = report(*(read(spark, *paths) for paths in inputs), **parameters)
     return replace_json(result, output, single_file=single_file)
 

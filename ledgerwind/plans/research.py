@@ -57,10 +57,7 @@ def study_summaries(research: DataFrame) -> DataFrame:
 
 
 def sponsor_payments(general: DataFrame, research: DataFrame, days_before: int = 365) -> DataFrame:
-    """General payments from a sponsor to its own investigators, during their research or shortly before.
-
-    General payments are summed per day before the join, so the calendar bounds the rows of any pair.
-    """
+    """General payments from a sponsor to its own investigators, during their research or shortly before."""
     usable = filled("payer_id") & field("paid_on").isNotNull() & field("amount").isNotNull()
     day = date_in(field("paid_on")).alias("day")
     pair = ["payer_id", "investigator_id"]
@@ -69,17 +66,13 @@ def sponsor_payments(general: DataFrame, research: DataFrame, days_before: int =
         .groupBy(*pair)
         .agg(F.min("day").alias("research_from"), F.max("day").alias("research_to"), F.sum("amount").alias("research_total"))
     )
-    daily = (
-        pick(general.where(usable), "payer_id", field("physician_id").alias("investigator_id"), day, "amount")
-        .where(filled("investigator_id"))
-        .groupBy(*pair, "day")
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-    )
+    to_physicians = general.where(usable & filled(field("physician_id")))
+    payments = pick(to_physicians, "payer_id", field("physician_id").alias("investigator_id"), day, "amount")
     matched = (
-        daily.join(engagements, pair)
+        join_summary(payments, engagements, pair)
         .where(F.col("day").between(F.date_sub("research_from", days_before), F.col("research_to")))
         .groupBy(*engagements.columns)
-        .agg(F.sum("n").alias("n_general"), F.sum("amount").alias("general_total"))
+        .agg(F.count("*").alias("n_general"), F.sum("amount").alias("general_total"))
     )
     return as_doubles(matched, "research_total", "general_total")
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import date_in, period_number
+from ledgerwind.functions.numbers import percentage
 from ledgerwind.operators.aggregates import mean_by
 from ledgerwind.operators.series import fill_gaps
 from ledgerwind.readings import LOCAL_ZONE, complete_readings, readings_in_messages
 from ledgerwind.sources.topics import stored_topic
 
 HOUR_SECONDS = 3600
+ALLOWANCE_MINUTES = (0, 10, 60, 360, 1440)
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -37,6 +41,22 @@ def regular_hours(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
     return series.select("location", start_time, "temp_c", "filled")
 
 
+def lateness(readings: DataFrame, allowances: Sequence[int] = ALLOWANCE_MINUTES) -> DataFrame:
+    """Per location and allowed lateness in minutes, the readings that reach the broker after their hour has closed.
+
+    Taking the broker's clock for the stream's, these are the readings that the hourly average would drop.
+    """
+    hour_end = (period_number("event_time", HOUR_SECONDS) + 1) * HOUR_SECONDS
+    overdue = F.unix_seconds("broker_ts") - hour_end
+    missed = (
+        F.struct(F.lit(minutes).alias("allowed_minutes"), F.count_if(overdue >= 60 * minutes).alias("n_missed"))
+        for minutes in allowances
+    )
+    counts = readings.groupBy("location").agg(F.count("*").alias("n_readings"), F.array(*missed).alias("missed"))
+    share = percentage(F.col("n_missed"), F.col("n_readings"))
+    return counts.select("location", F.inline("missed"), "n_readings").withColumn("missed_pct", share)
+
+
 def daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature figures per location, from the whole stored weather topic."""
     return daily_summary(readings_in_messages(stored_topic(data_dir, "weather_topic").read(spark)))
@@ -45,3 +65,8 @@ def daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_temperature_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series per location, bridging outages of up to six hours."""
     return regular_hours(complete_readings(stored_topic(data_dir, "weather_topic").read(spark)))
+
+
+def reading_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each location's readings the hourly stream would lose at several settings of its lateness."""
+    return lateness(readings_in_messages(stored_topic(data_dir, "weather_topic").read(spark)))

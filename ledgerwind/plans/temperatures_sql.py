@@ -19,3 +19,12 @@ UNION ALL
 SELECT location, to_timestamp((h + step) * 3600), mean + rise * step / span, true
 FROM (SELECT *, unnest(range(1, span)) AS step FROM gaps WHERE span <= 7)
 """
+
+LATENESS = f"""
+SELECT *, 100 * n_missed / n_readings AS missed_pct FROM (
+    SELECT location, allowed_minutes,
+           count(*) FILTER (epoch_ms(broker_ts) // 1000 >= s // 3600 * 3600 + 3600 + 60 * allowed_minutes) AS n_missed,
+           count(*) AS n_readings
+    FROM (SELECT *, unnest([0, 10, 60, 360, 1440]) AS allowed_minutes FROM {MESSAGE_READINGS})
+    GROUP BY location, allowed_minutes)
+"""

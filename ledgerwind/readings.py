@@ -21,13 +21,14 @@ _RESPONSE_MEMBERS = "current_observation struct<condition struct<temperature var
 
 
 def readings_in_messages(messages: DataFrame) -> DataFrame:
-    """The reading of each message that is a JSON object with an event time, and its `message_id`.
+    """The reading of each message that is a JSON object with an event time, with its id and broker time.
 
     The location can be null, and so is the temperature unless it is a JSON number.
     """
+    event_time = parse_epoch_seconds(F.col("body.timestamp_s")).alias("event_time")
     return (
         with_costly_column(messages, "body", parse_object(F.col("payload"), _MESSAGE_MEMBERS))
-        .select("message_id", "body.location", parse_epoch_seconds(F.col("body.timestamp_s")).alias("event_time"), "body.temp_c")
+        .select("message_id", "broker_ts", "body.location", event_time, "body.temp_c")
         .where(F.col("event_time").isNotNull())
     )
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
 from ledgerwind.session import WRITE_DEFAULTS, job_defaults
 
-# Shuffled bytes per compacted file. Columnar encoding makes the file itself smaller.
-COMPACTED_BYTES = "128m"
+ROWS_PER_FILE = 1_000_000
+_FEWEST_ROWS_PER_FILE = 10_000
 
 
 def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -61,20 +63,41 @@ def replace_compacted(
     partition_by: Sequence[str],
     *,
     file_format: str = "parquet",
-    file_bytes: str = COMPACTED_BYTES,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Replace a partitioned dataset by few files of even size.
+    """Replace a partitioned dataset by few files, which are of even size within each partition.
 
-    Spark measures the shuffled rows: a small partition becomes one file and a large one is split
-    over many tasks.
+    The rows are counted first, so that every file gets a task of its own: a small partition becomes
+    one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
     """
-    sizing = {**WRITE_DEFAULTS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_bytes}
-    with job_defaults(frame.sparkSession, sizing):
-        writer = frame.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "static")
+    spark = frame.sparkSession
+    files = _plan_files(frame, partition_by, rows_per_file)
+    # With the input split in the hash, even the copies of one row are dealt out.
+    dealt = frame.withColumn("_hash", F.xxhash64("*", F.input_file_name(), F.input_file_block_start()))
+    same_partition = [F.col(name).eqNullSafe(F.col("_partition")[name]) for name in partition_by]
+    file_number = (F.col("_first_file") + F.pmod("_hash", "_n_files")).cast("int")
+    arranged = (
+        dealt.join(spark.createDataFrame(files), same_partition)
+        .repartitionById(max(int(files["_n_files"].to_numpy().sum()), 1), file_number)
+        .drop("_hash", *files.column_names)
+    )
+    with job_defaults(spark, WRITE_DEFAULTS):
+        writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by))
     return read_back(frame, path, file_format)
 
 
+def _plan_files(frame: DataFrame, partition_by: Sequence[str], rows_per_file: int) -> pa.Table:
+    """One row per partition folder, with the number of its first file and how many it gets."""
+    sizes = frame.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
+    plan = sizes.select(F.struct(*partition_by).alias("_partition"), "_rows").toArrow()
+    rows = plan["_rows"].to_numpy()
+    # A dataset too small for one full file per core gets smaller files rather than idle cores.
+    per_core = max(rows.sum() / frame.sparkSession.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_FILE)
+    n_files = np.ceil(rows / min(rows_per_file, per_core)).astype(np.int64)
+    return plan.append_column("_n_files", [n_files]).append_column("_first_file", [n_files.cumsum() - n_files])
+
+
 def replace_json(report: DataFrame, path: str, *, single_file: bool = True) -> DataFrame:
     """Replace `path` by a report in JSON lines.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -83,5 +83,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def _fixed_folder(spark: SparkSession, path: str) -> str:
     """The absolute form of `path` up to its first glob, with a closing slash."""
-    files, location = locate(spark, re.sub(r"/[^/]*[*?\[{].*", "", path) or "/")
-    return files.makeQualified(location).toString().rstrip("/") + "/"
+    fixed = re.sub(r"/[^/]*[*?\[{].*", "", path) or "/"
+    if not urlsplit(fixed).netloc:
+        files, location = locate(spark, fixed)
+        fixed = files.makeQualified(location).toString()
+    return fixed.rstrip("/") + "/"

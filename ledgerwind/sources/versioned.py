@@ -77,6 +77,16 @@ class VersionedTable:
         storage.make_folder(self.spark, f"{self.path}/data")
         return self.latest() or self._record(Version(0, schema, []))
 
+    def unused_folders(self) -> list[str]:
+        """The commits of earlier versions that the latest no longer reads. Removing them is left to the owner."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        in_use = {folder.partition("/")[0] for folder in latest.folders}
+        commits = storage.names_in(self.spark, f"{self.path}/data", "commit=*")
+        earlier = [name for name in commits if name < _commit_prefix(latest.number)]
+        return [f"{self.path}/data/{name}" for name in earlier if name not in in_use]
+
     def _record(self, version: Version) -> Version:
         manifest = json.dumps({"schema": version.schema.jsonValue(), "folders": version.folders})
         storage.create_text(self.spark, self._manifest_path(version.number), manifest)

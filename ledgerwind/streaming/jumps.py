@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwind.functions.dates import period_number
-from ledgerwind.operators.series import with_previous
+from ledgerwind.operators.series import consecutive_pairs
 from ledgerwind.readings import complete_readings
 from ledgerwind.sources import storage
 from ledgerwind.sources.sinks import read_back, write_parquet
@@ -19,8 +18,6 @@ from ledgerwind.workspace import materialize, new_folder, scratch_folder
 
 ALERT_SCHEMA = "message_id bigint, location string, event_time timestamp, temp_c double, previous_temp_c double"
 
-_SLICE_SECONDS = 60
-
 
 @dataclass(frozen=True)
 class JumpRule:
@@ -33,10 +30,13 @@ class JumpRule:
 
 def jumps(readings: DataFrame, rule: JumpRule = JumpRule()) -> DataFrame:
     """The readings that jump from their predecessor, by event time and message id, with `previous_temp_c`."""
-    linked = with_previous(readings, ["location"], period_number("event_time", _SLICE_SECONDS), _in_order(), "previous")
-    is_recent = F.unix_seconds("event_time") - F.unix_seconds("previous.event_time") <= rule.within_seconds
-    is_far = F.abs(F.col("temp_c") - F.col("previous.temp_c")) > rule.degrees
-    return linked.where(is_recent & is_far).select(*readings.columns, F.col("previous.temp_c").alias("previous_temp_c"))
+    is_recent = F.unix_seconds("row.event_time") - F.unix_seconds("previous.event_time") <= rule.within_seconds
+    is_far = F.abs(F.col("row.temp_c") - F.col("previous.temp_c")) > rule.degrees
+    return (
+        consecutive_pairs(readings, ["location"], F.col("event_time"), _in_order())
+        .where(is_recent & is_far)
+        .selectExpr("row.message_id", "location", "row.event_time", "row.temp_c", "previous.temp_c AS previous_temp_c")
+    )
 
 
 def start_jump_alerts(
@@ -51,7 +51,7 @@ def start_jump_alerts(
 
     The stream holds readings back until the watermark passes them, so each batch continues in event
     time where the last one ended. A batch is then searched like a table, together with each
-    location's last reading so far. Nothing is kept or ordered per location, however busy it is.
+    location's last reading so far. A busy location is spread over many tasks at every step.
     """
 
     def last_readings(batch_id: int) -> str:
@@ -60,17 +60,17 @@ def start_jump_alerts(
 
     def search(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(batch.sparkSession, "settled") as scratch:
-            readings = materialize(batch, "readings", scratch).withColumn("is_new", F.lit(True))
+            settled = readings = materialize(batch, "readings", scratch)
             if batch_id > 0:
-                readings = readings.unionByName(read_back(batch, last_readings(batch_id - 1)), allowMissingColumns=True)
-            alerts = jumps(readings, rule).where("is_new").drop("is_new")
-            write_parquet(alerts, f"{path}/batch={batch_id}", mode="overwrite")
+                readings = settled.unionByName(read_back(settled, last_readings(batch_id - 1)))
+            if not settled.isEmpty():
+                write_parquet(jumps(readings, rule), f"{path}/batch={batch_id}", mode="overwrite")
             latest = readings.groupBy("location").agg(F.max(_in_order()).alias("last")).select("location", "last.*")
             write_parquet(latest, last_readings(batch_id), mode="overwrite")
 
     storage.make_folder(spark, path)
-    settled = _held_until_settled(complete_readings(topic.stream(spark)), rule.lateness_seconds)
-    return start(spark, settled.writeStream.foreachBatch(search), f"{checkpoint}/stream", interval, LARGE_STATE)
+    in_turn = _held_until_settled(complete_readings(topic.stream(spark)), rule.lateness_seconds)
+    return start(spark, in_turn.writeStream.foreachBatch(search), f"{checkpoint}/stream", interval, LARGE_STATE)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

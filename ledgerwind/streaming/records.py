@@ -76,6 +76,27 @@ def start_archive(
     return start_appending(rows, path, checkpoint, interval, ONE_FILE_AT_A_TIME, "orc", partition_by)
 
 
+def replay_into_archive(
+    spark: SparkSession,
+    paths: Sequence[str],
+    raw: Topic,
+    typed: Topic,
+    header_path: str,
+    folder: str,
+    line_end: str | None = None,
+) -> None:
+    """Publish CSV files and let both streams catch up, into `archive` and `rejects` in `folder`.
+
+    Each stream keeps its own checkpoint there too. Call this without `paths` to finish a run that
+    was stopped after publishing.
+    """
+    if paths:
+        publish_files(spark, paths, raw, line_end)
+    typing, archiving = f"{folder}/checkpoints/csv-to-json", f"{folder}/checkpoints/archive"
+    wait_for(*start_csv_to_json(spark, raw, typed, header_path, f"{folder}/rejects", typing, interval=None))
+    wait_for(start_archive(spark, typed, header_path, f"{folder}/archive", archiving, interval=None))
+
+
 def read_archive(
     spark: SparkSession, path: str, layout: Layout = RESEARCH_MESSAGE, partition_by: Sequence[str] = ARCHIVE_PARTITIONS
 ) -> DataFrame:
@@ -96,16 +117,15 @@ def _write_header(spark: SparkSession, folder: str) -> str:
     return f"{folder}/header.csv"
 
 
-def _publish_landed(spark: SparkSession, data_dir: str, topic: Topic) -> None:
-    with scratch_folder(spark, "delivery") as delivery:
-        files = restore_by_layout(read_landed(spark, data_dir, "research", "v2"), delivery, ["v2"])
-        publish_files(spark, [files["v2"]], topic, LINE_END)
+def _restore_research(spark: SparkSession, data_dir: str, folder: str) -> list[str]:
+    return list(restore_by_layout(read_landed(spark, data_dir, "research", "v2"), folder, ["v2"]).values())
 
 
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the research files of the newer layout into a topic, and read its messages."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    _publish_landed(spark, data_dir, topic)
+    with scratch_folder(spark, "delivery") as delivery:
+        publish_files(spark, _restore_research(spark, data_dir, delivery), topic, LINE_END)
     return topic.read(spark).select(F.col("message_key").cast("string"), F.col("payload").cast("string"))
 
 
@@ -130,11 +150,9 @@ def stream_archive_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_replay_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the research files of the newer layout through both topics into the archive, and list it."""
-    path = new_folder(spark, "archive")
-    with scratch_folder(spark, "replay") as folder:
-        raw, typed, header = FolderTopic(f"{folder}/raw"), FolderTopic(f"{folder}/typed"), _write_header(spark, folder)
-        _publish_landed(spark, data_dir, raw)
-        wait_for(*start_csv_to_json(spark, raw, typed, header, f"{path}/rejects", f"{folder}/typing", interval=None))
-        wait_for(start_archive(spark, typed, header, f"{path}/archive", f"{folder}/archiving", interval=None))
-    archive = read_archive(spark, f"{path}/archive")
+    folder = new_folder(spark, "replay")
+    raw, typed, header = FolderTopic(f"{folder}/raw"), FolderTopic(f"{folder}/typed"), _write_header(spark, folder)
+    with scratch_folder(spark, "delivery") as delivery:
+        replay_into_archive(spark, _restore_research(spark, data_dir, delivery), raw, typed, header, folder, LINE_END)
+    archive = read_archive(spark, f"{folder}/archive")
     return pick(archive, "record_id", PROGRAM_YEAR, "payer", "study", "context_of_research", "amount", "paid_on")

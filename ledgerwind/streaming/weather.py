@@ -23,7 +23,7 @@ from ledgerwind.readings import (
 from ledgerwind.sources.datasets import table_path
 from ledgerwind.sources.topics import FolderTopic, Topic, stored_topic
 from ledgerwind.streaming.replay import deliver_in_turn
-from ledgerwind.streaming.runner import LIVE_INTERVAL, catch_up, start, to_files, wait_for
+from ledgerwind.streaming.runner import LIVE_INTERVAL, catch_up, start, start_appending, to_files, wait_for
 from ledgerwind.workspace import new_folder
 
 LATENESS = "10 minutes"
@@ -79,7 +79,8 @@ def compared_feeds(topic_readings: DataFrame, response_readings: DataFrame, late
     """Two feeds side by side, per location and hour that both have. An hour closes with the slower feed.
 
     One aggregation over both feeds keeps a row of state per hour, where a join of the streams
-    would keep, and pair, the readings themselves.
+    would keep, and pair, the readings themselves. Spark saves only the slower feed's progress, so
+    after a restart open hours are kept, and close once both feeds have been heard from again.
     """
     topic, responses = (
         readings.select("location", "event_time", F.col("temp_c").alias(name)).withWatermark("event_time", lateness)

@@ -6,6 +6,8 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerwind.session import job_defaults
+from tests.feed import Feed
 from tests.odd_tables import odd_tables, write_data_folder
 from tests.rows import payment_table, write
 
@@ -52,3 +54,15 @@ def payments(spark, tmp_path):
         return spark.read.parquet(write(payment_table(rows, layout), tmp_path / uuid.uuid4().hex))
 
     return build
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plans joins as for tables that are all too large to broadcast."""
+    with job_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path)

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 
 from ledgerwind.layouts import NAMED_LAYOUTS, SLOTS
-from tests.rows import LINES, MESSAGES, RESPONSES, csv_line, instant, json_record, payment_table, response, write
+from tests.rows import LINES, MESSAGES, RESPONSES, csv_line, instant, json_record, payment_table, response, table_of, write
 
 _NAMES = ["Acme, Inc.", "acme inc", " Acme, Inc.", "Ärzte GmbH", 'The "Best" Co', "back\\slash", "Zeta", "", None]
 _IDS = ["1", "1", "1", "2", "10", "9", "007", "", None]
@@ -122,19 +122,15 @@ def _responses(rng: random.Random, count: int) -> pa.Table:
         (number, rng.choice(["hot", "köln", ""]), _after("2019-02-26T15:00", 300 * number + rng.choice([0, 0.999])), rng.choice(bodies))
         for number in range(count)
     ]
-    return _table(rows, RESPONSES)
+    return table_of(rows, RESPONSES)
 
 
 def _after(start: str, seconds: float) -> datetime.datetime:
     return instant(start) + datetime.timedelta(seconds=seconds)
 
 
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-
 def _topic(payloads: list[str | None], start: str, seconds_apart: float) -> pa.Table:
-    return _table([(at, _after(start, at // 4 * 4 * seconds_apart), text) for at, text in enumerate(payloads)], MESSAGES)
+    return table_of([(at, _after(start, at // 4 * 4 * seconds_apart), text) for at, text in enumerate(payloads)], MESSAGES)
 
 
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
@@ -148,7 +144,7 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
             for file in range(2)
             for line in _lines(rng, f"{dataset}_{version}", 60)
         ]
-        tables[f"{dataset}_lines"] = _table([(number, *line) for number, line in enumerate(lines)], LINES)
+        tables[f"{dataset}_lines"] = table_of([(number, *line) for number, line in enumerate(lines)], LINES)
     tables["research_csv_topic"] = _topic([*_lines(rng, "research_v2", 120), None], "2019-12-31T23:58", 2)
     tables["research_json_topic"] = _topic(_json_records(rng, 120), "2019-12-31T23:58", 1.5)
     tables["weather_topic"] = _topic(_readings(rng, 450), "2019-02-26T15:00", 100)

@@ -10,6 +10,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerwind.layouts import NAMED_LAYOUTS, RESEARCH_MESSAGE
 from ledgerwind.payments import AMOUNT, PAID_ON, PUBLICATION, SHORT_NAMES
@@ -50,9 +52,11 @@ def payment_table(rows: list[dict], layout: str = "general_v2") -> pa.Table:
 
 
 def write(table: pa.Table, folder: Path) -> str:
-    """Add a Parquet file to a folder, and return the folder."""
+    """Add a Parquet file to a folder, so that a running stream sees it only when whole. Returns the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    hidden = folder / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, hidden)
+    hidden.rename(folder / hidden.name[1:])
     return str(folder)
 
 
@@ -76,20 +80,14 @@ def response(temperature) -> str:
     return json.dumps({"current_observation": {"condition": {"temperature": temperature}}})
 
 
-class Feed:
-    """Delivers messages to a folder topic, one file per call."""
+def frame_of(spark, rows: list[tuple], schema: str):
+    """A frame of `rows` in a few partitions. Going through Arrow saves starting Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(table_of(rows, columns))
 
-    def __init__(self, folder: Path):
-        folder.mkdir()
-        self.folder, self._sent = folder, 0
 
-    def send(self, *payloads: str | None, at: str = "2020-01-01T00:00") -> None:
-        messages = [
-            {"message_id": number, "broker_ts": instant(at), "payload": payload}
-            for number, payload in enumerate(payloads, self._sent + 1)
-        ]
-        self._sent += len(payloads)
-        write(pa.Table.from_pylist(messages, MESSAGES), self.folder)
+def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def rows_of(frame, *columns: str) -> list[tuple]:
