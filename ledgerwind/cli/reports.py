@@ -13,7 +13,17 @@ from ledgerwind.maintenance import versions
 from ledgerwind.maintenance.refresh import CurrentPayments
 from ledgerwind.models import forecast, linkage
 from ledgerwind.operators.reshape import union_aligned
-from ledgerwind.plans import anomalies, estimates, funding, payers, physicians, products, profiles, research, temperatures
+from ledgerwind.plans import (
+    anomalies,
+    estimates,
+    funding,
+    payers,
+    physicians,
+    products,
+    profiles,
+    research,
+    temperatures,
+)
 from ledgerwind.readings import complete_readings, readings_in_messages
 from ledgerwind.sources.datasets import read_by_layout, read_merged, read_unioned
 from ledgerwind.sources.topics import open_topic
@@ -80,7 +90,9 @@ REPORTS = {
     "restatements": Report(versions.restatements, ("stored", "refresh")),
     "reading-lateness": Report(temperatures.lateness, _TOPIC, read=_from_topics(readings_in_messages)),
     "daily-temperatures": Report(temperatures.daily_summary, _TOPIC, {"zone": str}, _from_topics(readings_in_messages)),
-    "hourly-temperatures": Report(temperatures.regular_hours, _TOPIC, {"longest_gap": int}, _from_topics(complete_readings)),
+    "hourly-temperatures": Report(
+        temperatures.regular_hours, _TOPIC, {"longest_gap": int}, _from_topics(complete_readings)
+    ),
     "forecast-backtest": Report(forecast.backtest, _TOPIC, {"test_hours": int}, _from_topics(complete_readings)),
 }
 

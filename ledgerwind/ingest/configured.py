@@ -183,7 +183,9 @@ def ingest_csv_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest")
     kinds = {"Total_Amount_of_Payment_USDollars": Kind.FLOAT, "Date_of_Payment": Kind.DATETIME}
     target = {"output_path": f"{folder}/research", "rejects_path": f"{folder}/rejects"}
-    entries = {name: describe_layout(Layout(layout.fields, kinds)) | target for name, layout in LAYOUTS["research"].items()}
+    entries = {
+        name: describe_layout(Layout(layout.fields, kinds)) | target for name, layout in LAYOUTS["research"].items()
+    }
     return pick(_load_landed(spark, data_dir, "research", entries), *_TYPED_COLUMNS, "payer", "study")
 
 

@@ -46,7 +46,8 @@ def split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED}
     line, last = F.col(LINE), F.col(quoted(columns[-1]))
     one_surplus_at_most = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns)}}}+", 0)
-    parsed = F.from_csv(F.when(F.octet_length(line) > _SAFE_LINE_BYTES, one_surplus_at_most).otherwise(line), schema, options)
+    safe_line = F.when(F.octet_length(line) > _SAFE_LINE_BYTES, one_surplus_at_most).otherwise(line)
+    parsed = F.from_csv(safe_line, schema, options)
     # As a generator, the parser runs once per line: Spark cannot copy it into the filters that follow.
     return lines.select("*", F.inline_outer(F.array(parsed))).withColumns(
         {

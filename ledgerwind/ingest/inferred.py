@@ -102,7 +102,9 @@ def _lossless_type(profile: Row) -> str:
     digits = profile.whole_digits + profile.fraction_digits
     if not profile.canonical or digits > _MOST_DECIMAL_DIGITS:
         return "string"
-    return f"decimal({digits},{profile.fraction_digits})" if profile.inferred_type == "double" else profile.inferred_type
+    if profile.inferred_type == "double":
+        return f"decimal({digits},{profile.fraction_digits})"
+    return profile.inferred_type
 
 
 def ingest_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

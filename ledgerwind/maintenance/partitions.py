@@ -23,7 +23,9 @@ from ledgerwind.workspace import new_folder, scratch_folder
 HOURLY = ARCHIVE_PARTITIONS[:4]
 
 
-def compact_by_year(spark: SparkSession, sources: Sequence[str], target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_by_year(
+    spark: SparkSession, sources: Sequence[str], target: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Replace `target` by all layouts of a dataset as one table, in a few even files per program year."""
     ensure_apart(spark, sources, target)
     return replace_compacted(read_merged(spark, *sources), target, [PROGRAM_YEAR], rows_per_file=rows_per_file)
@@ -51,7 +53,9 @@ def reload_year(spark: SparkSession, load: Load, year: int) -> LineCounts:
 
 def _tally(stored: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Control figures of a rewritten dataset: rows, `measures` and the sum of amounts."""
-    return stored.groupBy(*keys).agg(F.count("*").alias("n_rows"), *measures, F.sum(AMOUNT).cast("double").alias("total"))
+    return stored.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), *measures, F.sum(AMOUNT).cast("double").alias("total")
+    )
 
 
 def _n_records() -> Column:
@@ -68,7 +72,9 @@ def compact_research_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("product_indicator").alias("n_v1_indicators"),
         F.count("related_product_indicator").alias("n_v2_indicators"),
     )
-    files = stored.groupBy(F.col(PROGRAM_YEAR).alias("year")).agg(F.count_distinct("_metadata.file_name").alias("n_files"))
+    files = stored.groupBy(F.col(PROGRAM_YEAR).alias("year")).agg(
+        F.count_distinct("_metadata.file_name").alias("n_files")
+    )
     return figures.join(files, F.col(PROGRAM_YEAR).eqNullSafe(F.col("year"))).drop("year")
 
 

@@ -48,9 +48,14 @@ class CurrentPayments:
 
         with scratch_folder(publication.sparkSession, "merge") as scratch:
             incoming = materialize(incoming, "incoming", scratch)
-            held = self._table.read(before).select("record_id", _version().alias("held"), folder_of_row().alias("folder"))
-            met = held.join(incoming.select("record_id", _version().alias("offered")), "record_id")
-            contests = materialize(met.selectExpr("record_id", "folder", "offered >= held AS replaced"), "contests", scratch)
+            offered = incoming.select("record_id", _version().alias("offered"))
+            contests = (
+                self._table.read(before)
+                .select("record_id", _version().alias("held"), folder_of_row().alias("folder"))
+                .join(offered, "record_id")
+                .selectExpr("record_id", "folder", "offered >= held AS replaced")
+            )
+            contests = materialize(contests, "contests", scratch)
             replaced, stale = contests.where("replaced"), contests.where("NOT replaced")
 
             losing = [row.folder for row in replaced.select("folder").distinct().collect()]
@@ -84,21 +89,29 @@ class FundingTotals:
             totals = self._follow(self._ledger.version(number), totals)
 
     def _changes(self, publication: DataFrame, ledger: Version | None) -> DataFrame:
-        counts_for = F.when(~is_deleted(), F.struct(field("payer").alias("payer"), PROGRAM_YEAR, field("amount").alias("amount")))
-        incoming = latest_versions(publication.select("record_id", PUBLICATION, counts_for.alias("now"))).select(
-            "record_id", _version().alias("version"), "now", F.lit(ledger.number + 1 if ledger else 0).alias("entry")
-        )
+        """The ledger's next entries. `was` and `now` are null where the record counted or counts for nothing."""
+        payment = F.struct(field("payer").alias("payer"), PROGRAM_YEAR, field("amount").alias("amount"))
+        entry = F.lit(ledger.number + 1 if ledger else 0).alias("entry")
+        narrow = publication.select("record_id", PUBLICATION, F.when(~is_deleted(), payment).alias("now"))
+        incoming = latest_versions(narrow).select("record_id", _version().alias("version"), "now", entry)
         if ledger is None:
             return incoming.withColumn("was", F.lit(None).cast(incoming.schema["now"].dataType))
+
         entries = self._ledger.read(ledger).join(publication.select("record_id").distinct(), "record_id", "semi")
-        known = first_per_key(entries, ["record_id"], [F.desc("entry")]).selectExpr("record_id", "version AS held", "now AS was")
+        last_entries = first_per_key(entries, ["record_id"], [F.desc("entry")])
+        known = last_entries.selectExpr("record_id", "version AS held", "now AS was")
         is_news = "held IS NULL OR version > held OR version = held AND NOT now <=> was"
         return incoming.join(known, "record_id", "left").where(is_news).drop("held")
 
     def _follow(self, ledger: Version, totals: Version | None) -> Version:
-        changes = self._ledger.read(ledger, ledger.folders_since(ledger.number))
-        signed = changes.selectExpr("stack(2, 1L, now, -1L, was) AS (n, payment)").where("payment IS NOT NULL")
-        rows = signed.selectExpr("payment.payer", f"payment.{PROGRAM_YEAR}", "n", "IF(n > 0, payment.amount, -payment.amount) AS total")
+        """Move the totals on by the entries that one version added to the ledger."""
+        rows = (
+            self._ledger.read(ledger, ledger.folders_since(ledger.number))
+            .selectExpr("stack(2, 1L, now, -1L, was) AS (n, payment)")
+            .where("payment IS NOT NULL")
+            .select("payment.*", "n")
+            .selectExpr(*_TOTAL_KEYS, "n", "IF(n > 0, amount, -amount) AS total")
+        )
         if totals:
             rows = rows.unionByName(self._totals.read(totals))
         updated = rows.groupBy(*_TOTAL_KEYS).agg(

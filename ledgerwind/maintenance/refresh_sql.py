@@ -18,6 +18,7 @@ TOTALS_BEFORE_AND_AFTER = f"""
 SELECT payer, program_year, count(*) FILTER (NOT refreshed) AS n_before, count(*) FILTER (refreshed) AS n_after,
        coalesce(sum(amount) FILTER (NOT refreshed), 0)::DOUBLE AS total_before,
        coalesce(sum(amount) FILTER (refreshed), 0)::DOUBLE AS total_after
-FROM (SELECT *, false AS refreshed FROM ({_current("origin = 'stored'")}) UNION ALL SELECT *, true FROM ({MERGED_PAYMENTS}))
+FROM (SELECT *, false AS refreshed FROM ({_current("origin = 'stored'")})
+      UNION ALL SELECT *, true FROM ({MERGED_PAYMENTS}))
 GROUP BY ALL
 """

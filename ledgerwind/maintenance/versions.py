@@ -12,7 +12,16 @@ from ledgerwind.functions.text import quoted
 from ledgerwind.operators.joins import join_summary
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_labelled
-from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, PUBLICATION, is_deleted, latest_versions, pick, published, version_order
+from ledgerwind.payments import (
+    AMOUNT,
+    PROGRAM_YEAR,
+    PUBLICATION,
+    is_deleted,
+    latest_versions,
+    pick,
+    published,
+    version_order,
+)
 from ledgerwind.sources.datasets import read_layouts, read_table
 from ledgerwind.sources.sinks import replace_parquet
 from ledgerwind.workspace import new_folder

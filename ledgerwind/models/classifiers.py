@@ -6,9 +6,9 @@ payments are read once, and the solver's passes run over a table that hardly gro
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.text import empty_to_null, filled, null_to_empty
 from ledgerwind.payments import PUBLICATION, field
 from ledgerwind.sources.datasets import read_table
-from ledgerwind.workspace import materialize, new_folder, scratch_folder
+from ledgerwind.workspace import materialize, new_folder
 
 
 def _size_class(per_e_fold: int) -> Column:
@@ -59,8 +59,14 @@ def _disputed() -> Column:
 
 def train_nature_model(payments: DataFrame, path: str) -> None:
     """Learn the nature of payment from the rows that state one, and save the model at `path`."""
-    stages = [StringIndexer(inputCol="answer", outputCol="label")]
-    _train(payments, _nature_features(), empty_to_null(field("nature")).alias("answer"), stages, "multinomial", 1 << 11, 1.0, path)
+    features = _nature_features()
+    examples, n_rows = _examples(payments, features, empty_to_null(field("nature")).alias("answer"))
+    stages = [
+        StringIndexer(inputCol="answer", outputCol="label"),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 11),
+        _regression("multinomial", penalty=1 / n_rows),
+    ]
+    Pipeline(stages=stages).fit(examples).save(path)
 
 
 def predict_natures(payments: DataFrame, path: str) -> DataFrame:
@@ -73,7 +79,13 @@ def predict_natures(payments: DataFrame, path: str) -> DataFrame:
 
 def train_dispute_model(payments: DataFrame, path: str) -> None:
     """Learn which payments get disputed from the rows marked Yes or No, and save the model at `path`."""
-    _train(payments, _dispute_features(), _disputed().cast("double").alias("label"), [], "binomial", 1 << 15, 2.0, path)
+    features = _dispute_features()
+    examples, n_rows = _examples(payments, features, _disputed().cast("double").alias("label"))
+    stages = [
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 15),
+        _regression("binomial", penalty=2 / n_rows),
+    ]
+    Pipeline(stages=stages).fit(examples).save(path)
 
 
 def score_disputes(payments: DataFrame, path: str) -> DataFrame:
@@ -87,29 +99,24 @@ def _as_categories(features: Mapping[str, Column]) -> list[Column]:
 
 
 def _versions(payments: DataFrame, features: Mapping[str, Column], truth: Column) -> DataFrame:
-    return payments.select("record_id", F.col(PUBLICATION).alias("published"), truth, *_as_categories(features)).distinct()
-
-
-def _train(
-    payments: DataFrame,
-    features: Mapping[str, Column],
-    answer: Column,
-    label_stages: Sequence[Estimator],
-    family: str,
-    hash_slots: int,
-    shrinkage: float,
-    path: str,
-) -> None:
-    """Fit and save a logistic regression. `shrinkage` pulls the weights of rare categories towards zero."""
-    spark = payments.sparkSession
-    with scratch_folder(spark, "training") as scratch:
-        examples = materialize(payments.groupBy(answer, *_as_categories(features)).count().dropna(), "examples", scratch)
-        n_rows = examples.agg(F.sum("count")).first()[0]
-        if not n_rows:
-            raise ValueError("there are no labelled payments to learn from")
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hash_slots)
-        regression = LogisticRegression(weightCol="count", family=family, regParam=shrinkage / n_rows, standardization=False, maxIter=40, tol=1e-4)
-        Pipeline(stages=[*label_stages, hasher, regression]).fit(examples).save(path)
+    version = ["record_id", F.col(PUBLICATION).alias("published")]
+    return payments.select(*version, truth, *_as_categories(features)).distinct()
+
+
+def _examples(payments: DataFrame, features: Mapping[str, Column], answer: Column) -> tuple[DataFrame, int]:
+    """The distinct labelled examples with their `count`, and the number of rows that they stand for."""
+    examples = materialize(payments.groupBy(answer, *_as_categories(features)).count().dropna(), "examples")
+    n_rows = examples.agg(F.sum("count")).first()[0]
+    if not n_rows:
+        raise ValueError("there are no labelled payments to learn from")
+    return examples, n_rows
+
+
+def _regression(family: str, penalty: float) -> LogisticRegression:
+    """Without standardisation, the penalty pulls the weights of rare categories towards zero the most."""
+    return LogisticRegression(
+        weightCol="count", family=family, regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+    )
 
 
 def predict_payment_nature(spark: SparkSession, data_dir: str) -> DataFrame:

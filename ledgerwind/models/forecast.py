@@ -60,7 +60,9 @@ def fit_change(pairs: DataFrame) -> Column:
     """The expected change from one hour to the next, learned from `hour_pairs`; zero if they are too few."""
     if pairs.count() < _FEWEST_EXAMPLES:
         return F.lit(0.0)
-    examples = pairs.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("actual_c - previous_c AS label"))
+    examples = pairs.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("actual_c - previous_c AS label")
+    )
     model = LinearRegression(solver="normal", fitIntercept=False).fit(examples)
     return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
 

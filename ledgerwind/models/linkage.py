@@ -61,21 +61,33 @@ def link_payments(layouts: Mapping[str, DataFrame], min_score: float = MIN_SCORE
     the number of physicians who share the most telling key: above 1, the link is a best guess.
     """
     version = ["layout", "record_id", "published"]
-    needed = ["record_id", F.col(PUBLICATION).alias("published"), empty_to_null(field("physician_id")).alias("physician_id")]
-    rows = union_labelled({name: pick(payments, *needed, *FIELD_WEIGHTS) for name, payments in layouts.items()}, "layout")
+    needed = [
+        "record_id",
+        F.col(PUBLICATION).alias("published"),
+        empty_to_null(field("physician_id")).alias("physician_id"),
+    ]
+    rows = union_labelled(
+        {name: pick(payments, *needed, *FIELD_WEIGHTS) for name, payments in layouts.items()}, "layout"
+    )
 
     is_named = filled("first_name") | filled("last_name")
-    unidentified = rows.where(F.col("physician_id").isNull() & is_named).select(*version, "first_name", "last_name", _person())
+    unidentified = rows.where(F.col("physician_id").isNull() & is_named).select(
+        *version, "first_name", "last_name", _person()
+    )
     unidentified = materialize(unidentified.distinct(), "unidentified")
     spellings = rows.where(F.col("physician_id").isNotNull()).groupBy("physician_id", *FIELD_WEIGHTS).count()
 
-    links = _best_matches(unidentified.select("person").distinct(), spellings.select("physician_id", "count", _person()))
+    links = _best_matches(
+        unidentified.select("person").distinct(), spellings.select("physician_id", "count", _person())
+    )
     return join_summary(unidentified, links.where(F.col("score") >= min_score), ["person"], "left").drop("person")
 
 
 def _best_matches(people: DataFrame, known: DataFrame) -> DataFrame:
     asked = people.select("person", F.explode(_match_keys()).alias("key"))
-    held = join_summary(known.withColumn("key", F.explode(_match_keys())), asked.select("key").distinct(), ["key"], "semi")
+    held = join_summary(
+        known.withColumn("key", F.explode(_match_keys())), asked.select("key").distinct(), ["key"], "semi"
+    )
     per_holder = held.groupBy("key", "physician_id").agg(
         F.sum("count").alias("count"), F.max(F.struct("count", "person"))["person"].alias("known")
     )
@@ -91,7 +103,10 @@ def _best_matches(people: DataFrame, known: DataFrame) -> DataFrame:
 def _person() -> Column:
     """The compared fields in lower case with only letters and digits, null where that leaves nothing."""
     values = {name: F.col(name) for name in FIELD_WEIGHTS} | {"zip_code": F.substring_index("zip_code", "-", 1)}
-    plain = (empty_to_null(F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]", "")).alias(name) for name, value in values.items())
+    plain = (
+        empty_to_null(F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]", "")).alias(name)
+        for name, value in values.items()
+    )
     return F.struct(*plain).alias("person")
 
 
@@ -102,15 +117,22 @@ def _match_keys() -> Column:
     spellings that are one typing error apart always have such a key in common.
     """
     parts = {name: f"person.{name}" for name in FIELD_WEIGHTS} | {"initial": "left(person.first_name, 1)"}
-    fixed = [" || '|' || ".join([f"'{number}'", *(parts[name] for name in key)]) for number, key in enumerate(_MATCH_KEYS)]
+    fixed = [
+        " || '|' || ".join([f"'{number}'", *(parts[name] for name in key)]) for number, key in enumerate(_MATCH_KEYS)
+    ]
     one_letter_less = """transform(sequence(1, coalesce(length(person.last_name), 0) + 1),
                                    at -> person.first_name || '~' || overlay(person.last_name, '', at, 1))"""
-    return F.expr(f"transform(array_compact(array_union(array({', '.join(fixed)}), {one_letter_less})), key -> xxhash64(key))")
+    return F.expr(
+        f"transform(array_compact(array_union(array({', '.join(fixed)}), {one_letter_less})), key -> xxhash64(key))"
+    )
 
 
 def _agreement(first: Column, second: Column) -> Column:
     """The weighted share of fields on which two people agree. A field that either lacks counts half."""
-    return sum(F.coalesce(_likeness(name, first[name], second[name]), F.lit(0.5)) * weight for name, weight in FIELD_WEIGHTS.items())
+    return sum(
+        F.coalesce(_likeness(name, first[name], second[name]), F.lit(0.5)) * weight
+        for name, weight in FIELD_WEIGHTS.items()
+    )
 
 
 def _likeness(name: str, first: Column, second: Column) -> Column:

@@ -42,7 +42,8 @@ class Segmentation:
         point = _standardised(self.means, self.deviations)
         distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in self.centres))
         nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-        return activity.withColumn("_distances", distances).withColumn("segment", nearest.cast("int")).drop("_distances")
+        measured = activity.withColumn("_distances", distances)
+        return measured.withColumn("segment", nearest.cast("int")).drop("_distances")
 
 
 def physician_activity(general: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, quantiles
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "_bin").agg(F.count("*").alias("_count"))
     wanted_bins = (
-        histogram.withColumns({"_n": F.sum(count).over(group), "_before": F.sum(count).over(group.orderBy("_bin")) - count})
+        histogram.withColumns(
+            {"_n": F.sum(count).over(group), "_before": F.sum(count).over(group.orderBy("_bin")) - count}
+        )
         .where(reduce(or_, (position.between(before + 1, before + count) for position in positions.values())))
         .drop("_count")
     )

@@ -38,12 +38,14 @@ def similar_sets(
         """SQL for: `shared` common items make two sets similar whose sizes add up to `sizes`."""
         return f"({shared}) * {p + q} >= ({sizes}) * {p}"
 
-    holdings = _describe_holdings(materialize(members.select("set_id", "item").dropna().distinct(), "members"), hubs, sets_per_block)
-    smaller = holdings.where(enough("most_shared", "2 * size")).selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
-    larger = holdings.where(f"most_shared * {q} >= size * {p}").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    members = materialize(members.select("set_id", "item").dropna().distinct(), "members")
+    holdings = _describe_holdings(members, hubs, sets_per_block)
+    smaller = holdings.where(enough("most_shared", "2 * size"))
+    larger = holdings.where(f"most_shared * {q} >= size * {p}")
     pairs = (
-        smaller.alias("s")
-        .join(larger.alias("l").hint("merge"), ["item", "block"])
+        smaller.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
+        .alias("s")
+        .join(larger.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block").alias("l"), ["item", "block"])
         .where("s.size < l.size OR s.size = l.size AND s.set_id < l.set_id")
         .where(f"s.size * {q} >= l.size * {p}")
         .where(enough("least(s.most_shared, l.most_shared)", "s.size + l.size"))

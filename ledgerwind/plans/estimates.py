@@ -65,7 +65,9 @@ def frequent_products(payments: DataFrame, share: float = 0.002) -> DataFrame:
     cut = 0.75 * share
     most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
     mentions = payments.select(F.explode(product_names(payments)).alias("product"))
-    sketch = mentions.agg(F.expr(f"approx_top_k(product, {most_reported}, {tracked}) AS top"), F.count("*").alias("n_all"))
+    sketch = mentions.agg(
+        F.expr(f"approx_top_k(product, {most_reported}, {tracked}) AS top"), F.count("*").alias("n_all")
+    )
     products = sketch.select(F.inline("top").alias("product", "n_mentions"), "n_all")
     return products.where(F.col("n_mentions") >= cut * F.col("n_all"))
 

@@ -23,7 +23,9 @@ def year_over_year(general: DataFrame) -> DataFrame:
     """Per payer and year: funding against the year before, physicians paid, and how many were kept."""
     year = F.col(PROGRAM_YEAR)
     payments = pick(general, "payer_id", empty_to_null(field("physician_id")).alias("physician_id"), year, "amount")
-    per_physician = sum_by(payments.where(filled("payer_id") & year.isNotNull()), ["payer_id", "physician_id", year], "amount")
+    per_physician = sum_by(
+        payments.where(filled("payer_id") & year.isNotNull()), ["payer_id", "physician_id", year], "amount"
+    )
 
     physician_years = Window.partitionBy("payer_id", "physician_id").orderBy(year)
     retained = F.col("physician_id").isNotNull() & (F.lag(year).over(physician_years) + 1 == year)

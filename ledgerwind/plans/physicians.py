@@ -40,11 +40,11 @@ def current_details(layouts: Mapping[str, DataFrame]) -> DataFrame:
 def funding_profiles(general: DataFrame, research: DataFrame) -> DataFrame:
     """Per physician: general payments, research paid to them directly, and research they led."""
     shared = ["payer_id", PROGRAM_YEAR]
-    amount = field("amount")
+    amount, investigator = field("amount"), F.explode(investigator_ids()).alias("physician_id")
     roles = [
         pick(general, "physician_id", *shared, amount.alias("general_total")),
         pick(research, "physician_id", *shared, amount.alias("research_total")),
-        pick(research, F.explode(investigator_ids()).alias("physician_id"), *shared, amount.alias("investigator_total")),
+        pick(research, investigator, *shared, amount.alias("investigator_total")),
     ]
     totals = ("general_total", "research_total", "investigator_total")
     return (

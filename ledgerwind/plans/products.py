@@ -21,7 +21,10 @@ from ledgerwind.workspace import new_folder
 # For each slot of a layout, in slot order: SQL for its product's name, kind, area and drug code.
 _SLOT_FIELDS = {
     "v1": [
-        *((f"name_of_drug_or_biological{n}", "'Drug or Biological'", "''", f"ndc_of_drug_or_biological{n}") for n in SLOTS),
+        *(
+            (f"name_of_drug_or_biological{n}", "'Drug or Biological'", "''", f"ndc_of_drug_or_biological{n}")
+            for n in SLOTS
+        ),
         *((f"name_of_device_or_medical_supply{n}", "'Device or Medical Supply'", "''", "''") for n in SLOTS),
     ],
     "v2": [

@@ -39,9 +39,8 @@ def _count_values(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def layout_profile(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The `column_profile` of a dataset's merged layouts, and in `in_<layout>` which of them have each column."""
-    presence = [
-        F.col("column_name").isin(read_merged(spark, path).columns).alias(f"in_{layout}") for layout, path in paths.items()
-    ]
+    columns = {layout: read_merged(spark, path).columns for layout, path in paths.items()}
+    presence = [F.col("column_name").isin(names).alias(f"in_{layout}") for layout, names in columns.items()]
     profile = column_profile(read_merged(spark, *paths.values()))
     return profile.select("column_name", *presence, "n_null", "n_empty", "n_filled")
 

@@ -64,7 +64,11 @@ def sponsor_payments(general: DataFrame, research: DataFrame, days_before: int =
     engagements = (
         pick(research.where(usable), "payer_id", F.explode(investigator_ids()).alias("investigator_id"), day, "amount")
         .groupBy(*pair)
-        .agg(F.min("day").alias("research_from"), F.max("day").alias("research_to"), F.sum("amount").alias("research_total"))
+        .agg(
+            F.min("day").alias("research_from"),
+            F.max("day").alias("research_to"),
+            F.sum("amount").alias("research_total"),
+        )
     )
     to_physicians = general.where(usable & filled(field("physician_id")))
     payments = pick(to_physicians, "payer_id", field("physician_id").alias("investigator_id"), day, "amount")

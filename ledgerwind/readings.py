@@ -40,13 +40,17 @@ def complete_readings(messages: DataFrame) -> DataFrame:
 
 def landed_responses(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """The weather service's responses that have landed at `path`."""
-    responses = stream_parquet(spark, path, RESPONSE_SCHEMA) if as_stream else spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    if as_stream:
+        responses = stream_parquet(spark, path, RESPONSE_SCHEMA)
+    else:
+        responses = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
     return spread_lone_file(responses, path, "response_id")
 
 
 def readings_in_responses(responses: DataFrame) -> DataFrame:
     """The reading of each response whose current temperature is a number or a quoted plain decimal."""
-    written = F.to_json(parse_object(F.col("response_body"), _RESPONSE_MEMBERS).current_observation.condition.temperature)
+    body = parse_object(F.col("response_body"), _RESPONSE_MEMBERS)
+    written = F.to_json(body["current_observation"]["condition"]["temperature"])
     return (
         with_costly_column(responses, "written", written)
         .where(matches(F.col("written"), f'{SCIENTIFIC}|"{PLAIN_DECIMAL}"'))

@@ -33,7 +33,9 @@ def csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_files_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the general payment files as one row per line."""
-    folders = restore_by_layout(read_landed(spark, data_dir, "general"), new_folder(spark, "delivery"), LAYOUTS["general"])
+    folders = restore_by_layout(
+        read_landed(spark, data_dir, "general"), new_folder(spark, "delivery"), LAYOUTS["general"]
+    )
     lines = {layout: read_lines(spark, path, line_end=LINE_END).select(LINE) for layout, path in folders.items()}
     return union_labelled(lines, "layout")
 
@@ -69,7 +71,8 @@ def append_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewrite_as_ten_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the newer general payments as ten even files, and read them."""
-    return pick(replace_parquet(read_table(spark, data_dir, "general_v2"), new_folder(spark, "compacted"), files=10), *_LISTED)
+    payments = read_table(spark, data_dir, "general_v2")
+    return pick(replace_parquet(payments, new_folder(spark, "compacted"), files=10), *_LISTED)
 
 
 def report_in_one_json_file(spark: SparkSession, data_dir: str) -> DataFrame:

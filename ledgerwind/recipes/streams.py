@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.dates import calendar_parts, date_in
 from ledgerwind.ingest.decode import REASON, decode_lines, record_lines
 from ledgerwind.layouts import LAYOUTS, merged_schema
-from ledgerwind.operators.reshape import cast_columns
 from ledgerwind.payments import AMOUNT, PAID_ON, PROGRAM_YEAR, pick
 from ledgerwind.readings import LOCAL_ZONE, readings_in_messages
 from ledgerwind.sources import storage
@@ -33,7 +32,8 @@ def subscribe_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newer stored research as JSON messages, and decode what arrived."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    topic.publish(encode_records(cast_columns(read_table(spark, data_dir, "research_v2"), "string", "record_id", PROGRAM_YEAR)))
+    research = read_table(spark, data_dir, "research_v2")
+    topic.publish(encode_records(research))
     records = decode_records(topic.read(spark), columns=["record_id", "payer_name", AMOUNT, PAID_ON])
     return pick(records, F.col("message_key").cast("string"), "record_id", "payer", "amount", "paid_on")
 
@@ -67,7 +67,9 @@ def load_batch_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(stored, "record_id", PROGRAM_YEAR, "payer", "amount", "paid_on")
 
 
-def _restart_each_day(spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def _restart_each_day(
+    spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame], name: str
+) -> DataFrame:
     folder = new_folder(spark, "stream")
     for topic in deliver_in_turn(stored_topic(data_dir, name).read(spark), date_in("broker_ts")):
         rows = transform(topic.stream(spark))

@@ -21,7 +21,7 @@ FROM (SELECT *, broker_ts AT TIME ZONE 'UTC' AS utc FROM ({CSV_TOPIC_LINES}))
 """
 
 READINGS_BY_DAY = f"""
-SELECT message_id, location, to_timestamp(s) AS event_time, temp_c,
+SELECT message_id, broker_ts, location, to_timestamp(s) AS event_time, temp_c,
        year({LOCAL_DAY})::INT AS year, month({LOCAL_DAY})::INT AS month, day({LOCAL_DAY})::INT AS day
 FROM {MESSAGE_READINGS}
 """

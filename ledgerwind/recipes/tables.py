@@ -67,7 +67,9 @@ def research_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add and divide measures: each payer's funding per year, and the percentage of it that is research."""
     total = F.col("general_total") + F.col("research_total")
     share = percentage(F.col("research_total"), total).alias("research_pct")
-    return _general_and_research(spark, data_dir).select("payer_id", PROGRAM_YEAR, total.cast("double").alias("total"), share)
+    return _general_and_research(spark, data_dir).select(
+        "payer_id", PROGRAM_YEAR, total.cast("double").alias("total"), share
+    )
 
 
 def years_joined_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,9 @@ def yearly_shares_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_years_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """General funding per payer with a column for each year and one for all years, in one pass."""
     columns = {year: f"total_{year}" for year in PROGRAM_YEARS}
-    totals = pivot_with_total(read_general(spark, data_dir), ["payer_id"], PROGRAM_YEAR, columns, AMOUNT, "total_all_years")
+    totals = pivot_with_total(
+        read_general(spark, data_dir), ["payer_id"], PROGRAM_YEAR, columns, AMOUNT, "total_all_years"
+    )
     return as_doubles(totals, "total_all_years", *columns.values())
 
 
@@ -119,4 +123,12 @@ def best_funded_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up four tables with different columns: every payment, with its nature or its study."""
     tables = (read_table(spark, data_dir, name) for name in ("general_v1", "general_v2", "research_v1", "research_v2"))
-    return pick(union_aligned(tables), "record_id", "amount", "nature", "study", "product_indicator", "related_product_indicator")
+    return pick(
+        union_aligned(tables),
+        "record_id",
+        "amount",
+        "nature",
+        "study",
+        "product_indicator",
+        "related_product_indicator",
+    )

@@ -53,7 +53,9 @@ def empty_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def dates_in_two_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each general line's date as month/day/year or day-month-year, and null if it is neither."""
     text = F.col(PAID_ON)
-    return _general_fields(spark, data_dir, PAID_ON).select("line_id", text.alias("written"), parse_date(text).alias("paid_on"))
+    return _general_fields(spark, data_dir, PAID_ON).select(
+        "line_id", text.alias("written"), parse_date(text).alias("paid_on")
+    )
 
 
 def repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,24 @@ def as_lines(messages: DataFrame) -> DataFrame:
 
 def encode_records(records: DataFrame, layout: Layout = RESEARCH_MESSAGE) -> DataFrame:
     """One JSON `payload` per record, with the layout's field names as members. Nulls are left out."""
-    members = ", ".join(f"{quoted(column)} AS {quoted(name)}" for column, name in zip(layout.columns, layout.fields))
+    kinds = layout.typed_columns
+    members = ", ".join(
+        f"CAST({quoted(column)} AS {SQL_TYPES.get(kinds.get(column), 'string')}) AS {quoted(name)}"
+        for column, name in zip(layout.columns, layout.fields)
+    )
     return records.select(encode_object(F.expr(f"struct({members})")).alias("payload"))
 
 
-def decode_records(messages: DataFrame, layout: Layout = RESEARCH_MESSAGE, columns: Sequence[str] | None = None) -> DataFrame:
+def decode_records(
+    messages: DataFrame, layout: Layout = RESEARCH_MESSAGE, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Replace each JSON `payload` by the layout's typed columns, or by just `columns`, and `well_formed`.
 
     An absent or unreadable member is null. If the payload is not one JSON object, all are.
     """
-    fields = {column: name for column, name in zip(layout.columns, layout.fields) if columns is None or column in columns}
+    fields = {
+        column: name for column, name in zip(layout.columns, layout.fields) if columns is None or column in columns
+    }
     kinds = {column: kind for column, kind in layout.typed_columns.items() if column in fields}
     members = ", ".join(
         f"{quoted(name)} {'string' if kinds.get(column) in (None, Kind.DATETIME) else 'variant'}"
@@ -56,7 +64,9 @@ def decode_records(messages: DataFrame, layout: Layout = RESEARCH_MESSAGE, colum
     )
 
 
-def well_formed_records(messages: DataFrame, layout: Layout = RESEARCH_MESSAGE, columns: Sequence[str] | None = None) -> DataFrame:
+def well_formed_records(
+    messages: DataFrame, layout: Layout = RESEARCH_MESSAGE, columns: Sequence[str] | None = None
+) -> DataFrame:
     """`decode_records`, without the messages that are not one JSON object."""
     return decode_records(messages, layout, columns).where(WELL_FORMED).drop(WELL_FORMED)
 

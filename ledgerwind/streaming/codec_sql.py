@@ -11,7 +11,9 @@ def object_sql(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN ({text})::JSON END END"
 
 
-CSV_MESSAGES = typed_sql(split_sql("(SELECT *, decode(payload) AS line_text FROM research_csv_topic)", RESEARCH_MESSAGE))
+CSV_MESSAGES = typed_sql(
+    split_sql("(SELECT *, decode(payload) AS line_text FROM research_csv_topic)", RESEARCH_MESSAGE)
+)
 
 JSON_MESSAGES = f"""(
     SELECT message_id, broker_ts, make_timestamp(epoch_us(broker_ts)) AS utc, payload, body IS NOT NULL AS well_formed,

@@ -21,7 +21,10 @@ from ledgerwind.streaming.codec import as_lines, well_formed_records
 from ledgerwind.streaming.runner import LARGE_STATE, LIVE_INTERVAL, start, start_appending, to_table, wait_for
 from ledgerwind.workspace import new_folder
 
-FLAG_SCHEMA = "message_id bigint, record_id string, payer_id string, amount decimal(18,2), stored_max decimal(18,2), reason string"
+FLAG_SCHEMA = (
+    "message_id bigint, record_id string, payer_id string, "
+    "amount decimal(18,2), stored_max decimal(18,2), reason string"
+)
 
 _NEWEST_MESSAGE = ("published", "broker_ts", "message_id")
 _COPY_LANES = 64
@@ -121,7 +124,12 @@ def start_first_deliveries(
 
 
 def start_history_flags(
-    spark: SparkSession, topic: Topic, history: DataFrame, path: str, checkpoint: str, interval: str | None = LIVE_INTERVAL
+    spark: SparkSession,
+    topic: Topic,
+    history: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = LIVE_INTERVAL,
 ) -> StreamingQuery:
     """Append a flag for each payment above all that its payer paid in `history`, or from a payer without any.
 
@@ -130,7 +138,8 @@ def start_history_flags(
     amount, stored_max = F.col("amount"), F.col("stored_max")
     greatest = history.groupBy("payer_id").agg(F.max(AMOUNT).alias("stored_max"))
     records = well_formed_records(topic.stream(spark), columns=["record_id", "payer_id", AMOUNT])
-    payments = pick(records, "message_id", "record_id", "payer_id", "amount").where(filled("payer_id") & amount.isNotNull())
+    usable = filled("payer_id") & amount.isNotNull()
+    payments = pick(records, "message_id", "record_id", "payer_id", "amount").where(usable)
     flags = (
         join_summary(payments, greatest, ["payer_id"], "left")
         .withColumn("reason", F.when(stored_max.isNull(), "no_history").when(amount > stored_max, "above_history"))

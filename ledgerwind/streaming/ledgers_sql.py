@@ -32,6 +32,7 @@ FROM {JSON_MESSAGES} WHERE well_formed
 HISTORY_FLAGS = f"""
 SELECT message_id, record_id, payer_id, amount, stored_max,
        if(stored_max IS NULL, 'no_history', 'above_history') AS reason
-FROM {JSON_MESSAGES} LEFT JOIN (SELECT payer_id, max(amount) AS stored_max FROM {RESEARCH} GROUP BY ALL) USING (payer_id)
+FROM {JSON_MESSAGES}
+LEFT JOIN (SELECT payer_id, max(amount) AS stored_max FROM {RESEARCH} GROUP BY ALL) USING (payer_id)
 WHERE payer_id <> '' AND amount IS NOT NULL AND (stored_max IS NULL OR amount > stored_max)
 """

@@ -138,7 +138,9 @@ def stream_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     messages = target.read(spark).withColumn("n_members", F.size(F.json_object_keys(F.col("payload").cast("string"))))
     dates_as_text = Layout(RESEARCH_MESSAGE.fields, {"Total_Amount_of_Payment_USDollars": Kind.MONEY})
-    members = decode_records(messages, dates_as_text, ["record_id", PROGRAM_YEAR, "payer_name", "name_of_study", AMOUNT, PAID_ON])
+    members = decode_records(
+        messages, dates_as_text, ["record_id", PROGRAM_YEAR, "payer_name", "name_of_study", AMOUNT, PAID_ON]
+    )
     return pick(members, "record_id", PROGRAM_YEAR, "payer", "study", "amount", "paid_on", "n_members")
 
 

@@ -6,6 +6,7 @@ handles everything that is waiting and then stops.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 def start(
     spark: SparkSession,
@@ -42,11 +46,13 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with job_defaults(spark, {**WRITE_DEFAULTS, **parts, **(settings or {})}):
+    with _STARTING, job_defaults(spark, {**WRITE_DEFAULTS, **parts, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def to_files(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def to_files(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataStreamWriter:
     """A writer that appends each row to a folder exactly once, also across restarts."""
     return rows.writeStream.outputMode("append").format(file_format).partitionBy(*partition_by).option("path", path)
 

@@ -28,7 +28,9 @@ from ledgerwind.workspace import new_folder
 
 LATENESS = "10 minutes"
 DATE_PARTITIONS = ("year", "month", "day")
-HOURLY_SCHEMA = "location string, year int, month int, day int, start_time timestamp, end_time timestamp, avg_temp_c double"
+HOURLY_SCHEMA = (
+    "location string, year int, month int, day int, start_time timestamp, end_time timestamp, avg_temp_c double"
+)
 
 # Each task joins its own readings into sessions first, so a busy location shuffles sessions, not readings.
 SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -37,19 +39,26 @@ _WINDOW_BOUNDS = ("window.start AS start_time", "window.end AS end_time")
 
 
 def hourly_averages(
-    readings: DataFrame, zone: str = LOCAL_ZONE, length: str = "1 hour", offset: str = "0 seconds", lateness: str = LATENESS
+    readings: DataFrame,
+    zone: str = LOCAL_ZONE,
+    length: str = "1 hour",
+    offset: str = "0 seconds",
+    lateness: str = LATENESS,
 ) -> DataFrame:
     """The mean temperature per location, window and calendar day in `zone`.
 
     Windows start `offset` after whole UTC hours. One that spans local midnight gives a row for each day.
     """
-    dated = readings.withColumns(calendar_parts("event_time", DATE_PARTITIONS, zone)).withWatermark("event_time", lateness)
+    local_date = calendar_parts("event_time", DATE_PARTITIONS, zone)
+    dated = readings.withColumns(local_date).withWatermark("event_time", lateness)
     keys = ["location", *DATE_PARTITIONS]
     means = mean_by(dated, [*keys, F.window("event_time", length, startTime=offset)], "temp_c", "avg_temp_c")
     return means.selectExpr(*keys, *_WINDOW_BOUNDS, "avg_temp_c")
 
 
-def moving_ranges(readings: DataFrame, length: str = "1 hour", step: str = "10 minutes", lateness: str = LATENESS) -> DataFrame:
+def moving_ranges(
+    readings: DataFrame, length: str = "1 hour", step: str = "10 minutes", lateness: str = LATENESS
+) -> DataFrame:
     """Count, mean and extremes per location over a window of `length` that advances by `step`."""
     measures = {"n_readings": F.count, "avg_temp_c": F.avg, "min_temp_c": F.min, "max_temp_c": F.max}
     return (
@@ -111,7 +120,8 @@ def start_hourly_average(
 ) -> StreamingQuery:
     """Append the `hourly_averages` of a topic to `path`, as JSON in local time, partitioned by local date."""
     averages = hourly_averages(readings_in_messages(topic.stream(spark)), zone, **window)
-    return start(spark, to_files(averages, path, "json", DATE_PARTITIONS).option("timeZone", zone), checkpoint, interval)
+    writer = to_files(averages, path, "json", DATE_PARTITIONS).option("timeZone", zone)
+    return start(spark, writer, checkpoint, interval)
 
 
 def read_hourly_averages(spark: SparkSession, path: str) -> DataFrame:

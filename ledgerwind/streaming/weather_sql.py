@@ -23,7 +23,8 @@ IN_TIME_FOR_THEIR_HOUR = f"""(
         SELECT delivery, max(max(s)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
         FROM delivered GROUP BY delivery
     )
-    SELECT * FROM delivered JOIN progress USING (delivery) WHERE seen IS NULL OR s // 3600 * 3600 + 3600 + 600 > seen)"""
+    SELECT * FROM delivered JOIN progress USING (delivery)
+    WHERE seen IS NULL OR s // 3600 * 3600 + 3600 + 600 > seen)"""
 
 HOURLY_AVERAGES_DAY_BY_DAY = _closed_hours(IN_TIME_FOR_THEIR_HOUR, MESSAGE_READINGS)
 

@@ -20,11 +20,11 @@ def run_sql(sql: str, data_dir) -> pa.Table:
 def assert_matches_sql(frame, sql: str, data_dir) -> None:
     """Check that `frame` has the columns, types and rows of `sql`, in any row order."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted)), f"{got} != {wanted} ({len(actual_rows)} and {len(expected_rows)} rows)"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -12,7 +12,18 @@ from pathlib import Path
 import pyarrow as pa
 
 from ledgerwind.layouts import NAMED_LAYOUTS, SLOTS
-from tests.rows import LINES, MESSAGES, RESPONSES, csv_line, instant, json_record, payment_table, response, table_of, write
+from tests.rows import (
+    LINES,
+    MESSAGES,
+    RESPONSES,
+    csv_line,
+    instant,
+    json_record,
+    payment_table,
+    response,
+    table_of,
+    write,
+)
 
 _NAMES = ["Acme, Inc.", "acme inc", " Acme, Inc.", "Ärzte GmbH", 'The "Best" Co', "back\\slash", "Zeta", "", None]
 _IDS = ["1", "1", "1", "2", "10", "9", "007", "", None]
@@ -119,7 +130,12 @@ def _responses(rng: random.Random, count: int) -> pa.Table:
     bodies = [response(value) for value in (11, 11.5, -2, 1e2, "12.5", "-3", "1e2", " 4", "n/a", None, [1])]
     bodies += ['{"current_observation": 5}', '{"outlook": {"condition": {"temperature": 9}}}', response(1) + "x", None]
     rows = [
-        (number, rng.choice(["hot", "köln", ""]), _after("2019-02-26T15:00", 300 * number + rng.choice([0, 0.999])), rng.choice(bodies))
+        (
+            number,
+            rng.choice(["hot", "köln", ""]),
+            _after("2019-02-26T15:00", 300 * number + rng.choice([0, 0.999])),
+            rng.choice(bodies),
+        )
         for number in range(count)
     ]
     return table_of(rows, RESPONSES)
@@ -130,7 +146,9 @@ def _after(start: str, seconds: float) -> datetime.datetime:
 
 
 def _topic(payloads: list[str | None], start: str, seconds_apart: float) -> pa.Table:
-    return table_of([(at, _after(start, at // 4 * 4 * seconds_apart), text) for at, text in enumerate(payloads)], MESSAGES)
+    return table_of(
+        [(at, _after(start, at // 4 * 4 * seconds_apart), text) for at, text in enumerate(payloads)], MESSAGES
+    )
 
 
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:

@@ -63,7 +63,9 @@ def write(table: pa.Table, folder: Path) -> str:
 def csv_line(layout: str = "general_v2", quoting: int = csv.QUOTE_MINIMAL, **values) -> str:
     fields = {"change_type": "NEW", **_stored(values)}
     line = io.StringIO()
-    csv.writer(line, lineterminator="", quoting=quoting).writerow(fields.get(name, "") for name in NAMED_LAYOUTS[layout].columns)
+    csv.writer(line, lineterminator="", quoting=quoting).writerow(
+        fields.get(name, "") for name in NAMED_LAYOUTS[layout].columns
+    )
     return line.getvalue()
 
 

@@ -70,6 +70,7 @@ SQL_CASES = [
     (versions.latest_record_versions, versions_sql.LATEST_VERSIONS),
     (versions.record_version_history, versions_sql.VERSION_HISTORY),
     (versions.refresh_field_changes, versions_sql.FIELD_CHANGES),
+    (versions.funding_restatements, versions_sql.RESTATEMENTS),
     (refresh.upsert_general_refresh, refresh_sql.MERGED_PAYMENTS),
     (refresh.refresh_funding_totals, refresh_sql.TOTALS_BEFORE_AND_AFTER),
     (partitions.reload_program_year, partitions_sql.YEARS_AFTER_RELOAD),
@@ -93,6 +94,7 @@ SQL_CASES = [
     (jumps.stream_temperature_jumps, jumps_sql.JUMPS),
     (temperatures.daily_temperature_summary, temperatures_sql.DAILY_SUMMARY),
     (temperatures.hourly_temperature_filled, temperatures_sql.REGULAR_HOURS),
+    (temperatures.reading_lateness, temperatures_sql.LATENESS),
     (files.csv_with_inferred_types, files_sql.RESEARCH_FIELDS_AS_TEXT),
     (files.text_files_by_line, files_sql.GENERAL_TEXT),
     (files.flat_and_partitioned_roots, files_sql.RESEARCH_PAYMENTS),

@@ -21,11 +21,18 @@ def json_lines(folder):
 
 
 def test_from_csv_files_to_reports(spark, run, tmp_path, capsys):
-    lines = [csv_line(record_id=n, program_year=2015 + n % 2, amount="1.25", payer="p", specialty="s") for n in range(3)]
+    lines = [
+        csv_line(record_id=n, program_year=2015 + n % 2, amount="1.25", payer="p", specialty="s") for n in range(3)
+    ]
     # The last line is broken on purpose.
     (tmp_path / "in.csv").write_text("\n".join([NAMED_LAYOUTS["general_v2"].header, *lines, lines[0], "short"]))
-    paths = {f"{name}_path": str(tmp_path / file) for name, file in (("input", "in.csv"), ("output", "general"), ("rejects", "bad"))}
-    (tmp_path / "load.json").write_text(json.dumps({"new": {"layout": "general_v2", "partition": {"type": "year"}, **paths}}))
+    paths = {
+        f"{name}_path": str(tmp_path / file)
+        for name, file in (("input", "in.csv"), ("output", "general"), ("rejects", "bad"))
+    }
+    (tmp_path / "load.json").write_text(
+        json.dumps({"new": {"layout": "general_v2", "partition": {"type": "year"}, **paths}})
+    )
 
     run("check lines ~/in.csv ~/failing --layout general_v2")
     assert [row["reason"] for row in json_lines(tmp_path / "failing")] == ["field_count"]
@@ -39,7 +46,12 @@ def test_from_csv_files_to_reports(spark, run, tmp_path, capsys):
     run("history ~/general ~/latest ~/history")
     assert spark.read.parquet(str(tmp_path / "history")).count() == 3
 
-    sources = {"~/compacted": 3.75, "~/latest": 2.5, "~/current --read current": 2.5, "~/general ~/converted --read union": 7.5}
+    sources = {
+        "~/compacted": 3.75,
+        "~/latest": 2.5,
+        "~/current --read current": 2.5,
+        "~/general ~/converted --read union": 7.5,
+    }
     for source, total in sources.items():
         run(f"report payer-specialty --year 2015 --output ~/report --general {source}")
         assert json_lines(tmp_path / "report") == [{"payer": "p", "specialty": "s", "total": total}]
@@ -49,11 +61,18 @@ def test_from_a_csv_file_to_the_archive(spark, run, tmp_path):
     (tmp_path / "header.csv").write_text(NAMED_LAYOUTS["general_v1"].header)
     (tmp_path / "in.csv").write_text(csv_line("general_v1", record_id=7))
     run("publish ~/header.csv ~/in.csv --topic ~/raw")
-    run("stream csv-to-json --once --topic ~/raw --to-topic ~/typed --header ~/header.csv --rejects ~/bad --checkpoint ~/c1")
+    run(
+        "stream csv-to-json --once --topic ~/raw --to-topic ~/typed"
+        " --header ~/header.csv --rejects ~/bad --checkpoint ~/c1"
+    )
     run("stream archive --once --topic ~/typed --header ~/header.csv --output ~/archive --checkpoint ~/c2 --grain day")
     assert rows_of(spark.read.orc(str(tmp_path / "archive")), "record_id") == [("7",)]
     assert data_files(tmp_path / "archive", "orc")[0].parent.name.startswith("day=")
 
+    for files in ("~/in.csv", ""):
+        run(f"replay {files} --topic ~/raw2 --to-topic ~/typed2 --header ~/header.csv --output ~/replayed")
+        assert rows_of(spark.read.orc(str(tmp_path / "replayed" / "archive")), "record_id") == [("7",)]
+
 
 def test_from_responses_to_temperatures(run, tmp_path):
     run("stream observations --once --responses @/weather_responses.parquet --topic ~/readings --checkpoint ~/c1")

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.dates import DateRepair, calendar_parts, date_in, parse_date, parse_epoch_seconds, parse_iso_instant
+from ledgerwind.functions.dates import (
+    DateRepair,
+    calendar_parts,
+    date_in,
+    parse_date,
+    parse_epoch_seconds,
+    parse_iso_instant,
+)
 from ledgerwind.functions.numbers import parse_digits, parse_float, parse_money
 from ledgerwind.functions.payloads import json_number, parse_object
 from ledgerwind.ingest.decode import MISCOUNTED, REASON, decode_lines, record_lines, split_fields
@@ -62,7 +69,9 @@ def test_quotes_commas_and_backslashes(spark):
         f'x,"{"," * 50_000}"': ("x", "," * 50_000),
     }
     fields = split_fields(lines_of(spark, *expected), ["a", "b"])
-    assert [row[1:] for row in rows_of(fields, "n", "a", "b", MISCOUNTED)] == [(*pair, None) for pair in expected.values()]
+    assert [
+        row[1:] for row in rows_of(fields, "n", "a", "b", MISCOUNTED)
+    ] == [(*pair, None) for pair in expected.values()]
 
 
 def test_a_line_with_the_wrong_number_of_fields_is_kept_whole(spark):
@@ -95,32 +104,57 @@ def test_money(check):
 
 
 def test_whole_numbers_and_floats(check):
-    check(lambda text: parse_digits(text, "int"), {"007": 7, "2147483647": 2**31 - 1, "2147483648": None, "-1": None, "1.0": None})
+    check(
+        lambda text: parse_digits(text, "int"),
+        {"007": 7, "2147483647": 2**31 - 1, "2147483648": None, "-1": None, "1.0": None},
+    )
     check(parse_float, {"1,234.5": 1234.5, "1e3": 1000.0, "1234567.89": 1234567.875, "NaN": None, "1f": None})
 
 
 def test_repaired_dates(check):
     kept = dict.fromkeys(["03/25/2016", "25-03-2016", "3/25/2016"], instant("2016-03-25"))
-    replaced = dict.fromkeys(["03/25/2019", "03/25/16", "2016-03-04", "99/99/1", "1/1/" + "9" * 30], instant("2015-01-01"))
-    check(DateRepair().parse, kept | replaced | dict.fromkeys(["", None, "02/30/2016", "25/03/2016", "3/2016", "1-2/2016"]))
-    check(DateRepair(2019, 2019, datetime.date(2000, 2, 3)).parse, {"1/2/2019": instant("2019-01-02"), "1/2/2016": instant("2000-02-03")})
+    replaced = dict.fromkeys(
+        ["03/25/2019", "03/25/16", "2016-03-04", "99/99/1", "1/1/" + "9" * 30], instant("2015-01-01")
+    )
+    check(
+        DateRepair().parse,
+        kept | replaced | dict.fromkeys(["", None, "02/30/2016", "25/03/2016", "3/2016", "1-2/2016"]),
+    )
+    check(
+        DateRepair(2019, 2019, datetime.date(2000, 2, 3)).parse,
+        {"1/2/2019": instant("2019-01-02"), "1/2/2016": instant("2000-02-03")},
+    )
 
 
 def test_dates_without_repair(check):
     day = datetime.date(2019, 3, 5)
-    check(parse_date, {"03/05/2019": day, "5-3-2019": day} | dict.fromkeys(["2019-03-05", "3/5/19", "2/30/2019", "003/5/2019"]))
-    check(lambda text: parse_date(text, ["d.M.yyyy", "yyyy-MM-dd"]), {"5.3.2019": day, "2019-03-05": day, "3/5/2019": None})
+    check(
+        parse_date,
+        {"03/05/2019": day, "5-3-2019": day} | dict.fromkeys(["2019-03-05", "3/5/19", "2/30/2019", "003/5/2019"]),
+    )
+    check(
+        lambda text: parse_date(text, ["d.M.yyyy", "yyyy-MM-dd"]),
+        {"5.3.2019": day, "2019-03-05": day, "3/5/2019": None},
+    )
 
 
 def test_instants(check):
-    check(parse_epoch_seconds, {"0": instant("1970-01-01"), "1551294684": instant("2019-02-27T19:11:24"), "-1": None, "1" * 11: None})
+    check(
+        parse_epoch_seconds,
+        {"0": instant("1970-01-01"), "1551294684": instant("2019-02-27T19:11:24"), "-1": None, "1" * 11: None},
+    )
     spellings = ["2016-03-25T00:00:00.000Z", "2016-03-25T05:30:00+05:30", "2016-03-25T00:00", "2016-03-25"]
-    check(parse_iso_instant, dict.fromkeys(spellings, instant("2016-03-25")) | dict.fromkeys(["2016", "2016-02-30", "now"]))
+    check(
+        parse_iso_instant,
+        dict.fromkeys(spellings, instant("2016-03-25")) | dict.fromkeys(["2016", "2016-02-30", "now"]),
+    )
 
 
 def test_calendar_parts_follow_the_named_zone(check):
     def parts(zone):
-        return lambda text: F.concat_ws(" ", *calendar_parts(parse_iso_instant(text), ["day", "hour", "minute"], zone).values())
+        return lambda text: F.concat_ws(
+            " ", *calendar_parts(parse_iso_instant(text), ["day", "hour", "minute"], zone).values()
+        )
 
     # Clocks in the session's zone skip the first of these times and show the second instant twice.
     check(parts("UTC"), {"2016-03-13T02:30Z": "13 2 30", "2016-11-06T09:30Z": "6 9 30"})
@@ -130,7 +164,19 @@ def test_calendar_parts_follow_the_named_zone(check):
 
 def test_a_payload_must_be_exactly_one_object(check):
     objects = dict.fromkeys(["{}", ' {"a": "x"} ', '{"a": [1], "other": {"b": 2}}'], True)
-    others = ["", "null", "7", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', None]
+    others = [
+        "",
+        "null",
+        "7",
+        '[{"a": 1}]',
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1},{"a": 2}',
+        '{"a": 1}]',
+        "{'a': 1}",
+        '{"a": NaN}',
+        None,
+    ]
     check(lambda text: parse_object(text, "a double").isNotNull(), objects | dict.fromkeys(others, False))
 
 

@@ -29,7 +29,9 @@ def test_reach_of_small_audiences_is_exact(spark, request, tables):
 
 def test_reach_of_large_audiences_merges_across_years_and_ignores_repeats(spark, tmp_path):
     def year(number, first, last):
-        return spark.range(first, last).selectExpr("'p' AS payer_id", f"{number} AS program_year", "string(id) AS physician_profile_id")
+        return spark.range(first, last).selectExpr(
+            "'p' AS payer_id", f"{number} AS program_year", "string(id) AS physician_profile_id"
+        )
 
     def reach_after(payments):
         summaries = estimates.store_reach_summaries(payments, str(tmp_path))
@@ -45,19 +47,24 @@ def test_reach_of_large_audiences_merges_across_years_and_ignores_repeats(spark,
 @both_folders
 def test_quantiles_are_amounts_near_their_position(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = f"SELECT nature, program_year, list(amount ORDER BY amount) FROM {GENERAL} WHERE amount IS NOT NULL GROUP BY ALL"
+    sql = f"""SELECT nature, program_year, list(amount ORDER BY amount) FROM {GENERAL}
+              WHERE amount IS NOT NULL GROUP BY ALL"""
     groups = {(nature, year): amounts for nature, year, amounts in exact(sql, folder)}
     found = rows_of(estimates.approx_amount_quantiles(spark, folder))
     assert len(found) == len(groups)
     for nature, year, n, *quantiles in found:
         assert n == len(groups[nature, year]) and quantiles == sorted(quantiles)
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in [amount for at, amount in enumerate(groups[nature, year], 1) if abs(at - q * n) <= 0.001 * n + 1]
+            assert estimate in [
+                amount for at, amount in enumerate(groups[nature, year], 1) if abs(at - q * n) <= 0.001 * n + 1
+            ]
 
 
 def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
     name = "IF(id % 2 = 0, concat('rare', id), concat('product', floor(pow(1.0001, pmod(xxhash64(id), 60000)))))"
-    payments = spark.range(400_000, numPartitions=5).selectExpr(f"{name} AS product_name_1", f"upper({name}) || ' ' AS product_name_2", "'' AS product_name_3")
+    payments = spark.range(400_000, numPartitions=5).selectExpr(
+        f"{name} AS product_name_1", f"upper({name}) || ' ' AS product_name_2", "'' AS product_name_3"
+    )
     counts = dict(rows_of(payments.groupBy("product_name_1").count().where("count > 1")))
     found = rows_of(estimates.frequent_products(payments))
     assert {product for product, n in counts.items() if n >= 800} <= {product for product, _, _ in found} != set()
@@ -67,7 +74,9 @@ def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
 
 def test_the_audit_sample_is_fair_and_repeatable(payments):
     rng = random.Random(1)
-    records = {str(payer): list(range(1000 * payer, 1000 * payer + rng.choice([1, 20, 21, 150]))) for payer in range(90)}
+    records = {
+        str(payer): list(range(1000 * payer, 1000 * payer + rng.choice([1, 20, 21, 150]))) for payer in range(90)
+    }
     rows = [{"payer_id": payer, "record_id": record} for payer, ids in records.items() for record in ids]
     repeats = [row for row in rows if row["record_id"] % 1000 < 10] * 5
     general = payments([*rows, *repeats, {"payer_id": ""}, {"payer_id": None}])
@@ -77,9 +86,15 @@ def test_the_audit_sample_is_fair_and_repeatable(payments):
     for payer, draw_no, record, n_records, weight in sample:
         drawn[payer].append(record)
         assert (draw_no, n_records, weight) == (len(drawn[payer]), len(records[payer]), n_records / min(n_records, 20))
-    assert {payer: len(set(ids)) for payer, ids in drawn.items()} == {payer: min(len(ids), 20) for payer, ids in records.items()}
-    places = [(records[payer].index(record) + 0.5) / n_records for payer, _, record, n_records, _ in sample if n_records > 21]
+    assert {payer: len(set(ids)) for payer, ids in drawn.items()} == {
+        payer: min(len(ids), 20) for payer, ids in records.items()
+    }
+    places = [
+        (records[payer].index(record) + 0.5) / n_records for payer, _, record, n_records, _ in sample if n_records > 21
+    ]
     assert 0.45 < sum(places) / len(places) < 0.55
 
-    assert rows_of(anomalies.sample_per_payer(general.repartition(5).sortWithinPartitions(F.desc("record_id")))) == sample
+    assert rows_of(
+        anomalies.sample_per_payer(general.repartition(5).sortWithinPartitions(F.desc("record_id")))
+    ) == sample
     assert rows_of(anomalies.sample_per_payer(general, seed=1)) != sample

@@ -59,20 +59,33 @@ def test_a_union_widens_types_and_keeps_every_value(spark):
     first = frame_of(spark, [(1.0, 2015, 7, "x")], "a float, year int, code int, left string")
     second = frame_of(spark, [("y", "n/a", 2**40, 2.0)], "right string, code string, year bigint, a double")
     both = union_aligned([first, second])
-    assert both.dtypes == [("a", "double"), ("year", "bigint"), ("code", "string"), ("left", "string"), ("right", "string")]
+    assert both.dtypes == [
+        ("a", "double"),
+        ("year", "bigint"),
+        ("code", "string"),
+        ("left", "string"),
+        ("right", "string"),
+    ]
     assert rows_of(both) == [(1.0, 2015, "7", "x", None), (2.0, 2**40, "n/a", None, "y")]
 
 
 @pytest.mark.parametrize("read", [read_merged, read_unioned])
 @pytest.mark.parametrize("partitioned", [(), ("v1",), ("v1", "v2")])
-def test_a_report_reads_flat_and_partitioned_layouts_and_replaces_its_file(spark, payments, tmp_path, read, partitioned):
+def test_a_report_reads_flat_and_partitioned_layouts_and_replaces_its_file(
+    spark, payments, tmp_path, read, partitioned
+):
     paths = []
     for layout in ("v1", "v2"):
-        rows = payments([{"payer": "p", "specialty": "s", "program_year": year, "amount": 1} for year in (2015, 2016, None)], f"general_{layout}")
+        rows = payments(
+            [{"payer": "p", "specialty": "s", "program_year": year, "amount": 1} for year in (2015, 2016, None)],
+            f"general_{layout}",
+        )
         paths.append(str(tmp_path / layout))
         write_parquet(rows, paths[-1], partition_by=["program_year"] if layout in partitioned else [])
     for year in (None, 2015):
-        funding.run_report(spark, funding.payer_specialty_funding, [paths], str(tmp_path / "report"), read=read, year=year)
+        funding.run_report(
+            spark, funding.payer_specialty_funding, [paths], str(tmp_path / "report"), read=read, year=year
+        )
     [file] = data_files(tmp_path / "report", "json")
     assert json.loads(file.read_text()) == {"payer": "p", "specialty": "s", "total": 2.0}
 
@@ -88,7 +101,9 @@ def test_datasets_with_header_names_and_loose_types_are_conformed(spark, tmp_pat
         "Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_Name string, Physician_Specialty string, "
         "Total_Amount_of_Payment_USDollars float, Program_Year string"
     )
-    frame_of(spark, [("p", "s", 0.1, "2015"), ("p", "s", 0.2, "2015"), ("p", "s", 9.0, "")], columns).write.parquet(str(tmp_path / "old"))
+    frame_of(
+        spark, [("p", "s", 0.1, "2015"), ("p", "s", 0.2, "2015"), ("p", "s", 9.0, "")], columns
+    ).write.parquet(str(tmp_path / "old"))
     general = read_merged(spark, str(tmp_path / "old"))
     assert general.where(F.col(AMOUNT) > 1).first().program_year is None
     assert rows_of(funding.payer_specialty_funding(general, 2015)) == [("p", "s", 0.3)]

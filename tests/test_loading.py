@@ -3,6 +3,7 @@
 import datetime
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +35,9 @@ def load(spark, tmp_path):
 
 
 def many_files(layout):
-    return [[csv_line(layout, record_id=100 * file + n, program_year=2015 + n % 2) for n in range(20)] for file in range(8)]
+    return [
+        [csv_line(layout, record_id=100 * file + n, program_year=2015 + n % 2) for n in range(20)] for file in range(8)
+    ]
 
 
 def test_both_layouts_go_into_one_dataset_with_capped_files(spark, tmp_path, load):
@@ -47,7 +50,9 @@ def test_both_layouts_go_into_one_dataset_with_capped_files(spark, tmp_path, loa
     assert (stored.count(), len(stored.columns)) == (320, 91)
     for year in (2015, 2016):
         assert 2 <= len(data_files(tmp_path / "out" / f"program_year={year}")) <= 4
-    assert {name: rows.count() for name, rows in read_by_layout(spark, str(tmp_path / "out")).items()} == {"v1": 160, "v2": 160}
+    assert {
+        name: rows.count() for name, rows in read_by_layout(spark, str(tmp_path / "out")).items()
+    } == {"v1": 160, "v2": 160}
 
 
 def test_a_flat_dataset_honours_its_cap_and_grows_with_each_run(spark, tmp_path, load):
@@ -58,17 +63,32 @@ def test_a_flat_dataset_honours_its_cap_and_grows_with_each_run(spark, tmp_path,
 
 
 def test_bad_lines_are_set_aside_and_the_counts_add_up(spark, tmp_path, load):
-    lines = [csv_line(record_id=1), "", "short,line", csv_line(amount="n/a"), csv_line(paid_on="02/30/2016"), csv_line(record_id=2)]
+    lines = [
+        csv_line(record_id=1),
+        "",
+        "short,line",
+        csv_line(amount="n/a"),
+        csv_line(paid_on="02/30/2016"),
+        csv_line(record_id=2),
+    ]
     counts = load({"general_v2": [lines]}, rejects_path=str(tmp_path / "rejects"))
     assert counts == {"general_v2": LineCounts(skipped=2, bad=3, good=2)}
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "record_id") == [(1,), (2,)]
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
-    assert rows_of(rejects, "reject_reason", "line_text") == [("date", lines[4]), ("field_count", lines[2]), ("number", lines[3])]
-    assert {(entry, file.rpartition("/")[2]) for entry, file in rows_of(rejects, "entry", "source_file")} == {("general_v2", "0.csv")}
+    assert rows_of(rejects, "reject_reason", "line_text") == [
+        ("date", lines[4]),
+        ("field_count", lines[2]),
+        ("number", lines[3]),
+    ]
+    assert {
+        (entry, file.rpartition("/")[2]) for entry, file in rows_of(rejects, "entry", "source_file")
+    } == {("general_v2", "0.csv")}
 
 
 def test_a_delivery_with_nothing_but_bad_lines(spark, tmp_path, load):
-    counts = load({"general_v2": [["short,line"]]}, rejects_path=str(tmp_path / "rejects"), partition={"type": "year", "count": 4})
+    counts = load(
+        {"general_v2": [["short,line"]]}, rejects_path=str(tmp_path / "rejects"), partition={"type": "year", "count": 4}
+    )
     assert counts == {"general_v2": LineCounts(skipped=1, bad=1, good=0)}
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
@@ -132,7 +152,8 @@ def test_types_are_inferred_from_all_values_without_loss(spark, tmp_path):
     (tmp_path / "a [1].csv").write_text(f"{header}\n1,3/5/2019,1,01234,1.5,1,\n\n{header}\n2\n")
     (tmp_path / "b.csv").write_text(f'{header}\n-3,5-3-2019,3000000000,98765,120.25,x,"",surplus\n')
     rows = read_csv_inferred(spark, str(tmp_path), date_fields=["Day"])
-    assert rows.schema.simpleString() == "struct<Id:int,Big:bigint,Zip:string,Price:decimal(5,2),Mixed:string,Nothing:string,Day:date>"
+    types = "struct<Id:int,Big:bigint,Zip:string,Price:decimal(5,2),Mixed:string,Nothing:string,Day:date>"
+    assert rows.schema.simpleString() == types
     day = datetime.date(2019, 3, 5)
     assert rows_of(rows) == [
         (-3, 3_000_000_000, "98765", Decimal("120.25"), "x", None, day),
@@ -151,3 +172,9 @@ def test_conversion_replaces_the_target_with_even_files(spark, tmp_path):
     assert [pq.read_metadata(file).num_rows for file in data_files(target)] == [20] * 10
     with pytest.raises(ValueError, match="overlaps"):
         convert_csv(spark, f"{source}/*.csv", str(tmp_path))
+
+
+@pytest.mark.parametrize("dataset", ["general", "research"])
+def test_the_example_configurations_are_valid(dataset):
+    loads = parse_config((Path(__file__).parents[1] / "examples" / f"load_{dataset}.json").read_text())
+    assert [load.layout for load in loads] == [NAMED_LAYOUTS[f"{dataset}_{version}"] for version in ("v1", "v2")]

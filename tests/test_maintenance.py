@@ -114,7 +114,14 @@ def test_a_reload_replaces_only_its_year(spark, payments, tmp_path):
     # The last line is broken on purpose.
     lines = [csv_line(record_id=9, program_year=2017, amount="9.5"), csv_line(record_id=10, program_year=2016), "short"]
     (tmp_path / "new.csv").write_text("\n".join(lines))
-    load = Load("new", str(tmp_path / "new.csv"), dataset, NAMED_LAYOUTS["general_v2"], on_error=OnError.REJECT, rejects_path=rejects)
+    load = Load(
+        "new",
+        str(tmp_path / "new.csv"),
+        dataset,
+        NAMED_LAYOUTS["general_v2"],
+        on_error=OnError.REJECT,
+        rejects_path=rejects,
+    )
 
     for year in (2017, 2017, 2015):
         partitions.reload_year(spark, load, year)
@@ -128,7 +135,10 @@ def test_compaction_splits_a_hot_year_evenly_and_gathers_small_ones(spark, tmp_p
     source, target = tmp_path / "source", tmp_path / "target"
     for file in range(16):
         years = [2016] * 2000 + [2017, None]
-        write(payment_table([{"program_year": year, "payer": f"{file}-{n * 7919}"} for n, year in enumerate(years)]), source)
+        write(
+            payment_table([{"program_year": year, "payer": f"{file}-{n * 7919}"} for n, year in enumerate(years)]),
+            source,
+        )
     before = data_files(source)
     for _ in range(2):
         stored = partitions.compact_by_year(spark, [str(source)], str(target), rows_per_file=7000)

@@ -33,11 +33,23 @@ def test_disputed_payments_get_higher_risks(spark, large_data_dir):
 @pytest.mark.parametrize(
     ("train", "score", "answers", "prediction"),
     [
-        (classifiers.train_nature_model, classifiers.predict_natures, [SHORT_NAMES["nature"], "city_of_travel"], "predicted_nature"),
-        (classifiers.train_dispute_model, classifiers.score_disputes, ["dispute_status_for_publication", "change_type"], "risk"),
+        (
+            classifiers.train_nature_model,
+            classifiers.predict_natures,
+            [SHORT_NAMES["nature"], "city_of_travel"],
+            "predicted_nature",
+        ),
+        (
+            classifiers.train_dispute_model,
+            classifiers.score_disputes,
+            ["dispute_status_for_publication", "change_type"],
+            "risk",
+        ),
     ],
 )
-def test_every_odd_version_is_scored_once_without_its_answer(spark, odd_data_dir, tmp_path, train, score, answers, prediction):
+def test_every_odd_version_is_scored_once_without_its_answer(
+    spark, odd_data_dir, tmp_path, train, score, answers, prediction
+):
     model = str(tmp_path / "model")
     train(read_table(spark, odd_data_dir, "general_v1"), model)
     newer = read_table(spark, odd_data_dir, "general_v2").withColumn(SHORT_NAMES["form"], F.lit("never seen"))
@@ -66,8 +78,12 @@ def test_streamed_amount_model_is_the_ridge_fit_of_each_message_once(feed, payme
 
     forms = ["Cash", "Goods", None, "never seen"]
     design = np.array([[1, *(form == other for other in forms)] for form, _ in seen], dtype=float)
-    weights = np.linalg.solve(design.T @ design + np.diag([0, 1, 1, 1, 1]), design.T @ np.log([amount for _, amount in seen]))
-    stored = payments([{"form": form, "amount": 1} for form in forms] + [{"amount": 0}, {"amount": None}], "research_v2")
+    weights = np.linalg.solve(
+        design.T @ design + np.diag([0, 1, 1, 1, 1]), design.T @ np.log([amount for _, amount in seen])
+    )
+    stored = payments(
+        [{"form": form, "amount": 1} for form in forms] + [{"amount": 0}, {"amount": None}], "research_v2"
+    )
     predicted = rows_of(amounts.predict_amounts(stored, feed.output), "record_id", "predicted_log_amount")
     assert [value for _, value in predicted] == pytest.approx(weights[0] + weights[1:])
 
@@ -100,8 +116,12 @@ def test_forecasts_beat_the_previous_hour(spark, data_dir):
 def test_forecasts_cover_the_last_day_and_do_not_look_ahead(spark, request, tables):
     readings = complete_readings(stored_topic(request.getfixturevalue(tables), "weather_topic").read(spark))
     rows = rows_of(forecast.backtest(readings), "start_time", "location", "forecast_c")
-    hours = {(int(time.timestamp()) // 3600, location) for time, location in rows_of(readings, "event_time", "location")}
-    wanted = {(hour, location) for hour, location in hours if hour > max(hours)[0] - 24 and (hour - 1, location) in hours}
+    hours = {
+        (int(time.timestamp()) // 3600, location) for time, location in rows_of(readings, "event_time", "location")
+    }
+    wanted = {
+        (hour, location) for hour, location in hours if hour > max(hours)[0] - 24 and (hour - 1, location) in hours
+    }
     assert [(int(time.timestamp()) // 3600, location) for time, location, _ in rows] == sorted(wanted)
 
     cut = rows[len(rows) // 2][0]
@@ -119,7 +139,9 @@ def test_hidden_ids_are_recovered_from_damaged_names(spark, large_data_dir):
         {
             SHORT_NAMES["physician_id"]: F.when(damage >= 3, field("physician_id")),
             SHORT_NAMES["first_name"]: F.when(damage == 0, F.concat(first.substr(1, 1), F.lit("."))).otherwise(first),
-            SHORT_NAMES["last_name"]: F.when(damage == 1, F.overlay(last, F.lit(""), 3, 1)).when(damage == 2, F.overlay(last, F.lit("q"), 1, 1)).otherwise(last),
+            SHORT_NAMES["last_name"]: F.when(damage == 1, F.overlay(last, F.lit(""), 3, 1)).when(
+                damage == 2, F.overlay(last, F.lit("q"), 1, 1)
+            ).otherwise(last),
             SHORT_NAMES["street"]: F.when(damage != 2, field("street")),
         }
     )
@@ -144,6 +166,13 @@ def test_namesakes_are_told_apart_and_strangers_stay_unlinked(payments):
         person(None, "Ann", "Smith", None),
         person(None, None, "", None),
     ]
-    known = [person(str(n), "Ann", "Smith", f"{n} Oak St") for n in [*range(50), 3]] + [person("b", "Bea", "Jones", "1 Fir St")]
+    known = [
+        person(str(n), "Ann", "Smith", f"{n} Oak St") for n in [*range(50), 3]
+    ] + [person("b", "Bea", "Jones", "1 Fir St")]
     links = linkage.link_payments({"v2": payments(asked + known)}, min_score=0.4)
-    assert rows_of(links, "record_id", "physician_id", "n_alike") == [(1, "7", 1), (2, "b", 1), (3, None, None), (4, "3", 50)]
+    assert rows_of(links, "record_id", "physician_id", "n_alike") == [
+        (1, "7", 1),
+        (2, "b", 1),
+        (3, None, None),
+        (4, "3", 50),
+    ]

@@ -28,7 +28,10 @@ def grouped(pairs):
 
 def test_exact_quantiles(spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot", "hot", "", None]), round(rng.lognormvariate(3, 3) * rng.choice([1, 1, -1]))) for _ in range(3000)]
+    rows = [
+        (rng.choice(["hot", "hot", "", None]), round(rng.lognormvariate(3, 3) * rng.choice([1, 1, -1])))
+        for _ in range(3000)
+    ]
     rows += [("one", 7), ("nothing", None), *[("flat", 0)] * 9, *(("one bin", 10**15 + n) for n in range(50))]
     quantiles = {"least": Fraction(0), "third": Fraction(1, 3), "high": Fraction(99, 100), "most": Fraction(1)}
     expected = {
@@ -65,12 +68,20 @@ def test_page_rank_with_a_hub_split_over_many_lists(spark, without_broadcasts):
             for node, others in neighbours.items()
         }
     found = page_rank(frame_of(spark, links, "a int, b int"), iterations=7, neighbours_per_row=3)
-    assert rows_of(found) == [(node, len(neighbours[node]), pytest.approx(scores[node], rel=1e-12)) for node in sorted(scores)]
+    assert rows_of(found) == [
+        (node, len(neighbours[node]), pytest.approx(scores[node], rel=1e-12)) for node in sorted(scores)
+    ]
 
 
 @pytest.mark.parametrize(
     ("threshold", "hubs", "sets_per_block"),
-    [(Fraction(1, 50), 62, 256), (Fraction(1, 50), 3, 4), (Fraction(1, 4), 0, 4), (Fraction(1, 4), 10, 7), (Fraction(1), 62, 2)],
+    [
+        (Fraction(1, 50), 62, 256),
+        (Fraction(1, 50), 3, 4),
+        (Fraction(1, 4), 0, 4),
+        (Fraction(1, 4), 10, 7),
+        (Fraction(1), 62, 2),
+    ],
 )
 def test_similar_sets_misses_no_pair(spark, threshold, hubs, sets_per_block):
     rng = random.Random(4)
@@ -90,7 +101,9 @@ def test_similar_sets_misses_no_pair(spark, threshold, hubs, sets_per_block):
 
 def test_frequent_itemsets(spark):
     rng = random.Random(5)
-    baskets = [rng.sample("abcdefghijkl", rng.randrange(8)) + [f"rare{n}"] for n in range(150)] + [list("ba")] * 50 + [[]]
+    baskets = [
+        rng.sample("abcdefghijkl", rng.randrange(8)) + [f"rare{n}"] for n in range(150)
+    ] + [list("ba")] * 50 + [[]]
     counts = Counter(
         subset for basket in baskets for size in range(2, 9) for subset in itertools.combinations(sorted(basket), size)
     )
@@ -103,7 +116,14 @@ def test_asof_join(spark):
     rows, earlier = ([(rng.choice("aab"), rng.randrange(30), n) for n in range(size)] for size in (60, 25))
     rows += [("unknown", 5, 60), ("a", None, 61)]
     columns = "key string, time int, id int"
-    found = asof_join(frame_of(spark, rows, columns), frame_of(spark, [*earlier, ("a", None, 99)], columns), ["key"], "time", "id", "match")
+    found = asof_join(
+        frame_of(spark, rows, columns),
+        frame_of(spark, [*earlier, ("a", None, 99)], columns),
+        ["key"],
+        "time",
+        "id",
+        "match",
+    )
     assert rows_of(found, "id", "match.time", "match.id") == [
         (n, *max(((t, m) for k, t, m in earlier if k == key and time is not None and t <= time), default=(None, None)))
         for key, time, n in rows
@@ -113,12 +133,18 @@ def test_asof_join(spark):
 def test_join_summary_matches_null_keys(spark, without_broadcasts):
     rows = frame_of(spark, [(None, 1), ("", 2), ("x", 3)], "key string, n int")
     summary = frame_of(spark, [(None, "null"), ("", "empty")], "key string, label string")
-    assert rows_of(join_summary(rows, summary, ["key"], "left")) == [(None, 1, "null"), ("", 2, "empty"), ("x", 3, None)]
+    assert rows_of(join_summary(rows, summary, ["key"], "left")) == [
+        (None, 1, "null"),
+        ("", 2, "empty"),
+        ("x", 3, None),
+    ]
 
 
 def test_consecutive_pairs_cross_full_and_empty_slices(spark):
     rng = random.Random(7)
-    rows = [(rng.choice(["a", "a", "b", None]), rng.choice([rng.randrange(20), rng.randrange(500)]), n) for n in range(120)]
+    rows = [
+        (rng.choice(["a", "a", "b", None]), rng.choice([rng.randrange(20), rng.randrange(500)]), n) for n in range(120)
+    ]
     in_time = grouped((key, n) for key, _, n in sorted(rows, key=lambda row: row[1:]))
     frame = frame_of(spark, rows, "key string, time int, id int")
     found = consecutive_pairs(frame, ["key"], F.floor(F.col("time") / 10), F.struct("time", "id"))

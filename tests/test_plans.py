@@ -33,7 +33,9 @@ def test_a_yearly_report_reads_four_columns_and_pushes_its_filter(spark, data_di
 
 
 def test_a_yearly_report_skips_other_years_folders(spark, payments, tmp_path):
-    write_parquet(payments([{"program_year": 2015}, {"program_year": 2016}]), str(tmp_path / "out"), partition_by=["program_year"])
+    write_parquet(
+        payments([{"program_year": 2015}, {"program_year": 2016}]), str(tmp_path / "out"), partition_by=["program_year"]
+    )
     plan = plan_of(funding.payer_specialty_funding(read_merged(spark, str(tmp_path / "out")), 2015))
     assert re.search(r"PartitionFilters: \[.*program_year#\d+ = 2015", plan)
 
@@ -52,7 +54,9 @@ def test_ranks_are_cut_before_the_shuffle(spark, data_dir, rank):
 
 def test_filters_do_not_repeat_the_parsers(spark, data_dir):
     lines, records, readings = (
-        stored_topic(data_dir, name).read(spark) for name in ("research_csv_topic", "research_json_topic", "weather_topic")
+        stored_topic(data_dir, name).read(spark) for name in (
+            "research_csv_topic", "research_json_topic", "weather_topic"
+        )
     )
     wanted = "payer_id <> '' AND total_amount_of_payment_usdollars > 0"
     assert plan_of(decode_lines(as_lines(lines), RESEARCH_MESSAGE).where(wanted)).count("from_csv(") == 1

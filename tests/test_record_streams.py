@@ -41,7 +41,11 @@ def run_with_restart_and_crash(feed, first, second, start, *inputs):
 def test_topic_addresses():
     topic = open_topic("kafka://a.example:9092,b.example:9092/raw?maxOffsetsPerTrigger=10&kafka.client.id=x")
     client = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "kafka.client.id": "x"}
-    assert topic.source_options == client | {"subscribe": "raw", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
+    assert topic.source_options == client | {
+        "subscribe": "raw",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "10",
+    }
     assert topic.sink_options == client | {"topic": "raw"}
     assert open_topic("/topics/raw?maxFilesPerTrigger=1") == FolderTopic("/topics/raw", {"maxFilesPerTrigger": "1"})
     with pytest.raises(ValueError):
@@ -51,7 +55,9 @@ def test_topic_addresses():
 def test_kafka_records_become_messages(spark):
     now = instant("2020-01-01")
     rows = [(None, b"x", partition, offset, now) for partition in (0, 1) for offset in (0, 1)]
-    messages = KafkaTopic.to_messages(frame_of(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp"))
+    messages = KafkaTopic.to_messages(
+        frame_of(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    )
     assert len(set(rows_of(messages, "message_id"))) == 4
     assert set(rows_of(messages.drop("message_id"))) == {(now, None, b"x")}
     assert KafkaTopic.to_records(messages).dtypes == [("value", "binary")]
@@ -68,14 +74,24 @@ def test_published_messages_get_distinct_ids(spark, tmp_path):
 
 def test_csv_to_json(spark, feed, header, tmp_path):
     typed = FolderTopic(str(tmp_path / "typed"))
-    first = [RESEARCH_MESSAGE.header, None, research_line(record_id=1, amount="1,000.5", paid_on="25-3-2016", payer='é, "x" \\')]
-    run_with_restart_and_crash(feed, first, ["short", research_line(record_id=2)], records.start_csv_to_json, typed, header)
+    first = [
+        RESEARCH_MESSAGE.header,
+        None,
+        research_line(record_id=1, amount="1,000.5", paid_on="25-3-2016", payer='é, "x" \\'),
+    ]
+    run_with_restart_and_crash(
+        feed, first, ["short", research_line(record_id=2)], records.start_csv_to_json, typed, header
+    )
 
-    one, two = sorted((json.loads(payload) for payload, in rows_of(typed.read(spark), "payload")), key=len, reverse=True)
+    one, two = sorted(
+        (json.loads(payload) for payload, in rows_of(typed.read(spark), "payload")), key=len, reverse=True
+    )
     assert tuple(one) == RESEARCH_MESSAGE.fields
     assert [value for value in one.values() if value] == ["NEW", 'é, "x" \\', 1000.5, "2016-03-25T00:00:00.000Z", "1"]
     assert (len(two), two["Record_ID"]) == (174, "2")
-    assert rows_of(spark.read.parquet(feed.output), "message_id", "line_text", "reject_reason") == [(4, "short", "field_count")]
+    assert rows_of(
+        spark.read.parquet(feed.output), "message_id", "line_text", "reject_reason"
+    ) == [(4, "short", "field_count")]
     with pytest.raises(ValueError, match="a stream feeds"):
         records.publish_files(spark, [header], typed)
 
@@ -125,7 +141,9 @@ def test_an_old_version_that_arrives_late_does_not_win(spark, feed):
 
 def test_redeliveries_are_known_across_restarts(spark, feed):
     one, two = json_record(record_id="1"), json_record(record_id="2")
-    run_with_restart_and_crash(feed, [one] * 200 + [None], [one, one + " ", two, two[:-1]], ledgers.start_first_deliveries)
+    run_with_restart_and_crash(
+        feed, [one] * 200 + [None], [one, one + " ", two, two[:-1]], ledgers.start_first_deliveries
+    )
     feed.send(one, two, at="2030-01-01")
     feed.run(ledgers.start_first_deliveries)
     assert rows_of(spark.read.parquet(feed.output), "record_id") == [("1",), ("1",), ("2",)]
@@ -156,7 +174,9 @@ def test_one_failing_stream_stops_its_companions(spark, feed, tmp_path):
     messages = feed.topic.stream(spark)
     healthy, failing = (
         start_appending(rows, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
-        for name, rows in (("healthy", messages), ("failing", messages.where(F.assert_true(F.col("message_id") < 0).isNull())))
+        for name, rows in (
+            ("healthy", messages), ("failing", messages.where(F.assert_true(F.col("message_id") < 0).isNull()))
+        )
     )
     with pytest.raises(StreamingQueryException):
         wait_for(healthy, failing)

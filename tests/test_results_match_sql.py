@@ -1,18 +1,28 @@
 """Every job that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.sql_cases import SQL_CASES
 
-each_job = pytest.mark.parametrize(("job", "sql"), SQL_CASES, ids=[job.__name__ for job, _ in SQL_CASES])
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_data_dir):
+    """Runs the selected cases a few at a time, since one small job leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_data_dir}
+
+    def compare(job, sql, tables):
+        assert_matches_sql(job(spark, folders[tables]), sql, folders[tables])
 
-@each_job
-def test_on_the_sample_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_odd_rows(spark, odd_data_dir, job, sql):
-    assert_matches_sql(job(spark, odd_data_dir), sql, odd_data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize(("job", "sql"), SQL_CASES, ids=[job.__name__ for job, _ in SQL_CASES])
+def test_matches_sql(request, comparisons, job, sql, tables):
+    comparisons[request.node.name].result()

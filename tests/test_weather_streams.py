@@ -38,7 +38,9 @@ def test_late_readings_and_local_midnight(spark, feed):
 
 
 def test_an_offset_aligns_windows_with_local_hours(spark, feed):
-    feed.send(reading("a", local(1, "23:01"), 1), reading("a", local(1, "23:59"), 3), reading("a", local(2, "00:10"), 9))
+    feed.send(
+        reading("a", local(1, "23:01"), 1), reading("a", local(1, "23:59"), 3), reading("a", local(2, "00:10"), 9)
+    )
     feed.run(weather.start_hourly_average, offset="30 minutes")
     written = weather.read_hourly_averages(spark, feed.output)
     assert rows_of(written, "start_time", "avg_temp_c") == [(instant(local(1, "23:00")), 2.0)]
@@ -69,7 +71,9 @@ def test_jumps_follow_event_time_across_restarts_and_crashes(spark, feed):
 
     assert step(("a", "10:00", 10), ("a", "10:08", 30), ("b", "10:00", 10), ("clock", "10:11", 0)) == []
     # The reading of 10:04 arrives after that of 10:08 but before the watermark; that of 09:59 is too late.
-    assert step(("a", "10:04", 20), ("a", "09:59", 99), ("b", "10:10:01", 30), ("clock", "10:17:59", 0)) == [("a", 20, 10)]
+    assert step(
+        ("a", "10:04", 20), ("a", "09:59", 99), ("b", "10:10:01", 30), ("clock", "10:17:59", 0)
+    ) == [("a", 20, 10)]
     feed.forget_last_commit()
     assert step(("clock", "10:18", 0)) == [("a", 20, 10), ("a", 30, 20)]
     assert step(("clock", "11:00", 0)) == [("a", 20, 10), ("a", 30, 20)]
