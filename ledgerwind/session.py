@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,28 +21,39 @@ WRITE_DEFAULTS = {
 
 SESSION_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.session.timeZone": "UTC"}
 
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = threading.Lock()
+
 
 def build_session(name: str = "ledgerwind", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. `settings` and `spark-submit` options beat the defaults."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, SESSION_DEFAULTS)
+    for key, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
 def job_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block, except those for which the session has its own value."""
-    applied = _set_where_unset(spark, settings)
+    """Apply `settings` inside the block, except those for which the session has its own value.
+
+    Settings belong to the whole session, and a write fails if they change under it. When blocks
+    overlap on several threads, a setting therefore stays until the last of them has ended.
+    """
+    with _HOLDERS_LOCK:
+        held = [key for key in settings if _HOLDERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _HOLDERS[spark, key]:
+                spark.conf.set(key, settings[key])
+            _HOLDERS[spark, key] += 1
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+        with _HOLDERS_LOCK:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)

@@ -1,6 +1,7 @@
 """Working folders and per-job settings."""
 
 import os
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -36,3 +37,13 @@ def test_job_defaults_yield_to_the_session_and_leave_no_trace(spark):
     with job_defaults(spark, {chosen: "3", free: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "3")
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("8", None)
+
+
+def test_a_job_default_stays_until_the_last_overlapping_job_ends(spark):
+    key = "spark.sql.files.minPartitionNum"
+    with ExitStack() as first:
+        first.enter_context(job_defaults(spark, {key: "3"}))
+        with job_defaults(spark, {key: "3"}):
+            first.close()
+            assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
