@@ -15,7 +15,8 @@ LINE = "line_text"
 # A quote inside a quoted field is written twice; backslashes are ordinary characters.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_BYTES_WORTH_A_TASK = 512 << 10
+_BYTES_WORTH_A_TASK = 256 << 10
+_IDS_PER_RUN = 256
 
 
 def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
@@ -44,12 +45,15 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) ->
 def spread_lone_file(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
     """Deal rows that are costly to parse over the cores, if `path` is a single file that is not tiny.
 
-    Spark cannot split a Parquet row group, so such a file often gets just one task. Rows from a
+    Spark cannot split a Parquet row group, so such a file often gets just one task. Runs of
+    neighbouring ids stay together, as they tend to end up in the same output files. Rows from a
     folder are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
     tasks = min(storage.file_size(spark, path) // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, unique_id) if tasks > 1 else rows
+    if tasks <= 1:
+        return rows
+    return rows.repartition(tasks, F.floor(F.col(unique_id) / _IDS_PER_RUN))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -109,7 +109,7 @@ def start_first_deliveries(
     """Append each distinct payload's record to `path` once, however long after the first its copies come.
 
     The state holds a SHA-256 digest per payload. A flood of one payload would all go to one task,
-    so copies are first thinned out in many lanes, whose own state lasts only until the next batches.
+    so copies are first thinned out in many lanes, whose own state is dropped after some minutes.
     """
     marked = topic.stream(spark).select(
         "payload",
@@ -117,7 +117,7 @@ def start_first_deliveries(
         F.pmod(F.xxhash64("message_id"), F.lit(_COPY_LANES)).alias("lane"),
         F.current_timestamp().alias("batch_time"),
     )
-    thinned = marked.withWatermark("batch_time", "1 second").dropDuplicates(["digest", "lane", "batch_time"])
+    thinned = marked.withWatermark("batch_time", "10 minutes").dropDuplicates(["digest", "lane", "batch_time"])
     firsts = thinned.select("payload", "digest").dropDuplicates(["digest"]).select("payload")
     settings = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     return start_appending(well_formed_records(firsts), path, checkpoint, interval, settings)

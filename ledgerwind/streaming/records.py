@@ -67,12 +67,10 @@ def start_archive(
     """Archive every JSON message as an ORC row, partitioned by the broker's timestamp in UTC.
 
     A payment's own date plays no part, so no message is late. A broken payload is archived as nulls.
-    Each batch is regrouped by partition, so that a minute gets few files rather than one from every
-    task; Spark splits a minute that is too large for one task.
+    Nothing is shuffled, so a busy minute is written by all tasks; `compact_archive` merges their files.
     """
     messages = topic.stream(spark).select("broker_ts", "payload").withColumns(calendar_parts("broker_ts", partition_by))
-    clustered = messages.hint("rebalance", *partition_by)
-    rows = decode_records(clustered, read_header_file(spark, header_path)).drop(WELL_FORMED)
+    rows = decode_records(messages, read_header_file(spark, header_path)).drop(WELL_FORMED)
     return start_appending(rows, path, checkpoint, interval, ONE_FILE_AT_A_TIME, "orc", partition_by)
 
 
@@ -107,7 +105,7 @@ def read_archive(
 
 def archive_stored_topic(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Archive a data folder's JSON topic in `<folder>/archive`, and read the archive."""
-    topic, header = stored_topic(data_dir, "research_json_topic", spread=False), _write_header(spark, folder)
+    topic, header = stored_topic(data_dir, "research_json_topic"), _write_header(spark, folder)
     wait_for(start_archive(spark, topic, header, f"{folder}/archive", f"{folder}/checkpoint", interval=None))
     return read_archive(spark, f"{folder}/archive")
 

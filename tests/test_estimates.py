@@ -60,6 +60,17 @@ def test_quantiles_are_amounts_near_their_position(spark, request, tables):
             ]
 
 
+@both_folders
+def test_frequent_products_are_within_their_bounds(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    counts = Counter(product for (product,) in exact(f"SELECT unnest(products) FROM {GENERAL}", folder))
+    found = rows_of(estimates.approx_frequent_products(spark, folder))
+    assert {product for product, n in counts.items() if n >= 0.002 * counts.total()} <= {row[0] for row in found}
+    for product, estimate, n_all in found:
+        assert n_all == counts.total()
+        assert abs(estimate - counts[product]) <= 0.001 * n_all <= counts[product]
+
+
 def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
     name = "IF(id % 2 = 0, concat('rare', id), concat('product', floor(pow(1.0001, pmod(xxhash64(id), 60000)))))"
     payments = spark.range(400_000, numPartitions=5).selectExpr(
