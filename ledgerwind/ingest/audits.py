@@ -73,5 +73,5 @@ def audit_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every field of every layout, judged by all its landed values."""
+    """The type of every field of every layout, from all its landed values."""
     return _check_landed(spark, data_dir, field_types)

@@ -48,7 +48,6 @@ class Mode(StrEnum):
     """What a load does with the rows already in its dataset."""
 
     APPEND = "append"
-    OVERWRITE = "overwrite"
     REPLACE_YEARS = "replace_years"
 
 
@@ -71,6 +70,8 @@ class Load:
     dates: DateRepair = DateRepair()
 
     def __post_init__(self) -> None:
+        if "/" in self.name:
+            raise ValueError("a name cannot have a slash")
         if self.on_error is OnError.REJECT and not self.rejects_path:
             raise ValueError("rejecting lines needs a rejects_path")
         if self.by_year and PROGRAM_YEAR not in self.layout.columns:

@@ -26,7 +26,6 @@ from ledgerwind.workspace import new_folder, scratch_folder
 
 FILES_PER_LOAD = 4
 
-_SINK_MODES = {Mode.APPEND: "append", Mode.OVERWRITE: "overwrite", Mode.REPLACE_YEARS: "overwrite_partitions"}
 _TYPED_COLUMNS = ("record_id", PROGRAM_YEAR, "amount", "paid_on")
 _PRODUCT_INDICATORS = ("product_indicator", "related_product_indicator")
 
@@ -48,21 +47,22 @@ def run_config(spark: SparkSession, config_path: str) -> dict[str, LineCounts]:
 def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> LineCounts:
     """Decode one folder of CSV files and write its records, or those that pass the filter `only`.
 
-    The lines are counted while the dataset is written. They are read a second time only if some
-    were rejected, to set those aside. A strict load that meets a bad line adds nothing.
+    The lines are counted while the dataset is written. Only files that turned out to have bad lines
+    are read a second time, to set those aside. A strict load that meets a bad line adds nothing.
     """
-    if load.mode is not Mode.APPEND:
-        storage.ensure_apart(spark, [load.input_path], load.output_path)
+    appending = load.mode is Mode.APPEND
     lines = read_lines(spark, load.input_path, line_end=load.line_end)
     decoded = decode_lines(lines, load.layout, load.dates, load.empty_as)
-    skipped, bad = carries_no_record(load.layout, load.has_headers), F.col(REASON).isNotNull()
+    skipped = carries_no_record(load.layout, load.has_headers)
+    bad = ~skipped & F.col(REASON).isNotNull()
 
-    counter = Observation()
+    seen = Observation()
     counted = decoded.observe(
-        counter,
+        seen,
         F.count_if(skipped).alias("skipped"),
-        F.count_if(~skipped & bad).alias("bad"),
+        F.count_if(bad).alias("bad"),
         F.count_if(~skipped & ~bad).alias("good"),
+        F.collect_set(F.when(bad, F.col("source_file"))).alias("bad_files"),
     )
     records = _records(counted.where(~skipped), load)
     write_parquet(
@@ -70,14 +70,13 @@ def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> Lin
         load.output_path,
         partition_by=[PROGRAM_YEAR] if load.by_year else [],
         max_files=load.max_files,
-        mode=_SINK_MODES[load.mode],
+        mode="append" if appending else "overwrite_partitions",
     )
-    counts = LineCounts(**counter.get)
+    found = seen.get
     if load.on_error is OnError.REJECT:
-        rejects = decoded.where(~skipped & bad).select("source_file", LINE, REASON)
-        mode = "append" if load.mode is Mode.APPEND else "overwrite"
-        write_parquet(rejects.where(F.lit(counts.bad > 0)), f"{load.rejects_path}/entry={load.name}", mode=mode)
-    return counts
+        rejects = decoded.where(F.col("source_file").isin(found["bad_files"]) & bad).select("source_file", LINE, REASON)
+        write_parquet(rejects, f"{load.rejects_path}/entry={load.name}", mode="append" if appending else "overwrite")
+    return LineCounts(found["skipped"], found["bad"], found["good"])
 
 
 def _records(decoded: DataFrame, load: Load) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
 from ledgerwind.session import WRITE_DEFAULTS, job_defaults
+from ledgerwind.sources.storage import ensure_replaceable
 
 ROWS_PER_FILE = 1_000_000
 _FEWEST_ROWS_PER_FILE = 10_000
@@ -43,6 +44,8 @@ def write_parquet(
         frame = frame.repartition(*partition_by, file_number)
     elif max_files:
         frame = frame.repartition(max_files)
+    if mode == "overwrite":
+        ensure_replaceable(frame.sparkSession, path)
     save_mode, scope = ("overwrite", "dynamic") if mode == "overwrite_partitions" else (mode, "static")
     writer = frame.write.mode(save_mode).option("partitionOverwriteMode", scope).partitionBy(*partition_by)
     with job_defaults(frame.sparkSession, WRITE_DEFAULTS):
@@ -71,6 +74,7 @@ def replace_compacted(
     one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
     """
     spark = frame.sparkSession
+    ensure_replaceable(spark, path)
     files = _plan_files(frame, partition_by, rows_per_file)
     # With the input split in the hash, even the copies of one row are dealt out.
     dealt = frame.withColumn("_hash", F.xxhash64("*", F.input_file_name(), F.input_file_block_start()))
@@ -104,6 +108,7 @@ def replace_json(report: DataFrame, path: str, *, single_file: bool = True) -> D
     The report is computed in parallel either way; `single_file` sends only its finished rows to
     one task. Turn it off for reports that are too long for one file.
     """
+    ensure_replaceable(report.sparkSession, path)
     if single_file:
         report.repartition(1).write.option("maxRecordsPerFile", 0).json(path, mode="overwrite")
     else:

@@ -51,6 +51,15 @@ def ensure_apart(spark: SparkSession, sources: Iterable[str], target: str) -> No
             raise ValueError(f"the target {target} overlaps the source {source}")
 
 
+def ensure_replaceable(spark: SparkSession, target: str) -> None:
+    """Refuse to let a job replace anything but the finished or unfinished output of an earlier job."""
+    if exists(spark, f"{target}/_SUCCESS"):
+        return
+    foreign = [name for name in names_in(spark, target) if not re.match(r"_temporary|\.spark-|\.?part-|\w+=", name)]
+    if foreign or is_file(spark, target):
+        raise ValueError(f"{target} is not the output of an earlier job, so it will not be replaced")
+
+
 def literal_path(uri: str) -> str:
     """A file URI from `DataFrame.inputFiles` as a path that Spark's readers take literally."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))

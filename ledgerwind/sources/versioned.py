@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,9 +42,16 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
 
     def latest(self) -> Version | None:
-        """The version in force; None before the first commit."""
-        names = storage.names_in(self.spark, f"{self.path}/versions", "[0-9]*.json")
-        return self.version(int(names[-1].removesuffix(".json"))) if names else None
+        """The version in force; None before the first commit. Found by bisection, as streams make very many."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._manifest_path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        count = bisect_left(range(bound), True, key=is_missing)
+        return self.version(count - 1) if count else None
 
     def version(self, number: int) -> Version:
         manifest = json.loads(storage.read_text(self.spark, self._manifest_path(number)))

@@ -1,6 +1,10 @@
 """Layouts, and reading fields, numbers, dates and JSON. The broken texts here are made up."""
 
+import csv
 import datetime
+import itertools
+import json
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -74,6 +78,17 @@ def test_quotes_commas_and_backslashes(spark):
     ] == [(*pair, None) for pair in expected.values()]
 
 
+def test_every_short_line_splits_as_the_csv_module_splits_it(spark):
+    # Text after a closing quote has no agreed meaning, so such lines are left out.
+    field = '(?:"(?:[^"]|"")*+(?:"|$)|[^",][^,]*|)'
+    texts = ("".join(letters) for length in range(1, 8) for letters in itertools.product('a,"\\ ', repeat=length))
+    lines = [line for line in texts if re.fullmatch(f"{field}(?:,{field})*", line)]
+    split = split_fields(lines_of(spark, *lines), ["a", "b"])
+    found = {line: None if bad else [a or "", b or ""] for line, a, b, bad in rows_of(split, *split.columns[1:])}
+    expected = {line: fields if len(fields := next(csv.reader([line]))) == 2 else None for line in lines}
+    assert {line: fields for line, fields in found.items() if fields != expected[line]} == {}
+
+
 def test_a_line_with_the_wrong_number_of_fields_is_kept_whole(spark):
     lines = ["a", "a,b,c", " ", "," * 100_000]
     assert rows_of(split_fields(lines_of(spark, *lines), ["a", "b"]), "n", MISCOUNTED) == list(enumerate(lines))
@@ -180,6 +195,24 @@ def test_a_payload_must_be_exactly_one_object(check):
     check(lambda text: parse_object(text, "a double").isNotNull(), objects | dict.fromkeys(others, False))
 
 
+def test_damaged_payloads_are_read_as_the_json_module_reads_them(check):
+    def number_in(text):
+        try:
+            members = json.loads(text)
+        except ValueError:
+            return None
+        if isinstance(members, dict):
+            return {"a": members["a"] if type(members.get("a")) in (int, float) else None}
+        return None
+
+    whole = '{"s": "x\\n", "a": -1.5e1, "o": {"l": [true, null]}}'
+    edits = ["", *'{}[],:"\\0.-e \t\n']
+    texts = {
+        whole[:at] + edit + whole[at + gap :] for at in range(len(whole) + 1) for edit in edits for gap in (0, 1, 99)
+    }
+    check(lambda text: parse_object(text, "a double"), {text: number_in(text) for text in texts})
+
+
 def test_only_json_numbers_are_amounts(check):
     def amount(text):
         return json_number(parse_object(text, "a variant")["a"], "decimal(18,2)")

@@ -10,7 +10,7 @@ from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import AMOUNT
 from ledgerwind.plans import funding
 from ledgerwind.sources.datasets import read_merged, read_unioned
-from ledgerwind.sources.sinks import write_parquet
+from ledgerwind.sources.sinks import replace_json, write_parquet
 from tests.rows import data_files, frame_of, rows_of
 
 
@@ -96,6 +96,15 @@ def test_a_report_never_replaces_its_input(spark, payments):
         funding.run_report(spark, funding.payer_specialty_funding, [[folder]], f"file://{folder}/")
 
 
+@pytest.mark.parametrize("target", ["own", "own/notes.txt"])
+def test_a_report_replaces_only_earlier_output(spark, tmp_path, target):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="will not be replaced"):
+        replace_json(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "own" / "notes.txt").read_text() == "keep"
+
+
 def test_datasets_with_header_names_and_loose_types_are_conformed(spark, tmp_path):
     columns = (
         "Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_Name string, Physician_Specialty string, "
