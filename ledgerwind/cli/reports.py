@@ -71,6 +71,7 @@ REPORTS = {
     "payer-concentration": Report(payers.concentration),
     "payer-families": Report(payers.families),
     "payer-overlap": Report(payers.shared_physicians, options={"threshold": float}),
+    "payer-reach": Report(estimates.physician_reach, options={"summaries": str}),
     "product-slots": Report(products.product_slots, read=read_by_layout),
     "product-funding": Report(products.funding_by_product),
     "product-bundles": Report(products.bundles, options={"min_payments": int, "min_support": float}),

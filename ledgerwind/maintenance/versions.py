@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import wall_clock
 from ledgerwind.functions.text import quoted
-from ledgerwind.operators.joins import join_summary
+from ledgerwind.operators.joins import prefilter
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.payments import (
@@ -105,7 +105,7 @@ def field_changes(stored: DataFrame, refresh: DataFrame) -> DataFrame:
         texts = payments.withColumns(instants).select(*_VERSION, "change_type", values.alias("values"))
         return latest_versions(texts).withColumn("version", F.struct(published().alias("day"), PUBLICATION))
 
-    republished = join_summary(stored, refresh.select("record_id").distinct(), ["record_id"], "semi")
+    republished = prefilter(stored, refresh, ["record_id"])
     return (
         side(republished)
         .alias("old")

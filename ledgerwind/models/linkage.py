@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import empty_to_null, filled
-from ledgerwind.operators.joins import join_summary
+from ledgerwind.operators.joins import join_summary, prefilter
 from ledgerwind.operators.reshape import union_labelled
-from ledgerwind.payments import PUBLICATION, field, pick
+from ledgerwind.payments import PUBLICATION, pick
 from ledgerwind.sources.datasets import read_layouts
 from ledgerwind.workspace import materialize
 
@@ -60,34 +60,23 @@ def link_payments(layouts: Mapping[str, DataFrame], min_score: float = MIN_SCORE
     `score` runs from 0 to 1, and the id is null if no physician reaches `min_score`. `n_alike` is
     the number of physicians who share the most telling key: above 1, the link is a best guess.
     """
-    version = ["layout", "record_id", "published"]
-    needed = [
-        "record_id",
-        F.col(PUBLICATION).alias("published"),
-        empty_to_null(field("physician_id")).alias("physician_id"),
-    ]
-    rows = union_labelled(
-        {name: pick(payments, *needed, *FIELD_WEIGHTS) for name, payments in layouts.items()}, "layout"
-    )
+    published = F.col(PUBLICATION).alias("published")
+    needed = ["record_id", published, "physician_id", *FIELD_WEIGHTS]
+    rows = union_labelled({name: pick(payments, *needed) for name, payments in layouts.items()}, "layout")
 
-    is_named = filled("first_name") | filled("last_name")
-    unidentified = rows.where(F.col("physician_id").isNull() & is_named).select(
-        *version, "first_name", "last_name", _person()
-    )
-    unidentified = materialize(unidentified.distinct(), "unidentified")
-    spellings = rows.where(F.col("physician_id").isNotNull()).groupBy("physician_id", *FIELD_WEIGHTS).count()
+    lacks_id = empty_to_null("physician_id").isNull() & (filled("first_name") | filled("last_name"))
+    listed = ["layout", "record_id", "published", "first_name", "last_name"]
+    unidentified = materialize(rows.where(lacks_id).select(*listed, _person()).distinct(), "unidentified")
+    spellings = rows.where(filled("physician_id")).groupBy("physician_id", *FIELD_WEIGHTS).count()
+    known = spellings.select("physician_id", "count", _person())
 
-    links = _best_matches(
-        unidentified.select("person").distinct(), spellings.select("physician_id", "count", _person())
-    )
-    return join_summary(unidentified, links.where(F.col("score") >= min_score), ["person"], "left").drop("person")
+    links = _best_matches(unidentified.select("person").distinct(), known).where(F.col("score") >= min_score)
+    return join_summary(unidentified, links, ["person"], "left").drop("person")
 
 
 def _best_matches(people: DataFrame, known: DataFrame) -> DataFrame:
-    asked = people.select("person", F.explode(_match_keys()).alias("key"))
-    held = join_summary(
-        known.withColumn("key", F.explode(_match_keys())), asked.select("key").distinct(), ["key"], "semi"
-    )
+    asked = _with_match_keys(people)
+    held = prefilter(_with_match_keys(known), asked, ["key"])
     per_holder = held.groupBy("key", "physician_id").agg(
         F.sum("count").alias("count"), F.max(F.struct("count", "person"))["person"].alias("known")
     )
@@ -110,20 +99,23 @@ def _person() -> Column:
     return F.struct(*plain).alias("person")
 
 
-def _match_keys() -> Column:
-    """The hashed keys of a `person` whose fields are all known.
+def _with_match_keys(people: DataFrame) -> DataFrame:
+    """Repeat each row for every `key` of its `person` whose fields are all known.
 
-    Besides the fixed keys there is one for each way of dropping a letter from the last name: two
-    spellings that are one typing error apart always have such a key in common.
+    Besides the fixed keys there is one for each way of dropping a letter, or none, from the last
+    name: two spellings that are one typing error apart always have such a key in common.
     """
     parts = {name: f"person.{name}" for name in FIELD_WEIGHTS} | {"initial": "left(person.first_name, 1)"}
-    fixed = [
-        " || '|' || ".join([f"'{number}'", *(parts[name] for name in key)]) for number, key in enumerate(_MATCH_KEYS)
-    ]
-    one_letter_less = """transform(sequence(1, coalesce(length(person.last_name), 0) + 1),
-                                   at -> person.first_name || '~' || overlay(person.last_name, '', at, 1))"""
-    return F.expr(
-        f"transform(array_compact(array_union(array({', '.join(fixed)}), {one_letter_less})), key -> xxhash64(key))"
+    fixed = ", ".join(" || '|' || ".join(parts[name] for name in key) for key in _MATCH_KEYS)
+    one_letter_less = "person.first_name || '~' || overlay(person.last_name, '', variant, 1)"
+    return (
+        people.selectExpr(
+            "*", f"explode(sequence({1 - len(_MATCH_KEYS)}, nvl(length(person.last_name), 0) + 1)) AS variant"
+        )
+        .selectExpr(
+            *people.columns, f"IF(variant > 0, {one_letter_less}, variant || '|' || elt(1 - variant, {fixed})) AS key"
+        )
+        .where("key IS NOT NULL")
     )
 
 

@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.session import broadcast_limit
 from ledgerwind.workspace import materialize
 
+_HASH_BYTES = 8
+
 
 def full_outer_chain(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Set tables side by side on `keys`, keeping keys that only some have. Null keys match nothing."""
@@ -30,6 +33,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(stored, same_keys, how).drop(*twins.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose keys `wanted` lacks, if that can be done without a shuffle. Other rows may stay too.
+
+    This spares a costly step the rows that a later join would discard. The keys' hashes are
+    broadcast if they fit `spark.sql.autoBroadcastJoinThreshold`; otherwise all rows stay. Both
+    frames must give the keys the same types.
+    """
+    hashed = F.xxhash64(*keys)
+    hashes = materialize(wanted.select(hashed.alias("_wanted")).distinct(), "wanted")
+    if hashes.count() * _HASH_BYTES > broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(hashes), hashed == F.col("_wanted"), "semi")
+
+
 def asof_join(rows: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
     """Attach to each row the latest row of `earlier` with the same keys and a `time` not after its own.
 

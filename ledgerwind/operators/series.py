@@ -1,4 +1,4 @@
-"""Operators on time series with whole-numbered steps, such as days or hours since the epoch."""
+"""Operators on time series. A step is a whole number, such as the days or hours since the epoch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind.operators.reshape import union_aligned
+
 
 def trailing_sum(measure: str, keys: Sequence[str], step: str, length: int) -> Column:
     """The sum of an exact `measure` over the `length` steps up to each row's own.
@@ -42,17 +44,19 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], step: str, value: str, lon
     )
 
 
-def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time_slice: Column, row: Column) -> DataFrame:
+def consecutive_pairs(rows: DataFrame, keys: Sequence[str], slices: Sequence[Column], row: Column) -> DataFrame:
     """The `keys`, the struct `row` and the `previous` one, for every row but the first of its keys.
 
-    Rows are ordered by `row`, and `time_slice` must not decrease along that order. A key is never
-    ordered as a whole: pairs within a slice are found slice by slice, and pairs across slices in a
-    summary that has only each slice's first and last row.
+    Rows are ordered by `row`. `slices` cut that order into ever finer stretches, such as hours and
+    then seconds. A key is never ordered as a whole: rows are paired within the finest slices, and
+    each slice passes only its first and last row on to the next coarser one.
     """
-    sliced = rows.select(*keys, time_slice.alias("slice"), row.alias("row"))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("row")
-    within = sliced.select(*keys, "row", F.lag("row").over(in_slice).alias("previous"))
-
-    ends = sliced.groupBy(*keys, "slice").agg(F.min("row").alias("row"), F.max("row").alias("last"))
-    across = ends.select(*keys, "row", F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")).alias("previous"))
-    return within.unionByName(across).where(F.col("previous").isNotNull())
+    names = [f"slice_{depth}" for depth in range(len(slices))]
+    stretches = rows.select(*keys, *slices, row, row).toDF(*keys, *names, "row", "last")
+    pairs = []
+    for depth in reversed(range(len(slices) + 1)):
+        within = [*keys, *names[:depth]]
+        previous = F.lag("last").over(Window.partitionBy(*within).orderBy("row"))
+        pairs.append(stretches.select(*keys, "row", previous.alias("previous")))
+        stretches = stretches.groupBy(*within).agg(F.min("row").alias("row"), F.max("last").alias("last"))
+    return union_aligned(pairs).where(F.col("previous").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import date_in
 from ledgerwind.functions.text import filled
-from ledgerwind.operators.joins import asof_join, join_summary
+from ledgerwind.operators.joins import asof_join, join_summary, prefilter
 from ledgerwind.operators.quantiles import exact_quantiles
 from ledgerwind.operators.ranking import top_k_per_key
 from ledgerwind.operators.reshape import union_labelled
@@ -52,8 +52,7 @@ def reversals_with_originals(layouts: Mapping[str, DataFrame]) -> DataFrame:
     current = _between_known_parties(latest_versions(rows, ["layout", "record_id"]))
     reversals = current.where(is_reversal)
     # Reversals are rare, so only the payments that one could cancel go on to be put in order.
-    reversed_somewhere = _between_known_parties(rows.where(is_reversal)).select(*keys).distinct()
-    originals = join_summary(current.where(F.col("amount") > 0), reversed_somewhere, keys, "semi")
+    originals = prefilter(current.where(F.col("amount") > 0), _between_known_parties(rows.where(is_reversal)), keys)
     return asof_join(reversals, originals, keys, "paid_on", "record_id", "original").select(
         "layout",
         "record_id",

@@ -43,6 +43,14 @@ def estimate_reach(summaries: DataFrame) -> DataFrame:
     return summaries.unionByName(overall, allowMissingColumns=True).select("payer_id", PROGRAM_YEAR, estimate)
 
 
+def physician_reach(payments: DataFrame, summaries: str | None = None) -> DataFrame:
+    """About how many physicians each payer reached, per year and overall.
+
+    With a folder of `summaries`, the payments' years are stored there and all its years are reported.
+    """
+    return estimate_reach(store_reach_summaries(payments, summaries or new_folder(payments.sparkSession, "reach")))
+
+
 def amount_quantiles(general: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the amounts per nature and year."""
     keys = ["nature", PROGRAM_YEAR]
@@ -74,7 +82,7 @@ def frequent_products(payments: DataFrame, share: float = 0.002) -> DataFrame:
 
 def approx_physician_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different physicians each payer reaches, per year and overall."""
-    return estimate_reach(store_reach_summaries(read_general(spark, data_dir), new_folder(spark, "reach")))
+    return physician_reach(read_general(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

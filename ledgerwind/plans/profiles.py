@@ -14,7 +14,7 @@ from ledgerwind.operators.reshape import union_aligned, union_labelled
 from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, field
 from ledgerwind.sources.datasets import dataset_paths, read_merged
 
-_COLUMNS_PER_SCAN = 48
+_COLUMNS_PER_SCAN = 32
 
 
 def column_profile(frame: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from ledgerwind.functions.text import empty_to_null, filled
 from ledgerwind.layouts import SLOTS
 from ledgerwind.operators.aggregates import sum_of_shares
 from ledgerwind.operators.graph import connected_components, page_rank
-from ledgerwind.operators.joins import join_summary
+from ledgerwind.operators.joins import join_summary, prefilter
 from ledgerwind.operators.reshape import as_doubles
 from ledgerwind.payments import PROGRAM_YEAR, field, investigator_ids, pick
 from ledgerwind.sources.datasets import read_general, read_research
+from ledgerwind.workspace import materialize
 
 
 def funding_by_investigator(research: DataFrame) -> DataFrame:
@@ -57,7 +58,10 @@ def study_summaries(research: DataFrame) -> DataFrame:
 
 
 def sponsor_payments(general: DataFrame, research: DataFrame, days_before: int = 365) -> DataFrame:
-    """General payments from a sponsor to its own investigators, during their research or shortly before."""
+    """General payments from a sponsor to its own investigators, during their research or shortly before.
+
+    General payments are summed per day before the join, so the calendar bounds the rows of any pair.
+    """
     usable = filled("payer_id") & field("paid_on").isNotNull() & field("amount").isNotNull()
     day = date_in(field("paid_on")).alias("day")
     pair = ["payer_id", "investigator_id"]
@@ -70,13 +74,17 @@ def sponsor_payments(general: DataFrame, research: DataFrame, days_before: int =
             F.sum("amount").alias("research_total"),
         )
     )
+    engagements = materialize(engagements, "engagements")
     to_physicians = general.where(usable & filled(field("physician_id")))
     payments = pick(to_physicians, "payer_id", field("physician_id").alias("investigator_id"), day, "amount")
     matched = (
-        join_summary(payments, engagements, pair)
+        prefilter(payments, engagements, pair)
+        .groupBy(*pair, "day")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+        .join(engagements, pair)
         .where(F.col("day").between(F.date_sub("research_from", days_before), F.col("research_to")))
         .groupBy(*engagements.columns)
-        .agg(F.count("*").alias("n_general"), F.sum("amount").alias("general_total"))
+        .agg(F.sum("n").alias("n_general"), F.sum("amount").alias("general_total"))
     )
     return as_doubles(matched, "research_total", "general_total")
 

@@ -35,6 +35,11 @@ def build_session(name: str = "ledgerwind", settings: Mapping[str, str] | None =
     return spark
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast; negative if it wants none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def job_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block, except those for which the session has its own value.

@@ -20,6 +20,7 @@ from ledgerwind.sources.datasets import table_path
 from ledgerwind.sources.files import spread_lone_file, stream_parquet
 
 ENVELOPE = "message_id bigint, broker_ts timestamp, message_key binary, payload binary"
+KAFKA_FORMAT = "kafka"
 
 _PARTITION_BITS = 16
 
@@ -43,20 +44,20 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.to_messages(spark.read.format("kafka").options(**self.source_options).load())
+        return self._as_messages(spark.read.format(KAFKA_FORMAT).options(**self.source_options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.to_messages(spark.readStream.format("kafka").options(**self.source_options).load())
+        return self._as_messages(spark.readStream.format(KAFKA_FORMAT).options(**self.source_options).load())
 
     def publish(self, payloads: DataFrame) -> None:
-        self.to_records(payloads).write.format("kafka").options(**self.sink_options).save()
+        self._as_records(payloads).write.format(KAFKA_FORMAT).options(**self.sink_options).save()
 
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A stream writer that delivers each payload at least once."""
-        return self.to_records(payloads).writeStream.format("kafka").options(**self.sink_options)
+        return self._as_records(payloads).writeStream.format(KAFKA_FORMAT).options(**self.sink_options)
 
     @staticmethod
-    def to_messages(records: DataFrame) -> DataFrame:
+    def _as_messages(records: DataFrame) -> DataFrame:
         """The connector's rows as messages. An id is unique and ascends within a partition."""
         return records.select(
             (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
@@ -66,7 +67,7 @@ class KafkaTopic:
         )
 
     @staticmethod
-    def to_records(payloads: DataFrame) -> DataFrame:
+    def _as_records(payloads: DataFrame) -> DataFrame:
         return payloads.select(F.col("payload").cast("binary").alias("value"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwind.functions.dates import period_number
 from ledgerwind.operators.series import consecutive_pairs
 from ledgerwind.readings import complete_readings
 from ledgerwind.sources import storage
@@ -32,8 +33,9 @@ def jumps(readings: DataFrame, rule: JumpRule = JumpRule()) -> DataFrame:
     """The readings that jump from their predecessor, by event time and message id, with `previous_temp_c`."""
     is_recent = F.unix_seconds("row.event_time") - F.unix_seconds("previous.event_time") <= rule.within_seconds
     is_far = F.abs(F.col("row.temp_c") - F.col("previous.temp_c")) > rule.degrees
+    hour_then_second = [period_number("event_time", 3600), F.col("event_time")]
     return (
-        consecutive_pairs(readings, ["location"], F.col("event_time"), _in_order())
+        consecutive_pairs(readings, ["location"], hour_then_second, _in_order())
         .where(is_recent & is_far)
         .selectExpr("row.message_id", "location", "row.event_time", "row.temp_c", "previous.temp_c AS previous_temp_c")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.graph import connected_components, page_rank
 from ledgerwind.operators.itemsets import frequent_itemsets
-from ledgerwind.operators.joins import asof_join, join_summary
+from ledgerwind.operators.joins import asof_join, join_summary, prefilter
 from ledgerwind.operators.quantiles import exact_quantiles
 from ledgerwind.operators.series import consecutive_pairs, fill_gaps, trailing_sum
 from ledgerwind.operators.similarity import similar_sets
@@ -140,6 +140,23 @@ def test_join_summary_matches_null_keys(spark, without_broadcasts):
     ]
 
 
+def test_join_summary_lets_spark_split_a_hot_key(spark, without_broadcasts, capsys):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS value")
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with job_defaults(spark, {f"spark.sql.adaptive.{size}": "64k" for size in sizes}):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        assert joined.toArrow().num_rows == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("limit", "expected"), [("16", [(None, 1), ("x", 3)]), ("15", [(None, 1), ("", 2), ("x", 3)])])
+def test_prefilter_broadcasts_only_within_the_limit(spark, limit, expected):
+    rows = frame_of(spark, [(None, 1), ("", 2), ("x", 3)], "key string, n int")
+    with job_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert rows_of(prefilter(rows, frame_of(spark, [(None,), ("x",), ("x",)], "key string"), ["key"])) == expected
+
+
 def test_consecutive_pairs_cross_full_and_empty_slices(spark):
     rng = random.Random(7)
     rows = [
@@ -147,7 +164,9 @@ def test_consecutive_pairs_cross_full_and_empty_slices(spark):
     ]
     in_time = grouped((key, n) for key, _, n in sorted(rows, key=lambda row: row[1:]))
     frame = frame_of(spark, rows, "key string, time int, id int")
-    found = consecutive_pairs(frame, ["key"], F.floor(F.col("time") / 10), F.struct("time", "id"))
+    found = consecutive_pairs(
+        frame, ["key"], [F.floor(F.col("time") / size) for size in (50, 5)], F.struct("time", "id")
+    )
     expected = [pair for ids in in_time.values() for pair in itertools.pairwise(ids)]
     assert rows_of(found, "previous.id", "row.id") == sorted(expected)
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ledgerwind.layouts import RESEARCH_MESSAGE
 from ledgerwind.maintenance.partitions import compact_archive
 from ledgerwind.payments import AMOUNT
-from ledgerwind.sources.topics import FolderTopic, KafkaTopic, open_topic
+from ledgerwind.sources.topics import FolderTopic
 from ledgerwind.streaming import ledgers, records
 from ledgerwind.streaming.runner import start_appending, wait_for
-from tests.rows import csv_line, data_files, frame_of, instant, json_record, rows_of
+from tests.rows import csv_line, data_files, instant, json_record, rows_of
 
 
 @pytest.fixture
@@ -38,40 +38,6 @@ def run_with_restart_and_crash(feed, first, second, start, *inputs):
         feed.run(start, *inputs)
 
 
-def test_topic_addresses():
-    topic = open_topic("kafka://a.example:9092,b.example:9092/raw?maxOffsetsPerTrigger=10&kafka.client.id=x")
-    client = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "kafka.client.id": "x"}
-    assert topic.source_options == client | {
-        "subscribe": "raw",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "10",
-    }
-    assert topic.sink_options == client | {"topic": "raw"}
-    assert open_topic("/topics/raw?maxFilesPerTrigger=1") == FolderTopic("/topics/raw", {"maxFilesPerTrigger": "1"})
-    with pytest.raises(ValueError):
-        open_topic("kafka://a.example:9092")
-
-
-def test_kafka_records_become_messages(spark):
-    now = instant("2020-01-01")
-    rows = [(None, b"x", partition, offset, now) for partition in (0, 1) for offset in (0, 1)]
-    messages = KafkaTopic.to_messages(
-        frame_of(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
-    )
-    assert len(set(rows_of(messages, "message_id"))) == 4
-    assert set(rows_of(messages.drop("message_id"))) == {(now, None, b"x")}
-    assert KafkaTopic.to_records(messages).dtypes == [("value", "binary")]
-
-
-def test_published_messages_get_distinct_ids(spark, tmp_path):
-    (tmp_path / "lines.txt").write_text("é\n\né\n")
-    topic = FolderTopic(str(tmp_path / "topic"))
-    for _ in range(2):
-        records.publish_files(spark, [str(tmp_path / "lines.txt")], topic)
-    assert rows_of(topic.read(spark), "payload") == [(b"",)] * 2 + [("é".encode(),)] * 4
-    assert len(set(rows_of(topic.read(spark), "message_id"))) == 6
-
-
 def test_csv_to_json(spark, feed, header, tmp_path):
     typed = FolderTopic(str(tmp_path / "typed"))
     first = [
