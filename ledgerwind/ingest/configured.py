@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,25 @@ class LineCounts:
 
 
 def run_config(spark: SparkSession, config_path: str) -> dict[str, LineCounts]:
-    """Run every entry of a JSON configuration, in order."""
-    return {load.name: run_load(spark, load) for load in read_config(spark, config_path)}
+    """Run every entry of a JSON configuration."""
+    return run_loads(spark, read_config(spark, config_path))
+
+
+def run_loads(spark: SparkSession, loads: Sequence[Load]) -> dict[str, LineCounts]:
+    """Run the loads of one dataset in order, and those of different datasets side by side.
+
+    A load with a cap on its files ends in a handful of tasks, which alone would leave the cluster idle.
+    """
+    by_dataset: dict[str, list[Load]] = {}
+    for load in loads:
+        by_dataset.setdefault(storage.fixed_folder(spark, load.output_path), []).append(load)
+
+    def run_in_order(turns: list[Load]) -> dict[str, LineCounts]:
+        return {load.name: run_load(spark, load) for load in turns}
+
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run_in_order), turns) for turns in by_dataset.values()]
+        return {name: counts for run in runs for name, counts in run.result().items()}
 
 
 def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> LineCounts:
@@ -107,8 +126,7 @@ def load_and_combine(spark: SparkSession, general_config: str, research_config:
     """Run both configurations, then replace `output` by the combined funding of the stored datasets."""
     loads = [*read_config(spark, general_config), *read_config(spark, research_config)]
     storage.ensure_apart(spark, [path for load in loads for path in (load.input_path, load.output_path)], output)
-    for load in loads:
-        run_load(spark, load)
+    run_loads(spark, loads)
     general, research = (conform(read_loaded(spark, config)) for config in (general_config, research_config))
     return replace_json(combined_funding(general, research), output)
 

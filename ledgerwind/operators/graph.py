@@ -86,13 +86,17 @@ def _both_directions(links: DataFrame) -> DataFrame:
 
 
 def _first_connected(links: DataFrame, seed: int, batches_per_piece: int) -> DataFrame:
-    """For each node, the first node in hash order that some piece of the links connects it to."""
+    """For each node, the first node in hash order that some piece of the links connects it to.
+
+    The task's functions are nested so that they travel with the job, without this package.
+    """
 
     def firsts_in_piece(piece: pa.Table) -> pa.Table:
         ends = pa.chunked_array(piece["a"].chunks + piece["b"].chunks).combine_chunks().dictionary_encode()
         indices, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
         hashes[indices] = np.concatenate([piece["hash_a"].to_numpy(), piece["hash_b"].to_numpy()])
         in_order = np.argsort(hashes)
+        # Nodes are numbered in hash order. Each link hooks its later end to its earlier one, until none is left.
         pairs, first = np.argsort(in_order)[indices].reshape(2, -1), np.arange(len(hashes))
         while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
             np.minimum.at(first, pairs.max(axis=0), pairs.min(axis=0))

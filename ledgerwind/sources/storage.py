@@ -46,7 +46,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
 def ensure_apart(spark: SparkSession, sources: Iterable[str], target: str) -> None:
     """Refuse a target that is a source, lies inside one or holds one, before it gets replaced."""
     for source in sources:
-        shorter, longer = sorted((_fixed_folder(spark, path) for path in (source, target)), key=len)
+        shorter, longer = sorted((fixed_folder(spark, path) for path in (source, target)), key=len)
         if longer.startswith(shorter):
             raise ValueError(f"the target {target} overlaps the source {source}")
 
@@ -90,7 +90,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def _fixed_folder(spark: SparkSession, path: str) -> str:
+def fixed_folder(spark: SparkSession, path: str) -> str:
     """The absolute form of `path` up to its first glob, with a closing slash."""
     fixed = re.sub(r"/[^/]*[*?\[{].*", "", path) or "/"
     if not urlsplit(fixed).netloc:

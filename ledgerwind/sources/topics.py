@@ -50,7 +50,7 @@ class KafkaTopic:
         return self._as_messages(spark.readStream.format(KAFKA_FORMAT).options(**self.source_options).load())
 
     def publish(self, payloads: DataFrame) -> None:
-        self._as_records(payloads).write.format(KAFKA_FORMAT).options(**self.sink_options).save()
+        self._as_records(payloads).write.format(KAFKA_FORMAT).options(**self.sink_options).save(mode="append")
 
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A stream writer that delivers each payload at least once."""
