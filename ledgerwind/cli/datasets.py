@@ -15,8 +15,8 @@ from ledgerwind.ingest.inferred import CONVERTED_FILES, DATE_FIELDS, convert_csv
 from ledgerwind.layouts import NAMED_LAYOUTS
 from ledgerwind.maintenance.partitions import compact_archive, compact_by_year, reload_year
 from ledgerwind.maintenance.refresh import CurrentPayments, FundingTotals
-from ledgerwind.maintenance.versions import version_history
-from ledgerwind.payments import PROGRAM_YEAR, latest_versions
+from ledgerwind.maintenance.versions import version_history, without_old_versions
+from ledgerwind.payments import PROGRAM_YEAR
 from ledgerwind.sources.datasets import read_merged
 from ledgerwind.sources.files import read_lines
 from ledgerwind.sources.sinks import ROWS_PER_FILE, replace_json, replace_parquet
@@ -113,7 +113,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _latest(spark: SparkSession, args: Namespace) -> None:
     ensure_apart(spark, [args.source], args.target)
-    replace_parquet(latest_versions(read_merged(spark, args.source)), args.target, partition_by=[PROGRAM_YEAR])
+    replace_parquet(without_old_versions(read_merged(spark, args.source)), args.target, partition_by=[PROGRAM_YEAR])
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:

@@ -28,6 +28,9 @@ from ledgerwind.workspace import new_folder, scratch_folder
 
 FILES_PER_LOAD = 4
 
+# Files with bad lines are noted by a hash bucket, which bounds the note however many files there are.
+_FILE_BUCKET = "pmod(hash(source_file), 16384)"
+
 _TYPED_COLUMNS = ("record_id", PROGRAM_YEAR, "amount", "paid_on")
 _PRODUCT_INDICATORS = ("product_indicator", "related_product_indicator")
 
@@ -81,7 +84,7 @@ def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> Lin
         F.count_if(skipped).alias("skipped"),
         F.count_if(bad).alias("bad"),
         F.count_if(~skipped & ~bad).alias("good"),
-        F.collect_set(F.when(bad, F.col("source_file"))).alias("bad_files"),
+        F.collect_set(F.when(bad, F.expr(_FILE_BUCKET))).alias("bad_buckets"),
     )
     records = _records(counted.where(~skipped), load)
     write_parquet(
@@ -93,7 +96,8 @@ def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> Lin
     )
     found = seen.get
     if load.on_error is OnError.REJECT:
-        rejects = decoded.where(F.col("source_file").isin(found["bad_files"]) & bad).select("source_file", LINE, REASON)
+        in_bad_file = F.expr(f"{_FILE_BUCKET} IN ({', '.join(map(str, found['bad_buckets'])) or 'NULL'})")
+        rejects = decoded.where(in_bad_file & bad).select("source_file", LINE, REASON)
         write_parquet(rejects, f"{load.rejects_path}/entry={load.name}", mode="append" if appending else "overwrite")
     return LineCounts(found["skipped"], found["bad"], found["good"])
 
@@ -150,12 +154,12 @@ def _load_landed(spark: SparkSession, data_dir: str, dataset: str, entries: Mapp
         return read_loaded(spark, config)
 
 
-def _entries_by_year(dataset: str, folder: str) -> dict[str, dict]:
+def _entries_by_year(dataset: str, folder: str, max_files: int | None = FILES_PER_LOAD) -> dict[str, dict]:
     """Entries that append both layouts of a dataset to one place in `folder`, partitioned by year."""
     target = {
         "output_path": f"{folder}/{dataset}",
         "rejects_path": f"{folder}/{dataset}_rejects",
-        "partition": {"type": "year", "count": FILES_PER_LOAD},
+        "partition": {"type": "year", "count": max_files},
     }
     return {version: describe_layout(layout) | target for version, layout in LAYOUTS[dataset].items()}
 
@@ -210,7 +214,7 @@ def csv_to_combined_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the general and the research files, then report their combined funding from the datasets."""
     folder = new_folder(spark, "ingest")
     with (
-        _landed_config(spark, data_dir, "general", _entries_by_year("general", folder)) as general,
-        _landed_config(spark, data_dir, "research", _entries_by_year("research", folder)) as research,
+        _landed_config(spark, data_dir, "general", _entries_by_year("general", folder, max_files=None)) as general,
+        _landed_config(spark, data_dir, "research", _entries_by_year("research", folder, max_files=None)) as research,
     ):
         return load_and_combine(spark, general, research, f"{folder}/report")

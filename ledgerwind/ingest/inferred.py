@@ -32,9 +32,11 @@ def profile_values(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
     `canonical` says that all are numbers without plus sign, leading zeros or exponent.
     """
     value = F.col("value")
+    # Signs, the point and digits lie between these two characters. Most text fails here, before any pattern.
+    may_be_number = (value >= "+") & (value < ":")
     whole_number = matches(value, f"[+-]?{DIGITS}")
     width = (
-        F.when(~matches(value, SCIENTIFIC), 3)
+        F.when(~(may_be_number & matches(value, SCIENTIFIC)), 3)
         .when(~whole_number | value.try_cast("bigint").isNull(), 2)
         .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), 0)
         .otherwise(1)
@@ -47,7 +49,7 @@ def profile_values(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.get(F.lit(list(_TYPES_NARROWEST_FIRST)), F.max(width)).alias("inferred_type"),
             F.count("*").alias("n_values"),
-            F.every(matches(value, r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?")).alias("canonical"),
+            F.every(may_be_number & matches(value, r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?")).alias("canonical"),
             F.max(before_point).alias("whole_digits"),
             F.greatest(F.max(F.octet_length(value) - before_point - 1), F.lit(0)).alias("fraction_digits"),
         )

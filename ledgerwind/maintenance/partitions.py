@@ -28,7 +28,8 @@ def compact_by_year(
 ) -> DataFrame:
     """Replace `target` by all layouts of a dataset as one table, in a few even files per program year."""
     ensure_apart(spark, sources, target)
-    return replace_compacted(read_merged(spark, *sources), target, [PROGRAM_YEAR], rows_per_file=rows_per_file)
+    payments = read_merged(spark, *sources)
+    return replace_compacted(payments, target, [PROGRAM_YEAR], ["record_id"], rows_per_file=rows_per_file)
 
 
 def compact_archive(
@@ -40,7 +41,8 @@ def compact_archive(
     """
     ensure_apart(spark, [source], target)
     archive = spark.read.load(source, "orc", schema)
-    return replace_compacted(archive, target, HOURLY, file_format="orc", rows_per_file=rows_per_file)
+    deal_by = ["broker_ts", *(name for name in archive.columns if name == "record_id")]
+    return replace_compacted(archive, target, HOURLY, deal_by, file_format="orc", rows_per_file=rows_per_file)
 
 
 def reload_year(spark: SparkSession, load: Load, year: int) -> LineCounts:
@@ -89,7 +91,7 @@ def compact_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_program_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newer general payments, reload 2017 from the CSV files twice, and give each year's figures."""
     folder = new_folder(spark, "reload")
-    stored = read_table(spark, data_dir, "general_v2")
+    stored = read_table(spark, data_dir, "general_v2", spread=True)
     write_parquet(stored, f"{folder}/general", partition_by=[PROGRAM_YEAR])
     with scratch_folder(spark, "delivery") as delivery:
         load = Load(

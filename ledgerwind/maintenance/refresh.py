@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.operators.joins import split_repeated
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import PROGRAM_YEAR, PUBLICATION, field, is_deleted, latest_versions, pick, published
@@ -40,7 +41,9 @@ class CurrentPayments:
         Winners are settled on ids and dates alone, and only the folders that lose a row are
         rewritten. The change takes effect at once or not at all, and repeating it changes nothing.
         """
-        incoming = latest_versions(publication).withColumns({"origin": F.lit(origin), "deleted": is_deleted()})
+        repeated, single = split_repeated(publication, ["record_id"])
+        latest = single.unionByName(latest_versions(repeated))
+        incoming = latest.withColumns({"origin": F.lit(origin), "deleted": is_deleted()})
         before = self._table.latest()
         if before is None:
             self._table.commit(None, incoming)
@@ -123,8 +126,8 @@ class FundingTotals:
 def upsert_general_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the refresh into the newer general payments, and list the records that remain."""
     payments = CurrentPayments(spark, new_folder(spark, "payments"))
-    payments.merge(read_table(spark, data_dir, "general_v2"), "stored")
-    payments.merge(read_table(spark, data_dir, "general_refresh"), "refresh")
+    payments.merge(read_table(spark, data_dir, "general_v2", spread=True), "stored")
+    payments.merge(read_table(spark, data_dir, "general_refresh", spread=True), "refresh")
     listed = ("change_type", PROGRAM_YEAR, "payer", "amount", "origin")
     return pick(payments.read(), "record_id", published().alias("published"), *listed)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import wall_clock
 from ledgerwind.functions.text import quoted
-from ledgerwind.operators.joins import prefilter
+from ledgerwind.operators.joins import prefilter, split_repeated
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.payments import (
@@ -26,22 +26,43 @@ from ledgerwind.sources.datasets import read_layouts, read_table
 from ledgerwind.sources.sinks import replace_parquet
 from ledgerwind.workspace import new_folder
 
+VERSION_COUNTS = ("n_versions", "n_rows")
+
 _VERSION = ["record_id", PUBLICATION]
 _RESTATED = [*_VERSION, "change_type", PROGRAM_YEAR, AMOUNT]
 
 
-def version_counts(payments: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
-    """Per record, its number of published versions and of rows."""
-    return payments.groupBy(*keys).agg(F.count_distinct(PUBLICATION).alias("n_versions"), F.count("*").alias("n_rows"))
+def without_old_versions(payments: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Each record's last published row, with the record's number of versions and of rows.
+
+    Most records have a single row. Those are neither sorted nor shuffled.
+    """
+    repeated, single = split_repeated(payments, keys)
+    counts = repeated.groupBy(*keys).agg(
+        F.count_distinct(PUBLICATION).alias("n_versions"), F.count("*").alias("n_rows")
+    )
+    resolved = latest_versions(repeated, keys).join(counts, list(keys))
+    return single.withColumns(dict.fromkeys(VERSION_COUNTS, F.lit(1).cast("bigint"))).unionByName(resolved)
 
 
 def version_history(stored: DataFrame, refresh: DataFrame) -> DataFrame:
     """Every published version of each record, with its number and its period of validity.
 
     `valid_to` is the next version's `valid_from`. Where both tables have a version, the refresh's
-    row is used. The periods are worked out on ids and dates alone, so whole rows are shuffled once.
+    row is used. Records with a single row are neither sorted nor shuffled.
     """
-    rows = union_labelled({"stored": stored, "refresh": refresh}, "origin")
+    repeated, single = split_repeated(union_labelled({"stored": stored, "refresh": refresh}, "origin"), ["record_id"])
+    only_version = {"version_no": F.lit(1), "valid_to": F.lit(None).cast("date"), "is_last": F.lit(True)}
+    return (
+        single.withColumns(only_version)
+        .unionByName(_numbered_versions(repeated))
+        .withColumns({"valid_from": published(), "is_current": F.col("is_last") & ~is_deleted()})
+        .drop("is_last")
+    )
+
+
+def _numbered_versions(rows: DataFrame) -> DataFrame:
+    """One row per version. Versions are put in order by ids and dates alone, so whole rows are shuffled once."""
     in_order = Window.partitionBy("record_id").orderBy(*version_order())
     periods = (
         rows.select(*_VERSION)
@@ -49,14 +70,12 @@ def version_history(stored: DataFrame, refresh: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "version_no": F.row_number().over(in_order),
-                "valid_from": published(),
                 "valid_to": F.lead(published()).over(in_order),
-                "is_current": F.lead(PUBLICATION).over(in_order).isNull(),
+                "is_last": F.lead(PUBLICATION).over(in_order).isNull(),
             }
         )
     )
-    versions = first_per_key(rows, _VERSION, [(F.col("origin") == "refresh").desc()])
-    return versions.join(periods, _VERSION).withColumn("is_current", F.col("is_current") & ~is_deleted())
+    return first_per_key(rows, _VERSION, [(F.col("origin") == "refresh").desc()]).join(periods, _VERSION)
 
 
 def as_of(history: DataFrame, day: Column) -> DataFrame:
@@ -120,16 +139,16 @@ def field_changes(stored: DataFrame, refresh: DataFrame) -> DataFrame:
 def latest_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the general payments without repeated rows and superseded versions, and list what was kept."""
     keys = ["layout", "record_id"]
-    rows = union_labelled(read_layouts(spark, data_dir, "general"), "layout")
-    kept = replace_parquet(latest_versions(rows, keys), new_folder(spark, "latest"), partition_by=[PROGRAM_YEAR])
-    listed = pick(kept, *keys, published().alias("published"), "change_type", PROGRAM_YEAR, "payer", "amount")
-    return listed.join(version_counts(rows, keys), keys)
+    rows = union_labelled(read_layouts(spark, data_dir, "general", spread=True), "layout")
+    kept = replace_parquet(without_old_versions(rows, keys), new_folder(spark, "latest"), partition_by=[PROGRAM_YEAR])
+    listed = ("change_type", PROGRAM_YEAR, "payer", "amount", *VERSION_COUNTS)
+    return pick(kept, *keys, published().alias("published"), *listed)
 
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of the newer general payments and their refresh, and list the periods."""
-    history = version_history(read_table(spark, data_dir, "general_v2"), read_table(spark, data_dir, "general_refresh"))
-    kept = replace_parquet(history, new_folder(spark, "history"))
+    stored, refresh = (read_table(spark, data_dir, name, spread=True) for name in ("general_v2", "general_refresh"))
+    kept = replace_parquet(version_history(stored, refresh), new_folder(spark, "history"))
     return pick(kept, "record_id", "version_no", "valid_from", "valid_to", "change_type", "amount", "is_current")
 
 

@@ -7,11 +7,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from ledgerwind.functions.text import quoted
 from ledgerwind.session import broadcast_limit
 from ledgerwind.workspace import materialize
 
-_HASH_BYTES = 8
+_FIELD_BYTES = 8
 
 
 def full_outer_chain(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -19,32 +21,64 @@ def full_outer_chain(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFr
     return reduce(lambda left, right: left.join(right, list(keys), "full"), frames)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's rows are within `spark.sql.autoBroadcastJoinThreshold`, which takes a pass over them.
+
+    Spark itself goes by the size of the files, which compression can make a hundred times smaller.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0:
+        return False
+    lengths = [
+        F.coalesce(F.octet_length(F.col(quoted(column.name)).cast("string")), F.lit(0))
+        for column in table.schema
+        if not isinstance(column.dataType, NumericType)
+    ]
+    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach to each row the one row of `summary` with its keys. Null keys match each other.
 
-    The summary is written out first. Knowing its real size, Spark broadcasts it if it is under
-    `spark.sql.autoBroadcastJoinThreshold`, and `rows` is not shuffled at all. Beyond that size both
-    sides are shuffled and Spark splits the partitions of hot keys, which it cannot do while one
-    side of the join is still an aggregation.
+    The summary is written out and measured first. If it `fits_broadcast`, `rows` is not shuffled at
+    all. Otherwise both sides are shuffled and Spark splits the partitions of hot keys, which it
+    cannot do while one side of the join is still an aggregation.
     """
     twins = {key: f"_summary_{key}" for key in keys}
     stored = materialize(summary, "summary").withColumnsRenamed(twins)
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(stored, same_keys, how).drop(*twins.values())
+    strategy = "broadcast" if fits_broadcast(stored) else "merge"
+    return rows.join(stored.hint(strategy), same_keys, how).drop(*twins.values())
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose keys `wanted` lacks, if that can be done without a shuffle. Other rows may stay too.
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose keys may be in `wanted` and those whose keys are not.
 
-    This spares a costly step the rows that a later join would discard. The keys' hashes are
-    broadcast if they fit `spark.sql.autoBroadcastJoinThreshold`; otherwise all rows stay. Both
-    frames must give the keys the same types.
+    The split is made with a broadcast of the wanted keys' hashes. If those are too many, all rows
+    fall into the first part. Both frames must give the keys the same types.
     """
     hashed = F.xxhash64(*keys)
     hashes = materialize(wanted.select(hashed.alias("_wanted")).distinct(), "wanted")
-    if hashes.count() * _HASH_BYTES > broadcast_limit(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(hashes), hashed == F.col("_wanted"), "semi")
+    if not fits_broadcast(hashes):
+        return rows, rows.where(F.lit(False))
+    small, is_wanted = F.broadcast(hashes), hashed == F.col("_wanted")
+    return rows.join(small, is_wanted, "semi"), rows.join(small, is_wanted, "anti")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys may be in `wanted`. This spares a costly step the rows that a later join would discard."""
+    return split_by_keys(rows, wanted, keys)[0]
+
+
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may share their keys with another row, and those that do not.
+
+    Only the keys are shuffled to find out. Where repeats are rare, a job that resolves them can then
+    leave nearly all rows of a wide table where they are.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return split_by_keys(rows, counts.where("_rows > 1"), keys)
 
 
 def asof_join(rows: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:

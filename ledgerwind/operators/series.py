@@ -57,6 +57,8 @@ def consecutive_pairs(rows: DataFrame, keys: Sequence[str], slices: Sequence[Col
     for depth in reversed(range(len(slices) + 1)):
         within = [*keys, *names[:depth]]
         previous = F.lag("last").over(Window.partitionBy(*within).orderBy("row"))
+        # The pairs and the next level's stretches then read the same shuffle.
+        stretches = stretches.repartition(*within)
         pairs.append(stretches.select(*keys, "row", previous.alias("previous")))
         stretches = stretches.groupBy(*within).agg(F.min("row").alias("row"), F.max("last").alias("last"))
     return union_aligned(pairs).where(F.col("previous").isNotNull())

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import date_in
 from ledgerwind.functions.text import filled
-from ledgerwind.operators.joins import asof_join, join_summary, prefilter
+from ledgerwind.operators.joins import asof_join, join_summary
 from ledgerwind.operators.quantiles import exact_quantiles
 from ledgerwind.operators.ranking import top_k_per_key
 from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.payments import PROGRAM_YEAR, PUBLICATION, latest_versions, pick
 from ledgerwind.sources.datasets import read_general, read_layouts, read_table
+from ledgerwind.workspace import materialize
 
 _PARTIES = ["payer_id", "physician_id", "hospital_id"]
 
@@ -47,12 +48,16 @@ def reversals_with_originals(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """
     needed = ["record_id", PUBLICATION, *_PARTIES, "paid_on", "amount"]
     rows = union_labelled({name: pick(payments, *needed) for name, payments in layouts.items()}, "layout")
-    keys, is_reversal = [*_PARTIES, "size"], F.col("amount") < 0
     rows = rows.withColumn("size", F.abs("amount"))
-    current = _between_known_parties(latest_versions(rows, ["layout", "record_id"]))
-    reversals = current.where(is_reversal)
-    # Reversals are rare, so only the payments that one could cancel go on to be put in order.
-    originals = prefilter(current.where(F.col("amount") > 0), _between_known_parties(rows.where(is_reversal)), keys)
+    keys, record, amount = [*_PARTIES, "size"], ["layout", "record_id"], F.col("amount")
+
+    # Reversals are rare, so versions are resolved only for the records that could take part in a match.
+    usable = _between_known_parties(rows)
+    involved = join_summary(usable, usable.where(amount < 0).select(keys).distinct(), keys, "semi")
+    versions = join_summary(rows, involved.select(record).distinct(), record, "semi")
+    current = materialize(_between_known_parties(latest_versions(versions, record)), "current")
+
+    reversals, originals = current.where(amount < 0), current.where(amount > 0)
     return asof_join(reversals, originals, keys, "paid_on", "record_id", "original").select(
         "layout",
         "record_id",

@@ -21,14 +21,19 @@ WRITE_DEFAULTS = {
 
 SESSION_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.session.timeZone": "UTC"}
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column takes longer than planning the wide layouts does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 _HOLDERS_LOCK = threading.Lock()
 
 
 def build_session(name: str = "ledgerwind", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. `settings` and `spark-submit` options beat the defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import MONEY, parse_money
-from ledgerwind.layouts import LAYOUTS, stored_name
+from ledgerwind.layouts import LAYOUTS, NAMED_LAYOUTS, merged_schema, stored_name
 from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import AMOUNT, PAID_ON, PROGRAM_YEAR
-from ledgerwind.sources.files import read_parquet
+from ledgerwind.sources.files import read_parquet, spread_lone_file
+
+TABLE_LAYOUTS = {**NAMED_LAYOUTS, "general_refresh": NAMED_LAYOUTS["general_v2"]}
 
 _STORED_TYPES = {
     AMOUNT: MONEY,
@@ -73,8 +75,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A standard payment table. Its columns are known, so no footer is read to find them.
+
+    `spread` is for jobs that rewrite whole rows; see `spread_lone_file`.
+    """
+    path = table_path(data_dir, name)
+    payments = spark.read.schema(merged_schema([TABLE_LAYOUTS[name]])).parquet(path)
+    return spread_lone_file(payments, path, "record_id") if spread else payments
 
 
 def dataset_paths(data_dir: str, dataset: str) -> list[str]:
@@ -82,14 +90,20 @@ def dataset_paths(data_dir: str, dataset: str) -> list[str]:
     return [table_path(data_dir, f"{dataset}_{version}") for version in LAYOUTS[dataset]]
 
 
-def read_layouts(spark: SparkSession, data_dir: str, dataset: str) -> dict[str, DataFrame]:
+def read_layouts(spark: SparkSession, data_dir: str, dataset: str, spread: bool = False) -> dict[str, DataFrame]:
     """The tables of a dataset by the name of their layout."""
-    return {version: read_table(spark, data_dir, f"{dataset}_{version}") for version in LAYOUTS[dataset]}
+    return {version: read_table(spark, data_dir, f"{dataset}_{version}", spread) for version in LAYOUTS[dataset]}
 
 
 def read_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_merged(spark, *dataset_paths(data_dir, "general"))
+    """The general payments of both layouts as one table."""
+    return _read_dataset(spark, data_dir, "general")
 
 
 def read_research(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_merged(spark, *dataset_paths(data_dir, "research"))
+    """The research payments of both layouts as one table."""
+    return _read_dataset(spark, data_dir, "research")
+
+
+def _read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return read_parquet(spark, *dataset_paths(data_dir, dataset), schema=merged_schema(LAYOUTS[dataset].values()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ LINE = "line_text"
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 _BYTES_WORTH_A_TASK = 256 << 10
+_SMALLEST_SPLIT = 4 << 20
 _IDS_PER_RUN = 256
 
 
@@ -28,13 +30,12 @@ def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) ->
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias(LINE))
 
 
-def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) -> DataFrame:
-    """Parquet datasets as one table, each of them flat or partitioned.
+def read_parquet(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
+    """Parquet datasets as one table, each of them flat or partitioned. A column that a file lacks is null in its rows.
 
-    With `merge_schema`, every file's footer is read and a column that a file lacks is null in its
-    rows. Turn it off only for files of one layout: Spark would drop the other layouts' columns.
+    Without a `schema` in DDL, the columns are found by reading every file's footer.
     """
-    reader = spark.read.option("mergeSchema", merge_schema)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
     partitioned = [path for path in paths if storage.names_in(spark, path, "*=*")]
     flat = [path for path in paths if path not in partitioned]
     # Spark discovers partitions under one root at a time, but takes any number of flat roots at once.
@@ -42,18 +43,19 @@ def read_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) ->
     return union_aligned(reader.parquet(*roots) for roots in scans)
 
 
-def spread_lone_file(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
-    """Deal rows that are costly to parse over the cores, if `path` is a single file that is not tiny.
+def spread_lone_file(rows: DataFrame, path: str, row_id: str) -> DataFrame:
+    """Deal rows that are costly to process over the cores, if `path` is one file that would leave most of them idle.
 
-    Spark cannot split a Parquet row group, so such a file often gets just one task. Runs of
-    neighbouring ids stay together, as they tend to end up in the same output files. Rows from a
-    folder are returned as they are, without a shuffle.
+    Spark gives a file at most one task per row group and per few megabytes. Runs of neighbouring
+    ids stay together, as they tend to end up in the same output files. Rows from a folder, or from
+    a file that splits well enough, are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
-    tasks = min(storage.file_size(spark, path) // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    if tasks <= 1:
+    size = storage.file_size(spark, path)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    if tasks <= 2 or tasks <= 2 * min(storage.row_groups(spark, path), math.ceil(size / _SMALLEST_SPLIT)):
         return rows
-    return rows.repartition(tasks, F.floor(F.col(unique_id) / _IDS_PER_RUN))
+    return rows.repartition(tasks, F.floor(F.col(row_id) / _IDS_PER_RUN))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -37,11 +37,11 @@ def write_parquet(
     which `frame` has rows and leave the files of all others untouched.
 
     Without a cap nothing is shuffled. With one, a shuffle keeps the work that produces `frame` from
-    being squeezed into as few tasks as there are files.
+    being squeezed into as few tasks as there are files. Tasks take a partition's files in turn, so
+    even the copies of one row are spread over them.
     """
     if max_files and partition_by:
-        file_number = F.expr(f"pmod(xxhash64({', '.join(map(quoted, frame.columns))}), {max_files})")
-        frame = frame.repartition(*partition_by, file_number)
+        frame = frame.repartition(*partition_by, F.spark_partition_id() % max_files)
     elif max_files:
         frame = frame.repartition(max_files)
     if mode == "overwrite":
@@ -64,6 +64,7 @@ def replace_compacted(
     frame: DataFrame,
     path: str,
     partition_by: Sequence[str],
+    deal_by: Sequence[str],
     *,
     file_format: str = "parquet",
     rows_per_file: int = ROWS_PER_FILE,
@@ -72,12 +73,13 @@ def replace_compacted(
 
     The rows are counted first, so that every file gets a task of its own: a small partition becomes
     one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
+    `deal_by` are a few columns that tell most rows apart.
     """
     spark = frame.sparkSession
     ensure_replaceable(spark, path)
     files = _plan_files(frame, partition_by, rows_per_file)
     # With the input split in the hash, even the copies of one row are dealt out.
-    dealt = frame.withColumn("_hash", F.xxhash64("*", F.input_file_name(), F.input_file_block_start()))
+    dealt = frame.withColumn("_hash", F.xxhash64(*deal_by, F.input_file_name(), F.input_file_block_start()))
     same_partition = [F.col(name).eqNullSafe(F.col("_partition")[name]) for name in partition_by]
     file_number = (F.col("_first_file") + F.pmod("_hash", "_n_files")).cast("int")
     arranged = (

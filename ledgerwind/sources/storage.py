@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ def file_size(spark: SparkSession, path: str) -> int:
     return files.getFileStatus(location).getLen() if files.isFile(location) else 0
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file."""
+    _, location = locate(spark, path)
+    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(inputs.fromPath(location, spark._jsc.hadoopConfiguration()))) as reader:
+        return reader.getRowGroups().size()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = locate(spark, path)
     files.mkdirs(location)
@@ -68,11 +78,8 @@ def literal_path(uri: str) -> str:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a configuration."""
     files, location = locate(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -81,11 +88,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     if files.exists(location):
         raise FileExistsError(path)
     _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
-    try:
+    with closing(files.create(draft, False)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
     if not files.rename(draft, location):
         raise OSError(f"could not create {path}")
 

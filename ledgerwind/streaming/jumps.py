@@ -19,6 +19,8 @@ from ledgerwind.workspace import materialize, new_folder, scratch_folder
 
 ALERT_SCHEMA = "message_id bigint, location string, event_time timestamp, temp_c double, previous_temp_c double"
 
+_ID_BITS_PER_SLICE = 18
+
 
 @dataclass(frozen=True)
 class JumpRule:
@@ -33,9 +35,10 @@ def jumps(readings: DataFrame, rule: JumpRule = JumpRule()) -> DataFrame:
     """The readings that jump from their predecessor, by event time and message id, with `previous_temp_c`."""
     is_recent = F.unix_seconds("row.event_time") - F.unix_seconds("previous.event_time") <= rule.within_seconds
     is_far = F.abs(F.col("row.temp_c") - F.col("previous.temp_c")) > rule.degrees
-    hour_then_second = [period_number("event_time", 3600), F.col("event_time")]
+    # A flood of copies of one reading shares its second, so seconds are cut further by message id.
+    part_of_second = F.struct("event_time", F.shiftright("message_id", _ID_BITS_PER_SLICE).alias("ids"))
     return (
-        consecutive_pairs(readings, ["location"], hour_then_second, _in_order())
+        consecutive_pairs(readings, ["location"], [period_number("event_time", 3600), part_of_second], _in_order())
         .where(is_recent & is_far)
         .selectExpr("row.message_id", "location", "row.event_time", "row.temp_c", "previous.temp_c AS previous_temp_c")
     )
