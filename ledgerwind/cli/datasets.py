@@ -7,20 +7,25 @@ from argparse import Namespace
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwind.ingest import audits
 from ledgerwind.ingest.config import read_config
 from ledgerwind.ingest.configured import load_and_combine, run_config
+from ledgerwind.ingest.incremental import start_new_files
 from ledgerwind.ingest.inferred import CONVERTED_FILES, DATE_FIELDS, convert_csv
+from ledgerwind.ingest.rejoin import rejoined_records
 from ledgerwind.layouts import NAMED_LAYOUTS
 from ledgerwind.maintenance.partitions import compact_archive, compact_by_year, reload_year
 from ledgerwind.maintenance.refresh import CurrentPayments, FundingTotals
 from ledgerwind.maintenance.versions import version_history, without_old_versions
 from ledgerwind.payments import PROGRAM_YEAR
 from ledgerwind.sources.datasets import read_merged
-from ledgerwind.sources.files import read_lines
+from ledgerwind.sources.files import LINE, read_lines
+from ledgerwind.sources.landing import LANDING_SCHEMA
 from ledgerwind.sources.sinks import ROWS_PER_FILE, replace_json, replace_parquet
 from ledgerwind.sources.storage import ensure_apart
+from ledgerwind.streaming.runner import wait_for
 
 _CHECKS = {"lines": audits.failing_lines, "dates": audits.date_outcomes, "types": audits.field_types}
 
@@ -30,6 +35,18 @@ def add_commands(commands) -> None:
     load.add_argument("config")
     load.set_defaults(run=_load)
 
+    new = commands.add_parser("load-new", help="load only the CSV files that earlier runs have not taken")
+    new.add_argument("config")
+    new.add_argument("--checkpoint", required=True, help="the folder that remembers the files taken")
+    new.add_argument("--interval", help="keep running, and look for new files this often")
+    new.set_defaults(run=_load_new)
+
+    rejoin = commands.add_parser("rejoin", help="mend records that a line break cut in two, as a CSV file to load")
+    rejoin.add_argument("source", help="a landing table, with one row per line")
+    rejoin.add_argument("target", help="a new folder")
+    rejoin.add_argument("--layout", choices=NAMED_LAYOUTS, required=True)
+    rejoin.set_defaults(run=_rejoin)
+
     combine = commands.add_parser("load-and-combine", help="load both datasets and report their combined funding")
     combine.add_argument("general_config")
     combine.add_argument("research_config")
@@ -90,6 +107,16 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({name: asdict(counts) for name, counts in run_config(spark, args.config).items()}))
 
 
+def _load_new(spark: SparkSession, args: Namespace) -> None:
+    wait_for(*start_new_files(spark, read_config(spark, args.config), args.checkpoint, args.interval))
+
+
+def _rejoin(spark: SparkSession, args: Namespace) -> None:
+    version = args.layout.rpartition("_")[2]
+    lines = spark.read.schema(LANDING_SCHEMA).parquet(args.source).where(F.col("layout") == version)
+    rejoined_records(lines, NAMED_LAYOUTS[args.layout]).select(LINE).write.text(args.target)
+
+
 def _load_and_combine(spark: SparkSession, args: Namespace) -> None:
     load_and_combine(spark, args.general_config, args.research_config, args.output)
 

@@ -90,6 +90,9 @@ REPORTS = {
     "field-changes": Report(versions.field_changes, ("stored", "refresh")),
     "restatements": Report(versions.restatements, ("stored", "refresh")),
     "reading-lateness": Report(temperatures.lateness, _TOPIC, read=_from_topics(readings_in_messages)),
+    "feeder-clocks": Report(
+        temperatures.clock_errors, _TOPIC, {"tolerance_seconds": int}, _from_topics(readings_in_messages)
+    ),
     "daily-temperatures": Report(temperatures.daily_summary, _TOPIC, {"zone": str}, _from_topics(readings_in_messages)),
     "hourly-temperatures": Report(
         temperatures.regular_hours, _TOPIC, {"longest_gap": int}, _from_topics(complete_readings)

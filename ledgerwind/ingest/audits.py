@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import DateRepair, parse_date
 from ledgerwind.ingest.decode import REASON, decode_lines, record_lines, well_formed_fields
 from ledgerwind.ingest.inferred import profile_values
-from ledgerwind.layouts import LAYOUTS, Layout
-from ledgerwind.operators.reshape import union_labelled
+from ledgerwind.layouts import Layout
 from ledgerwind.payments import PAID_ON
-from ledgerwind.sources.landing import read_landed
+from ledgerwind.sources.landing import for_each_layout
 from ledgerwind.sources.sinks import replace_parquet
 from ledgerwind.workspace import new_folder
 
@@ -48,30 +45,17 @@ def field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     return described.fillna({"inferred_type": "string", "n_values": 0})
 
 
-def _check_landed(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
-    """Apply a check to the landed lines of every dataset and layout, and label its rows with both."""
-    results = {}
-    for dataset, layouts in LAYOUTS.items():
-        lines = read_landed(spark, data_dir, dataset)
-        by_layout = {
-            version: check(lines.where(F.col("layout") == version).drop("layout"), layout)
-            for version, layout in layouts.items()
-        }
-        results[dataset] = union_labelled(by_layout, "layout")
-    return union_labelled(results, "dataset")
-
-
 def validate_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed line that would fail a strict load, and list them with their reasons."""
-    quarantine = replace_parquet(_check_landed(spark, data_dir, failing_lines), new_folder(spark, "quarantine"))
+    quarantine = replace_parquet(for_each_layout(spark, data_dir, failing_lines), new_folder(spark, "quarantine"))
     return quarantine.select("dataset", "line_id", "source_file", "reason")
 
 
 def audit_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, what a load makes of its payment dates."""
-    return _check_landed(spark, data_dir, date_outcomes).drop("layout")
+    return for_each_layout(spark, data_dir, date_outcomes).drop("layout")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every field of every layout, from all its landed values."""
-    return _check_landed(spark, data_dir, field_types)
+    return for_each_layout(spark, data_dir, field_types)

@@ -81,6 +81,10 @@ class Load:
         if self.max_files is not None and self.max_files < 1:
             raise ValueError("the cap on files must be positive")
 
+    @property
+    def partition_by(self) -> list[str]:
+        return [PROGRAM_YEAR] if self.by_year else []
+
 
 def read_config(spark: SparkSession, path: str) -> list[Load]:
     return parse_config(storage.read_text(spark, path))

@@ -27,6 +27,7 @@ from ledgerwind.sources.sinks import replace_json, write_parquet
 from ledgerwind.workspace import new_folder, scratch_folder
 
 FILES_PER_LOAD = 4
+REJECT_COLUMNS = ("source_file", LINE, REASON)
 
 # Files with bad lines are noted by a hash bucket, which bounds the note however many files there are.
 _FILE_BUCKET = "pmod(hash(source_file), 16384)"
@@ -86,23 +87,24 @@ def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> Lin
         F.count_if(~skipped & ~bad).alias("good"),
         F.collect_set(F.when(bad, F.expr(_FILE_BUCKET))).alias("bad_buckets"),
     )
-    records = _records(counted.where(~skipped), load)
+    records = records_to_store(counted.where(~skipped), load)
     write_parquet(
         records if only is None else records.where(only),
         load.output_path,
-        partition_by=[PROGRAM_YEAR] if load.by_year else [],
+        partition_by=load.partition_by,
         max_files=load.max_files,
         mode="append" if appending else "overwrite_partitions",
     )
     found = seen.get
     if load.on_error is OnError.REJECT:
         in_bad_file = F.expr(f"{_FILE_BUCKET} IN ({', '.join(map(str, found['bad_buckets'])) or 'NULL'})")
-        rejects = decoded.where(in_bad_file & bad).select("source_file", LINE, REASON)
+        rejects = decoded.where(in_bad_file & bad).select(*REJECT_COLUMNS)
         write_parquet(rejects, f"{load.rejects_path}/entry={load.name}", mode="append" if appending else "overwrite")
     return LineCounts(found["skipped"], found["bad"], found["good"])
 
 
-def _records(decoded: DataFrame, load: Load) -> DataFrame:
+def records_to_store(decoded: DataFrame, load: Load) -> DataFrame:
+    """The dataset's rows among decoded lines, with bad lines treated as the load's `on_error` says."""
     columns = [quoted(name) for name in load.layout.columns]
     good = F.col(REASON).isNull()
     match load.on_error:
@@ -116,14 +118,20 @@ def _records(decoded: DataFrame, load: Load) -> DataFrame:
             return decoded.selectExpr(*blanked, MISCOUNTED)
 
 
+def stored_schema(loads: Sequence[Load]) -> str:
+    """The DDL of a dataset that all of `loads` write to."""
+    layouts = [load.layout for load in loads]
+    if any(load.on_error is OnError.NULL for load in loads):
+        layouts.append(Layout((MISCOUNTED,)))
+    return merged_schema(layouts)
+
+
 def read_loaded(spark: SparkSession, config_path: str) -> DataFrame:
     """What the entries of a configuration have stored, as one table with the columns of all their layouts."""
-    layouts: dict[str, list[Layout]] = {}
+    by_dataset: dict[str, list[Load]] = {}
     for load in read_config(spark, config_path):
-        layouts.setdefault(load.output_path, []).append(load.layout)
-        if load.on_error is OnError.NULL:
-            layouts[load.output_path].append(Layout((MISCOUNTED,)))
-    return union_aligned(spark.read.schema(merged_schema(held)).parquet(path) for path, held in layouts.items())
+        by_dataset.setdefault(load.output_path, []).append(load)
+    return union_aligned(spark.read.schema(stored_schema(loads)).parquet(path) for path, loads in by_dataset.items())
 
 
 def load_and_combine(spark: SparkSession, general_config: str, research_config: str, output: str) -> DataFrame:

@@ -57,6 +57,27 @@ def lateness(readings: DataFrame, allowances: Sequence[int] = ALLOWANCE_MINUTES)
     return counts.select("location", F.inline("missed"), "n_readings").withColumn("missed_pct", share)
 
 
+def clock_errors(readings: DataFrame, tolerance_seconds: int = 60, reset_days: int = 365) -> DataFrame:
+    """The locations with a feeder whose clock is wrong, going by the broker's.
+
+    A reading is ahead if it is dated more than `tolerance_seconds` after its arrival. That advances
+    the watermark, and so closes windows early for every location. A reading more than `reset_days`
+    old comes from a clock that was reset, and no stream will count it.
+    """
+    lead = F.unix_seconds("event_time") - F.unix_seconds("broker_ts")
+    is_ahead, is_reset = lead > tolerance_seconds, lead < -reset_days * 24 * HOUR_SECONDS
+    wrong_at = F.when(is_ahead | is_reset, F.col("broker_ts"))
+    locations = readings.groupBy("location").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(is_ahead).alias("n_ahead"),
+        F.count_if(is_reset).alias("n_reset"),
+        F.max(F.when(is_ahead, lead)).alias("most_seconds_ahead"),
+        F.min(wrong_at).alias("first_seen"),
+        F.max(wrong_at).alias("last_seen"),
+    )
+    return locations.where(F.col("first_seen").isNotNull())
+
+
 def daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature figures per location, from the whole stored weather topic."""
     return daily_summary(readings_in_messages(stored_topic(data_dir, "weather_topic").read(spark)))
@@ -70,3 +91,8 @@ def hourly_temperature_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each location's readings the hourly stream would lose at several settings of its lateness."""
     return lateness(readings_in_messages(stored_topic(data_dir, "weather_topic").read(spark)))
+
+
+def feeder_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations of the weather topic whose feeders' clocks run ahead or were reset."""
+    return clock_errors(readings_in_messages(stored_topic(data_dir, "weather_topic").read(spark)))

@@ -28,3 +28,12 @@ SELECT *, 100 * n_missed / n_readings AS missed_pct FROM (
     FROM (SELECT *, unnest([0, 10, 60, 360, 1440]) AS allowed_minutes FROM {MESSAGE_READINGS})
     GROUP BY location, allowed_minutes)
 """
+
+CLOCK_ERRORS = f"""
+SELECT location, count(*) AS n_readings, count(*) FILTER (ahead > 60) AS n_ahead,
+       count(*) FILTER (ahead < -365 * 86400) AS n_reset, max(ahead) FILTER (ahead > 60) AS most_seconds_ahead,
+       min(broker_ts) FILTER (wrong) AS first_seen, max(broker_ts) FILTER (wrong) AS last_seen
+FROM (SELECT *, s - epoch_ms(broker_ts) // 1000 AS ahead, ahead NOT BETWEEN -365 * 86400 AND 60 AS wrong
+      FROM {MESSAGE_READINGS})
+GROUP BY location HAVING bool_or(wrong)
+"""

@@ -25,6 +25,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every column takes longer than planning the wide layouts does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of several steps generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()

@@ -26,8 +26,16 @@ def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) ->
 
     Unless `line_end` is given, a line ends at any of \\n, \\r\\n and \\r.
     """
-    lines = spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias(LINE))
+    return _with_source_file(spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True))
+
+
+def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """`read_lines` as a stream that follows the new files of a folder."""
+    return _with_source_file(spark.readStream.text(path, lineSep=line_end, recursiveFileLookup=True))
+
+
+def _with_source_file(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias(LINE))
 
 
 def read_parquet(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
@@ -36,10 +44,10 @@ def read_parquet(spark: SparkSession, *paths: str, schema: str | None = None) ->
     Without a `schema` in DDL, the columns are found by reading every file's footer.
     """
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    partitioned = [path for path in paths if storage.names_in(spark, path, "*=*")]
-    flat = [path for path in paths if path not in partitioned]
-    # Spark discovers partitions under one root at a time, but takes any number of flat roots at once.
-    scans = ([flat] if flat else []) + [[path] for path in partitioned]
+    # Spark takes any number of flat roots at once, but heeds partitions or a stream's log only under a lone root.
+    alone = [path for path in paths if storage.names_in(spark, path, "{*=*,_spark_metadata}")]
+    flat = [path for path in paths if path not in alone]
+    scans = ([flat] if flat else []) + [[path] for path in alone]
     return union_aligned(reader.parquet(*roots) for roots in scans)
 
 

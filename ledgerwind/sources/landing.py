@@ -1,12 +1,14 @@
-"""Restoring CSV files from a landing table, which keeps raw deliveries as one row per line."""
+"""Landing tables, which keep raw deliveries as one row per line, and restoring CSV files from them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.layouts import LAYOUTS, Layout
+from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.sources import storage
 from ledgerwind.sources.datasets import table_path
 from ledgerwind.sources.files import LINE, spread_lone_file
@@ -22,6 +24,19 @@ def read_landed(spark: SparkSession, data_dir: str, dataset: str, layout: str |
     return lines if layout is None else lines.where(F.col("layout") == layout)
 
 
+def for_each_layout(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+    """Apply a job to the landed lines of every dataset and layout, and label its rows with both."""
+    results = {}
+    for dataset, layouts in LAYOUTS.items():
+        lines = read_landed(spark, data_dir, dataset)
+        by_layout = {
+            version: job(lines.where(F.col("layout") == version).drop("layout"), layout)
+            for version, layout in layouts.items()
+        }
+        results[dataset] = union_labelled(by_layout, "layout")
+    return union_labelled(results, "dataset")
+
+
 def restore_by_layout(lines: DataFrame, folder: str, layouts: Iterable[str]) -> dict[str, str]:
     """Write the lines as text, in no particular order, and return the folder of each of `layouts`."""
     lines.select("layout", LINE).write.mode("append").partitionBy("layout").text(folder, lineSep=LINE_END)

@@ -23,6 +23,20 @@ def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> Data
     return stored if stored.columns == frame.columns else stored.selectExpr(*map(quoted, frame.columns))
 
 
+def cap_files(frame: DataFrame, partition_by: Sequence[str], max_files: int | None) -> DataFrame:
+    """Arrange rows so that writing them makes at most `max_files` files per partition folder.
+
+    Without a cap nothing is shuffled. With one, a shuffle keeps the work that produces `frame` from
+    being squeezed into as few tasks as there are files. Tasks take a partition's files in turn, so
+    even the copies of one row are spread over them.
+    """
+    if not max_files:
+        return frame
+    if not partition_by:
+        return frame.repartition(max_files)
+    return frame.repartition(*partition_by, F.spark_partition_id() % max_files)
+
+
 def write_parquet(
     frame: DataFrame,
     path: str,
@@ -35,15 +49,8 @@ def write_parquet(
 
     `mode` is "append", "overwrite", or "overwrite_partitions" to replace only the partitions for
     which `frame` has rows and leave the files of all others untouched.
-
-    Without a cap nothing is shuffled. With one, a shuffle keeps the work that produces `frame` from
-    being squeezed into as few tasks as there are files. Tasks take a partition's files in turn, so
-    even the copies of one row are spread over them.
     """
-    if max_files and partition_by:
-        frame = frame.repartition(*partition_by, F.spark_partition_id() % max_files)
-    elif max_files:
-        frame = frame.repartition(max_files)
+    frame = cap_files(frame, partition_by, max_files)
     if mode == "overwrite":
         ensure_replaceable(frame.sparkSession, path)
     save_mode, scope = ("overwrite", "dynamic") if mode == "overwrite_partitions" else (mode, "static")

@@ -27,7 +27,7 @@ FLAG_SCHEMA = (
 )
 
 _NEWEST_MESSAGE = ("published", "broker_ts", "message_id")
-_COPY_LANES = 64
+_COPY_LANES = 1024
 
 
 def payer_totals_table(spark: SparkSession, path: str) -> UpsertTable:

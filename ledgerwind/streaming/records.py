@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.dates import DateRepair, calendar_parts
+from ledgerwind.functions.numbers import MONEY
 from ledgerwind.ingest.decode import REASON, decode_lines, record_lines
-from ledgerwind.layouts import RESEARCH_MESSAGE, Kind, Layout, merged_schema
+from ledgerwind.layouts import RESEARCH_MESSAGE, Layout, merged_schema
+from ledgerwind.operators.reshape import with_costly_column
 from ledgerwind.payments import AMOUNT, PAID_ON, PROGRAM_YEAR, pick
 from ledgerwind.sources import storage
 from ledgerwind.sources.files import LINE, read_lines
@@ -134,12 +136,13 @@ def stream_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     header = _write_header(spark, folder)
     wait_for(*start_csv_to_json(spark, source, target, header, f"{folder}/rejects", f"{folder}/checkpoint", None))
 
-    messages = target.read(spark).withColumn("n_members", F.size(F.json_object_keys(F.col("payload").cast("string"))))
-    dates_as_text = Layout(RESEARCH_MESSAGE.fields, {"Total_Amount_of_Payment_USDollars": Kind.MONEY})
-    members = decode_records(
-        messages, dates_as_text, ["record_id", PROGRAM_YEAR, "payer_name", "name_of_study", AMOUNT, PAID_ON]
+    as_text = F.from_json(F.col("payload").cast("string"), "map<string, string>")
+    names = zip(RESEARCH_MESSAGE.fields, RESEARCH_MESSAGE.columns)
+    members = with_costly_column(target.read(spark), "members", as_text).selectExpr(
+        *(f"members['{name}'] AS {column}" for name, column in names), "size(members) AS n_members"
     )
-    return pick(members, "record_id", PROGRAM_YEAR, "payer", "study", "amount", "paid_on", "n_members")
+    amount = F.col(AMOUNT).cast(MONEY).alias("amount")
+    return pick(members, "record_id", PROGRAM_YEAR, "payer", "study", amount, "paid_on", "n_members")
 
 
 def stream_archive_orc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# An isolated stream gets a class loader of its own, and so compiles all its code afresh at every start.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # A stream copies the session's settings as it starts, so two must not start at the same moment.
 _STARTING = threading.Lock()
 
@@ -46,7 +49,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     parts = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, job_defaults(spark, {**WRITE_DEFAULTS, **parts, **(settings or {})}):
+    with _STARTING, job_defaults(spark, {**WRITE_DEFAULTS, **_SHARED_CODE, **parts, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -1,6 +1,16 @@
 """Every job whose result can be stated in SQL, with that SQL."""
 
-from ledgerwind.ingest import audits, audits_sql, configured, configured_sql, inferred, inferred_sql
+from ledgerwind.ingest import (
+    audits,
+    audits_sql,
+    configured,
+    configured_sql,
+    incremental,
+    inferred,
+    inferred_sql,
+    rejoin,
+    rejoin_sql,
+)
 from ledgerwind.maintenance import partitions, partitions_sql, refresh, refresh_sql, versions, versions_sql
 from ledgerwind.plans import (
     anomalies,
@@ -43,6 +53,8 @@ SQL_CASES = [
     (configured.ingest_csv_configured, configured_sql.RESEARCH_WITH_FLOAT_AMOUNTS),
     (configured.csv_to_combined_funding, configured_sql.LOADED_COMBINED_FUNDING),
     (inferred.ingest_csv_inferred, inferred_sql.CONVERTED_GENERAL),
+    (incremental.ingest_new_files, configured_sql.LOADED_GENERAL),
+    (rejoin.rejoin_split_records, rejoin_sql.REJOINED_RECORDS),
     (audits.validate_csv_lines, audits_sql.FAILING_LINES),
     (audits.audit_date_repairs, audits_sql.DATE_OUTCOMES),
     (audits.infer_csv_types, audits_sql.FIELD_TYPES),
@@ -95,6 +107,7 @@ SQL_CASES = [
     (temperatures.daily_temperature_summary, temperatures_sql.DAILY_SUMMARY),
     (temperatures.hourly_temperature_filled, temperatures_sql.REGULAR_HOURS),
     (temperatures.reading_lateness, temperatures_sql.LATENESS),
+    (temperatures.feeder_clock_errors, temperatures_sql.CLOCK_ERRORS),
     (files.csv_with_inferred_types, files_sql.RESEARCH_FIELDS_AS_TEXT),
     (files.text_files_by_line, files_sql.GENERAL_TEXT),
     (files.flat_and_partitioned_roots, files_sql.RESEARCH_PAYMENTS),

@@ -2,18 +2,22 @@
 
 import datetime
 import json
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerwind.ingest.config import OnError, describe_layout, parse_config
-from ledgerwind.ingest.configured import LineCounts, run_config
+from ledgerwind.ingest.config import Load, OnError, describe_layout, parse_config
+from ledgerwind.ingest.configured import LineCounts, run_config, run_load
+from ledgerwind.ingest.incremental import read_new_files, start_new_files
 from ledgerwind.ingest.inferred import convert_csv, read_csv_inferred
+from ledgerwind.ingest.rejoin import rejoined_records
 from ledgerwind.layouts import NAMED_LAYOUTS
-from ledgerwind.sources.datasets import read_by_layout, read_merged
-from tests.rows import csv_line, data_files, instant, rows_of
+from ledgerwind.sources.datasets import TABLE_LAYOUTS, read_by_layout, read_merged, read_table, table_path
+from ledgerwind.streaming.runner import wait_for
+from tests.rows import csv_line, data_files, frame_of, instant, payment_table, rows_of, write
 
 
 @pytest.fixture
@@ -34,6 +38,12 @@ def load(spark, tmp_path):
     return run
 
 
+def rejecting_load(folder):
+    paths = (str(folder / "in"), str(folder / "out"))
+    rejects = {"on_error": OnError.REJECT, "rejects_path": str(folder / "rejects")}
+    return Load("general", *paths, NAMED_LAYOUTS["general_v2"], **rejects)
+
+
 def many_files(layout):
     return [
         [csv_line(layout, record_id=100 * file + n, program_year=2015 + n % 2) for n in range(20)] for file in range(8)
@@ -85,6 +95,58 @@ def test_bad_lines_are_set_aside_and_the_counts_add_up(spark, tmp_path, load):
     } == {("general_v2", "0.csv")}
 
 
+def test_rejects_are_found_in_files_with_awkward_names(spark, tmp_path):
+    names = ["plain.csv", "with space [1].csv", "100%25 é.csv"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.csv").write_text(csv_line(record_id=1))
+    for name in names:
+        (tmp_path / "in" / name).write_text(name)
+    run_load(spark, rejecting_load(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")), "line_text") == [(name,) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("by_year", [True, False])
+def test_new_files_are_loaded_once_across_reruns_and_crashes(spark, tmp_path, feed, by_year):
+    loads = [replace(rejecting_load(tmp_path), by_year=by_year, max_files=1)]
+    (tmp_path / "in").mkdir()
+
+    def run():
+        wait_for(*start_new_files(spark, loads, feed.checkpoint, interval=None))
+        return rows_of(read_new_files(spark, loads), "record_id", "program_year")
+
+    (tmp_path / "in" / "a.csv").write_text("\n".join([csv_line(record_id=1, program_year=2016)] * 2 + ["short"]))
+    assert run() == [(1, 2016)] * 2
+    (tmp_path / "in" / "b.csv").write_text("\n".join([loads[0].layout.header, csv_line(record_id=2)]))
+    assert run() == [(1, 2016), (1, 2016), (2, None)]
+    feed.forget_last_commit()
+    assert run() == [(1, 2016), (1, 2016), (2, None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects" / "general")), "line_text") == [("short",)]
+
+    # A file that a lost task left behind is not in the stream's log, so reports must not see it.
+    stored = data_files(tmp_path / "out")[0]
+    stored.with_name("part-stray.parquet").write_bytes(stored.read_bytes())
+    other = write(payment_table([{"record_id": 3}]), tmp_path / "other")
+    assert read_merged(spark, str(tmp_path / "out" / "general"), other).count() == 4
+
+
+def test_only_records_cut_in_exactly_two_are_rejoined(spark):
+    def cut(record_id, note):
+        return csv_line(record_id=record_id, payer='The "Best", Inc.', contextual_information=note).split("\n")
+
+    head, tail = cut(4, "across\nfiles")
+    files = {
+        "a": [*cut(1, 'say "one",\ntwo'), *cut(2, "in\nthree\nlines"), '5" kit', *cut(3, "\n"), head],
+        "b": [tail, head, tail + ",surplus"],
+    }
+    rows = [(file, 300_000 * at, text) for file, texts in files.items() for at, text in enumerate(texts)]
+    lines = frame_of(spark, rows, "source_file string, line_id bigint, line_text string")
+    found = rejoined_records(lines, NAMED_LAYOUTS["general_v2"])
+    assert rows_of(found, "record_id", "line_id", "next_line_id", "contextual_information") == [
+        (1, 0, 300_000, 'say "one", two'),
+        (3, 1_800_000, 2_100_000, " "),
+    ]
+
+
 def test_a_delivery_with_nothing_but_bad_lines(spark, tmp_path, load):
     counts = load(
         {"general_v2": [["short,line"]]}, rejects_path=str(tmp_path / "rejects"), partition={"type": "year", "count": 4}
@@ -120,6 +182,11 @@ def test_positions_type_the_fields_of_any_layout(spark, tmp_path):
     assert rows_of(stored) == [("Name", 7, 8, 1.5, Decimal("2.50"), instant("2020-12-31"))]
 
 
+@pytest.mark.parametrize("table", TABLE_LAYOUTS)
+def test_the_declared_columns_are_those_of_the_stored_tables(spark, data_dir, table):
+    assert dict(read_table(spark, data_dir, table).dtypes) == dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+
+
 def test_a_described_layout_reads_back_the_same():
     layout = NAMED_LAYOUTS["research_v2"]
     entry = {"input_path": "a", "output_path": "b", **describe_layout(layout)}

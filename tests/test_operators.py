@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.graph import connected_components, page_rank
 from ledgerwind.operators.itemsets import frequent_itemsets
-from ledgerwind.operators.joins import asof_join, join_summary, prefilter
+from ledgerwind.operators.joins import asof_join, fits_broadcast, join_summary, prefilter, split_repeated
 from ledgerwind.operators.quantiles import exact_quantiles
 from ledgerwind.operators.series import consecutive_pairs, fill_gaps, trailing_sum
 from ledgerwind.operators.similarity import similar_sets
 from ledgerwind.session import job_defaults
+from ledgerwind.workspace import materialize
 from tests.rows import frame_of, rows_of
 
 
@@ -157,6 +158,20 @@ def test_prefilter_broadcasts_only_within_the_limit(spark, limit, expected):
         assert rows_of(prefilter(rows, frame_of(spark, [(None,), ("x",), ("x",)], "key string"), ["key"])) == expected
 
 
+def test_a_table_is_measured_by_its_rows_and_not_its_compressed_files(spark):
+    table = materialize(spark.range(2000).selectExpr("id", "struct(repeat('x', 10000)) AS note"), "notes")
+    assert fits_broadcast(table.select("id"))
+    assert not fits_broadcast(table)
+
+
+@pytest.mark.parametrize(("limit", "set_apart"), [("10m", [("", 2)]), ("8", [])])
+def test_rows_with_repeated_keys_stay_together(spark, limit, set_apart):
+    rows = [(None, 0), (None, 1), ("", 2), ("x", 3), ("x", 3)]
+    with job_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        repeated, single = split_repeated(frame_of(spark, rows, "key string, n int"), ["key"])
+    assert (rows_of(repeated), rows_of(single)) == ([row for row in rows if row not in set_apart], set_apart)
+
+
 def test_consecutive_pairs_cross_full_and_empty_slices(spark):
     rng = random.Random(7)
     rows = [

@@ -2,20 +2,27 @@
 
 import contextlib
 import io
+import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerwind.cli.reports import REPORTS
 from ledgerwind.ingest.decode import decode_lines
 from ledgerwind.layouts import RESEARCH_MESSAGE
+from ledgerwind.maintenance import refresh, versions
 from ledgerwind.payments import latest_versions
-from ledgerwind.plans import anomalies, funding, physicians
+from ledgerwind.plans import anomalies, funding, physicians, research
 from ledgerwind.readings import complete_readings
 from ledgerwind.sources.datasets import dataset_paths, read_general, read_merged, read_research, table_path
+from ledgerwind.sources.files import spread_lone_file
 from ledgerwind.sources.sinks import write_parquet
 from ledgerwind.sources.topics import stored_topic
 from ledgerwind.streaming.codec import as_lines, well_formed_records
+from tests.compare import assert_matches_sql
+from tests.sql_cases import SQL_CASES
 
 
 def plan_of(frame, mode="formatted"):
@@ -52,6 +59,32 @@ def test_ranks_are_cut_before_the_shuffle(spark, data_dir, rank):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(rank(read_general(spark, data_dir)), "simple"))
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10_000, True), (500, False)])
+def test_only_a_file_that_spark_cannot_split_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
+    if spark.sparkContext.defaultParallelism not in range(3, 17):
+        pytest.skip("the file's size suits 3 to 16 cores")
+    path, rng = str(tmp_path / "one.parquet"), random.Random(0)
+    table = pa.table({"id": range(8000), "noise": [rng.randbytes(4000) for _ in range(8000)]})
+    pq.write_table(table, path, row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(spread_lone_file(spark.read.parquet(path), path, "id"))) == is_shuffled
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        versions.latest_record_versions,
+        versions.record_version_history,
+        versions.refresh_field_changes,
+        refresh.upsert_general_refresh,
+        anomalies.match_reversals,
+        anomalies.payment_outliers,
+        research.sponsor_payments_to_investigators,
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_data_dir, without_broadcasts, job):
+    assert_matches_sql(job(spark, odd_data_dir), dict(SQL_CASES)[job], odd_data_dir)
+
+
 def test_filters_do_not_repeat_the_parsers(spark, data_dir):
     lines, records, readings = (
         stored_topic(data_dir, name).read(spark) for name in (
