@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import percentage
 
+TASKS_PER_MERGE = 512
+
 
 def sum_by(frame: DataFrame, keys: Sequence[Column | str], measure: str, alias: str = "total") -> DataFrame:
     """The sum of `measure` per key. A key can be computed, such as the month of a date."""
@@ -52,3 +54,14 @@ def sum_of_shares(measure: str, parts: str, most_parts: int) -> Column:
     """
     denominator = math.lcm(*range(1, most_parts + 1))
     return F.sum(F.col(measure) * (denominator / F.col(parts)).cast("int")).cast("double") / denominator
+
+
+def sketch_by(frame: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Per key, its `n_rows` and a `sketch` of them. The aggregate `build` makes sketches and `merge` unites them.
+
+    Every task makes a sketch of a hot key, and those of a million tasks are too much for the one
+    task that ends up with the key. The sketches of neighbouring tasks are therefore merged first.
+    """
+    lanes = frame.withColumn("_lane", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+    partial = lanes.groupBy(*keys, "_lane").agg(F.count("*").alias("n_rows"), build.alias("sketch"))
+    return partial.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), merge.alias("sketch"))

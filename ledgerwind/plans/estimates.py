@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.numbers import MONEY
 from ledgerwind.functions.text import filled
+from ledgerwind.operators.aggregates import sketch_by
 from ledgerwind.payments import PROGRAM_YEAR, pick, product_names
 from ledgerwind.sources.datasets import read_general
 from ledgerwind.sources.sinks import read_back, write_parquet
@@ -15,8 +18,8 @@ from ledgerwind.workspace import new_folder
 
 # A reach summary keeps the 2**13 least hashes: exact up to 8,192 physicians, within about 1.1% beyond.
 _REACH_BITS = 13
-# A quantile's position is off by at most one part in this many.
-_QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size is exact up to as many amounts. Beyond, a position is off by about 0.03% of the group.
+_QUANTILE_SKETCH_SIZE = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -26,12 +29,15 @@ def store_reach_summaries(payments: DataFrame, path: str) -> DataFrame:
     Only the years in `payments` are replaced, so a new year is added without reading the old ones.
     A theta sketch depends only on the set of ids, not on their order or on repeats.
     """
-    summaries = (
-        pick(payments, "payer_id", PROGRAM_YEAR, "physician_id")
-        .where(filled("payer_id", "physician_id") & F.col(PROGRAM_YEAR).isNotNull())
-        .groupBy("payer_id", PROGRAM_YEAR)
-        .agg(F.theta_sketch_agg("physician_id", _REACH_BITS).alias("physicians"))
+    keys = ["payer_id", PROGRAM_YEAR]
+    known = filled("payer_id", "physician_id") & F.col(PROGRAM_YEAR).isNotNull()
+    sketches = sketch_by(
+        pick(payments, *keys, "physician_id").where(known),
+        keys,
+        build=F.theta_sketch_agg("physician_id", _REACH_BITS),
+        merge=F.theta_union_agg("sketch", _REACH_BITS),
     )
+    summaries = sketches.select(*keys, F.col("sketch").alias("physicians"))
     write_parquet(summaries, path, partition_by=[PROGRAM_YEAR], mode="overwrite_partitions")
     return read_back(summaries, path)
 
@@ -54,13 +60,15 @@ def physician_reach(payments: DataFrame, summaries: str | None = None) -> DataFr
 def amount_quantiles(general: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the amounts per nature and year."""
     keys = ["nature", PROGRAM_YEAR]
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        pick(general, *keys, "amount")
-        .where(F.col("amount").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_payments"), *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)))
+    sketches = sketch_by(
+        pick(general, *keys, "amount").where(F.col("amount").isNotNull()),
+        keys,
+        build=F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
     )
+    cents = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in _QUANTILES.items()}
+    dollars = ((value * F.lit(Decimal("0.01"))).cast(MONEY).alias(name) for name, value in cents.items())
+    return sketches.select(*keys, F.col("n_rows").alias("n_payments"), *dollars)
 
 
 def frequent_products(payments: DataFrame, share: float = 0.002) -> DataFrame:
@@ -73,10 +81,16 @@ def frequent_products(payments: DataFrame, share: float = 0.002) -> DataFrame:
     cut = 0.75 * share
     most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
     mentions = payments.select(F.explode(product_names(payments)).alias("product"))
-    sketch = mentions.agg(
-        F.expr(f"approx_top_k(product, {most_reported}, {tracked}) AS top"), F.count("*").alias("n_all")
+    # With a constant key, no mentions give no row. Without a key, Spark fails on having no sketch to combine.
+    sketch = sketch_by(
+        mentions.withColumn("everything", F.lit(True)),
+        ["everything"],
+        build=F.expr(f"approx_top_k_accumulate(product, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
+    products = sketch.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (product, n_mentions)", "n_rows AS n_all"
     )
-    products = sketch.select(F.inline("top").alias("product", "n_mentions"), "n_all")
     return products.where(F.col("n_mentions") >= cut * F.col("n_all"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.ingest.inferred import read_csv_inferred
-from ledgerwind.layouts import LAYOUTS
+from ledgerwind.layouts import LAYOUTS, merged_schema
 from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.payments import PROGRAM_YEAR, pick
 from ledgerwind.plans.funding import funding_by
@@ -56,7 +56,8 @@ def _append_layouts(spark: SparkSession, data_dir: str, **arrangement: object) -
     path = new_folder(spark, "research")
     for payments in read_layouts(spark, data_dir, "research").values():
         write_parquet(payments, path, **arrangement)
-    return pick(read_parquet(spark, path), *_LISTED, *_PER_LAYOUT)
+    stored = read_parquet(spark, path, schema=merged_schema(LAYOUTS["research"].values()))
+    return pick(stored, *_LISTED, *_PER_LAYOUT)
 
 
 def append_to_flat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,19 @@ def cap_files(frame: DataFrame, partition_by: Sequence[str], max_files: int | No
     """Arrange rows so that writing them makes at most `max_files` files per partition folder.
 
     Without a cap nothing is shuffled. With one, a shuffle keeps the work that produces `frame` from
-    being squeezed into as few tasks as there are files. Tasks take a partition's files in turn, so
-    even the copies of one row are spread over them.
+    being squeezed into as few tasks as there are files.
     """
     if not max_files:
         return frame
     if not partition_by:
         return frame.repartition(max_files)
-    return frame.repartition(*partition_by, F.spark_partition_id() % max_files)
+    return frame.repartition(*partition_by, F.pmod(F.xxhash64(*_telling_columns(frame, partition_by)), max_files))
+
+
+def _telling_columns(frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    """Columns that tell a partition's rows apart. Ids, amounts and times do, and cost far less to hash than the text."""
+    typed = [name for name, kind in frame.dtypes if kind != "string" and name not in partition_by]
+    return [quoted(name) for name in typed or frame.columns]
 
 
 def write_parquet(
@@ -71,7 +76,6 @@ def replace_compacted(
     frame: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    deal_by: Sequence[str],
     *,
     file_format: str = "parquet",
     rows_per_file: int = ROWS_PER_FILE,
@@ -80,13 +84,13 @@ def replace_compacted(
 
     The rows are counted first, so that every file gets a task of its own: a small partition becomes
     one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
-    `deal_by` are a few columns that tell most rows apart.
     """
     spark = frame.sparkSession
     ensure_replaceable(spark, path)
     files = _plan_files(frame, partition_by, rows_per_file)
     # With the input split in the hash, even the copies of one row are dealt out.
-    dealt = frame.withColumn("_hash", F.xxhash64(*deal_by, F.input_file_name(), F.input_file_block_start()))
+    row_hash = F.xxhash64(*_telling_columns(frame, partition_by), F.input_file_name(), F.input_file_block_start())
+    dealt = frame.withColumn("_hash", row_hash)
     same_partition = [F.col(name).eqNullSafe(F.col("_partition")[name]) for name in partition_by]
     file_number = (F.col("_first_file") + F.pmod("_hash", "_n_files")).cast("int")
     arranged = (

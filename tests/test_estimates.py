@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwind.operators import aggregates
+from ledgerwind.payments import AMOUNT, SHORT_NAMES
 from ledgerwind.plans import anomalies, estimates
 from ledgerwind.sources.datasets_sql import GENERAL
 from tests.compare import run_sql
@@ -14,6 +16,11 @@ from tests.rows import rows_of
 both_folders = pytest.mark.parametrize("tables", ["large_data_dir", "odd_data_dir"])
 
 
+@pytest.fixture(params=[2, aggregates.TASKS_PER_MERGE], ids=["many_lanes", "one_lane"])
+def lanes(request, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASKS_PER_MERGE", request.param)
+
+
 def exact(sql, folder):
     return [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
 
@@ -27,7 +34,7 @@ def test_reach_of_small_audiences_is_exact(spark, request, tables):
     assert Counter(rows_of(estimates.approx_physician_reach(spark, folder))) == Counter(exact(sql, folder))
 
 
-def test_reach_of_large_audiences_merges_across_years_and_ignores_repeats(spark, tmp_path):
+def test_reach_of_large_audiences_merges_across_years_and_ignores_repeats(spark, tmp_path, lanes):
     def year(number, first, last):
         return spark.range(first, last).selectExpr(
             "'p' AS payer_id", f"{number} AS program_year", "string(id) AS physician_profile_id"
@@ -60,6 +67,16 @@ def test_quantiles_are_amounts_near_their_position(spark, request, tables):
             ]
 
 
+def test_quantiles_of_a_group_far_larger_than_the_sketch(spark, lanes):
+    n = 1_000_000
+    payments = spark.range(1, n + 1, numPartitions=7).selectExpr(
+        f"'Meal' AS {SHORT_NAMES['nature']}", "2016 AS program_year", f"CAST(id AS decimal(18, 2)) AS {AMOUNT}"
+    )
+    [(_, _, count, *quantiles)] = rows_of(estimates.amount_quantiles(payments))
+    assert count == n
+    assert list(map(float, quantiles)) == pytest.approx([0.5 * n, 0.9 * n, 0.99 * n], abs=0.001 * n)
+
+
 @both_folders
 def test_frequent_products_are_within_their_bounds(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -71,7 +88,7 @@ def test_frequent_products_are_within_their_bounds(spark, request, tables):
         assert abs(estimate - counts[product]) <= 0.001 * n_all <= counts[product]
 
 
-def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
+def test_frequent_products_among_more_names_than_the_sketch_holds(spark, lanes):
     name = "IF(id % 2 = 0, concat('rare', id), concat('product', floor(pow(1.0001, pmod(xxhash64(id), 60000)))))"
     payments = spark.range(400_000, numPartitions=5).selectExpr(
         f"{name} AS product_name_1", f"upper({name}) || ' ' AS product_name_2", "'' AS product_name_3"
@@ -83,6 +100,10 @@ def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
         assert n_all == 400_000 and counts[product] >= 400 and abs(estimate - counts[product]) <= 400
 
 
+def test_payments_without_products_have_no_frequent_ones(payments):
+    assert rows_of(estimates.frequent_products(payments([{"product_name_1": " "}]))) == []
+
+
 def test_the_audit_sample_is_fair_and_repeatable(payments):
     rng = random.Random(1)
     records = {

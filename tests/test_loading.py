@@ -155,6 +155,12 @@ def test_a_delivery_with_nothing_but_bad_lines(spark, tmp_path, load):
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
 
+@pytest.mark.parametrize("partition", [{"type": "year", "count": 4}, {"type": "default", "count": 4}, {"type": "year"}])
+def test_a_layout_without_files_loads_nothing(tmp_path, load, partition):
+    counts = load({"general_v1": []}, rejects_path=str(tmp_path / "rejects"), partition=partition)
+    assert counts == {"general_v1": LineCounts(skipped=0, bad=0, good=0)}
+
+
 def test_a_strict_load_fails_and_adds_nothing(tmp_path, load):
     with pytest.raises(Exception, match=r"bad line \(number\)"):
         load({"general_v2": [[csv_line(record_id=1)], [csv_line(amount="n/a")]]})
