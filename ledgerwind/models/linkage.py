@@ -85,7 +85,7 @@ def _best_matches(people: DataFrame, known: DataFrame) -> DataFrame:
     )
     score = F.round(_agreement(F.col("person"), F.col("holder.known")), 6).alias("score")
     ranking = F.struct(score, (-F.col("n_alike")).alias("rarity"), "holder.count", "holder.physician_id")
-    best = asked.join(pointers, "key").groupBy("person").agg(F.max(ranking).alias("best"))
+    best = join_summary(asked, pointers, ["key"]).groupBy("person").agg(F.max(ranking).alias("best"))
     return best.selectExpr("person", "best.physician_id", "best.score", "-best.rarity AS n_alike")
 
 

@@ -65,3 +65,22 @@ def sketch_by(frame: DataFrame, keys: Sequence[str], build: Column, merge: Colum
     lanes = frame.withColumn("_lane", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
     partial = lanes.groupBy(*keys, "_lane").agg(F.count("*").alias("n_rows"), build.alias("sketch"))
     return partial.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), merge.alias("sketch"))
+
+
+def frequent_values(values: DataFrame, share: float) -> DataFrame:
+    """Every `value` of a one-column frame with at least `share` of its `n_all` rows, and none with under half that.
+
+    Each task sends one frequent-items sketch of fixed size instead of a count per value. The count
+    `n` is off by at most 3.5 / `tracked` of all rows, which is under a quarter of `share`, so a cut
+    at three quarters of `share` keeps both promises.
+    """
+    most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    # With a constant key, no values give no row. Without a key, Spark fails on having no sketch to combine.
+    sketch = sketch_by(
+        values.toDF("value").withColumn("everything", F.lit(True)),
+        ["everything"],
+        build=F.expr(f"approx_top_k_accumulate(value, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
+    top = f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (value, n)"
+    return sketch.selectExpr(top, "n_rows AS n_all").where(F.col("n") >= 0.75 * share * F.col("n_all"))

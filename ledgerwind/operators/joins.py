@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerwind.functions.text import quoted
+from ledgerwind.operators.aggregates import frequent_values
 from ledgerwind.session import broadcast_limit
 from ledgerwind.workspace import materialize
 
+HOT_SHARE = 0.002
+FEWEST_HOT_ROWS = 10_000
+SALTS = 256
+
 _FIELD_BYTES = 8
 
 
@@ -38,18 +43,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: bool = False
+) -> DataFrame:
     """Attach to each row the one row of `summary` with its keys. Null keys match each other.
 
-    The summary is written out and measured first. If it `fits_broadcast`, `rows` is not shuffled at
-    all. Otherwise both sides are shuffled and Spark splits the partitions of hot keys, which it
-    cannot do while one side of the join is still an aggregation.
+    `how` is "inner", "left" or "semi". The summary is written out and measured first. If it
+    `fits_broadcast`, `rows` is not shuffled at all. Otherwise both sides are shuffled and Spark splits
+    the partitions of hot keys, which it cannot do while one side of the join is still an aggregation.
+
+    Spark finds hot keys by their compressed bytes, and so overlooks those whose rows are copies.
+    Where `rows` can hold copies, `salt` finds them in a pass of its own. It needs keys of the same
+    types on both sides.
     """
-    twins = {key: f"_summary_{key}" for key in keys}
-    stored = materialize(summary, "summary").withColumnsRenamed(twins)
+    stored = materialize(summary, "summary")
+    if fits_broadcast(stored):
+        return _join_null_safe(rows, F.broadcast(stored), keys, how)
+    if not salt:
+        return _join_null_safe(rows, stored.hint("merge"), keys, how)
+
+    is_hot = _is_hot_key(rows, keys)
+    # Copies of one row differ only in the task that holds them.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    copied = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return _join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's keys are among the few that hold `HOT_SHARE` of `rows`, and enough rows to matter."""
+    hashed = F.xxhash64(*keys)
+    hot = frequent_values(rows.select(hashed), HOT_SHARE).where(F.col("n") >= FEWEST_HOT_ROWS)
+    return hashed.isin([row.value for row in hot.collect()])
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    strategy = "broadcast" if fits_broadcast(stored) else "merge"
-    return rows.join(stored.hint(strategy), same_keys, how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

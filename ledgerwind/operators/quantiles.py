@@ -42,7 +42,7 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, quantiles
         .drop("_count")
     )
 
-    in_wanted_bins = join_summary(binned, wanted_bins, [*keys, "_bin"])
+    in_wanted_bins = join_summary(binned, wanted_bins, [*keys, "_bin"], salt=True)
     values = in_wanted_bins.groupBy(*keys, "_n", "_before", value).agg(F.count("*").alias("_count"))
     reached = before + F.sum(count).over(Window.partitionBy(*keys, "_before").orderBy(value))
     return (

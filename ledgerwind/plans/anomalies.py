@@ -53,8 +53,8 @@ def reversals_with_originals(layouts: Mapping[str, DataFrame]) -> DataFrame:
 
     # Reversals are rare, so versions are resolved only for the records that could take part in a match.
     usable = _between_known_parties(rows)
-    involved = join_summary(usable, usable.where(amount < 0).select(keys).distinct(), keys, "semi")
-    versions = join_summary(rows, involved.select(record).distinct(), record, "semi")
+    involved = join_summary(usable, usable.where(amount < 0).select(keys).distinct(), keys, "semi", salt=True)
+    versions = join_summary(rows, involved.select(record).distinct(), record, "semi", salt=True)
     current = materialize(_between_known_parties(latest_versions(versions, record)), "current")
 
     reversals, originals = current.where(amount < 0), current.where(amount > 0)
@@ -73,7 +73,7 @@ def outliers(general: DataFrame, spreads: int = 3) -> DataFrame:
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     positive = pick(general, "record_id", *keys, "amount").where(amount > 0)
     quartiles = exact_quantiles(positive, keys, "amount", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
-    return join_summary(positive, quartiles, keys).where(amount > q3 + spreads * (q3 - q1))
+    return join_summary(positive, quartiles, keys, salt=True).where(amount > q3 + spreads * (q3 - q1))
 
 
 def sample_per_payer(payments: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:

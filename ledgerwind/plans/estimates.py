@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.numbers import MONEY
 from ledgerwind.functions.text import filled
-from ledgerwind.operators.aggregates import sketch_by
+from ledgerwind.operators.aggregates import frequent_values, sketch_by
 from ledgerwind.payments import PROGRAM_YEAR, pick, product_names
 from ledgerwind.sources.datasets import read_general
 from ledgerwind.sources.sinks import read_back, write_parquet
@@ -72,26 +71,9 @@ def amount_quantiles(general: DataFrame) -> DataFrame:
 
 
 def frequent_products(payments: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every product with at least `share` of all mentions, and none with less than half of that.
-
-    Each task sends one frequent-items sketch of fixed size instead of a count per name. The sketch
-    is off by at most 3.5 / `tracked` of all mentions, which is under a quarter of `share`, so a cut
-    at three quarters of `share` keeps both promises.
-    """
-    cut = 0.75 * share
-    most_reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    mentions = payments.select(F.explode(product_names(payments)).alias("product"))
-    # With a constant key, no mentions give no row. Without a key, Spark fails on having no sketch to combine.
-    sketch = sketch_by(
-        mentions.withColumn("everything", F.lit(True)),
-        ["everything"],
-        build=F.expr(f"approx_top_k_accumulate(product, {tracked})"),
-        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
-    )
-    products = sketch.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (product, n_mentions)", "n_rows AS n_all"
-    )
-    return products.where(F.col("n_mentions") >= cut * F.col("n_all"))
+    """Every product with at least `share` of all mentions, and none with less than half of that."""
+    mentions = payments.select(F.explode(product_names(payments)))
+    return frequent_values(mentions, share).toDF("product", "n_mentions", "n_all")
 
 
 def approx_physician_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,15 @@ def test_join_summary_lets_spark_split_a_hot_key(spark, without_broadcasts, caps
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_join_summary_spreads_the_copies_of_one_row(spark, without_broadcasts, how):
+    rows = spark.range(90_000, numPartitions=32).selectExpr("IF(id % 3 > 0, NULL, id) AS key")
+    with job_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how, salt=True)
+        per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 90_000 and max(per_task) < 25_000
+
+
 @pytest.mark.parametrize(("limit", "expected"), [("16", [(None, 1), ("x", 3)]), ("15", [(None, 1), ("", 2), ("x", 3)])])
 def test_prefilter_broadcasts_only_within_the_limit(spark, limit, expected):
     rows = frame_of(spark, [(None, 1), ("", 2), ("x", 3)], "key string, n int")
