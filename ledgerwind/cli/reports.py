@@ -59,6 +59,7 @@ REPORTS = {
     "concentrated": Report(funding.concentrated_funding, options={"threshold": float}),
     "monthly-shares": Report(funding.monthly_shares),
     "combined": Report(funding.combined_funding, _BOTH),
+    "hospitals": Report(funding.hospitals_side_by_side, _BOTH, read=read_by_layout),
     "research-teams": Report(funding.team_funding, _RESEARCH),
     "specialty-by-year": Report(funding.specialty_by_year, _RESEARCH),
     "specialty-rollup": Report(physicians.specialty_rollup),

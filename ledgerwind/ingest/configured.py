@@ -38,7 +38,10 @@ _PRODUCT_INDICATORS = ("product_indicator", "related_product_indicator")
 
 @dataclass(frozen=True)
 class LineCounts:
-    """What a load found. The three add up to the lines that it read."""
+    """What a load found. The three add up to the lines that it read.
+
+    If a lost executor makes a capped load read some lines again, they are counted again, but stored once.
+    """
 
     skipped: int
     bad: int

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import date_in
 from ledgerwind.functions.numbers import reaches_percentage
-from ledgerwind.layouts import LAYOUTS, SLOTS
+from ledgerwind.layouts import SLOTS
 from ledgerwind.operators.aggregates import pivot_with_total, share_of_total, sum_by
 from ledgerwind.operators.joins import full_outer_chain
 from ledgerwind.operators.ranking import top_k
@@ -96,13 +96,15 @@ def specialty_by_year(research: DataFrame, years: Sequence[int] = PROGRAM_YEARS)
     return as_doubles(totals, "total_all_years", *columns.values())
 
 
-def hospitals_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each hospital's funding in each table, as `<table>_total`. A null id gives one row per table."""
-    totals = (
-        as_doubles(funding_by(payments, ["hospital_id"], alias=f"{name}_total"), f"{name}_total")
-        for name, payments in tables.items()
-    )
-    return full_outer_chain(totals, ["hospital_id"])
+def hospitals_side_by_side(general: Mapping[str, DataFrame], research: Mapping[str, DataFrame]) -> DataFrame:
+    """Each hospital's funding in each layout of both datasets. A null id gives one row per table."""
+    tables = {
+        f"{dataset}_{version}_total": payments
+        for dataset, layouts in (("general", general), ("research", research))
+        for version, payments in layouts.items()
+    }
+    totals = (funding_by(payments, ["hospital_id"], alias=column) for column, payments in tables.items())
+    return as_doubles(full_outer_chain(totals, ["hospital_id"]), *tables)
 
 
 def run_report(
@@ -193,10 +195,4 @@ def monthly_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_funding_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's funding in the four stored payment tables, side by side."""
-    return hospitals_side_by_side(
-        {
-            f"{dataset}_{version}": table
-            for dataset in LAYOUTS
-            for version, table in read_layouts(spark, data_dir, dataset).items()
-        }
-    )
+    return hospitals_side_by_side(read_layouts(spark, data_dir, "general"), read_layouts(spark, data_dir, "research"))

@@ -24,7 +24,6 @@ _STORED_TYPES = {
     "physician_profile_id": "string",
     "teaching_hospital_id": "string",
 }
-_LAYOUT_MARKS = {"v1": "product_indicator", "v2": "related_product_indicator"}
 
 
 def conform(payments: DataFrame) -> DataFrame:
@@ -61,16 +60,23 @@ def read_unioned(spark: SparkSession, *paths: str) -> DataFrame:
 def read_by_layout(spark: SparkSession, *paths: str) -> dict[str, DataFrame]:
     """The rows of payment datasets by the name of their layout, which their product columns reveal."""
     layouts: dict[str, list[DataFrame]] = {}
-    for payments in (read_merged(spark, path) for path in paths):
-        marks = [version for version, column in _LAYOUT_MARKS.items() if column in payments.columns]
-        for version in marks:
-            # In a dataset that holds both layouts, only the newer one's rows have a value in its column.
-            is_newer = F.col(_LAYOUT_MARKS["v2"]).isNotNull()
-            rows = payments.where(is_newer == (version == "v2")) if len(marks) > 1 else payments
+    for path in paths:
+        for version, rows in _split_layouts(read_merged(spark, path)).items():
             layouts.setdefault(version, []).append(rows)
     return {version: union_aligned(frames) for version, frames in layouts.items()}
 
 
+def _split_layouts(payments: DataFrame) -> dict[str, DataFrame]:
+    """In a dataset of both layouts, the newer one's rows are those with a value in any column of its own."""
+    older, newer = (set(layout.columns) & set(payments.columns) for layout in LAYOUTS["general"].values())
+    if not newer - older:
+        return {"v1": payments}
+    if not older - newer:
+        return {"v2": payments}
+    is_newer = F.coalesce(*(F.col(name).cast("string") for name in sorted(newer - older))).isNotNull()
+    return {"v1": payments.where(~is_newer), "v2": payments.where(is_newer)}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 

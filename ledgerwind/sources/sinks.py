@@ -16,6 +16,9 @@ from ledgerwind.sources.storage import ensure_replaceable
 ROWS_PER_FILE = 1_000_000
 _FEWEST_ROWS_PER_FILE = 10_000
 
+# Among this many hash partitions, two of a capped write's few files seldom share one. The empty ones cost no task.
+_A_TASK_PER_FILE = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000"}
+
 
 def read_back(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """The rows stored at `path`, with the columns and types of `frame`. Works for an empty dataset."""
@@ -37,7 +40,7 @@ def cap_files(frame: DataFrame, partition_by: Sequence[str], max_files: int | No
 
 
 def _telling_columns(frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-    """Columns that tell a partition's rows apart. Ids, amounts and times do, and cost far less to hash than the text."""
+    """Columns that tell a partition's rows apart. Ids, amounts and times do, and cost less to hash than text."""
     typed = [name for name, kind in frame.dtypes if kind != "string" and name not in partition_by]
     return [quoted(name) for name in typed or frame.columns]
 
@@ -60,7 +63,7 @@ def write_parquet(
         ensure_replaceable(frame.sparkSession, path)
     save_mode, scope = ("overwrite", "dynamic") if mode == "overwrite_partitions" else (mode, "static")
     writer = frame.write.mode(save_mode).option("partitionOverwriteMode", scope).partitionBy(*partition_by)
-    with job_defaults(frame.sparkSession, WRITE_DEFAULTS):
+    with job_defaults(frame.sparkSession, WRITE_DEFAULTS | (_A_TASK_PER_FILE if max_files else {})):
         (writer.option("maxRecordsPerFile", 0) if max_files else writer).parquet(path)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerwind.cli import main
 from ledgerwind.layouts import NAMED_LAYOUTS
-from tests.rows import csv_line, data_files, rows_of
+from tests.rows import LINES, csv_line, data_files, rows_of, table_of, write
 
 
 @pytest.fixture
@@ -57,6 +57,20 @@ def test_from_csv_files_to_reports(spark, run, tmp_path, capsys):
         assert json_lines(tmp_path / "report") == [{"payer": "p", "specialty": "s", "total": total}]
 
 
+def test_mended_records_are_loaded_once(spark, run, tmp_path):
+    # The record is cut in two on purpose.
+    halves = csv_line(record_id=7, contextual_information="two\nlines").split("\n")
+    write(table_of([(at, "a.csv", "v2", half) for at, half in enumerate(halves)], LINES), tmp_path / "landed")
+    entry = {"layout": "general_v2", "input_path": str(tmp_path / "mended"), "output_path": str(tmp_path / "general")}
+    (tmp_path / "load.json").write_text(json.dumps({"mended": entry}))
+
+    run("rejoin ~/landed ~/mended --layout general_v2")
+    for _ in range(2):
+        run("load-new ~/load.json --checkpoint ~/checkpoint")
+    stored = spark.read.parquet(str(tmp_path / "general" / "mended"))
+    assert rows_of(stored, "record_id", "contextual_information") == [(7, "two lines")]
+
+
 def test_from_a_csv_file_to_the_archive(spark, run, tmp_path):
     (tmp_path / "header.csv").write_text(NAMED_LAYOUTS["general_v1"].header)
     (tmp_path / "in.csv").write_text(csv_line("general_v1", record_id=7))

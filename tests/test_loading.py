@@ -190,7 +190,15 @@ def test_positions_type_the_fields_of_any_layout(spark, tmp_path):
 
 @pytest.mark.parametrize("table", TABLE_LAYOUTS)
 def test_the_declared_columns_are_those_of_the_stored_tables(spark, data_dir, table):
-    assert dict(read_table(spark, data_dir, table).dtypes) == dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+    stored = spark.read.parquet(table_path(data_dir, table))
+    assert dict(read_table(spark, data_dir, table).dtypes) == dict(stored.dtypes)
+
+
+def test_any_product_column_reveals_the_layout_of_a_row(spark, tmp_path):
+    write(payment_table([{"record_id": 1, "name_of_drug_or_biological1": "a"}], "general_v1"), tmp_path)
+    write(payment_table([{"record_id": 2, "product_name_3": "b"}], "general_v2"), tmp_path)
+    layouts = read_by_layout(spark, str(tmp_path))
+    assert {name: rows_of(rows, "record_id") for name, rows in layouts.items()} == {"v1": [(1,)], "v2": [(2,)]}
 
 
 def test_a_described_layout_reads_back_the_same():
