@@ -9,7 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BYTES_WORTH_A_TASK = 256 << 10
+
 WRITE_DEFAULTS = {
+    # At Spark's 4 MB per file, the tiny files of rare years take up most tasks and the large ones end up in one.
+    "spark.sql.files.openCostInBytes": str(BYTES_WORTH_A_TASK),
     # Keep a file open for each program year rather than sort a task's rows by year.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Wide rows make generated methods longer than the JVM will compile, and those run several times slower.

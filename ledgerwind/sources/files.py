@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.reshape import union_aligned
+from ledgerwind.session import BYTES_WORTH_A_TASK
 from ledgerwind.sources import storage
 
 LINE = "line_text"
@@ -16,8 +16,6 @@ LINE = "line_text"
 # A quote inside a quoted field is written twice; backslashes are ordinary characters.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_BYTES_WORTH_A_TASK = 256 << 10
-_SMALLEST_SPLIT = 4 << 20
 _IDS_PER_RUN = 256
 
 
@@ -54,14 +52,13 @@ def read_parquet(spark: SparkSession, *paths: str, schema: str | None = None) ->
 def spread_lone_file(rows: DataFrame, path: str, row_id: str) -> DataFrame:
     """Deal rows that are costly to process over the cores, if `path` is one file that would leave most of them idle.
 
-    Spark gives a file at most one task per row group and per few megabytes. Runs of neighbouring
-    ids stay together, as they tend to end up in the same output files. Rows from a folder, or from
-    a file that splits well enough, are returned as they are, without a shuffle.
+    Spark gives a Parquet file at most one task per row group. Runs of neighbouring ids stay together,
+    as they tend to end up in the same output files. Rows from a folder, or from a file with enough
+    row groups, are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
-    size = storage.file_size(spark, path)
-    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    if tasks <= 2 or tasks <= 2 * min(storage.row_groups(spark, path), math.ceil(size / _SMALLEST_SPLIT)):
+    tasks = min(storage.file_size(spark, path) // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    if tasks < 2 or tasks < 2 * storage.row_groups(spark, path):
         return rows
     return rows.repartition(tasks, F.floor(F.col(row_id) / _IDS_PER_RUN))
 

@@ -13,7 +13,7 @@ from ledgerwind.functions.numbers import MONEY
 from ledgerwind.ingest.decode import REASON, decode_lines, record_lines
 from ledgerwind.layouts import RESEARCH_MESSAGE, Layout, merged_schema
 from ledgerwind.operators.reshape import with_costly_column
-from ledgerwind.payments import AMOUNT, PAID_ON, PROGRAM_YEAR, pick
+from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, pick
 from ledgerwind.sources import storage
 from ledgerwind.sources.files import LINE, read_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
