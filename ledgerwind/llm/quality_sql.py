@@ -4,7 +4,7 @@ QUALITY_VERDICTS = r"""
 WITH split AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
