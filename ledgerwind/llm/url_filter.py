@@ -61,7 +61,8 @@ def listed_verdicts(urls: DataFrame, sites: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract("rule", "(?s)([^/]*)(.*)", group) for group in (1, 2))
     index = sites.dropna().select(F.lower(host).alias("domain"), path.alias("prefix"), "rule", "verdict")
     parts = urls.select("url").withColumns(url_parts(F.col("url")))
-    depth = F.explode(F.sequence(F.lit(1), F.regexp_count("host", F.lit(r"\.")) + 1))
+    deepest = index.agg(F.max(_n_labels("domain"))).first()[0] or 1
+    depth = F.explode(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(deepest))))
     domains = parts.withColumn("depth", depth).selectExpr("url", "path", "substring_index(host, '.', -depth) AS domain")
     fitting = join_summary(domains, index, ["domain"]).where(F.startswith("path", "prefix"))
     best = F.max(F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict"))
@@ -132,6 +133,10 @@ def judge_urls(pages: DataFrame, sites: DataFrame, rules: DataFrame, default: st
     )
 
 
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
 def _tokens() -> Column:
     return url_tokens(F.col("url")).alias("url_tokens")
 
