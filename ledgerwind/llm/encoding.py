@@ -54,7 +54,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for rows in batches:
             yield pa.record_batch({"doc_id": rows["doc_id"], "text": load_bpe(definition).decode(rows["ids"])})
 
-    rows = encoded.selectExpr("CAST(doc_id AS bigint) AS doc_id", "ids")
+    rows = encoded.selectExpr("CAST(doc_id AS bigint) AS doc_id", "array_compact(ids) AS ids")
     return map_batches(rows, decode_task, "doc_id bigint, text string")
 
 
