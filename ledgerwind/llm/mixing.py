@@ -90,13 +90,13 @@ def plan_training(
     stretches = materialize(queued.groupBy("queue", "stretch").agg(F.sum("size").alias("size")), "stretches")
     sizes = _per_source(stretches.groupBy("queue.source").agg(F.sum("size")))
     demands = docs.sparkSession.createDataFrame(_demands(dict(sizes), curriculum, budget, max_epochs))
+    demands = F.broadcast(demands.withColumn("queue", F.struct("source")).drop("source"))
 
-    ahead = _sum_before(Window.partitionBy("queue").orderBy("stretch"))
     within = _sum_before(Window.partitionBy("queue", "stretch").orderBy("draw", "document.doc_id", "size"))
     placed = (
-        queued.join(stretches.select("queue", "stretch", ahead.alias("ahead")), ["queue", "stretch"])
+        queued.join(_lined_up(stretches.join(demands, "queue")), ["queue", "stretch"])
         .withColumn("middle", F.col("ahead") + within + F.col("size") / 2)
-        .join(F.broadcast(demands.withColumn("queue", F.struct("source")).drop("source")), "queue")
+        .join(demands, "queue")
     )
     epochs = F.when(F.col("size") > 0, F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))).otherwise(0)
     readings = placed.select(
@@ -142,6 +142,25 @@ def _sum_before(order) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
+def _lined_up(stretches: DataFrame) -> DataFrame:
+    """How much of its queue is `ahead` of each stretch.
+
+    A queue is a ring. Reading starts at the stretch from which the target ends nearest to the end of a
+    stretch, so that one long document cannot throw a small source far off its target.
+    """
+    ring = stretches.withColumn("ahead", _sum_before(Window.partitionBy("queue").orderBy("stretch")))
+    marks = ring.selectExpr(
+        "queue",
+        "stack(3, double(ahead), NULL, double(ahead + size), NULL, try_mod(ahead + target, source_size), ahead)"
+        " AS (mark, start)",
+    )
+    edge, queue = F.when(F.isnull("start"), F.col("mark")), Window.partitionBy("queue")
+    below, above = F.max(edge).over(queue.orderBy("mark")), F.min(edge).over(queue.orderBy(F.desc("mark")))
+    tried = marks.withColumn("miss", F.least(F.col("mark") - below, above - F.col("mark"))).where("start IS NOT NULL")
+    best = tried.groupBy("queue").agg(F.min(F.struct("miss", "start"))["start"].alias("start"))
+    return ring.join(best, "queue").selectExpr("queue", "stretch", "pmod(ahead - start, greatest(source_size, 1)) AS ahead")
+
+
 def _demands(sizes: Mapping[str | None, int], curriculum: Curriculum, budget: float | None, max_epochs: int) -> pa.Table:
     """Each source's target, and its own demand and that of all sources in each phase between two moments.
 
