@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,8 @@ from ledgerwind.workspace import materialize
 HOT_SHARE = 0.002
 FEWEST_HOT_ROWS = 10_000
 SALTS = 256
+# Where the hot keys are not known, every key is salted, so there are fewer salts.
+SALTS_FOR_ALL = 32
 
 _FIELD_BYTES = 8
 
@@ -44,7 +46,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: bool = False
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, salt: bool | Column = False
 ) -> DataFrame:
     """Attach to each row the one row of `summary` with its keys. Null keys match each other.
 
@@ -54,11 +56,13 @@ def join_summary(
 
     Spark finds hot keys by their compressed bytes, and so overlooks those whose rows are copies.
     Where `rows` can hold copies, `salt` finds them in a pass of its own. It needs keys of the same
-    types on both sides.
+    types on both sides. A stream allows no such pass: give it a column to `join_spread` by.
     """
     stored = materialize(summary, "summary")
     if fits_broadcast(stored):
         return _join_null_safe(rows, F.broadcast(stored), keys, how)
+    if isinstance(salt, Column):
+        return join_spread(rows, stored, keys, salt, how)
     if not salt:
         return _join_null_safe(rows, stored.hint("merge"), keys, how)
 
@@ -69,6 +73,15 @@ def join_summary(
     return _join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], by: Column, how: str = "inner", salts: int = SALTS_FOR_ALL
+) -> DataFrame:
+    """Join with each key's `rows` dealt over `salts` tasks by a hash of `by`, and `other` repeated for each of them."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), F.lit(salts)))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return _join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row's keys are among the few that hold `HOT_SHARE` of `rows`, and enough rows to matter."""
     hashed = F.xxhash64(*keys)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import quoted
 from ledgerwind.session import WRITE_DEFAULTS, job_defaults
-from ledgerwind.sources.storage import ensure_replaceable
+from ledgerwind.sources import storage
 
 ROWS_PER_FILE = 1_000_000
 _FEWEST_ROWS_PER_FILE = 10_000
@@ -36,13 +36,33 @@ def cap_files(frame: DataFrame, partition_by: Sequence[str], max_files: int | No
         return frame
     if not partition_by:
         return frame.repartition(max_files)
-    return frame.repartition(*partition_by, F.pmod(F.xxhash64(*_telling_columns(frame, partition_by)), max_files))
+    dealt = frame.withColumn("_file", F.pmod(_row_hash(frame, partition_by), max_files))
+    return dealt.repartition(*partition_by, "_file").drop("_file")
 
 
-def _telling_columns(frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-    """Columns that tell a partition's rows apart. Ids, amounts and times do, and cost less to hash than text."""
+def size_files(frame: DataFrame, partition_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange rows so that writing them makes few files, of even size within each partition folder.
+
+    The rows are counted first, so that every file gets a task of its own: a small partition becomes
+    one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
+    """
+    if not partition_by:
+        return frame.repartition(max(int(_files_for(frame, np.array([frame.count()]), rows_per_file)[0]), 1))
+    files = _plan_files(frame, partition_by, rows_per_file)
+    same_partition = [F.col(name).eqNullSafe(F.col("_partition")[name]) for name in partition_by]
+    file_number = (F.col("_first_file") + F.pmod("_hash", "_n_files")).cast("int")
+    return (
+        frame.withColumn("_hash", _row_hash(frame, partition_by))
+        .join(frame.sparkSession.createDataFrame(files), same_partition)
+        .repartitionById(max(int(files["_n_files"].to_numpy().sum()), 1), file_number)
+        .drop("_hash", *files.column_names)
+    )
+
+
+def _row_hash(frame: DataFrame, partition_by: Sequence[str]) -> Column:
+    """Tells rows apart by ids, amounts and times, which cost less to hash than text, and copies by their task."""
     typed = [name for name, kind in frame.dtypes if kind != "string" and name not in partition_by]
-    return [quoted(name) for name in typed or frame.columns]
+    return F.xxhash64(*map(quoted, typed or frame.columns), F.spark_partition_id())
 
 
 def write_parquet(
@@ -60,7 +80,7 @@ def write_parquet(
     """
     frame = cap_files(frame, partition_by, max_files)
     if mode == "overwrite":
-        ensure_replaceable(frame.sparkSession, path)
+        storage.ensure_replaceable(frame.sparkSession, path)
     save_mode, scope = ("overwrite", "dynamic") if mode == "overwrite_partitions" else (mode, "static")
     writer = frame.write.mode(save_mode).option("partitionOverwriteMode", scope).partitionBy(*partition_by)
     with job_defaults(frame.sparkSession, WRITE_DEFAULTS | (_A_TASK_PER_FILE if max_files else {})):
@@ -83,24 +103,10 @@ def replace_compacted(
     file_format: str = "parquet",
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Replace a partitioned dataset by few files, which are of even size within each partition.
-
-    The rows are counted first, so that every file gets a task of its own: a small partition becomes
-    one file and a large one is dealt evenly over many. Files hold up to about `rows_per_file` rows.
-    """
+    """Replace a dataset, flat or partitioned, by as many even files as its rows need; see `size_files`."""
     spark = frame.sparkSession
-    ensure_replaceable(spark, path)
-    files = _plan_files(frame, partition_by, rows_per_file)
-    # With the input split in the hash, even the copies of one row are dealt out.
-    row_hash = F.xxhash64(*_telling_columns(frame, partition_by), F.input_file_name(), F.input_file_block_start())
-    dealt = frame.withColumn("_hash", row_hash)
-    same_partition = [F.col(name).eqNullSafe(F.col("_partition")[name]) for name in partition_by]
-    file_number = (F.col("_first_file") + F.pmod("_hash", "_n_files")).cast("int")
-    arranged = (
-        dealt.join(spark.createDataFrame(files), same_partition)
-        .repartitionById(max(int(files["_n_files"].to_numpy().sum()), 1), file_number)
-        .drop("_hash", *files.column_names)
-    )
+    storage.ensure_replaceable(spark, path)
+    arranged = size_files(frame, partition_by, rows_per_file)
     with job_defaults(spark, WRITE_DEFAULTS):
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.save(path, file_format, mode="overwrite", partitionBy=list(partition_by))
@@ -111,20 +117,32 @@ def _plan_files(frame: DataFrame, partition_by: Sequence[str], rows_per_file: in
     """One row per partition folder, with the number of its first file and how many it gets."""
     sizes = frame.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
     plan = sizes.select(F.struct(*partition_by).alias("_partition"), "_rows").toArrow()
-    rows = plan["_rows"].to_numpy()
-    # A dataset too small for one full file per core gets smaller files rather than idle cores.
-    per_core = max(rows.sum() / frame.sparkSession.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_FILE)
-    n_files = np.ceil(rows / min(rows_per_file, per_core)).astype(np.int64)
+    n_files = _files_for(frame, plan["_rows"].to_numpy(), rows_per_file)
     return plan.append_column("_n_files", [n_files]).append_column("_first_file", [n_files.cumsum() - n_files])
 
 
+def _files_for(frame: DataFrame, rows: np.ndarray, rows_per_file: int) -> np.ndarray:
+    """A dataset too small for one full file per core gets smaller files rather than idle cores."""
+    per_core = max(rows.sum() / frame.sparkSession.sparkContext.defaultParallelism, _FEWEST_ROWS_PER_FILE)
+    return np.ceil(rows / min(rows_per_file, per_core)).astype(np.int64)
+
+
+def write_once(frame: DataFrame, folder: str, name: str) -> None:
+    """Give `folder` the subfolder `name` with these rows, unless it has one. Readers see all of it or nothing."""
+    spark = frame.sparkSession
+    if not storage.exists(spark, f"{folder}/{name}"):
+        with storage.draft_folder(spark, folder) as draft:
+            write_parquet(frame, draft)
+            storage.move(spark, draft, f"{folder}/{name}")
+
+
 def replace_json(report: DataFrame, path: str, *, single_file: bool = True) -> DataFrame:
     """Replace `path` by a report in JSON lines.
 
     The report is computed in parallel either way; `single_file` sends only its finished rows to
     one task. Turn it off for reports that are too long for one file.
     """
-    ensure_replaceable(report.sparkSession, path)
+    storage.ensure_replaceable(report.sparkSession, path)
     if single_file:
         report.repartition(1).write.option("maxRecordsPerFile", 0).json(path, mode="overwrite")
     else:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_JOB_OUTPUT = re.compile(r"_temporary|_draft-|\.spark-|\.?part-|\w+=")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and `path` as a Hadoop path."""
@@ -65,7 +67,7 @@ def ensure_replaceable(spark: SparkSession, target: str) -> None:
     """Refuse to let a job replace anything but the finished or unfinished output of an earlier job."""
     if exists(spark, f"{target}/_SUCCESS"):
         return
-    foreign = [name for name in names_in(spark, target) if not re.match(r"_temporary|\.spark-|\.?part-|\w+=", name)]
+    foreign = [name for name in names_in(spark, target) if not _JOB_OUTPUT.match(name)]
     if foreign or is_file(spark, target):
         raise ValueError(f"{target} is not the output of an earlier job, so it will not be replaced")
 
@@ -94,6 +96,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, dataset: str) -> Iterator[str]:
+    """A new path inside `dataset` that its readers skip. What the block has not moved out is removed after it."""
+    hidden = f"{dataset}/_draft-{uuid.uuid4().hex}"
+    files, location = locate(spark, hidden)
+    files.mkdirs(location)
+    try:
+        yield f"{hidden}/rows"
+    finally:
+        files.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished draft into place. If `target` is a folder already, the draft's entries are added to it."""
+    files, location = locate(spark, target)
+    if files.isDirectory(location):
+        for name in names_in(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif files.exists(location) or not files.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def fixed_folder(spark: SparkSession, path: str) -> str:
     """The absolute form of `path` up to its first glob, with a closing slash."""
     fixed = re.sub(r"/[^/]*[*?\[{].*", "", path) or "/"

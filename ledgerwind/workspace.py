@@ -11,6 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,8 @@ from ledgerwind.sources.sinks import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -28,16 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return _local_folder(spark)
+
+
+@cache
+def _local_folder(spark: SparkSession) -> str:
     temporary = "file:" + tempfile.mkdtemp(prefix="ledgerwind-")
     files, location = storage.locate(spark, temporary)
     files.deleteOnExit(location)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return temporary
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make an empty folder that lasts until the application ends, or the `job_workspace` that it is made in."""
+    folder = f"{_JOB_FOLDER.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     files, location = storage.locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
@@ -56,6 +64,20 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def job_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this thread makes inside the block when it ends.
+
+    A long session should run each job in one, and write the job's result before leaving it.
+    """
+    with scratch_folder(spark, "job") as folder:
+        outer = _JOB_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _JOB_FOLDER.reset(outer)
+
+
 def materialize(frame: DataFrame, label: str, within: str | None = None) -> DataFrame:
     """Compute `frame` once into Parquet and return that table.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerwind.session import job_defaults
+from ledgerwind.sources import storage
 from tests.feed import Feed
 from tests.odd_tables import odd_tables, write_data_folder
 from tests.rows import payment_table, write
@@ -70,3 +71,22 @@ def without_broadcasts(spark):
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Makes the next call of a `storage` function with `part` in an argument fail, as if the job were stopped there."""
+
+    def arrange(name, part):
+        function = getattr(storage, name)
+
+        def fail_once(spark, *arguments):
+            if not any(part in argument for argument in arguments):
+                return function(spark, *arguments)
+            monkeypatch.undo()
+            raise OSError("stopped")
+
+        monkeypatch.setattr(storage, name, fail_once)
+        return pytest.raises(Exception, match="stopped")
+
+    return arrange

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerwind.session import job_defaults
-from ledgerwind.workspace import materialize, scratch_folder, shared_folder
+from ledgerwind.sources import storage
+from ledgerwind.workspace import job_workspace, materialize, scratch_folder, shared_folder
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
@@ -32,6 +33,14 @@ def test_a_scratch_folder_goes_even_after_a_failure_and_takes_nothing_else(spark
     assert kept.count() == 3
 
 
+def test_a_job_workspace_takes_only_the_tables_made_in_it(spark):
+    with job_workspace(spark):
+        brief = materialize(spark.range(3), "brief").inputFiles()
+    kept = materialize(spark.range(3), "kept")
+    assert brief and not any(storage.exists(spark, file) for file in brief)
+    assert kept.count() == 3
+
+
 def test_job_defaults_yield_to_the_session_and_leave_no_trace(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with job_defaults(spark, {chosen: "3", free: "3"}):
