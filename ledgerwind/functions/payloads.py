@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,18 +12,26 @@ from ledgerwind.functions.dates import UTC
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENCODING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": UTC, "ignoreNullFields": "true"}
 
+# A member that no payload can know of.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def parse_object(payload: Column, members: str) -> Column:
     """A struct of the `members` (in DDL) of a payload; null unless it is exactly one JSON object.
 
     A member that is absent or of another type is null and leaves the others intact. `from_json`
     alone stops at the first closing brace and cannot tell broken text from an empty object, so the
-    payload is read as the first of two array elements.
+    payload is read as the first of two array elements. Only if the second comes back marked has the
+    parser read past the payload's end.
     """
-    wrapped = F.concat(F.lit("["), payload.cast("string"), F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<struct<{members}>>", _STANDARD_JSON)
-    only_pairs = F.filter(F.array(elements), lambda parsed: F.size(parsed) == 2)
-    return F.get(F.get(only_pairs, 0), 0)
+    wrapped = F.concat(F.lit("["), payload.cast("string"), F.lit(f',{{"{_END_MARK}":true}}]'))
+    elements = F.from_json(wrapped, f"array<struct<{members}, {_END_MARK} boolean>>", _STANDARD_JSON)
+
+    def first_of_two(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+
+    whole = F.transform(F.array(elements), first_of_two)
+    return F.get(F.transform(whole, lambda found: found.dropFields(_END_MARK)), 0)
 
 
 def json_number(member: Column, number_type: str) -> Column:

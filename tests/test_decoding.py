@@ -188,6 +188,8 @@ def test_a_payload_must_be_exactly_one_object(check):
         '{"a": 1} x',
         '{"a": 1},{"a": 2}',
         '{"a": 1}]',
+        '{"a": 1},{"a": 2}]',
+        '{"a": 1},null]',
         "{'a': 1}",
         '{"a": NaN}',
         None,
