@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from ledgerwind.workspace import materialize
 
 FEATURES = ("cycle_sin", "cycle_cos", "late_lead", "spike_pull")
 
-_FEWEST_EXAMPLES = 20
+# Draws the weights towards zero, which matters only while there are few pairs to learn from.
+_RIDGE = 0.05
 _RECENCY_SECONDS = 600
 
 
@@ -57,14 +57,12 @@ def hour_pairs(readings: DataFrame) -> DataFrame:
 
 
 def fit_change(pairs: DataFrame) -> Column:
-    """The expected change from one hour to the next, learned from `hour_pairs`; zero if they are too few."""
-    if pairs.count() < _FEWEST_EXAMPLES:
-        return F.lit(0.0)
-    examples = pairs.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("actual_c - previous_c AS label")
-    )
-    model = LinearRegression(solver="normal", fitIntercept=False).fit(examples)
-    return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    """The expected change from one hour to the next, by ridge regression on `hour_pairs`. Without any it is zero."""
+    terms = [*map(F.col, FEATURES), F.expr("actual_c - previous_c")]
+    products = (F.coalesce(F.sum(F.col(name) * term), F.lit(0.0)) for name in FEATURES for term in terms)
+    sums = np.reshape(pairs.select(F.array(*products)).first()[0], (len(FEATURES), len(terms)))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(FEATURES)), sums[:, -1])
+    return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, weights))
 
 
 def backtest(readings: DataFrame, test_hours: int = 24) -> DataFrame:

@@ -2,9 +2,11 @@
 
 People are never compared all with all. Each description of a person yields match keys, which are
 combinations of its fields chosen so that a shortened name, a typing error or a move leaves some of
-them intact. A key points to the known physician most often paid under it, and the few physicians
-that a description's keys point to are then scored field by field. The work therefore grows with the
-number of descriptions, even if very many physicians share a name or an address.
+them intact. The best of all known spellings that share any key with a description wins.
+
+A key that very many spellings hold is first split by further fields. Whoever is in none of a
+description's parts disagrees with it on all those fields, which bounds their score. Only where that
+bound leaves them a chance is the description scored against the whole crowd, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.text import empty_to_null, filled
-from ledgerwind.operators.joins import join_summary, prefilter
-from ledgerwind.operators.reshape import union_labelled
+from ledgerwind.operators.joins import join_spread, join_summary, prefilter
+from ledgerwind.operators.reshape import union_labelled, with_costly_column
 from ledgerwind.payments import PUBLICATION, pick
 from ledgerwind.sources.datasets import read_layouts
-from ledgerwind.workspace import materialize
+from ledgerwind.workspace import materialize, scratch_folder
 
 LICENSE_STATE = "physician_license_state_code1"
 
@@ -36,6 +38,8 @@ FIELD_WEIGHTS = {
     LICENSE_STATE: 0.04,
 }
 MIN_SCORE = 0.55
+# A key with more spellings than this is split. That changes the work, but not the links.
+CROWD = 64
 
 _MATCH_KEYS = (
     ("first_name", "last_name", "street", "specialty"),
@@ -52,13 +56,15 @@ _MATCH_KEYS = (
     ("initial", "street", "city"),
 )
 _TYPED_FREELY = ("last_name", "first_name", "street")
+_SPLITTING = ("street", "zip_code", "middle_name", LICENSE_STATE, "city", "state", "specialty")
+_SCORE_PLACES = 6
 
 
-def link_payments(layouts: Mapping[str, DataFrame], min_score: float = MIN_SCORE) -> DataFrame:
+def link_payments(layouts: Mapping[str, DataFrame], min_score: float = MIN_SCORE, crowd: int = CROWD) -> DataFrame:
     """Each version of a payment that names a physician but has no id, with its likeliest `physician_id`.
 
     `score` runs from 0 to 1, and the id is null if no physician reaches `min_score`. `n_alike` is
-    the number of physicians who share the most telling key: above 1, the link is a best guess.
+    the number of physicians with that score: above 1, the one most often paid is a best guess.
     """
     published = F.col(PUBLICATION).alias("published")
     needed = ["record_id", published, "physician_id", *FIELD_WEIGHTS]
@@ -70,23 +76,69 @@ def link_payments(layouts: Mapping[str, DataFrame], min_score: float = MIN_SCORE
     spellings = rows.where(filled("physician_id")).groupBy("physician_id", *FIELD_WEIGHTS).count()
     known = spellings.select("physician_id", "count", _person())
 
-    links = _best_matches(unidentified.select("person").distinct(), known).where(F.col("score") >= min_score)
-    return join_summary(unidentified, links, ["person"], "left").drop("person")
+    with scratch_folder(rows.sparkSession, "linking") as scratch:
+        scores = _scores(unidentified.select("person").distinct(), known, crowd, scratch)
+        links = _best_matches(scores.where(F.col("score") >= min_score))
+        return join_summary(unidentified, links, ["person"], "left").drop("person")
+
+
+def _scores(people: DataFrame, known: DataFrame, crowd: int, scratch: str) -> DataFrame:
+    """Each `person` with the score of every spelling that shares a key with it and could be its best."""
+    asked = materialize(_with_match_keys(people), "asked", scratch)
+    held = materialize(prefilter(_with_match_keys(known), asked, ["key"]), "held", scratch)
+    crowded = materialize(_crowded(held, ["key"], crowd), "crowded", scratch)
+    scores = _scored(asked.join(crowded, "key", "anti").join(_as_known(held), "key"))
+    if crowded.isEmpty():
+        return scores
+
+    asked, held, part = asked.join(crowded, "key"), held.join(crowded, "key"), ["key", "field", "value"]
+    held_parts = _in_parts(held).drop("loss")
+    asked_parts = _in_parts(asked).join(_crowded(held_parts, part, crowd), part, "anti")
+    asked_parts = materialize(asked_parts, "parts", scratch)
+    scores = materialize(scores.union(_scored(asked_parts.join(_as_known(held_parts), part))), "scores", scratch)
+
+    losses = asked_parts.groupBy("person", "key").agg(F.sum("loss").alias("loss"))
+    bests = scores.groupBy("person").agg(F.max("score").alias("best"))
+    unseen = F.round(_agreement(F.col("person"), F.col("person")) - F.zeroifnull("loss"), _SCORE_PLACES)
+    bounded = asked.join(losses, ["person", "key"], "left").join(bests, "person", "left")
+    unsettled = bounded.where(F.zeroifnull("best") <= unseen).select("person", "key")
+    return scores.union(_scored(join_spread(_as_known(held), unsettled, ["key"], F.col("physician_id"))))
+
+
+def _crowded(held: DataFrame, keys: list[str], crowd: int) -> DataFrame:
+    return held.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > crowd).drop("n")
+
+
+def _in_parts(keyed: DataFrame) -> DataFrame:
+    """Repeat each row for every splitting `field` with a `value`. Anyone without that value scores `loss` less."""
+    parts = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("person")[name].alias("value"),
+            F.lit(0.0 if name in _TYPED_FREELY else FIELD_WEIGHTS[name] / 2).alias("loss"),
+        )
+        for name in _SPLITTING
+    )
+    return keyed.select("*", F.inline(F.array(*parts))).where("value IS NOT NULL")
 
 
-def _best_matches(people: DataFrame, known: DataFrame) -> DataFrame:
-    asked = _with_match_keys(people)
-    held = prefilter(_with_match_keys(known), asked, ["key"])
-    per_holder = held.groupBy("key", "physician_id").agg(
-        F.sum("count").alias("count"), F.max(F.struct("count", "person"))["person"].alias("known")
-    )
-    pointers = per_holder.groupBy("key").agg(
-        F.max(F.struct("count", "physician_id", "known")).alias("holder"), F.count("*").alias("n_alike")
+def _as_known(held: DataFrame) -> DataFrame:
+    return held.withColumnRenamed("person", "known")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    score = F.round(_agreement(F.col("person"), F.col("known")), _SCORE_PLACES)
+    distinct = pairs.select("person", "known", "physician_id", "count").distinct()
+    return with_costly_column(distinct, "score", score).drop("known")
+
+
+def _best_matches(scores: DataFrame) -> DataFrame:
+    alike = scores.groupBy("person", "score").agg(
+        F.max(F.struct("count", "physician_id"))["physician_id"].alias("physician_id"),
+        F.count_distinct("physician_id").alias("n_alike"),
     )
-    score = F.round(_agreement(F.col("person"), F.col("holder.known")), 6).alias("score")
-    ranking = F.struct(score, (-F.col("n_alike")).alias("rarity"), "holder.count", "holder.physician_id")
-    best = join_summary(asked, pointers, ["key"]).groupBy("person").agg(F.max(ranking).alias("best"))
-    return best.selectExpr("person", "best.physician_id", "best.score", "-best.rarity AS n_alike")
+    best = alike.groupBy("person").agg(F.max(F.struct("score", "physician_id", "n_alike")).alias("best"))
+    return best.select("person", "best.physician_id", "best.score", "best.n_alike")
 
 
 def _person() -> Column:

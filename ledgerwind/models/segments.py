@@ -19,8 +19,6 @@ from ledgerwind.workspace import materialize, new_folder, scratch_folder
 
 MEASURES = ("n_payments", "total", "n_payers")
 
-_CELLS_PER_DEVIATION = 50
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -63,24 +61,22 @@ def physician_activity(general: DataFrame) -> DataFrame:
 def fit_segmentation(activity: DataFrame, k: int = 5, seed: int = 0) -> Segmentation:
     """Find `k` segments by k-means, numbered from the least to the most paid.
 
-    Physicians in one cell of a fine grid enter as a single weighted point at their mean, so the
-    passes of k-means cost the same however many physicians there are.
+    Physicians with the same measures enter as one point, weighted by their number. Fewer than `k`
+    distinct points give a segment each.
     """
     logs = [F.ln(measure) for measure in MEASURES]
     means, deviations = activity.select(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if None in means:
+    if not any(deviations):
         origin = [0.0] * len(MEASURES)
         return Segmentation(origin, origin, [origin])
 
-    point = _standardised(means, deviations)
-    cells = activity.groupBy(F.array(*(F.floor(x * _CELLS_PER_DEVIATION) for x in point)).alias("cell")).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
-    )
+    features = array_to_vector(F.array(*_standardised(means, deviations)))
+    points = activity.groupBy(*MEASURES).count().select(features.alias("features"), "count")
     with scratch_folder(activity.sparkSession, "segments") as scratch:
-        cells = materialize(cells, "cells", scratch)
-        centres = [cell.features.toArray() for cell in cells.head(k + 1)]
-        if len(centres) > k:
-            centres = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells).clusterCenters()
+        points = materialize(points, "points", scratch)
+        # Distances within a segment can be of any size, so only centres that have stopped moving count as settled.
+        k_means = KMeans(k=min(k, points.count()), seed=seed, weightCol="count", initSteps=k, maxIter=100, tol=1e-12)
+        centres = k_means.fit(points).clusterCenters()
     by_total = sorted(centres, key=lambda centre: centre[MEASURES.index("total")])
     return Segmentation(means, deviations, [centre.tolist() for centre in by_total])
 

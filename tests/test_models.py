@@ -1,6 +1,7 @@
 """The models' accuracy on held-out rows, and that the answers cannot leak into their predictions."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from ledgerwind.payments import PUBLICATION, SHORT_NAMES, field
 from ledgerwind.readings import complete_readings
 from ledgerwind.sources.datasets import read_table
 from ledgerwind.sources.topics import stored_topic
-from tests.rows import json_record, rows_of
+from tests.rows import frame_of, instant, json_record, rows_of
 
 
 def as_pandas(frame):
@@ -107,6 +108,27 @@ def test_segments_of_few_or_equal_physicians_can_be_saved(spark, payments, tmp_p
     assert assigned == {(total, int(total == 1000)) for total in totals if total and total > 0}
 
 
+def test_two_tight_groups_still_give_five_segments(spark):
+    rows = [(size, 1e6 * size + cents / 100, size) for size in (1, 50) for cents in range(60)]
+    activity = frame_of(spark, rows, "n_payments bigint, total double, n_payers bigint")
+    assert len(set(rows_of(segments.fit_segmentation(activity).assign(activity), "segment"))) == 5
+
+
+def test_activity_counts_positive_payments_from_known_payers(payments):
+    paid = [("a", "p", 1), ("a", "p", 1), ("a", "q", 2.5), ("a", "r", -1), ("a", "", 9), ("b", "p", 4), ("", "p", 1)]
+    general = payments([dict(zip(("physician_id", "payer_id", "amount"), row)) for row in paid])
+    assert rows_of(segments.physician_activity(general)) == [("a", 3, 4.5, 2), ("b", 1, 4.0, 1)]
+
+
+def test_a_forecast_learns_from_however_few_hours(spark):
+    measured = [("10:10", 1), ("10:50", 3), ("11:10", 4), ("11:50", 6), ("12:30", 8), ("14:00", 0)]
+    rows = [("a", instant(f"2024-01-01T{time}"), temp) for time, temp in measured]
+    readings = frame_of(spark, rows, "location string, event_time timestamp, temp_c double")
+    columns = "actual_c", "previous_c", "forecast_c"
+    assert rows_of(forecast.backtest(readings), *columns) == [(5, 2, 2), (8, 5, 5)]
+    assert rows_of(forecast.backtest(readings, test_hours=3), *columns) == [(8, 5, pytest.approx(8, abs=0.3))]
+
+
 def test_forecasts_beat_the_previous_hour(spark, data_dir):
     rows = as_pandas(forecast.forecast_hourly_temperature(spark, data_dir))
     assert (rows.actual_c - rows.forecast_c).abs().mean() <= 0.6 * (rows.actual_c - rows.previous_c).abs().mean()
@@ -176,3 +198,37 @@ def test_namesakes_are_told_apart_and_strangers_stay_unlinked(payments):
         (3, None, None),
         (4, "3", 50),
     ]
+
+
+def test_the_better_match_beats_the_more_often_paid_namesake(payments):
+    # These people are made up.
+    ann = {"first_name": "Ann", "last_name": "Smith", "city": "Elm", "specialty": "Heart"}
+    rows = [(None, "12 Oak Stret", "111"), ("near", "12 Oak Street", "111"), *[("paid", "9 Fir Road", "222")] * 2]
+    people = payments([ann | dict(zip(("physician_id", "street", "zip_code"), row)) for row in rows])
+    assert rows_of(linkage.link_payments({"v2": people}), "physician_id") == [("near",)]
+
+
+def test_splitting_a_crowd_of_namesakes_changes_no_link(payments):
+    # These people are made up, and so is the damage to their descriptions.
+    chance = random.Random(0)
+    known = [
+        {
+            "physician_id": str(number),
+            "first_name": "Ann",
+            "middle_name": chance.choice(["B", "C", None]),
+            "last_name": "Smith",
+            "street": "".join(chance.choices("abcdefgh", k=12)),
+            "zip_code": str(chance.randrange(60)),
+            "city": chance.choice(["Elm", "Ash"]),
+            "specialty": "Heart",
+        }
+        for number in range(200)
+    ]
+    asked = [
+        person | {"physician_id": None, "street": person["street"][1:], chance.choice(["zip_code", "city"]): None}
+        for person in known[:60]
+    ]
+    people = {"v2": payments(asked + known)}
+    split, whole = (rows_of(linkage.link_payments(people, crowd=crowd)) for crowd in (5, 1000))
+    assert split == whole
+    assert [physician_id for *_, physician_id, _, _ in split] == [str(number) for number in range(60)]
