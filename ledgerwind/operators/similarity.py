@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.joins import join_summary
 from ledgerwind.operators.ranking import top_k
 from ledgerwind.workspace import materialize
 
 MOST_HUBS = 62
 SETS_PER_BLOCK = 256
 
+_PAIR = ["smaller", "larger"]
+
 
 def similar_sets(
     members: DataFrame, threshold: Fraction, hubs: int = MOST_HUBS, sets_per_block: int = SETS_PER_BLOCK
@@ -23,62 +24,97 @@ def similar_sets(
     Returns `set_a` before `set_b`, `n_shared` and `similarity`. No pair is missed, yet the sets that
     share an item are not simply all paired:
 
-    - Sets meet only if their sizes are close enough to reach the threshold.
-    - The `hubs` most widely held items, which would cause most pairs, are counted from a bit mask.
-      Two sets meet on a hub only if it and the more popular hubs could make them similar unaided:
-      the positional filter of Xiao et al., "Efficient similarity joins for near duplicate
-      detection" (2008).
+    - All items are ordered by how many sets hold them. Two sets meet on an item only if it and the more
+      popular items could make them similar unaided: the positional filter of Xiao et al., "Efficient
+      similarity joins for near duplicate detection" (2008).
+    - The join key has a band of sizes, so a set is not even offered to those too large for that.
+    - What the filter skips is counted only for the pairs that met: the `hubs` most popular items from
+      a bit mask, and the others by looking them up.
     - The holders of an item are cut into blocks, which different tasks compare.
     """
     if not 0 < threshold <= 1 or not 0 <= hubs <= MOST_HUBS:
         raise ValueError(f"the threshold must lie in (0, 1] and there can be at most {MOST_HUBS} hubs")
-    p, q = threshold.numerator, threshold.denominator
-
-    def enough(shared: str, sizes: str) -> str:
-        """SQL for: `shared` common items make two sets similar whose sizes add up to `sizes`."""
-        return f"({shared}) * {p + q} >= ({sizes}) * {p}"
-
     members = materialize(members.select("set_id", "item").dropna().distinct(), "members")
-    holdings = _describe_holdings(members, hubs, sets_per_block)
-    smaller = holdings.where(enough("most_shared", "2 * size"))
-    larger = holdings.where(f"most_shared * {q} >= size * {p}")
-    pairs = (
-        smaller.selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
-        .alias("s")
-        .join(larger.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block").alias("l"), ["item", "block"])
-        .where("s.size < l.size OR s.size = l.size AND s.set_id < l.set_id")
-        .where(f"s.size * {q} >= l.size * {p}")
-        .where(enough("least(s.most_shared, l.most_shared)", "s.size + l.size"))
-        .groupBy(
-            F.expr("least(s.set_id, l.set_id) AS set_a"),
-            F.expr("greatest(s.set_id, l.set_id) AS set_b"),
-            F.expr("s.size + l.size AS sizes"),
-            F.expr("bit_count(s.hub_mask & l.hub_mask) AS shared_hubs"),
-        )
-        .agg(F.expr("count_if(s.hub_bit = 0) AS shared_others"))
-    )
+    holdings = materialize(_describe_holdings(members, hubs, sets_per_block), "holdings")
+    pairs = _meetings(holdings, threshold).groupBy(*_PAIR, "sizes", "needed", "smaller_hubs", "larger_hubs")
+    pairs = pairs.agg(F.expr("count_if(hub_bit = 0) + bit_count(smaller_hubs & larger_hubs) AS n_counted"))
     return (
-        pairs.selectExpr("*", "shared_hubs + shared_others AS n_shared")
-        .where(enough("n_shared", "sizes"))
-        .selectExpr("set_a", "set_b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
+        pairs.join(_skipped_items(pairs, holdings), _PAIR, "left")
+        .selectExpr("*", "n_counted + zeroifnull(n_skipped) AS n_shared")
+        .where("n_shared >= needed")
+        .selectExpr(
+            "least(smaller, larger) AS set_a",
+            "greatest(smaller, larger) AS set_b",
+            "n_shared",
+            "n_shared / (sizes - n_shared) AS similarity",
+        )
     )
 
 
 def _describe_holdings(members: DataFrame, hubs: int, sets_per_block: int) -> DataFrame:
-    """Add to each member its set's `size` and `hub_mask`, and its item's `hub_bit` and number of `blocks`.
+    """Each member with a shared item: its set's `size` and `hub_mask`, and its item's `hub_bit` and `blocks`.
 
-    `most_shared` bounds the overlap with any set whose least popular common item is this one.
+    `place` is the number of the set's items that are at least as popular. It comes from a histogram, so no
+    set is sorted.
     """
-    holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
+    holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")), "holders")
     popular = [row.item for row in top_k(holders, "holders", hubs, tie_break=["item"]).collect()]
     rank = F.array_position(F.lit(popular).cast(f"array<{dict(members.dtypes)['item']}>"), F.col("item"))
-    marked = members.withColumn("rank", F.when(F.col("item").isin(popular), rank)).selectExpr(
-        "set_id", "item", "coalesce(shiftleft(1L, int(rank) - 1), 0) AS hub_bit"
+    ranked = members.join(holders, "item").withColumn("rank", F.when(F.col("item").isin(popular), rank))
+    marked = ranked.withColumn("hub_bit", F.expr("coalesce(shiftleft(1L, int(rank) - 1), 0)"))
+
+    histogram = marked.groupBy("set_id", "holders").agg(F.count("*").alias("n"), F.bit_or("hub_bit").alias("bits"))
+    whole_set = Window.partitionBy("set_id")
+    places = histogram.select(
+        "set_id",
+        "holders",
+        F.sum("n").over(whole_set).alias("size"),
+        F.bit_or("bits").over(whole_set).alias("hub_mask"),
+        F.sum("n").over(whole_set.orderBy(F.desc("holders"))).alias("place"),
+    )
+    return marked.where("holders > 1").join(places, ["set_id", "holders"]).selectExpr(
+        *("set_id", "item", "size", "hub_mask", "hub_bit"),
+        f"ceil(holders / {sets_per_block}) AS blocks",
+        "IF(hub_bit = 0, place, bit_count(hub_mask & (2 * hub_bit - 1))) AS place",
+    )
+
+
+def _meetings(holdings: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for every two sets and shared item that leaves both of them the `needed` number of items."""
+    p, q = threshold.numerator, threshold.denominator
+
+    def band(size: str) -> str:
+        return f"length(bin({size})) DIV 2"
+
+    smaller = (
+        holdings.selectExpr("*", f"place * {p + q} DIV {p} - size AS largest_partner")
+        .where("largest_partner >= size")
+        .selectExpr("*", f"explode(sequence({band('size')}, {band('largest_partner')})) AS band")
+        .selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block")
     )
-    sets = marked.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or("hub_bit").alias("hub_mask"))
-    crowded = holders.where(F.col("holders") > sets_per_block)
-    return join_summary(join_summary(marked, sets, ["set_id"]), crowded, ["item"], "left").selectExpr(
-        "*",
-        f"coalesce(ceil(holders / {sets_per_block}), 1) AS blocks",
-        "IF(hub_bit = 0, size, bit_count(hub_mask & (2 * hub_bit - 1))) AS most_shared",
+    larger = holdings.where(f"place * {q} >= size * {p}")
+    larger = larger.selectExpr("*", f"{band('size')} AS band", "explode(sequence(0L, blocks - 1)) AS block")
+    return (
+        smaller.alias("s")
+        .join(larger.alias("l"), ["item", "band", "block"])
+        .where("s.size < l.size OR s.size = l.size AND s.set_id < l.set_id")
+        .withColumn("needed", F.expr(f"((s.size + l.size) * {p} + {p + q - 1}) DIV {p + q}"))
+        .where("least(s.place, l.place) >= needed")
+        .selectExpr(
+            *("s.set_id AS smaller", "l.set_id AS larger", "s.size + l.size AS sizes", "needed"),
+            *("s.hub_mask AS smaller_hubs", "l.hub_mask AS larger_hubs", "s.hub_bit"),
+        )
+    )
+
+
+def _skipped_items(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """For each pair, its shared items that are no hubs and yet too popular in either set to have met on."""
+    sides = "stack(2, smaller, larger, smaller_hubs, larger, smaller, larger_hubs) AS (set_id, other, hub_mask)"
+    places = (
+        pairs.selectExpr(*_PAIR, "needed", sides)
+        .where("bit_count(hub_mask) + 1 < needed")
+        .selectExpr(*_PAIR, "set_id", "other", "explode(sequence(bit_count(hub_mask) + 1, needed - 1)) AS place")
     )
+    items = places.join(holdings, ["set_id", "place"]).selectExpr(*_PAIR, "other AS set_id", "item")
+    shared = items.join(holdings, ["set_id", "item"], "semi")
+    return shared.groupBy(*_PAIR).agg(F.count_distinct("item").alias("n_skipped"))
