@@ -12,7 +12,7 @@ from ledgerwind.models.amounts import start_learning_amounts
 from ledgerwind.readings import LOCAL_ZONE
 from ledgerwind.sources.datasets import read_merged
 from ledgerwind.sources.topics import open_topic
-from ledgerwind.streaming import jumps, ledgers, records, weather
+from ledgerwind.streaming import cross_check, jumps, ledgers, records, weather
 from ledgerwind.streaming.runner import LIVE_INTERVAL, wait_for
 
 _TOPIC_HELP = "kafka://host:port/name or a folder"
@@ -63,6 +63,8 @@ def add_commands(commands) -> None:
 
     archive = add("archive", "archive JSON records as ORC by broker time", _archive, "header", "output")
     archive.add_argument("--grain", choices=records.ARCHIVE_PARTITIONS, default="minute")
+    archive.add_argument("--header-names", action="store_true", help="spell the columns as the header does")
+    archive.add_argument("--with-ids", action="store_true", help="keep the message ids, which add-archived needs")
 
     hourly = add("hourly-average", "the mean temperature per location and hour", _hourly_average, "output")
     hourly.add_argument("--zone", default=LOCAL_ZONE)
@@ -81,22 +83,23 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    started = args.start(spark, args)
-    wait_for(*(started if isinstance(started, tuple) else [started]))
+    wait_for(args.start(spark, args))
 
 
 def _plain(start: Callable[..., StreamingQuery]) -> Callable[[SparkSession, Namespace], StreamingQuery]:
     return lambda spark, args: start(spark, args.topic, args.output, args.checkpoint, args.interval)
 
 
-def _csv_to_json(spark: SparkSession, args: Namespace) -> tuple[StreamingQuery, ...]:
+def _csv_to_json(spark: SparkSession, args: Namespace) -> StreamingQuery:
     paths = (args.header, args.rejects, args.checkpoint)
     return records.start_csv_to_json(spark, args.topic, args.to_topic, *paths, args.interval)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     parts = records.ARCHIVE_PARTITIONS[: records.ARCHIVE_PARTITIONS.index(args.grain) + 1]
-    return records.start_archive(spark, args.topic, args.header, args.output, args.checkpoint, args.interval, parts)
+    paths = (args.header, args.output, args.checkpoint)
+    columns = {"header_names": args.header_names, "with_ids": args.with_ids}
+    return records.start_archive(spark, args.topic, *paths, args.interval, parts, **columns)
 
 
 def _hourly_average(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -109,7 +112,8 @@ def _observations(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _compare_feeds(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    return weather.start_compared_feeds(spark, args.topic, args.responses, args.output, args.checkpoint, args.interval)
+    paths = (args.responses, args.output, args.checkpoint)
+    return cross_check.start_compared_feeds(spark, args.topic, *paths, args.interval)
 
 
 def _history_flags(spark: SparkSession, args: Namespace) -> StreamingQuery:

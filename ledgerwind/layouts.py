@@ -77,17 +77,22 @@ class Layout:
     def columns(self) -> list[str]:
         return [stored_name(name) for name in self.fields]
 
+    @property
+    def header_names(self) -> dict[str, str]:
+        """Each column's name as the header spells it."""
+        return dict(zip(self.columns, self.fields))
+
     @property
     def typed_columns(self) -> dict[str, Kind]:
         return {stored_name(name): kind for name, kind in self.kinds.items()}
 
 
-def merged_schema(layouts: Iterable[Layout]) -> str:
+def merged_schema(layouts: Iterable[Layout], header_names: bool = False) -> str:
     """The DDL of a dataset that holds all `layouts`. Reading with it saves opening every file's footer."""
     types: dict[str, str] = {}
     for layout in layouts:
-        kinds = layout.typed_columns
-        types |= {name: SQL_TYPES.get(kinds.get(name), "string") for name in layout.columns}
+        names = layout.fields if header_names else layout.columns
+        types |= zip(names, (SQL_TYPES.get(layout.kinds.get(name), "string") for name in layout.fields))
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 

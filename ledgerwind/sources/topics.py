@@ -18,11 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerwind.sources import storage
 from ledgerwind.sources.datasets import table_path
 from ledgerwind.sources.files import spread_lone_file, stream_parquet
+from ledgerwind.sources.sinks import write_once
 
 ENVELOPE = "message_id bigint, broker_ts timestamp, message_key binary, payload binary"
 KAFKA_FORMAT = "kafka"
 
 _PARTITION_BITS = 16
+_WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,16 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._as_messages(spark.readStream.format(KAFKA_FORMAT).options(**self.source_options).load())
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Nothing to do: the broker's owner makes its topics."""
+
     def publish(self, payloads: DataFrame) -> None:
         self._as_records(payloads).write.format(KAFKA_FORMAT).options(**self.sink_options).save(mode="append")
 
+    def publish_batch(self, payloads: DataFrame, name: str) -> None:
+        """Publish one batch of a stream. The broker cannot tell a repeat by its `name`, so that is delivered again."""
+        self.publish(payloads)
+
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A stream writer that delivers each payload at least once."""
         return self._as_records(payloads).writeStream.format(KAFKA_FORMAT).options(**self.sink_options)
@@ -73,7 +82,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. A folder is fed either by batch jobs or by one stream, not by both.
+    """Messages in Parquet files. A folder is fed either by publishing or by one `writer`, not by both.
 
     Turn `spread` off for a reader that does not parse the payloads or that shuffles them first anyway.
     """
@@ -83,20 +92,32 @@ class FolderTopic:
     spread: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(spark.read.schema(ENVELOPE).parquet(self.path))
+        return self._as_messages(spark.read.schema(ENVELOPE).options(**_WITH_SUBFOLDERS).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(stream_parquet(spark, self.path, ENVELOPE, self.options))
+        return self._as_messages(stream_parquet(spark, self.path, ENVELOPE, {**_WITH_SUBFOLDERS, **self.options}))
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Make the folder, so that readers can start before the first message."""
+        storage.make_folder(spark, self.path)
 
     def publish(self, payloads: DataFrame) -> None:
-        if storage.exists(payloads.sparkSession, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"a stream feeds {self.path}, so its readers would not see these messages")
+        self._ensure_no_writer(payloads.sparkSession)
         self._stamped(payloads).write.mode("append").parquet(self.path)
 
+    def publish_batch(self, payloads: DataFrame, name: str) -> None:
+        """Publish one batch of a stream at one stroke, unless a batch of this `name` has been published."""
+        self._ensure_no_writer(payloads.sparkSession)
+        write_once(self._stamped(payloads), self.path, name)
+
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A stream writer that delivers each payload exactly once."""
         return self._stamped(payloads).writeStream.format("parquet").option("path", self.path)
 
+    def _ensure_no_writer(self, spark: SparkSession) -> None:
+        if storage.exists(spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"a stream feeds {self.path}, so its readers would not see these messages")
+
     @staticmethod
     def _stamped(payloads: DataFrame) -> DataFrame:
         broker_ts = F.timestamp_millis(F.unix_millis(F.current_timestamp()))

@@ -30,12 +30,16 @@ def as_lines(messages: DataFrame) -> DataFrame:
 
 def encode_records(records: DataFrame, layout: Layout = RESEARCH_MESSAGE) -> DataFrame:
     """One JSON `payload` per record, with the layout's field names as members. Nulls are left out."""
+    return records.select(record_payload(layout).alias("payload"))
+
+
+def record_payload(layout: Layout) -> Column:
     kinds = layout.typed_columns
     members = ", ".join(
         f"CAST({quoted(column)} AS {SQL_TYPES.get(kinds.get(column), 'string')}) AS {quoted(name)}"
         for column, name in zip(layout.columns, layout.fields)
     )
-    return records.select(encode_object(F.expr(f"struct({members})")).alias("payload"))
+    return encode_object(F.expr(f"struct({members})"))
 
 
 def decode_records(

@@ -11,11 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwind.functions.dates import period_number
 from ledgerwind.operators.series import consecutive_pairs
 from ledgerwind.readings import complete_readings
-from ledgerwind.sources import storage
-from ledgerwind.sources.sinks import read_back, write_parquet
 from ledgerwind.sources.topics import Topic, stored_topic
-from ledgerwind.streaming.runner import LARGE_STATE, LIVE_INTERVAL, start, wait_for
-from ledgerwind.workspace import materialize, new_folder, scratch_folder
+from ledgerwind.streaming.runner import BATCH, LIVE_INTERVAL, start_carrying, wait_for
+from ledgerwind.workspace import materialize, new_folder
 
 ALERT_SCHEMA = "message_id bigint, location string, event_time timestamp, temp_c double, previous_temp_c double"
 
@@ -54,52 +52,35 @@ def start_jump_alerts(
 ) -> StreamingQuery:
     """Append an alert to `path` for each jump, once no earlier reading can still arrive.
 
-    The stream holds readings back until the watermark passes them, so each batch continues in event
-    time where the last one ended. A batch is then searched like a table, together with each
-    location's last reading so far. A busy location is spread over many tasks at every step.
+    A reading is settled once the newest event time is `rule.lateness_seconds` past it, and one that
+    arrives after that is dropped. Each batch searches the newly settled readings like a table, and carries
+    on only the others and each location's last settled one. A busy location is spread over many tasks.
     """
 
-    def last_readings(batch_id: int) -> str:
-        """Two folders take turns, so a batch that is run again still finds what it started from."""
-        return f"{checkpoint}/last-readings/{batch_id % 2}"
+    def settled_by(readings: DataFrame) -> Column:
+        newest = readings.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+        return F.lit(False) if newest is None else F.unix_seconds("event_time") <= newest - rule.lateness_seconds
 
-    def search(batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(batch.sparkSession, "settled") as scratch:
-            settled = readings = materialize(batch, "readings", scratch)
-            if batch_id > 0:
-                readings = settled.unionByName(read_back(settled, last_readings(batch_id - 1)))
-            if not settled.isEmpty():
-                write_parquet(jumps(readings, rule), f"{path}/batch={batch_id}", mode="overwrite")
-            latest = readings.groupBy("location").agg(F.max(_in_order()).alias("last")).select("location", "last.*")
-            write_parquet(latest, last_readings(batch_id), mode="overwrite")
+    def search(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        in_time = batch if carried is None else batch.where(~settled_by(carried)).unionByName(carried)
+        readings = materialize(in_time, "readings")
+        is_settled = settled_by(readings)
+        settled = readings.where(is_settled)
+        last = settled.groupBy("location").agg(F.max(_in_order()).alias("last")).select("location", "last.*")
+        return jumps(settled, rule), readings.where(~is_settled).unionByName(last)
 
-    storage.make_folder(spark, path)
-    in_turn = _held_until_settled(complete_readings(topic.stream(spark)), rule.lateness_seconds)
-    return start(spark, in_turn.writeStream.foreachBatch(search), f"{checkpoint}/stream", interval, LARGE_STATE)
+    return start_carrying(complete_readings(topic.stream(spark)).drop("broker_ts"), search, path, checkpoint, interval)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that `start_jump_alerts` has written."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(path).drop("batch")
+    return spark.read.schema(ALERT_SCHEMA).parquet(path).drop(BATCH)
 
 
 def _in_order() -> Column:
     return F.struct("event_time", "message_id", "temp_c")
 
 
-def _held_until_settled(readings: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Release each reading when the newest event time is `lateness_seconds` past it.
-
-    Every reading is a group of its own in a one-second window, whose length is the last second of the wait.
-    """
-    return (
-        readings.withWatermark("event_time", f"{lateness_seconds - 1} seconds")
-        .groupBy("message_id", "location", F.window("event_time", "1 second"))
-        .agg(F.max("temp_c").alias("temp_c"))
-        .selectExpr("message_id", "location", "window.start AS event_time", "temp_c")
-    )
-
-
 def stream_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the weather topic that differ by more than five degrees from the one before."""
     folder, topic = new_folder(spark, "jumps"), stored_topic(data_dir, "weather_topic")

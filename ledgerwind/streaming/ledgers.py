@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +31,6 @@ FLAG_SCHEMA = (
 )
 
 _NEWEST_MESSAGE = ("published", "broker_ts", "message_id")
-_COPY_LANES = 1024
 
 
 def payer_totals_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -109,18 +112,20 @@ def start_first_deliveries(
     """Append each distinct payload's record to `path` once, however long after the first its copies come.
 
     The state holds a SHA-256 digest per payload. A flood of one payload would all go to one task,
-    so copies are first thinned out in many lanes, whose own state is dropped after some minutes.
+    so each task first drops the copies of what it has just seen. No clock plays a part.
     """
-    marked = topic.stream(spark).select(
-        "payload",
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
-        F.pmod(F.xxhash64("message_id"), F.lit(_COPY_LANES)).alias("lane"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    thinned = marked.withWatermark("batch_time", "10 minutes").dropDuplicates(["digest", "lane", "batch_time"])
-    firsts = thinned.select("payload", "digest").dropDuplicates(["digest"]).select("payload")
-    settings = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return start_appending(well_formed_records(firsts), path, checkpoint, interval, settings)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = pa.array([], pa.binary())
+        for batch in batches:
+            digests = batch["digest"].unique()
+            new = digests.filter(pc.invert(pc.is_in(digests, recent)))
+            yield batch.take(pc.index_in(new, batch["digest"]))
+            recent = digests
+
+    marked = topic.stream(spark).select("payload", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    firsts = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["digest"]).select("payload")
+    return start_appending(well_formed_records(firsts), path, checkpoint, interval, LARGE_STATE)
 
 
 def start_history_flags(
@@ -134,6 +139,7 @@ def start_history_flags(
     """Append a flag for each payment above all that its payer paid in `history`, or from a payer without any.
 
     The history is reduced to one row per payer once, at the start, and not read again per batch.
+    If that is too much to broadcast, each payer's messages are spread over many tasks by their ids.
     """
     amount, stored_max = F.col("amount"), F.col("stored_max")
     greatest = history.groupBy("payer_id").agg(F.max(AMOUNT).alias("stored_max"))
@@ -141,7 +147,7 @@ def start_history_flags(
     usable = filled("payer_id") & amount.isNotNull()
     payments = pick(records, "message_id", "record_id", "payer_id", "amount").where(usable)
     flags = (
-        join_summary(payments, greatest, ["payer_id"], "left")
+        join_summary(payments, greatest, ["payer_id"], "left", salt=F.col("message_id"))
         .withColumn("reason", F.when(stored_max.isNull(), "no_history").when(amount > stored_max, "above_history"))
         .where(F.col("reason").isNotNull())
     )

@@ -17,9 +17,10 @@ from ledgerwind.payments import AMOUNT, PROGRAM_YEAR, pick
 from ledgerwind.sources import storage
 from ledgerwind.sources.files import LINE, read_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
+from ledgerwind.sources.sinks import write_once
 from ledgerwind.sources.topics import FolderTopic, Topic, stored_topic
-from ledgerwind.streaming.codec import WELL_FORMED, as_lines, decode_records, encode_records, read_header_file
-from ledgerwind.streaming.runner import LIVE_INTERVAL, start, start_appending, wait_for
+from ledgerwind.streaming.codec import WELL_FORMED, as_lines, decode_records, read_header_file, record_payload
+from ledgerwind.streaming.runner import LIVE_INTERVAL, start_appending, start_batches, wait_for
 from ledgerwind.workspace import new_folder, scratch_folder
 
 ARCHIVE_PARTITIONS = ("year", "month", "day", "hour", "minute")
@@ -42,20 +43,30 @@ def start_csv_to_json(
     checkpoint: str,
     interval: str | None = LIVE_INTERVAL,
     dates: DateRepair = DateRepair(),
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Publish each good CSV line of `source` to `target` as typed JSON, and set bad ones aside.
 
-    Records and rejects are two streams, so that each keeps the delivery guarantee of its own sink.
+    A batch is read and parsed once for both. If it is run again after a crash, what it has already
+    written to a folder is left as it is.
     """
     layout = read_header_file(spark, header_path)
-    decoded = decode_lines(record_lines(as_lines(source.stream(spark)), layout), layout, dates)
-    records = encode_records(decoded.where(F.col(REASON).isNull()), layout)
-    rejects = decoded.where(F.col(REASON).isNotNull()).select("message_id", "broker_ts", LINE, REASON)
-    return (
-        start(spark, target.writer(records), f"{checkpoint}/records", interval),
-        start_appending(rejects, rejects_path, f"{checkpoint}/rejects", interval),
+    is_good = F.col(REASON).isNull()
+    outcomes = decode_lines(record_lines(as_lines(source.stream(spark)), layout), layout, dates).select(
+        F.when(is_good, record_payload(layout)).cast("binary").alias("payload"),
+        F.when(~is_good, F.struct("message_id", "broker_ts", LINE, REASON)).alias("reject"),
     )
 
+    def deliver(batch: DataFrame, name: str) -> None:
+        batch.persist()
+        try:
+            target.publish_batch(batch.where("payload IS NOT NULL"), name)
+            write_once(batch.where("reject IS NOT NULL").select("reject.*"), rejects_path, name)
+        finally:
+            batch.unpersist()
+
+    target.prepare(spark)
+    return start_batches(outcomes, deliver, checkpoint, interval)
+
 
 def start_archive(
     spark: SparkSession,
@@ -65,14 +76,21 @@ def start_archive(
     checkpoint: str,
     interval: str | None = LIVE_INTERVAL,
     partition_by: Sequence[str] = ARCHIVE_PARTITIONS,
+    *,
+    header_names: bool = False,
+    with_ids: bool = False,
 ) -> StreamingQuery:
     """Archive every JSON message as an ORC row, partitioned by the broker's timestamp in UTC.
 
     A payment's own date plays no part, so no message is late. A broken payload is archived as nulls.
     Nothing is shuffled, so a busy minute is written by all tasks; `compact_archive` merges their files.
+    `header_names` spells the columns as the header does, and `with_ids` also keeps each `message_id`.
     """
-    messages = topic.stream(spark).select("broker_ts", "payload").withColumns(calendar_parts("broker_ts", partition_by))
-    rows = decode_records(messages, read_header_file(spark, header_path)).drop(WELL_FORMED)
+    layout = read_header_file(spark, header_path)
+    messages = topic.stream(spark).select(*(["message_id"] if with_ids else []), "broker_ts", "payload")
+    rows = decode_records(messages.withColumns(calendar_parts("broker_ts", partition_by)), layout).drop(WELL_FORMED)
+    if header_names:
+        rows = rows.withColumnsRenamed(layout.header_names)
     return start_appending(rows, path, checkpoint, interval, ONE_FILE_AT_A_TIME, "orc", partition_by)
 
 
@@ -93,23 +111,30 @@ def replay_into_archive(
     if paths:
         publish_files(spark, paths, raw, line_end)
     typing, archiving = f"{folder}/checkpoints/csv-to-json", f"{folder}/checkpoints/archive"
-    wait_for(*start_csv_to_json(spark, raw, typed, header_path, f"{folder}/rejects", typing, interval=None))
+    wait_for(start_csv_to_json(spark, raw, typed, header_path, f"{folder}/rejects", typing, interval=None))
     wait_for(start_archive(spark, typed, header_path, f"{folder}/archive", archiving, interval=None))
 
 
 def read_archive(
-    spark: SparkSession, path: str, layout: Layout = RESEARCH_MESSAGE, partition_by: Sequence[str] = ARCHIVE_PARTITIONS
+    spark: SparkSession,
+    path: str,
+    layout: Layout = RESEARCH_MESSAGE,
+    partition_by: Sequence[str] = ARCHIVE_PARTITIONS,
+    *,
+    header_names: bool = False,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """The rows that `start_archive` has committed."""
-    partitions = ", ".join(f"{part} int" for part in partition_by)
-    return spark.read.schema(f"broker_ts timestamp, {merged_schema([layout])}, {partitions}").orc(path)
+    """The rows that `start_archive` has committed with these settings."""
+    envelope = "message_id bigint, broker_ts timestamp" if with_ids else "broker_ts timestamp"
+    columns = [envelope, merged_schema([layout], header_names), *(f"{part} int" for part in partition_by)]
+    return spark.read.schema(", ".join(columns)).orc(path)
 
 
-def archive_stored_topic(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def archive_stored_topic(spark: SparkSession, data_dir: str, folder: str, with_ids: bool = False) -> DataFrame:
     """Archive a data folder's JSON topic in `<folder>/archive`, and read the archive."""
     topic, header = stored_topic(data_dir, "research_json_topic"), _write_header(spark, folder)
-    wait_for(start_archive(spark, topic, header, f"{folder}/archive", f"{folder}/checkpoint", interval=None))
-    return read_archive(spark, f"{folder}/archive")
+    wait_for(start_archive(spark, topic, header, f"{folder}/archive", f"{folder}/checkpoint", None, with_ids=with_ids))
+    return read_archive(spark, f"{folder}/archive", with_ids=with_ids)
 
 
 def _write_header(spark: SparkSession, folder: str) -> str:
@@ -134,7 +159,7 @@ def stream_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "csv-to-json")
     source, target = stored_topic(data_dir, "research_csv_topic"), FolderTopic(f"{folder}/topic")
     header = _write_header(spark, folder)
-    wait_for(*start_csv_to_json(spark, source, target, header, f"{folder}/rejects", f"{folder}/checkpoint", None))
+    wait_for(start_csv_to_json(spark, source, target, header, f"{folder}/rejects", f"{folder}/checkpoint", None))
 
     as_text = F.from_json(F.col("payload").cast("string"), "map<string, string>")
     names = zip(RESEARCH_MESSAGE.fields, RESEARCH_MESSAGE.columns)

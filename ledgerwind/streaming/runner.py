@@ -6,19 +6,24 @@ handles everything that is waiting and then stops.
 
 from __future__ import annotations
 
+import json
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwind.session import WRITE_DEFAULTS, job_defaults
-from ledgerwind.sources.sinks import read_back
+from ledgerwind.sources import storage
+from ledgerwind.sources.sinks import read_back, write_once, write_parquet
 from ledgerwind.sources.versioned import UpsertTable
-from ledgerwind.workspace import new_folder
+from ledgerwind.workspace import job_workspace, new_folder
 
 LIVE_INTERVAL = "30 seconds"
 
+# The partition column of outputs that have a folder for each batch.
+BATCH = "batch"
+
 # For state that grows with the messages rather than with a few keys: kept on disk, saved by its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,6 +95,50 @@ def start_appending(
     return start(rows.sparkSession, to_files(rows, path, file_format, partition_by), checkpoint, interval, settings)
 
 
+def start_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None = LIVE_INTERVAL
+) -> StreamingQuery:
+    """Start a stream that hands each batch to `handle`, with a folder name that only a rerun of that batch shares."""
+
+    def handle_named(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, _batch_name(batch.sparkSession, checkpoint, batch_id))
+
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(handle_named), checkpoint, interval)
+
+
+def start_carrying(
+    rows: DataFrame,
+    step: Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]],
+    path: str,
+    checkpoint: str,
+    interval: str | None = LIVE_INTERVAL,
+) -> StreamingQuery:
+    """Start a stream whose state is a table, which each batch passes on to the next.
+
+    `step(batch, carried)` returns the rows to append to `path`, exactly once, and the table to carry on.
+    The first batch gets None.
+    """
+
+    def carried_by(batch_id: int) -> str:
+        """Two folders take turns, so a batch that is run again still finds what it started from."""
+        return f"{checkpoint}/carried/{batch_id % 2}"
+
+    def take_step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with job_workspace(spark):
+            finished, carried = step(batch, spark.read.parquet(carried_by(batch_id - 1)) if batch_id else None)
+            write_once(finished, path, _batch_name(spark, checkpoint, batch_id))
+            write_parquet(carried, carried_by(batch_id), mode="overwrite")
+
+    storage.make_folder(rows.sparkSession, path)
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(take_step), checkpoint, interval)
+
+
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    stream_id = json.loads(storage.read_text(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{BATCH}={batch_id:010d}-{stream_id}"
+
+
 def catch_up(
     rows: DataFrame,
     settings: Mapping[str, str] | None = None,

@@ -84,31 +84,6 @@ def feed_sessions(readings: DataFrame, gap_seconds: int = 600, lateness: str = L
     )
 
 
-def compared_feeds(topic_readings: DataFrame, response_readings: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Two feeds side by side, per location and hour that both have. An hour closes with the slower feed.
-
-    One aggregation over both feeds keeps a row of state per hour, where a join of the streams
-    would keep, and pair, the readings themselves. Spark saves only the slower feed's progress, so
-    after a restart open hours are kept, and close once both feeds have been heard from again.
-    """
-    topic, responses = (
-        readings.select("location", "event_time", F.col("temp_c").alias(name)).withWatermark("event_time", lateness)
-        for name, readings in (("topic_c", topic_readings), ("response_c", response_readings))
-    )
-    return (
-        topic.unionByName(responses, allowMissingColumns=True)
-        .groupBy("location", F.window("event_time", "1 hour"))
-        .agg(
-            F.count("topic_c").alias("n_topic"),
-            F.count("response_c").alias("n_responses"),
-            F.avg("topic_c").alias("topic_avg_c"),
-            F.avg("response_c").alias("response_avg_c"),
-        )
-        .where("n_topic > 0 AND n_responses > 0")
-        .selectExpr("location", "window.start AS start_time", "n_topic", "n_responses", "topic_avg_c", "response_avg_c")
-    )
-
-
 def start_hourly_average(
     spark: SparkSession,
     topic: Topic,
@@ -153,20 +128,6 @@ def start_feed_sessions(
     return start_appending(sessions, path, checkpoint, interval, SESSION_SETTINGS)
 
 
-def start_compared_feeds(
-    spark: SparkSession,
-    topic: Topic,
-    responses_path: str,
-    path: str,
-    checkpoint: str,
-    interval: str | None = LIVE_INTERVAL,
-) -> StreamingQuery:
-    """Append the `compared_feeds` of a topic and a folder of landed responses to `path`, as Parquet."""
-    responses = readings_in_responses(landed_responses(spark, responses_path, as_stream=True))
-    hours = compared_feeds(complete_readings(topic.stream(spark)), responses)
-    return start_appending(hours, path, checkpoint, interval)
-
-
 def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_readings(stored_topic(data_dir, "weather_topic").stream(spark))
 
@@ -216,9 +177,3 @@ def stream_sliding_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed runs of readings per location, which show when its feeder was up."""
     return catch_up(feed_sessions(_stored_readings(spark, data_dir)), SESSION_SETTINGS)
-
-
-def stream_cross_check_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather topic against the service's responses, per location and hour."""
-    responses = landed_responses(spark, table_path(data_dir, "weather_responses"), as_stream=True)
-    return catch_up(compared_feeds(_stored_readings(spark, data_dir), readings_in_responses(responses)))

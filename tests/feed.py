@@ -22,8 +22,7 @@ class Feed:
 
     def run(self, start, *inputs, **options) -> None:
         """Start a stream from its checkpoint, and let it stop when it has caught up."""
-        started = start(self.spark, self.topic, *inputs, self.output, self.checkpoint, interval=None, **options)
-        wait_for(*(started if isinstance(started, tuple) else [started]))
+        wait_for(start(self.spark, self.topic, *inputs, self.output, self.checkpoint, interval=None, **options))
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as a crash would, after the last batch was written but before that was noted."""

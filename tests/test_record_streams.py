@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwind.layouts import RESEARCH_MESSAGE
 from ledgerwind.maintenance.partitions import compact_archive
 from ledgerwind.payments import AMOUNT
+from ledgerwind.session import job_defaults
 from ledgerwind.sources.topics import FolderTopic
 from ledgerwind.streaming import ledgers, records
 from ledgerwind.streaming.runner import start_appending, wait_for
@@ -58,8 +60,26 @@ def test_csv_to_json(spark, feed, header, tmp_path):
     assert rows_of(
         spark.read.parquet(feed.output), "message_id", "line_text", "reject_reason"
     ) == [(4, "short", "field_count")]
-    with pytest.raises(ValueError, match="a stream feeds"):
-        records.publish_files(spark, [header], typed)
+
+
+@pytest.mark.parametrize("stopped_at", ["/typed/", "/output/"])
+def test_one_read_feeds_records_and_rejects_across_a_crash(spark, feed, header, tmp_path, stop_before, stopped_at):
+    typed = FolderTopic(str(tmp_path / "typed"))
+    feed.send(research_line(record_id=1), "short")
+    with stop_before("move", stopped_at):
+        feed.run(records.start_csv_to_json, typed, header)
+    query = records.start_csv_to_json(spark, feed.topic, typed, header, feed.output, feed.checkpoint, interval=None)
+    wait_for(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+    assert (typed.read(spark).count(), rows_of(spark.read.parquet(feed.output), "line_text")) == (1, [("short",)])
+
+
+def test_an_archive_can_keep_the_names_of_the_header(spark, feed, header):
+    feed.send(json_record(payer="a"))
+    feed.run(records.start_archive, header, header_names=True)
+    assert set(RESEARCH_MESSAGE.fields) < set(spark.read.orc(feed.output).columns)
+    archive = records.read_archive(spark, feed.output, header_names=True)
+    assert rows_of(archive, RESEARCH_MESSAGE.header_names["payer_name"]) == [("a",)]
 
 
 def test_archive_and_its_compaction(spark, feed, header, tmp_path):
@@ -124,6 +144,14 @@ def test_history_flags(spark, feed, payments, without_broadcasts):
     assert flags == [(2, 10, "above_history"), (3, 10, "above_history"), (4, None, "no_history")]
 
 
+def test_a_hot_payer_is_flagged_by_many_tasks(spark, feed, payments, without_broadcasts):
+    feed.send(*[json_record(payer_id="1", amount=99)] * 2000)
+    with job_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed.run(ledgers.start_history_flags, payments([{"payer_id": "1", "amount": 10}], "research_v2"))
+    per_task = [pq.read_metadata(file).num_rows for file in data_files(feed.output)]
+    assert sum(per_task) == 2000 and max(per_task) < 700
+
+
 def test_a_live_stream_takes_messages_as_they_come(spark, feed):
     query = ledgers.start_payer_totals(spark, feed.topic, feed.output, feed.checkpoint, interval="100 milliseconds")
     try:

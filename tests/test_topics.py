@@ -6,10 +6,18 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from ledgerwind.sources.topics import FolderTopic, open_topic
 from ledgerwind.streaming.records import publish_files
+from ledgerwind.streaming.runner import start, wait_for
 from tests.rows import instant, rows_of
 
 
@@ -42,6 +50,24 @@ def stand_in_connector(folder: str):
                 for offset, value in enumerate(sent["values"] if sent["options"]["topic"] == self.topic else []):
                     yield None, value.encode(), partition, offset, stamp
 
+    class StreamWriter(DataSourceStreamWriter):
+        def __init__(self, options):
+            self.writer = Writer(options)
+
+        def write(self, rows):
+            return self.writer.write(rows)
+
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.reader = Reader(options)
+
+        def initialOffset(self):
+            return {"read": 0}
+
+        def read(self, start):
+            rows = list(self.reader.read(None))
+            return iter(rows[start["read"] :]), {"read": len(rows)}
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
@@ -56,6 +82,12 @@ def stand_in_connector(folder: str):
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
+        def streamWriter(self, schema, overwrite):
+            return StreamWriter(self.options)
+
     return Connector
 
 
@@ -70,9 +102,13 @@ def test_addresses():
         open_topic("kafka://a.example:9092")
 
 
-def test_both_transports_carry_the_same_messages_with_distinct_ids(spark, tmp_path, lines, monkeypatch):
+@pytest.fixture
+def stand_in_broker(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ledgerwind.sources.topics.KAFKA_FORMAT", "stand_in")
     spark.dataSource.register(stand_in_connector(str(tmp_path)))
+
+
+def test_both_transports_carry_the_same_messages_with_distinct_ids(spark, tmp_path, lines, stand_in_broker):
     for topic in (open_topic("kafka://a.example:9092/raw"), open_topic(str(tmp_path / "topic"))):
         for _ in range(2):
             publish_files(spark, lines, topic)
@@ -80,3 +116,18 @@ def test_both_transports_carry_the_same_messages_with_distinct_ids(spark, tmp_pa
         assert sorted(payloads) == [b""] * 2 + ["é".encode()] * 4
         assert (len(set(ids)), set(keys)) == (6, {None})
         assert min(stamps) >= instant("2020-01-01")
+
+
+def test_a_stream_can_read_and_write_broker_topics(spark, tmp_path, lines, stand_in_broker):
+    raw, copy = (open_topic(f"kafka://a.example:9092/{name}") for name in ("raw", "copy"))
+    publish_files(spark, lines, raw)
+    wait_for(start(spark, copy.writer(raw.stream(spark)), str(tmp_path / "checkpoint"), interval=None))
+    assert rows_of(copy.read(spark), "payload") == [(b"",), ("é".encode(),), ("é".encode(),)]
+
+
+def test_a_folder_that_a_stream_writes_takes_no_other_messages(spark, feed, lines):
+    copy = FolderTopic(feed.output)
+    feed.send("a")
+    wait_for(start(spark, copy.writer(feed.topic.stream(spark)), feed.checkpoint, interval=None))
+    with pytest.raises(ValueError, match="a stream feeds"):
+        publish_files(spark, lines, copy)

@@ -2,7 +2,9 @@
 
 import json
 
-from ledgerwind.streaming import jumps, weather
+import pytest
+
+from ledgerwind.streaming import cross_check, jumps, weather
 from tests.rows import RESPONSES, data_files, instant, reading, response, rows_of, table_of, write
 
 
@@ -77,6 +79,9 @@ def test_jumps_follow_event_time_across_restarts_and_crashes(spark, feed):
     feed.forget_last_commit()
     assert step(("clock", "10:18", 0)) == [("a", 20, 10), ("a", 30, 20)]
     assert step(("clock", "11:00", 0)) == [("a", 20, 10), ("a", 30, 20)]
+    carried = rows_of(spark.read.parquet(f"{feed.checkpoint}/carried/1"), "location", "event_time")
+    kept = [("a", "10:08"), ("b", "10:10:01"), ("clock", "10:18"), ("clock", "11:00")]
+    assert carried == [(location, instant(utc(time))) for location, time in kept]
 
 
 def test_an_hour_closes_with_the_slower_feed_and_survives_a_restart(spark, feed, tmp_path):
@@ -84,12 +89,13 @@ def test_an_hour_closes_with_the_slower_feed_and_survives_a_restart(spark, feed,
         return write(table_of([(1, "a", instant(utc(time)), response(temp))], RESPONSES), tmp_path / "responses")
 
     def written():
-        return rows_of(spark.read.parquet(feed.output))
+        return rows_of(cross_check.read_compared_feeds(spark, feed.output))
 
     ten, eleven = ("a", instant(utc("10:00")), 1, 2, 10.0, 12.0), ("a", instant(utc("11:00")), 1, 1, 20.0, 21.0)
     feed.send(reading("a", utc("10:30"), 10), reading("a", utc("11:30"), 20), reading("a", utc("15:00"), 0))
     responses = respond("10:15", 11)
-    query = weather.start_compared_feeds(spark, feed.topic, responses, feed.output, feed.checkpoint, "100 milliseconds")
+    paths = responses, feed.output, feed.checkpoint
+    query = cross_check.start_compared_feeds(spark, feed.topic, *paths, "100 milliseconds")
     try:
         for time, temp, expected in (("10:45", "13", []), ("11:10", 21, [ten])):
             respond(time, temp)
@@ -99,7 +105,24 @@ def test_an_hour_closes_with_the_slower_feed_and_survives_a_restart(spark, feed,
         query.stop()
 
     respond("12:10", 0)
-    feed.send(reading("a", utc("15:01"), 0))
     for _ in range(2):
-        feed.run(weather.start_compared_feeds, responses)
+        feed.run(cross_check.start_compared_feeds, responses)
         assert written() == [ten, eleven]
+
+
+@pytest.mark.parametrize("ahead, behind", [("topic", "responses"), ("responses", "topic")])
+def test_the_feed_that_is_ahead_may_stay_silent_after_a_restart(spark, feed, tmp_path, ahead, behind):
+    def step(*readings):
+        for name, time in readings:
+            if name == "topic":
+                feed.send(reading("a", utc(time), 1))
+            else:
+                write(table_of([(1, "a", instant(utc(time)), response(1))], RESPONSES), tmp_path / "responses")
+        feed.run(cross_check.start_compared_feeds, str(tmp_path / "responses"))
+        return rows_of(cross_check.read_compared_feeds(spark, feed.output))
+
+    ten = [("a", instant(utc("10:00")), 1, 1, 1.0, 1.0)]
+    assert step((ahead, "10:30"), (ahead, "15:00"), (behind, "10:15")) == []
+    assert step((behind, "14:00")) == ten
+    feed.forget_last_commit()
+    assert step((ahead, "10:31"), (behind, "10:16")) == ten
