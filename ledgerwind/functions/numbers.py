@@ -19,9 +19,9 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_digits(text: Column, integer_type: str) -> Column:
-    """An unsigned whole number that fits `integer_type`."""
-    return F.when(matches(text, DIGITS), text.try_cast(integer_type))
+def parse_digits(text: Column, integer_type: str, *, signed: bool = False) -> Column:
+    """A whole number that fits `integer_type`. It may have a plus or minus sign only if `signed`."""
+    return F.when(matches(text, f"[+-]?{DIGITS}" if signed else DIGITS), text.try_cast(integer_type))
 
 
 def parse_money(text: Column, *, thousands_commas: bool = True) -> Column:

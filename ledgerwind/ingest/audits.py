@@ -11,7 +11,7 @@ from ledgerwind.ingest.inferred import profile_values
 from ledgerwind.layouts import Layout
 from ledgerwind.payments import PAID_ON
 from ledgerwind.sources.landing import for_each_layout
-from ledgerwind.sources.sinks import replace_parquet
+from ledgerwind.sources.versioned import VersionedTable
 from ledgerwind.workspace import new_folder
 
 
@@ -45,9 +45,16 @@ def field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     return described.fillna({"inferred_type": "string", "n_values": 0})
 
 
+def quarantine_landed(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Make the `failing_lines` of a data folder's landing tables the content of the quarantine at `path`."""
+    quarantine = VersionedTable(spark, path)
+    before, lines = quarantine.latest(), for_each_layout(spark, data_dir, failing_lines)
+    return quarantine.read(quarantine.commit(before, lines, replacing=before.folders if before else ()))
+
+
 def validate_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed line that would fail a strict load, and list them with their reasons."""
-    quarantine = replace_parquet(for_each_layout(spark, data_dir, failing_lines), new_folder(spark, "quarantine"))
+    quarantine = quarantine_landed(spark, data_dir, new_folder(spark, "quarantine"))
     return quarantine.select("dataset", "line_id", "source_file", "reason")
 
 

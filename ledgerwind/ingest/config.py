@@ -19,6 +19,7 @@ from ledgerwind.layouts import NAMED_LAYOUTS, Kind, Layout
 from ledgerwind.payments import PROGRAM_YEAR
 from ledgerwind.sources import storage
 
+_SWITCHES = ("header_names", "signed_integers", "multiline", "folders_are_files")
 _SETTINGS = {
     "input_path",
     "output_path",
@@ -32,6 +33,7 @@ _SETTINGS = {
     "empty_as",
     "line_end",
     "dates",
+    *_SWITCHES,
     *(f"{kind}_fields" for kind in Kind),
 }
 
@@ -68,6 +70,10 @@ class Load:
     empty_as: str | None = ""
     line_end: str | None = None
     dates: DateRepair = DateRepair()
+    header_names: bool = False
+    signed_integers: bool = False
+    multiline: bool = False
+    folders_are_files: bool = False
 
     def __post_init__(self) -> None:
         if "/" in self.name:
@@ -83,7 +89,11 @@ class Load:
 
     @property
     def partition_by(self) -> list[str]:
-        return [PROGRAM_YEAR] if self.by_year else []
+        return [self.stored_as(PROGRAM_YEAR)] if self.by_year else []
+
+    def stored_as(self, column: str) -> str:
+        """The name that a decoded column has in the dataset."""
+        return self.layout.header_names.get(column, column) if self.header_names else column
 
 
 def read_config(spark: SparkSession, path: str) -> list[Load]:
@@ -130,6 +140,7 @@ def _parse_entry(name: str, entry: Mapping[str, Any]) -> Load:
         empty_as=entry.get("empty_as", ""),
         line_end=entry.get("line_end"),
         dates=_parse_dates(entry["dates"]) if "dates" in entry else DateRepair(),
+        **{switch: bool(entry.get(switch)) for switch in _SWITCHES},
     )
 
 

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.text import quoted
 from ledgerwind.ingest.config import Load, Mode, OnError, describe_layout, read_config
 from ledgerwind.ingest.decode import MISCOUNTED, REASON, carries_no_record, decode_lines
+from ledgerwind.ingest.multiline import UNCLOSED, whole_records
 from ledgerwind.layouts import LAYOUTS, Kind, Layout, merged_schema
 from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import PROGRAM_YEAR, pick
 from ledgerwind.plans.funding import combined_funding
+from ledgerwind.session import job_defaults
 from ledgerwind.sources import storage
 from ledgerwind.sources.datasets import conform
-from ledgerwind.sources.files import LINE, read_lines
+from ledgerwind.sources.files import LINE, read_lines, read_ordered_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
 from ledgerwind.sources.sinks import replace_json, write_parquet
 from ledgerwind.workspace import new_folder, scratch_folder
@@ -29,9 +31,18 @@ from ledgerwind.workspace import new_folder, scratch_folder
 FILES_PER_LOAD = 4
 REJECT_COLUMNS = ("source_file", LINE, REASON)
 
-# Files with bad lines are noted by a hash bucket, which bounds the note however many files there are.
-_FILE_BUCKET = "pmod(hash(source_file), 16384)"
+# The whole numbers of a general payment that the built-in layouts leave as text.
+FURTHER_INTEGERS = {
+    "Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_ID": Kind.LONG,
+    "Number_of_Payments_Included_in_Total_Amount": Kind.INT,
+}
 
+# Spark would drop a stage that passes on no rows from its plan, and with it the counts made there.
+_ALWAYS_OBSERVED = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
+_REJECTED = "is_rejected"
 _TYPED_COLUMNS = ("record_id", PROGRAM_YEAR, "amount", "paid_on")
 _PRODUCT_INDICATORS = ("product_indicator", "related_product_indicator")
 
@@ -73,52 +84,76 @@ def run_loads(spark: SparkSession, loads: Sequence[Load]) -> dict[str, LineCount
 def run_load(spark: SparkSession, load: Load, only: Column | None = None) -> LineCounts:
     """Decode one folder of CSV files and write its records, or those that pass the filter `only`.
 
-    The lines are counted while the dataset is written. Only files that turned out to have bad lines
-    are read a second time, to set those aside. A strict load that meets a bad line adds nothing.
+    The lines are parsed once, and counted while they are written. A strict load that meets a bad line
+    adds nothing.
     """
-    appending = load.mode is Mode.APPEND
-    lines = read_lines(spark, load.input_path, line_end=load.line_end)
-    decoded = decode_lines(lines, load.layout, load.dates, load.empty_as)
-    skipped = carries_no_record(load.layout, load.has_headers)
+    if load.multiline:
+        lines = whole_records(read_ordered_lines(spark, load.input_path, load.line_end, load.folders_are_files))
+        unclosed = F.col(UNCLOSED)
+    else:
+        lines, unclosed = read_lines(spark, load.input_path, line_end=load.line_end), F.lit(False)
+    decoded = decode_for(load, lines).withColumn(REASON, F.when(unclosed, UNCLOSED).otherwise(F.col(REASON)))
+    skipped = carries_no_record(load.layout, load.has_headers) & ~unclosed
     bad = ~skipped & F.col(REASON).isNotNull()
 
     seen = Observation()
-    counted = decoded.observe(
-        seen,
-        F.count_if(skipped).alias("skipped"),
-        F.count_if(bad).alias("bad"),
-        F.count_if(~skipped & ~bad).alias("good"),
-        F.collect_set(F.when(bad, F.expr(_FILE_BUCKET))).alias("bad_buckets"),
-    )
-    records = records_to_store(counted.where(~skipped), load)
-    write_parquet(
-        records if only is None else records.where(only),
-        load.output_path,
-        partition_by=load.partition_by,
-        max_files=load.max_files,
-        mode="append" if appending else "overwrite_partitions",
-    )
-    found = seen.get
-    if load.on_error is OnError.REJECT:
-        in_bad_file = F.expr(f"{_FILE_BUCKET} IN ({', '.join(map(str, found['bad_buckets'])) or 'NULL'})")
-        rejects = decoded.where(in_bad_file & bad).select(*REJECT_COLUMNS)
-        write_parquet(rejects, f"{load.rejects_path}/entry={load.name}", mode="append" if appending else "overwrite")
-    return LineCounts(found["skipped"], found["bad"], found["good"])
-
-
-def records_to_store(decoded: DataFrame, load: Load) -> DataFrame:
-    """The dataset's rows among decoded lines, with bad lines treated as the load's `on_error` says."""
+    counts = {"skipped": skipped, "bad": bad, "good": ~skipped & ~bad}
+    counted = decoded.observe(seen, *(F.count_if(holds).alias(name) for name, holds in counts.items()))
+    wanted = F.lit(True) if only is None else only | (bad & F.lit(load.on_error is not OnError.NULL))
+    rejects = f"{load.rejects_path}/entry={load.name}"
+    with job_defaults(spark, _ALWAYS_OBSERVED):
+        store_lines(counted.where(~skipped & wanted), load, load.output_path, rejects, load.mode is not Mode.APPEND)
+    return LineCounts(**seen.get)
+
+
+def decode_for(load: Load, lines: DataFrame) -> DataFrame:
+    return decode_lines(lines, load.layout, load.dates, load.empty_as, load.signed_integers)
+
+
+def store_lines(decoded: DataFrame, load: Load, dataset: str, rejects: str, replace_rejects: bool) -> None:
+    """Write the records among decoded lines to `dataset`, and treat bad lines as the load's `on_error` says.
+
+    To set them aside in the same pass, they go into a draft along with the records, packed into a text
+    column. They reach `rejects` before any record shows in the dataset, so a crash cannot lose them.
+    """
+    spark, appending = decoded.sparkSession, load.mode is Mode.APPEND
+    arrangement = {"partition_by": load.partition_by, "max_files": load.max_files}
+    mode = "append" if appending else "overwrite_partitions"
+    if load.on_error is not OnError.REJECT:
+        write_parquet(_with_stored_names(_tolerated(decoded, load), load), dataset, mode=mode, **arrangement)
+        return
+
+    texts = [name for name in load.layout.columns if name not in (*load.layout.typed_columns, PROGRAM_YEAR)]
+    carrier, is_bad = texts[0] if texts else LINE, F.col(REASON).isNotNull()
+    packed = F.when(is_bad, F.to_json(F.struct(*REJECT_COLUMNS))).otherwise(F.col(carrier) if texts else None)
+    columns = map(quoted, dict.fromkeys([*load.layout.columns, carrier, _REJECTED]))
+    rows = _with_stored_names(decoded.withColumns({carrier: packed, _REJECTED: is_bad}).selectExpr(*columns), load)
+
+    with storage.draft_folder(spark, dataset) as draft:
+        write_parquet(rows, draft, partition_by=[_REJECTED, *load.partition_by], max_files=load.max_files)
+        drafted = spark.read.schema(rows.schema).parquet(draft)
+        unpacked = F.json_tuple(quoted(load.stored_as(carrier)), *REJECT_COLUMNS).alias(*REJECT_COLUMNS)
+        bad_lines = drafted.where(_REJECTED).select(unpacked)
+        write_parquet(bad_lines, rejects, mode="overwrite" if replace_rejects else "append")
+        if not (appending and texts):
+            write_parquet(drafted.where(~F.col(_REJECTED)).drop(_REJECTED, LINE), dataset, mode=mode, **arrangement)
+        elif storage.exists(spark, f"{draft}/{_REJECTED}=false"):
+            storage.move(spark, f"{draft}/{_REJECTED}=false", dataset)
+
+
+def _tolerated(decoded: DataFrame, load: Load) -> DataFrame:
+    """The dataset's rows for a load that fails on a bad line, or that stores nulls for it."""
     columns = [quoted(name) for name in load.layout.columns]
-    good = F.col(REASON).isNull()
-    match load.on_error:
-        case OnError.REJECT:
-            return decoded.where(good).selectExpr(*columns)
-        case OnError.FAIL:
-            message = F.format_string("bad line (%s) in %s: %s", REASON, "source_file", LINE)
-            return decoded.where(F.assert_true(good, message).isNull()).selectExpr(*columns)
-        case OnError.NULL:
-            blanked = (f"IF({MISCOUNTED} IS NULL, {name}, NULL) AS {name}" for name in columns)
-            return decoded.selectExpr(*blanked, MISCOUNTED)
+    if load.on_error is OnError.FAIL:
+        message = F.format_string("bad line (%s) in %s: %s", REASON, "source_file", LINE)
+        return decoded.where(F.assert_true(F.col(REASON).isNull(), message).isNull()).selectExpr(*columns)
+    is_broken = F.col(MISCOUNTED).isNotNull() | (F.col(REASON) == UNCLOSED)
+    blanked = (f"IF({MISCOUNTED} IS NULL, {name}, NULL) AS {name}" for name in columns)
+    return decoded.withColumn(MISCOUNTED, F.when(is_broken, F.col(LINE))).selectExpr(*blanked, MISCOUNTED)
+
+
+def _with_stored_names(rows: DataFrame, load: Load) -> DataFrame:
+    return rows.withColumnsRenamed(load.layout.header_names) if load.header_names else rows
 
 
 def stored_schema(loads: Sequence[Load]) -> str:
@@ -126,7 +161,7 @@ def stored_schema(loads: Sequence[Load]) -> str:
     layouts = [load.layout for load in loads]
     if any(load.on_error is OnError.NULL for load in loads):
         layouts.append(Layout((MISCOUNTED,)))
-    return merged_schema(layouts)
+    return merged_schema(layouts, all(load.header_names for load in loads))
 
 
 def read_loaded(spark: SparkSession, config_path: str) -> DataFrame:
@@ -191,13 +226,9 @@ def ingest_research_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the general payment files leniently, one flat dataset per layout: bad values become null."""
     folder = new_folder(spark, "ingest")
-    numbers = {
-        "Applicable_Manufacturer_or_Applicable_GPO_Making_Payment_ID": Kind.LONG,
-        "Number_of_Payments_Included_in_Total_Amount": Kind.INT,
-    }
     entries = {
         version: {
-            **describe_layout(Layout(layout.fields, {**layout.kinds, **numbers})),
+            **describe_layout(Layout(layout.fields, {**layout.kinds, **FURTHER_INTEGERS})),
             "output_path": f"{folder}/{version}",
             "partition": {"type": "default", "count": None},
             "on_error": "null",

@@ -69,14 +69,22 @@ def reject_reason(layout: Layout, dates: DateRepair = DateRepair()) -> Column:
 
 
 def decode_lines(
-    lines: DataFrame, layout: Layout, dates: DateRepair = DateRepair(), empty_as: str | None = ""
+    lines: DataFrame, layout: Layout, dates: DateRepair = DateRepair(), empty_as: str | None = "", signed: bool = False
 ) -> DataFrame:
     """Add one typed column per field of `layout`, under its stored name, and `reject_reason`.
 
-    A typed field that is empty or bad is null; an empty text field is `empty_as`.
+    A typed field that is empty or bad is null; an empty text field is `empty_as`. Integers are digits,
+    after an optional sign if `signed`.
     """
-    values = _typed_values(layout, dates)
-    decoded = split_fields(lines, layout.columns).withColumns({**values, REASON: _reason(layout, values)})
+    return type_fields(split_fields(lines, layout.columns), layout, dates, empty_as, signed)
+
+
+def type_fields(
+    fields: DataFrame, layout: Layout, dates: DateRepair = DateRepair(), empty_as: str | None = "", signed: bool = False
+) -> DataFrame:
+    """The second half of `decode_lines`, for lines that have been split."""
+    values = _typed_values(layout, dates, signed)
+    decoded = fields.withColumns({**values, REASON: _reason(layout, values)})
     return fill_empty_text(decoded, [name for name in layout.columns if name not in values], empty_as)
 
 
@@ -93,14 +101,14 @@ def _reason(layout: Layout, values: Mapping[str, Column]) -> Column:
     return reason.when(unreadable["number"], "number").when(unreadable["date"], "date")
 
 
-def _typed_values(layout: Layout, dates: DateRepair) -> dict[str, Column]:
-    return {name: _typed(F.col(name), kind, dates) for name, kind in layout.typed_columns.items()}
+def _typed_values(layout: Layout, dates: DateRepair, signed: bool = False) -> dict[str, Column]:
+    return {name: _typed(F.col(name), kind, dates, signed) for name, kind in layout.typed_columns.items()}
 
 
-def _typed(text: Column, kind: Kind, dates: DateRepair) -> Column:
+def _typed(text: Column, kind: Kind, dates: DateRepair, signed: bool) -> Column:
     match kind:
         case Kind.INT | Kind.LONG:
-            return parse_digits(text, SQL_TYPES[kind])
+            return parse_digits(text, SQL_TYPES[kind], signed=signed)
         case Kind.FLOAT:
             return parse_float(text)
         case Kind.MONEY:

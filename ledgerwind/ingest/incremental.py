@@ -1,8 +1,8 @@
 """Loading only the CSV files that are new, so that a scheduled or repeated load never doubles rows.
 
 Each entry of a configuration runs as a stream over its input folder, and the stream's checkpoint
-remembers the files that it has taken. A stream owns the folder that it writes, so an entry stores
-its rows in a folder of its own name below its `output_path`. Files must be whole when they appear.
+remembers the files that it has taken. An entry stores its rows in a folder of its own name below
+its `output_path`, with a subfolder for each batch. Files must be whole when they appear.
 """
 
 from __future__ import annotations
@@ -10,19 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.ingest.config import Load, Mode, OnError
-from ledgerwind.ingest.configured import REJECT_COLUMNS, records_to_store, stored_schema
-from ledgerwind.ingest.decode import REASON, decode_lines, record_lines
+from ledgerwind.ingest.configured import decode_for, store_lines, stored_schema
+from ledgerwind.ingest.decode import record_lines
 from ledgerwind.layouts import LAYOUTS
 from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import PROGRAM_YEAR, pick
+from ledgerwind.sources import storage
 from ledgerwind.sources.files import stream_lines
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout
-from ledgerwind.sources.sinks import cap_files
-from ledgerwind.streaming.runner import LIVE_INTERVAL, start_appending, wait_for
+from ledgerwind.streaming.runner import BATCH, LIVE_INTERVAL, start_batches, wait_for
 from ledgerwind.workspace import new_folder, scratch_folder
 
 
@@ -32,25 +31,29 @@ def start_new_files(
     """Append the records of each file that the `loads` have not seen yet, exactly once, and its rejects too."""
     if replacing := [load.name for load in loads if load.mode is not Mode.APPEND]:
         raise ValueError(f"only entries that append can follow new files, not {replacing}")
-    return [query for load in loads for query in _start_entry(spark, load, f"{checkpoint}/{load.name}", interval)]
+    return [_start_entry(spark, load, f"{checkpoint}/{load.name}", interval) for load in loads]
 
 
 def read_new_files(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
     """The rows that `start_new_files` has committed, as one table with the columns of all layouts."""
-    return union_aligned(spark.read.schema(stored_schema([load])).parquet(_own_folder(load)) for load in loads)
+    entries = (spark.read.schema(stored_schema([load])).parquet(_own_folder(load)) for load in loads)
+    return union_aligned(entries).drop(BATCH)
 
 
-def _start_entry(spark: SparkSession, load: Load, checkpoint: str, interval: str | None) -> list[StreamingQuery]:
+def _start_entry(spark: SparkSession, load: Load, checkpoint: str, interval: str | None) -> StreamingQuery:
+    dataset, rejects = _own_folder(load), f"{load.rejects_path}/{load.name}"
+
+    def store(batch: DataFrame, name: str) -> None:
+        """The records are put in place last, so a batch that has them is done."""
+        if storage.exists(spark, f"{dataset}/{name}"):
+            return
+        with storage.draft_folder(spark, dataset) as draft:
+            store_lines(decode_for(load, batch), load, draft, f"{rejects}/{name}", replace_rejects=True)
+            storage.move(spark, draft, f"{dataset}/{name}")
+
+    storage.make_folder(spark, dataset)
     lines = record_lines(stream_lines(spark, load.input_path, load.line_end), load.layout, load.has_headers)
-    decoded = decode_lines(lines, load.layout, load.dates, load.empty_as)
-    records = cap_files(records_to_store(decoded, load), load.partition_by, load.max_files)
-    queries = [
-        start_appending(records, _own_folder(load), f"{checkpoint}/records", interval, partition_by=load.partition_by)
-    ]
-    if load.on_error is OnError.REJECT:
-        rejects = decoded.where(F.col(REASON).isNotNull()).select(*REJECT_COLUMNS)
-        queries.append(start_appending(rejects, f"{load.rejects_path}/{load.name}", f"{checkpoint}/rejects", interval))
-    return queries
+    return start_batches(lines, store, checkpoint, interval)
 
 
 def _own_folder(load: Load) -> str:

@@ -23,13 +23,16 @@ DATE_FIELDS = ("Date_of_Payment",)
 
 _TYPES_NARROWEST_FIRST = ("int", "bigint", "double", "string")
 _MOST_DECIMAL_DIGITS = 38
+# With more than six decimals, Spark may write a small number with an exponent.
+_PLAIN_NUMBER = r"(?!-[0.]*\z)-?(?:0|[1-9][0-9]*)(?:\.[0-9]{1,6})?"
 
 
 def profile_values(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Describe all values of the text `columns` in one pass; one row per column that has any.
 
     `inferred_type` is the narrowest of int, bigint, double and string that every value fits.
-    `canonical` says that all are numbers without plus sign, leading zeros or exponent.
+    `canonical` says that all are numbers that would be written back as they are: with equally many
+    decimals, and without plus sign, leading zeros, exponent or a minus before zero.
     """
     value = F.col("value")
     # Signs, the point and digits lie between these two characters. Most text fails here, before any pattern.
@@ -42,6 +45,8 @@ def profile_values(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
         .otherwise(1)
     )
     before_point = F.octet_length(F.substring_index(value, ".", 1))
+    after_point = F.greatest(F.octet_length(value) - before_point - 1, F.lit(0))
+    is_plain = may_be_number & matches(value, _PLAIN_NUMBER)
     return (
         fields.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (field_pos, value)")
         .where(value.isNotNull())
@@ -49,9 +54,9 @@ def profile_values(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.get(F.lit(list(_TYPES_NARROWEST_FIRST)), F.max(width)).alias("inferred_type"),
             F.count("*").alias("n_values"),
-            F.every(may_be_number & matches(value, r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?")).alias("canonical"),
+            (F.every(is_plain) & (F.min(after_point) == F.max(after_point))).alias("canonical"),
             F.max(before_point).alias("whole_digits"),
-            F.greatest(F.max(F.octet_length(value) - before_point - 1), F.lit(0)).alias("fraction_digits"),
+            F.max(after_point).alias("fraction_digits"),
         )
     )
 
@@ -62,8 +67,8 @@ def read_csv_inferred(
     """Read CSV files that share a header, typing each field by all of its values.
 
     Headers are dropped wherever they occur. Short lines are filled with nulls and surplus fields
-    are ignored. A field becomes a number only if that loses nothing, so codes with leading zeros
-    stay text and amounts become exact decimals. `date_fields` are parsed and moved to the end.
+    are ignored. A field becomes a number only if every value's text survives that, so codes with
+    leading zeros and ids among which one has a point stay text. `date_fields` are parsed and moved to the end.
     """
     lines = read_lines(spark, path, line_end=line_end).select(LINE)
     layout = _first_header(spark, lines, path, line_end)

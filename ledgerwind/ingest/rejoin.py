@@ -1,6 +1,6 @@
-"""Recovering the records that a line break inside a quoted note has cut in two.
+"""Recovering the records that line breaks inside quoted text have cut into pieces.
 
-A load reads each line by itself, which keeps files splittable, and so rejects both halves.
+A load that is not `multiline` reads each line by itself, and so rejects all the pieces.
 """
 
 from __future__ import annotations
@@ -9,34 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.ingest.decode import MISCOUNTED, REASON, decode_lines
+from ledgerwind.ingest.multiline import UNCLOSED, whole_records
 from ledgerwind.layouts import Layout
-from ledgerwind.operators.series import consecutive_pairs
 from ledgerwind.payments import pick
 from ledgerwind.sources.files import LINE
 from ledgerwind.sources.landing import for_each_layout
 
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-_ID_BITS_PER_SLICE = 20
+_ID_BITS_PER_STRETCH = 17
 
 
 def rejoined_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Each line that ends inside quotes and forms one whole record with the next line of its file.
+    """Each run of lines that quoted text holds together and that has the layout's number of fields.
 
-    `lines` need `source_file` and an ascending `line_id`. The result has both lines' ids, the mended
-    `line_text` with a space for the break, ready to be loaded, and its decoded fields.
+    `lines` need `source_file` and an ascending `line_id`. The result has the first line's id, `n_lines`,
+    the mended `line_text` with a space for each break, ready to be loaded, and its decoded fields.
     """
-    line = F.col(LINE)
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    # Both halves have an odd number of quotes. All other lines are put in order without their text.
-    in_order = F.struct("line_id", F.when(n_quotes % 2 == 1, line).alias("text"))
-    halves = consecutive_pairs(lines, ["source_file"], [F.shiftright("line_id", _ID_BITS_PER_SLICE)], in_order)
-    mended = halves.where(F.col("previous.text").rlike(_ENDS_INSIDE_QUOTES) & F.col("row.text").isNotNull()).select(
-        "source_file",
-        "previous.line_id",
-        F.col("row.line_id").alias("next_line_id"),
-        F.concat_ws(" ", "previous.text", "row.text").alias(LINE),
-    )
+    records = whole_records(lines.withColumn("stretch", F.shiftright("line_id", _ID_BITS_PER_STRETCH)), " ")
+    mended = records.where("n_lines > 1").drop(UNCLOSED)
     return decode_lines(mended, layout).where(F.col(MISCOUNTED).isNull()).drop(MISCOUNTED)
 
 
@@ -45,6 +34,6 @@ def rejoin_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(lines: DataFrame, layout: Layout) -> DataFrame:
         found = rejoined_records(lines, layout)
-        return pick(found, "source_file", "line_id", "next_line_id", "record_id", "amount", REASON, LINE)
+        return pick(found, "source_file", "line_id", "n_lines", "record_id", "amount", REASON, LINE)
 
     return for_each_layout(spark, data_dir, listed)

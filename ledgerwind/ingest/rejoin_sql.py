@@ -1,20 +1,15 @@
-"""The records that were cut in two, in DuckDB SQL."""
+"""The records that were cut into pieces, in DuckDB SQL."""
 
 from ledgerwind.ingest.decode_sql import split_sql, typed_sql
+from ledgerwind.ingest.multiline_sql import records_sql
 from ledgerwind.layouts import LAYOUTS, Layout
 
 
 def _rejoined(dataset: str, version: str, layout: Layout) -> str:
-    mended = f"""(
-    SELECT source_file, line_id, next_line_id, head || ' ' || tail AS line_text
-    FROM (SELECT source_file, line_id, line_text AS head,
-                 lead(line_id) OVER in_file AS next_line_id, lead(line_text) OVER in_file AS tail
-          FROM {dataset}_lines WHERE layout = '{version}'
-          WINDOW in_file AS (PARTITION BY source_file ORDER BY line_id))
-    WHERE regexp_full_match(head, '(("([^"]|"")*"([^",][^,]*)?|[^",][^,]*)?,)*"([^"]|"")*')
-      AND len(string_split(head, '"')) % 2 = 0 AND len(string_split(tail, '"')) % 2 = 0)"""
+    records = records_sql(f"(SELECT * FROM {dataset}_lines WHERE layout = '{version}')", " ")
+    mended = f"(SELECT * FROM {records} WHERE n_lines > 1)"
     return f"""
-    SELECT '{dataset}' AS dataset, '{version}' AS layout, source_file, line_id, next_line_id, id AS record_id, amount,
+    SELECT '{dataset}' AS dataset, '{version}' AS layout, source_file, line_id, n_lines, id AS record_id, amount,
            reason AS reject_reason, line_text
     FROM {typed_sql(split_sql(mended, layout))} WHERE NOT miscounted"""
 

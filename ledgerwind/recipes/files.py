@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ledgerwind.plans.funding import funding_by
 from ledgerwind.sources.datasets import dataset_paths, read_general, read_layouts, read_table, table_path
 from ledgerwind.sources.files import LINE, read_lines, read_parquet
 from ledgerwind.sources.landing import LINE_END, read_landed, restore_by_layout, restore_files
-from ledgerwind.sources.sinks import replace_json, replace_parquet, write_parquet
+from ledgerwind.sources.sinks import replace_compacted, replace_json, size_files, write_parquet
 from ledgerwind.workspace import new_folder
 
 _LISTED = ("record_id", PROGRAM_YEAR, "payer", "amount", "paid_on")
@@ -21,12 +23,17 @@ _PER_LAYOUT = ("product_indicator", "related_product_indicator")
 
 
 def csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the newer research files without a layout. Ids and zip codes keep their digits, whatever their type."""
+    """Read the newer research files without a layout. Ids and zip codes keep their digits, whatever their type.
+
+    `record_id_type` and `zip_code_type` name the types that were inferred.
+    """
     folder = restore_files(read_landed(spark, data_dir, "research", "v2"), new_folder(spark, "delivery"))
     return read_csv_inferred(spark, folder, line_end=LINE_END).select(
         F.col("Record_ID").cast("string").alias("record_id"),
+        F.typeof("Record_ID").alias("record_id_type"),
         F.col("Teaching_Hospital_ID").cast("string").alias("hospital_id"),
         F.col("Recipient_Zip_Code").cast("string").alias("zip_code"),
+        F.typeof("Recipient_Zip_Code").alias("zip_code_type"),
         F.col("Name_of_Study").cast("string").alias("study"),
     )
 
@@ -52,10 +59,10 @@ def layouts_with_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(read_parquet(spark, *dataset_paths(data_dir, "general")), *_LISTED, *_PER_LAYOUT)
 
 
-def _append_layouts(spark: SparkSession, data_dir: str, **arrangement: object) -> DataFrame:
+def _append_layouts(spark: SparkSession, data_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = new_folder(spark, "research")
     for payments in read_layouts(spark, data_dir, "research").values():
-        write_parquet(payments, path, **arrangement)
+        write_parquet(size_files(payments, partition_by) if partition_by else payments, path, partition_by=partition_by)
     stored = read_parquet(spark, path, schema=merged_schema(LAYOUTS["research"].values()))
     return pick(stored, *_LISTED, *_PER_LAYOUT)
 
@@ -66,14 +73,14 @@ def append_to_flat_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append both research layouts to one dataset with a folder per year and a cap on files, and read it."""
-    return _append_layouts(spark, data_dir, partition_by=[PROGRAM_YEAR], max_files=4)
+    """Append both research layouts to one dataset with a folder per year and files by its size, and read it."""
+    return _append_layouts(spark, data_dir, [PROGRAM_YEAR])
 
 
-def rewrite_as_ten_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the newer general payments as ten even files, and read them."""
+def rewrite_as_even_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the newer general payments as even files, as many as the rows need, and read them."""
     payments = read_table(spark, data_dir, "general_v2")
-    return pick(replace_parquet(payments, new_folder(spark, "compacted"), files=10), *_LISTED)
+    return pick(replace_compacted(payments, new_folder(spark, "compacted"), partition_by=[]), *_LISTED)
 
 
 def report_in_one_json_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,20 @@ from ledgerwind.sources.datasets_sql import GENERAL, RESEARCH
 
 _LISTED = "record_id, program_year, payer, amount, paid_on"
 
+
+def _type_of(field: str) -> str:
+    """The first integer type from which every value comes back as it was written, or else text."""
+    fits = " ".join(
+        f"WHEN bool_and(nullif({field}, '') = coalesce(TRY_CAST({field} AS {kind})::VARCHAR, '')) OVER () THEN '{kind}'"
+        for kind in ("int", "bigint")
+    )
+    return f"CASE {fits} ELSE 'string' END"
+
+
 RESEARCH_FIELDS_AS_TEXT = f"""
-SELECT nullif(record_id, '') AS record_id, nullif(teaching_hospital_id, '') AS hospital_id,
-       nullif(recipient_zip_code, '') AS zip_code, nullif(name_of_study, '') AS study
+SELECT nullif(record_id, '') AS record_id, {_type_of("record_id")} AS record_id_type,
+       nullif(teaching_hospital_id, '') AS hospital_id, nullif(recipient_zip_code, '') AS zip_code,
+       {_type_of("recipient_zip_code")} AS zip_code_type, nullif(name_of_study, '') AS study
 FROM {RESEARCH_LINES} WHERE layout = 'v2'
 """
 

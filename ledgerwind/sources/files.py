@@ -27,6 +27,22 @@ def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) ->
     return _with_source_file(spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True))
 
 
+def read_ordered_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, folders_are_files: bool = False
+) -> DataFrame:
+    """`read_lines` with each line's place in its file: a `stretch` that one task reads, and a `line_id` within it.
+
+    With `folders_are_files`, the files of each folder are the numbered parts of one `source_file`.
+    """
+    file, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        (F.regexp_extract(file, "(.*)/", 1) if folders_are_files else file).alias("source_file"),
+        F.struct(F.length(name).alias("name_length"), name, "_metadata.file_block_start").alias("stretch"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias(LINE),
+    )
+
+
 def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """`read_lines` as a stream that follows the new files of a folder."""
     return _with_source_file(spark.readStream.text(path, lineSep=line_end, recursiveFileLookup=True))

@@ -92,6 +92,23 @@ def _lines(rng: random.Random, layout: str, count: int) -> list[str]:
     return [*lines, "," * 30_000, csv_line(layout, record_id=1) + '"']
 
 
+def _export(rng: random.Random, layout: str) -> list[str]:
+    header = NAMED_LAYOUTS[layout].header
+    records = [header]
+    for number in range(80):
+        record = csv_line(
+            layout,
+            rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+            record_id=rng.choice([number, -number, f"+{number}", ""]),
+            program_year=rng.choice([2016, "+2017", -1, ""]),
+            number_of_payments=rng.choice([1, "+1", -2, "-0", "", "", "1-", "-1.5", " 1", 2**31]),
+            payer_id=rng.choice([7, -1, -(2**63), ""]),
+            contextual_information=rng.choice(["", "a,", "\n,\n", f'"x"\n{header}\n""', "a,\nb\\"]),
+        )
+        records.append(rng.choice([record] * 12 + [record + ",extra", record.partition("\n")[0], f'5" Kit{record}']))
+    return "\n".join([*records, csv_line(layout) + '"never closed', ""]).split("\n")
+
+
 def _json_records(rng: random.Random, count: int) -> list[str | None]:
     records = []
     for _ in range(count):
@@ -167,6 +184,8 @@ def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     tables["research_json_topic"] = _topic(_json_records(rng, 120), "2019-12-31T23:58", 1.5)
     tables["weather_topic"] = _topic(_readings(rng, 450), "2019-02-26T15:00", 100)
     tables["weather_responses"] = _responses(rng, 120)
+    exported = [(f"export {name}.csv", name, line) for name in ("v1", "v2") for line in _export(rng, f"general_{name}")]
+    tables["export_lines"] = table_of([(number, *line) for number, line in enumerate(exported)], LINES)
     return tables
 
 

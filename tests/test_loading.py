@@ -2,6 +2,8 @@
 
 import datetime
 import json
+import random
+import shutil
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -9,15 +11,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerwind.ingest.audits import quarantine_landed
 from ledgerwind.ingest.config import Load, OnError, describe_layout, parse_config
 from ledgerwind.ingest.configured import LineCounts, run_config, run_load
 from ledgerwind.ingest.incremental import read_new_files, start_new_files
-from ledgerwind.ingest.inferred import convert_csv, read_csv_inferred
+from ledgerwind.ingest.inferred import convert_csv, ingest_csv_inferred, read_csv_inferred
+from ledgerwind.ingest.multiline import whole_records
+from ledgerwind.ingest.quarantine import reprocess
 from ledgerwind.ingest.rejoin import rejoined_records
 from ledgerwind.layouts import NAMED_LAYOUTS
+from ledgerwind.payments import pick
+from ledgerwind.session import job_defaults
 from ledgerwind.sources.datasets import TABLE_LAYOUTS, read_by_layout, read_merged, read_table, table_path
+from ledgerwind.sources.versioned import VersionedTable
 from ledgerwind.streaming.runner import wait_for
-from tests.rows import csv_line, data_files, frame_of, instant, payment_table, rows_of, write
+from tests.rows import LINES, csv_line, data_files, frame_of, instant, payment_table, rows_of, table_of, write
 
 
 @pytest.fixture
@@ -106,7 +114,7 @@ def test_rejects_are_found_in_files_with_awkward_names(spark, tmp_path):
 
 
 @pytest.mark.parametrize("by_year", [True, False])
-def test_new_files_are_loaded_once_across_reruns_and_crashes(spark, tmp_path, feed, by_year):
+def test_new_files_are_loaded_once_across_reruns_and_crashes(spark, tmp_path, feed, stop_before, by_year):
     loads = [replace(rejecting_load(tmp_path), by_year=by_year, max_files=1)]
     (tmp_path / "in").mkdir()
 
@@ -117,33 +125,117 @@ def test_new_files_are_loaded_once_across_reruns_and_crashes(spark, tmp_path, fe
     (tmp_path / "in" / "a.csv").write_text("\n".join([csv_line(record_id=1, program_year=2016)] * 2 + ["short"]))
     assert run() == [(1, 2016)] * 2
     (tmp_path / "in" / "b.csv").write_text("\n".join([loads[0].layout.header, csv_line(record_id=2)]))
+    with stop_before("move", "/batch="):
+        run()
     assert run() == [(1, 2016), (1, 2016), (2, None)]
     feed.forget_last_commit()
     assert run() == [(1, 2016), (1, 2016), (2, None)]
     assert rows_of(spark.read.parquet(str(tmp_path / "rejects" / "general")), "line_text") == [("short",)]
 
-    # A file that a lost task left behind is not in the stream's log, so reports must not see it.
-    stored = data_files(tmp_path / "out")[0]
-    stored.with_name("part-stray.parquet").write_bytes(stored.read_bytes())
+    # A draft that a killed run left behind was never put in place, so reports must not see it.
+    (tmp_path / "out" / "general" / "_draft-left").mkdir()
+    shutil.copy(data_files(tmp_path / "out")[0], tmp_path / "out" / "general" / "_draft-left")
     other = write(payment_table([{"record_id": 3}]), tmp_path / "other")
     assert read_merged(spark, str(tmp_path / "out" / "general"), other).count() == 4
 
 
-def test_only_records_cut_in_exactly_two_are_rejoined(spark):
+def test_a_load_stopped_after_its_rejects_has_stored_no_record(spark, tmp_path, stop_before):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([csv_line(record_id=1), "short"]))
+    with stop_before("move", "/out"):
+        run_load(spark, rejecting_load(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")), "line_text") == [("short",)]
+    run_load(spark, rejecting_load(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert (rows_of(stored, "record_id"), stored.columns) == ([(1,)], NAMED_LAYOUTS["general_v2"].columns)
+
+
+def test_records_cut_into_any_number_of_lines_are_rejoined(spark):
     def cut(record_id, note):
-        return csv_line(record_id=record_id, payer='The "Best", Inc.', contextual_information=note).split("\n")
+        line = csv_line(record_id=record_id, city="tube", payer='The "Best", Inc.', contextual_information=note)
+        return line.replace("tube", '5" tube').split("\n")
 
-    head, tail = cut(4, "across\nfiles")
+    head, tail = cut(4, "across,\nfiles")
     files = {
-        "a": [*cut(1, 'say "one",\ntwo'), *cut(2, "in\nthree\nlines"), '5" kit', *cut(3, "\n"), head],
+        "a": [*cut(1, 'say "one",\ntwo'), *cut(2, "in,\nthree\nlines"), '5" kit', *cut(3, ",\n\n"), head],
         "b": [tail, head, tail + ",surplus"],
     }
-    rows = [(file, 300_000 * at, text) for file, texts in files.items() for at, text in enumerate(texts)]
+    rows = [(file, 50_000 * at, text) for file, texts in files.items() for at, text in enumerate(texts)]
     lines = frame_of(spark, rows, "source_file string, line_id bigint, line_text string")
     found = rejoined_records(lines, NAMED_LAYOUTS["general_v2"])
-    assert rows_of(found, "record_id", "line_id", "next_line_id", "contextual_information") == [
-        (1, 0, 300_000, 'say "one", two'),
-        (3, 1_800_000, 2_100_000, " "),
+    assert rows_of(found, "record_id", "line_id", "n_lines", "recipient_city", "contextual_information") == [
+        (1, 0, 2, '5" tube', 'say "one", two'),
+        (2, 100_000, 3, '5" tube', "in, three lines"),
+        (3, 300_000, 3, '5" tube', ",  "),
+    ]
+
+
+def test_whole_records_match_a_reading_character_by_character(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for file in map(str, range(30)):
+        state, pending = "start", []
+        for number in range(40):
+            line = "".join(chance.choices('",a', k=chance.randrange(6)))
+            rows.append((file, number // 3, number, line))
+            pending.append((number, line))
+            for character in line:
+                if state == "quoted":
+                    state = "closed" if character == '"' else state
+                elif character == '"' and state != "plain":
+                    state = "quoted"
+                else:
+                    state = "start" if character == "," else "plain"
+            if state != "quoted":
+                expected.append((file, pending[0][0], len(pending), "\n".join(text for _, text in pending), False))
+                state, pending = "start", []
+        expected += [(file, number, 1, line, True) for number, line in pending]
+    lines = frame_of(spark, rows, "source_file string, stretch int, line_id bigint, line_text string")
+    assert rows_of(whole_records(lines)) == sorted(expected)
+
+
+def test_a_multiline_load_keeps_line_breaks_across_file_splits(spark, tmp_path):
+    notes = [f'note "{number}",' + "\nmore" * (number % 7 * 60) for number in range(40)]
+    records = [csv_line(record_id=number, contextual_information=note) for number, note in enumerate(notes)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([*records, csv_line(record_id=99) + '"never', "closed"]))
+    with job_defaults(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert run_load(spark, replace(rejecting_load(tmp_path), multiline=True)) == LineCounts(0, 2, 40)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(stored, "record_id", "contextual_information") == list(enumerate(notes))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")), "reject_reason") == [("unclosed",)] * 2
+
+
+@pytest.mark.parametrize("switches", [{}, {"header_names": True, "signed_integers": True}])
+def test_header_names_and_signs_are_opt_in(spark, tmp_path, switches):
+    (tmp_path / "in.csv").write_text("1,2016\n-1,+2017\n1-,2016\n")
+    paths = {f"{name}_path": str(tmp_path / name) for name in ("output", "rejects")}
+    entry = {"schema": "Paid Count,Program_Year", "int_fields": [0, 1], "partition": {"type": "year"}, **switches}
+    (tmp_path / "load.json").write_text(json.dumps({"any": {"input_path": str(tmp_path / "in.csv"), **paths, **entry}}))
+    run_config(spark, str(tmp_path / "load.json"))
+    stored = spark.read.parquet(paths["output_path"])
+    assert stored.columns == (["Paid Count", "Program_Year"] if switches else ["paid_count", "program_year"])
+    assert rows_of(stored) == ([(-1, 2017), (1, 2016)] if switches else [(1, 2016)])
+
+
+def test_repaired_lines_leave_the_quarantine_once(spark, tmp_path, stop_before):
+    repairable = csv_line(record_id=1, amount="$1,000.5 USD", program_year="FY2016", paid_on="5-Mar-2016")
+    texts = [repairable, repairable, csv_line(record_id=2, amount="$", paid_on="5.3.1999")]
+    texts += [csv_line(amount="$5", paid_on="5-MAR-2016"), repairable + ",surplus", csv_line(record_id=3)]
+    write(table_of([(at, "a", "v2", text) for at, text in enumerate(texts)], LINES), tmp_path / "general_lines.parquet")
+    write(table_of([(0, "b", "v1", "short")], LINES), tmp_path / "research_lines.parquet")
+    quarantine, dataset = str(tmp_path / "quarantine"), str(tmp_path / "general")
+    quarantine_landed(spark, str(tmp_path), quarantine)
+
+    with stop_before("create_text", "/versions/"):
+        reprocess(spark, quarantine, {"general": dataset})
+    for _ in range(2):
+        reprocess(spark, quarantine, {"general": dataset})
+    recovered = [(1, 2016, Decimal("1000.5"), instant("2016-03-05"))] * 2 + [(2, None, None, instant("2015-01-01"))]
+    assert rows_of(pick(read_merged(spark, dataset), "record_id", "program_year", "amount", "paid_on")) == recovered
+    assert rows_of(VersionedTable(spark, quarantine).read(), "line_id", "reason", "line_text") == [
+        (0, "field_count", "short"),
+        (3, "date", texts[3]),
+        (4, "field_count", texts[4]),
     ]
 
 
@@ -230,7 +322,7 @@ def test_mistakes_in_a_configuration_name_their_entry(mistake):
 
 def test_types_are_inferred_from_all_values_without_loss(spark, tmp_path):
     header = "Id,Day,Big,Zip,Price,Mixed,Nothing"
-    (tmp_path / "a [1].csv").write_text(f"{header}\n1,3/5/2019,1,01234,1.5,1,\n\n{header}\n2\n")
+    (tmp_path / "a [1].csv").write_text(f"{header}\n1,3/5/2019,1,01234,1.50,1,\n\n{header}\n2\n")
     (tmp_path / "b.csv").write_text(f'{header}\n-3,5-3-2019,3000000000,98765,120.25,x,"",surplus\n')
     rows = read_csv_inferred(spark, str(tmp_path), date_fields=["Day"])
     types = "struct<Id:int,Big:bigint,Zip:string,Price:decimal(5,2),Mixed:string,Nothing:string,Day:date>"
@@ -243,6 +335,17 @@ def test_types_are_inferred_from_all_values_without_loss(spark, tmp_path):
     ]
 
 
+def test_numbers_whose_text_would_change_stay_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Places,Zero,Tiny\n1.5,-0,0.0000001\n1.25,1,0.0000002\n")
+    assert rows_of(read_csv_inferred(spark, str(tmp_path))) == [("1.25", "1", "0.0000002"), ("1.5", "-0", "0.0000001")]
+
+
+def test_one_odd_id_leaves_the_others_intact(spark, tmp_path):
+    texts = [NAMED_LAYOUTS["general_v2"].header, *(csv_line(record_id=text) for text in ("11", "12", "13.5"))]
+    write(table_of([(at, "a", "v2", text) for at, text in enumerate(texts)], LINES), tmp_path / "general_lines.parquet")
+    assert rows_of(ingest_csv_inferred(spark, str(tmp_path)), "record_id") == [(None,), (11,), (12,)]
+
+
 def test_conversion_replaces_the_target_with_even_files(spark, tmp_path):
     source, target = tmp_path / "csv", tmp_path / "parquet"
     source.mkdir()
