@@ -14,8 +14,10 @@ from ledgerwind.ingest.config import read_config
 from ledgerwind.ingest.configured import load_and_combine, run_config
 from ledgerwind.ingest.incremental import start_new_files
 from ledgerwind.ingest.inferred import CONVERTED_FILES, DATE_FIELDS, convert_csv
+from ledgerwind.ingest.quarantine import USUAL_REPAIRS, reprocess
 from ledgerwind.ingest.rejoin import rejoined_records
-from ledgerwind.layouts import NAMED_LAYOUTS
+from ledgerwind.layouts import LAYOUTS, NAMED_LAYOUTS
+from ledgerwind.maintenance.archived import add_and_report
 from ledgerwind.maintenance.partitions import compact_archive, compact_by_year, reload_year
 from ledgerwind.maintenance.refresh import CurrentPayments, FundingTotals
 from ledgerwind.maintenance.versions import version_history, without_old_versions
@@ -24,7 +26,7 @@ from ledgerwind.sources.datasets import read_merged
 from ledgerwind.sources.files import LINE, read_lines
 from ledgerwind.sources.landing import LANDING_SCHEMA
 from ledgerwind.sources.sinks import ROWS_PER_FILE, replace_json, replace_parquet
-from ledgerwind.sources.storage import ensure_apart
+from ledgerwind.sources.storage import ensure_apart, read_text
 from ledgerwind.streaming.runner import wait_for
 
 _CHECKS = {"lines": audits.failing_lines, "dates": audits.date_outcomes, "types": audits.field_types}
@@ -41,12 +43,29 @@ def add_commands(commands) -> None:
     new.add_argument("--interval", help="keep running, and look for new files this often")
     new.set_defaults(run=_load_new)
 
-    rejoin = commands.add_parser("rejoin", help="mend records that a line break cut in two, as a CSV file to load")
+    rejoin = commands.add_parser("rejoin", help="mend records that line breaks cut up, as CSV files to load")
     rejoin.add_argument("source", help="a landing table, with one row per line")
     rejoin.add_argument("target", help="a new folder")
     rejoin.add_argument("--layout", choices=NAMED_LAYOUTS, required=True)
     rejoin.set_defaults(run=_rejoin)
 
+    hold = commands.add_parser("quarantine", help="put the bad lines of a data folder's landing tables in quarantine")
+    hold.add_argument("data_dir")
+    hold.add_argument("quarantine")
+    hold.set_defaults(run=lambda spark, args: audits.quarantine_landed(spark, args.data_dir, args.quarantine))
+
+    repair = commands.add_parser("reprocess", help="repair quarantined lines and add them to their datasets")
+    repair.add_argument("quarantine")
+    for dataset in LAYOUTS:
+        repair.add_argument(f"--{dataset}", metavar="PATH", help=f"the {dataset} dataset, partitioned by year")
+    repair.add_argument("--repairs", metavar="PATH", help="JSON: for each field, pairs of pattern and replacement")
+    repair.set_defaults(run=_reprocess)
+
+    add = commands.add_parser("add-archived", help="add the archive's new versions to the research dataset, and report")
+    for path in ("archive", "dataset", "rejects", "report"):
+        add.add_argument(f"--{path}", required=True, metavar="PATH")
+    add.set_defaults(run=_add_archived)
+
     combine = commands.add_parser("load-and-combine", help="load both datasets and report their combined funding")
     combine.add_argument("general_config")
     combine.add_argument("research_config")
@@ -117,6 +136,16 @@ def _rejoin(spark: SparkSession, args: Namespace) -> None:
     rejoined_records(lines, NAMED_LAYOUTS[args.layout]).select(LINE).write.text(args.target)
 
 
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    datasets = {dataset: path for dataset in LAYOUTS if (path := getattr(args, dataset))}
+    repairs = json.loads(read_text(spark, args.repairs)) if args.repairs else USUAL_REPAIRS
+    reprocess(spark, args.quarantine, datasets, repairs)
+
+
+def _add_archived(spark: SparkSession, args: Namespace) -> None:
+    add_and_report(spark, args.archive, args.dataset, args.rejects, args.report)
+
+
 def _load_and_combine(spark: SparkSession, args: Namespace) -> None:
     load_and_combine(spark, args.general_config, args.research_config, args.output)
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.text import quoted
 from ledgerwind.operators.joins import split_repeated
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_aligned
 from ledgerwind.payments import PROGRAM_YEAR, PUBLICATION, field, is_deleted, latest_versions, pick, published
 from ledgerwind.sources.datasets import read_table
-from ledgerwind.sources.versioned import Version, VersionedTable, folder_of_row
-from ledgerwind.workspace import materialize, new_folder, scratch_folder
+from ledgerwind.sources.versioned import Version, VersionedTable
+from ledgerwind.workspace import job_workspace, materialize, new_folder
+
+_STATE, _SUPERSEDED = "row_state", "superseded"
+_ROW_KEY = ["record_id", "_merge"]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _TOTAL_KEYS = ["payer", PROGRAM_YEAR]
 _TOTAL_TYPE = "decimal(38,2)"
@@ -24,47 +29,69 @@ def _version() -> Column:
 class CurrentPayments:
     """The latest version of every payment, in Parquet partitioned by program year.
 
+    A merge adds only the rows that win, and a short note for each row that they supersede, which readers
+    leave out. A year is rewritten without those rows once they exceed `fold_share` of it.
+
     A deleted record leaves its last row in a partition that readers skip. Without it, a stale
     publication that arrives later would bring the record back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, ("deleted", PROGRAM_YEAR))
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.25):
+        self._table = VersionedTable(spark, path, (_STATE, PROGRAM_YEAR))
+        self._fold_share = fold_share
 
     def read(self) -> DataFrame:
         """The payments in force, with the `origin` that each came from."""
-        return self._table.read().where(~F.col("deleted")).drop("deleted")
+        return _standing(self._table.read()).where(F.col(_STATE) == "current").drop(_STATE, "_merge", "_content")
 
     def merge(self, publication: DataFrame, origin: str) -> None:
-        """Let each record's latest row replace the stored one, unless that was published later.
+        """Let each record's latest row replace the stored one, unless that was published later or is the same.
 
-        Winners are settled on ids and dates alone, and only the folders that lose a row are
-        rewritten. The change takes effect at once or not at all, and repeating it changes nothing.
+        Winners are settled on ids, dates and a hash alone. The change takes effect at once or not at all,
+        and repeating it writes nothing.
         """
-        repeated, single = split_repeated(publication, ["record_id"])
-        latest = single.unionByName(latest_versions(repeated))
-        incoming = latest.withColumns({"origin": F.lit(origin), "deleted": is_deleted()})
         before = self._table.latest()
+        repeated, single = split_repeated(publication, ["record_id"])
+        latest = single.unionByName(latest_versions(repeated)).withColumn("origin", F.lit(origin))
+        hashed = ", ".join(f"{name}, isnull({name})" for name in map(quoted, sorted(latest.columns)))
+        incoming = latest.withColumns(
+            {
+                _STATE: F.when(is_deleted(), "deleted").otherwise("current"),
+                "_merge": F.lit(before.number + 1 if before else 0),
+                "_content": F.expr(f"xxhash64({hashed})"),
+            }
+        )
         if before is None:
             self._table.commit(None, incoming)
             return
 
-        with scratch_folder(publication.sparkSession, "merge") as scratch:
-            incoming = materialize(incoming, "incoming", scratch)
-            offered = incoming.select("record_id", _version().alias("offered"))
-            contests = (
-                self._table.read(before)
-                .select("record_id", _version().alias("held"), folder_of_row().alias("folder"))
-                .join(offered, "record_id")
-                .selectExpr("record_id", "folder", "offered >= held AS replaced")
-            )
-            contests = materialize(contests, "contests", scratch)
-            replaced, stale = contests.where("replaced"), contests.where("NOT replaced")
-
-            losing = [row.folder for row in replaced.select("folder").distinct().collect()]
-            survivors = self._table.read(before, losing).join(replaced, "record_id", "anti")
-            winners = incoming.join(stale, "record_id", "anti")
-            self._table.commit(before, union_aligned([survivors, winners]), replacing=losing)
+        with job_workspace(publication.sparkSession):
+            incoming, stored = materialize(incoming, "incoming"), self._table.read(before)
+            offered = incoming.select("record_id", _version().alias("offered"), F.col("_content").alias("content"))
+            held = _standing(stored).select(*_ROW_KEY, PROGRAM_YEAR, _version().alias("held"), "_content")
+            wins = "offered > held OR offered = held AND content <> _content AS wins"
+            contests = materialize(held.join(offered, "record_id").selectExpr(*_ROW_KEY, PROGRAM_YEAR, wins), "contests")
+
+            winners = incoming.join(contests.where("NOT wins"), "record_id", "anti")
+            notes = contests.where("wins").drop("wins").withColumn(_STATE, F.lit(_SUPERSEDED))
+            if not winners.isEmpty():
+                before = self._table.commit(before, union_aligned([stored.limit(0), winners, notes]))
+        self._fold(before)
+
+    def _fold(self, version: Version) -> None:
+        rows, is_note = self._table.read(version), F.col(_STATE) == _SUPERSEDED
+        is_worn = F.count_if(is_note) > self._fold_share * F.count_if(~is_note)
+        years = [year for year, worn in rows.groupBy(PROGRAM_YEAR).agg(is_worn).collect() if worn]
+        names = tuple(f"/{PROGRAM_YEAR}={_NULL_PARTITION if year is None else year}" for year in years)
+        if folders := [folder for folder in version.folders if folder.endswith(names)]:
+            self._table.commit(version, _standing(self._table.read(version, folders)), replacing=folders)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    """The rows that no later merge has superseded."""
+    is_note = F.col(_STATE) == _SUPERSEDED
+    standing = rows.where(~is_note).join(rows.where(is_note).select(*_ROW_KEY), _ROW_KEY, "anti")
+    return standing.selectExpr(*map(quoted, rows.columns))
 
 
 class FundingTotals:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import wall_clock
 from ledgerwind.functions.text import quoted
-from ledgerwind.operators.joins import prefilter, split_repeated
+from ledgerwind.operators.joins import prefilter, split_by_keys, split_repeated
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.operators.reshape import union_labelled
 from ledgerwind.payments import (
@@ -24,7 +24,7 @@ from ledgerwind.payments import (
 )
 from ledgerwind.sources.datasets import read_layouts, read_table
 from ledgerwind.sources.sinks import replace_parquet
-from ledgerwind.workspace import new_folder
+from ledgerwind.workspace import materialize, new_folder
 
 VERSION_COUNTS = ("n_versions", "n_rows")
 
@@ -35,13 +35,14 @@ _RESTATED = [*_VERSION, "change_type", PROGRAM_YEAR, AMOUNT]
 def without_old_versions(payments: DataFrame, keys: Sequence[str] = ("record_id",)) -> DataFrame:
     """Each record's last published row, with the record's number of versions and of rows.
 
-    Most records have a single row. Those are neither sorted nor shuffled.
+    A pass over ids and dates makes both counts. Most records have a single row, and those are neither
+    sorted nor shuffled.
     """
-    repeated, single = split_repeated(payments, keys)
-    counts = repeated.groupBy(*keys).agg(
-        F.count_distinct(PUBLICATION).alias("n_versions"), F.count("*").alias("n_rows")
-    )
-    resolved = latest_versions(repeated, keys).join(counts, list(keys))
+    versions = payments.groupBy(*keys, PUBLICATION).count()
+    counts = versions.groupBy(*keys).agg(F.count("*").alias("n_versions"), F.sum("count").alias("n_rows"))
+    counts = materialize(counts.where("n_rows > 1"), "counts")
+    repeated, single = split_by_keys(payments, counts, keys)
+    resolved = latest_versions(repeated, keys).join(counts, list(keys), "left").fillna(1, VERSION_COUNTS)
     return single.withColumns(dict.fromkeys(VERSION_COUNTS, F.lit(1).cast("bigint"))).unionByName(resolved)
 
 

@@ -5,13 +5,26 @@ from ledgerwind.ingest import (
     audits_sql,
     configured,
     configured_sql,
+    exports,
+    exports_sql,
     incremental,
     inferred,
     inferred_sql,
+    quarantine,
+    quarantine_sql,
     rejoin,
     rejoin_sql,
 )
-from ledgerwind.maintenance import partitions, partitions_sql, refresh, refresh_sql, versions, versions_sql
+from ledgerwind.maintenance import (
+    archived,
+    archived_sql,
+    partitions,
+    partitions_sql,
+    refresh,
+    refresh_sql,
+    versions,
+    versions_sql,
+)
 from ledgerwind.plans import (
     anomalies,
     anomalies_sql,
@@ -31,7 +44,17 @@ from ledgerwind.plans import (
     temperatures_sql,
 )
 from ledgerwind.recipes import files, files_sql, streams, streams_sql, tables, tables_sql, values, values_sql
-from ledgerwind.streaming import jumps, jumps_sql, ledgers, ledgers_sql, records, records_sql, weather, weather_sql
+from ledgerwind.streaming import (
+    cross_check,
+    jumps,
+    jumps_sql,
+    ledgers,
+    ledgers_sql,
+    records,
+    records_sql,
+    weather,
+    weather_sql,
+)
 
 SQL_CASES = [
     (funding.payer_specialty_funding_merged, funding_sql.PAYER_SPECIALTY_FUNDING),
@@ -55,7 +78,9 @@ SQL_CASES = [
     (inferred.ingest_csv_inferred, inferred_sql.CONVERTED_GENERAL),
     (incremental.ingest_new_files, configured_sql.LOADED_GENERAL),
     (rejoin.rejoin_split_records, rejoin_sql.REJOINED_RECORDS),
+    (exports.append_with_header_names, exports_sql.APPENDED_VALUE_RANGES),
     (audits.validate_csv_lines, audits_sql.FAILING_LINES),
+    (quarantine.reprocess_rejected_lines, quarantine_sql.REPROCESSED_LINES),
     (audits.audit_date_repairs, audits_sql.DATE_OUTCOMES),
     (audits.infer_csv_types, audits_sql.FIELD_TYPES),
     (physicians.physician_directory, physicians_sql.PHYSICIAN_DIRECTORY),
@@ -85,6 +110,7 @@ SQL_CASES = [
     (versions.funding_restatements, versions_sql.RESTATEMENTS),
     (refresh.upsert_general_refresh, refresh_sql.MERGED_PAYMENTS),
     (refresh.refresh_funding_totals, refresh_sql.TOTALS_BEFORE_AND_AFTER),
+    (archived.archive_to_research_funding, archived_sql.STORED_AND_ADDED_FUNDING),
     (partitions.reload_program_year, partitions_sql.YEARS_AFTER_RELOAD),
     (partitions.compact_stream_archive, partitions_sql.ARCHIVE_HOURS),
     (records.publish_lines, records_sql.PUBLISHED_LINES),
@@ -102,7 +128,7 @@ SQL_CASES = [
     (weather.responses_to_hourly_average, weather_sql.HOURLY_RESPONSE_AVERAGES),
     (weather.stream_sliding_temperature, weather_sql.MOVING_RANGES),
     (weather.stream_feed_sessions, weather_sql.FEED_SESSIONS),
-    (weather.stream_cross_check_feeds, weather_sql.COMPARED_FEEDS),
+    (cross_check.stream_cross_check_feeds, weather_sql.COMPARED_FEEDS),
     (jumps.stream_temperature_jumps, jumps_sql.JUMPS),
     (temperatures.daily_temperature_summary, temperatures_sql.DAILY_SUMMARY),
     (temperatures.hourly_temperature_filled, temperatures_sql.REGULAR_HOURS),
@@ -114,7 +140,7 @@ SQL_CASES = [
     (files.layouts_with_merged_schema, files_sql.MERGED_GENERAL),
     (files.append_to_flat_dataset, files_sql.MERGED_RESEARCH),
     (files.append_by_year, files_sql.MERGED_RESEARCH),
-    (files.rewrite_as_ten_files, files_sql.NEWER_GENERAL),
+    (files.rewrite_as_even_files, files_sql.NEWER_GENERAL),
     (files.report_in_one_json_file, files_sql.STATE_FUNDING),
     (tables.payment_extract, tables_sql.PAYMENT_EXTRACT),
     (tables.payments_of_one_year, tables_sql.PAYMENTS_OF_ONE_YEAR),

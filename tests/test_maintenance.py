@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.ingest.config import Load, OnError
-from ledgerwind.layouts import NAMED_LAYOUTS
+from ledgerwind.layouts import NAMED_LAYOUTS, RESEARCH_MESSAGE
 from ledgerwind.maintenance import partitions, partitions_sql
+from ledgerwind.maintenance.archived import add_and_report
 from ledgerwind.maintenance.refresh import CurrentPayments, FundingTotals
 from ledgerwind.maintenance.versions import as_of, version_history
 from ledgerwind.payments import AMOUNT
-from ledgerwind.sources import storage
 from ledgerwind.sources.datasets import read_merged
-from ledgerwind.sources.sinks import write_parquet
+from ledgerwind.sources.sinks import replace_compacted, write_parquet
 from ledgerwind.sources.versioned import UpsertTable, VersionedTable
+from ledgerwind.streaming.records import start_archive
 from tests.compare import assert_matches_sql
-from tests.rows import csv_line, data_files, frame_of, payment_table, rows_of, write
+from tests.rows import csv_line, data_files, frame_of, json_record, payment_table, rows_of, write
 
 EARLY, MIDDLE, LATE = "12/31/2016", "06/25/2017", "01/15/2018"
 
@@ -48,30 +49,11 @@ MERGED = [(1, 2015, 1), (2, 2017, 20), (4, 2017, 4), (6, None, None), (7, 2018,
 TOTALS = [(None, 1, 0), (2015, 1, 1), (2017, 2, 24), (2018, 1, 7)]
 
 
-@pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Makes the next commit to a path containing `part` fail, after its data has been written."""
-
-    def arrange(part):
-        create_text = storage.create_text
-
-        def fail_once(spark, path, text):
-            if part not in path:
-                return create_text(spark, path, text)
-            monkeypatch.undo()
-            raise OSError("stopped")
-
-        monkeypatch.setattr(storage, "create_text", fail_once)
-        return pytest.raises(OSError, match="stopped")
-
-    return arrange
-
-
-def test_a_merge_can_be_stopped_and_repeated(spark, payments, tmp_path, stop_before_commit):
+def test_a_merge_can_be_stopped_and_repeated(spark, payments, tmp_path, stop_before):
     table = CurrentPayments(spark, str(tmp_path / "current"))
     table.merge(payments(STORED), "stored")
     before = table.read()
-    with stop_before_commit("/versions/"):
+    with stop_before("create_text", "/versions/"):
         table.merge(payments(REFRESH), "refresh")
     assert rows_of(table.read()) == rows_of(before)
 
@@ -84,11 +66,52 @@ def test_a_merge_can_be_stopped_and_repeated(spark, payments, tmp_path, stop_bef
     assert {file for file in files if "program_year=2015" in file} < set(before.inputFiles())
 
 
+def test_a_merge_writes_only_what_changed(spark, payments, tmp_path):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "current"))
+
+    table = CurrentPayments(spark, str(tmp_path / "current"))
+    table.merge(payments([version(number, EARLY, 2016, 1) for number in range(100)]), "stored")
+    for published, year, written in ((MIDDLE, 2017, 102), (MIDDLE, 2017, 102), (LATE, 2016, 104), (MIDDLE, 2017, 104)):
+        table.merge(payments([version(7, published, year, 2)]), "refresh")
+        assert rows_written() == written
+    assert rows_of(table.read(), "record_id", "program_year", AMOUNT) == [(n, 2016, 1 + (n == 7)) for n in range(100)]
+
+
+def test_superseded_rows_are_hidden_until_their_year_is_folded(spark, payments, tmp_path):
+    table = CurrentPayments(spark, str(tmp_path / "current"), fold_share=1)
+    for publication, origin in ((STORED, "stored"), (REFRESH, "refresh"), (REFRESH, "refresh")):
+        table.merge(payments(publication), origin)
+    assert rows_of(table.read(), "record_id", "program_year", AMOUNT) == MERGED
+
+
+def test_archived_versions_are_added_once(spark, payments, feed, tmp_path):
+    dataset, rejects, report, header = (str(tmp_path / name) for name in ("research", "rejects", "report", "header"))
+    write_parquet(payments([version(1, EARLY, 2016, 1)] * 2, "research_v1"), dataset, partition_by=["program_year"])
+    (tmp_path / "header").write_text(RESEARCH_MESSAGE.header)
+    sent = [("01", EARLY, 10), ("1", LATE, 20), ("1", LATE, 30), ("x", LATE, 40), ("2", "", 50)]
+    feed.send(*(json_record(record_id=n, published=day, amount=amount, program_year="2016") for n, day, amount in sent))
+    feed.run(start_archive, header, with_ids=True)
+    for _ in range(2):
+        assert rows_of(add_and_report(spark, feed.output, dataset, rejects, report)) == [(None, 2016, 2, 1, 22.0)]
+    reasons = rows_of(spark.read.parquet(rejects), "message_id", "reject_reason")
+    assert reasons == [(4, "record_id"), (5, "publication_date")]
+    assert set(payments([], "research_v2").dtypes) < set(read_merged(spark, dataset).dtypes)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_the_number_of_files_grows_with_the_rows(spark, tmp_path, partition_by):
+    for n_rows in (300, 1200):
+        rows = spark.range(n_rows).withColumn("year", F.lit(2016))
+        replace_compacted(rows, str(tmp_path / "out"), partition_by, rows_per_file=100)
+        assert len(data_files(tmp_path / "out")) == n_rows // 100
+
+
 @pytest.mark.parametrize("stopped_at", ["/ledger/", "/totals/"])
-def test_totals_can_be_stopped_and_repeated(spark, payments, tmp_path, stop_before_commit, stopped_at):
+def test_totals_can_be_stopped_and_repeated(spark, payments, tmp_path, stop_before, stopped_at):
     totals = FundingTotals(spark, str(tmp_path / "funding"))
     totals.apply(payments(STORED))
-    with stop_before_commit(stopped_at):
+    with stop_before("create_text", stopped_at):
         totals.apply(payments(REFRESH))
     for _ in range(2):
         totals.apply(payments(REFRESH))
