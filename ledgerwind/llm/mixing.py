@@ -8,16 +8,18 @@ demand reaches its place in the queue. Sorting by those moments interleaves the
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwind.llm.corpus import read_documents, word_count
+from ledgerwind.sources import storage
 from ledgerwind.workspace import materialize
 
 MAX_EPOCHS = 3
@@ -53,6 +55,11 @@ class Curriculum:
             if len(weights) != len(self.moments) or not all(0 <= weight < np.inf for weight in weights):
                 raise ValueError(f"{source} needs a weight of 0 or more for each moment")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Curriculum:
+        """From a JSON object with `weights` and, if they are not just the start and the end, `moments`."""
+        return cls(**json.loads(storage.read_text(spark, path)))
+
 
 def tiered_curriculum(docs: DataFrame, tiers: Sequence[Sequence[float]] = TIERS) -> Curriculum:
     """Deal `tiers` out in turn to the sources of `docs`, ordered by code point with null last."""
@@ -138,7 +145,7 @@ def _per_source(summary: DataFrame) -> list:
     return rows
 
 
-def _sum_before(order) -> Column:
+def _sum_before(order: WindowSpec) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
