@@ -63,7 +63,8 @@ def drop_exact_copies(docs: DataFrame, salts: int = SALTS, digest: Callable[[Col
     )
     winners = _combine(entrants, {"row": F.max_by("row", "rank"), "rank": F.max("rank")}, salts)
     text = F.when(F.col("row.has_text"), F.col("text"))
-    return winners.select(*((F.col("row.others")[name] if name in names else text).alias(name) for name in docs.columns))
+    restored = ((F.col("row.others")[name] if name in names else text).alias(name) for name in docs.columns)
+    return winners.select(*restored)
 
 
 def _combine(entrants: DataFrame, merges: Mapping[str, Column], salts: int) -> DataFrame:

@@ -114,7 +114,8 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, profile_size: int =
         langs, scores, margins = map(pa.array, zip(*map(identify, rows["text"].to_pylist())))
         return pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": langs, "score": scores, "margin": margins})
 
-    return map_texts(ids_and_texts(docs), identify_slice, "doc_id bigint, lang_pred string, score double, margin double")
+    schema = "doc_id bigint, lang_pred string, score double, margin double"
+    return map_texts(ids_and_texts(docs), identify_slice, schema)
 
 
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:

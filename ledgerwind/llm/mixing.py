@@ -165,10 +165,13 @@ def _lined_up(stretches: DataFrame) -> DataFrame:
     below, above = F.max(edge).over(queue.orderBy("mark")), F.min(edge).over(queue.orderBy(F.desc("mark")))
     tried = marks.withColumn("miss", F.least(F.col("mark") - below, above - F.col("mark"))).where("start IS NOT NULL")
     best = tried.groupBy("queue").agg(F.min(F.struct("miss", "start"))["start"].alias("start"))
-    return ring.join(best, "queue").selectExpr("queue", "stretch", "pmod(ahead - start, greatest(source_size, 1)) AS ahead")
+    turned = "pmod(ahead - start, greatest(source_size, 1)) AS ahead"
+    return ring.join(best, "queue").selectExpr("queue", "stretch", turned)
 
 
-def _demands(sizes: Mapping[str | None, int], curriculum: Curriculum, budget: float | None, max_epochs: int) -> pa.Table:
+def _demands(
+    sizes: Mapping[str | None, int], curriculum: Curriculum, budget: float | None, max_epochs: int
+) -> pa.Table:
     """Each source's target, and its own demand and that of all sources in each phase between two moments.
 
     When a fraction u of a phase has passed, the demand is begin + rate * u + growth * u² / 2.

@@ -9,7 +9,8 @@ WITH split AS (
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
+    SELECT row_no, place,
+           list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
     FROM placed
 ), repeats AS (
     SELECT row_no, place FROM windows WHERE len(run) = 5 QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1
@@ -17,9 +18,11 @@ WITH split AS (
     SELECT row_no, count(DISTINCT place + step) AS n FROM repeats, range(5) AS steps(step) GROUP BY row_no
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n, 0) AS n_repeat_words, len(lines) AS n_lines,
-           len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS n_letters, len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+           len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS n_letters,
+           len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
            len(regexp_extract_all(body, '!')) AS n_exclamations
     FROM split LEFT JOIN covered USING (row_no)
 ), ledger AS (
