@@ -19,7 +19,7 @@ EXPORT_SETTINGS = {"header_names": True, "signed_integers": True, "multiline": T
 
 
 def value_ranges(table: DataFrame) -> DataFrame:
-    """For each column, its values that are neither null nor ''. For integers, also those below zero and the extremes."""
+    """For each column, its values that are neither null nor ''. For integers, also the negative and extreme ones."""
 
     def figures(name: str, kind: str) -> str:
         value = quoted(name)

@@ -28,7 +28,8 @@ SELECT column_name, count(nullif(value, '')) AS n_values,
        CASE WHEN is_integer THEN count(*) FILTER (TRY_CAST(value AS BIGINT) < 0) END AS n_negative,
        min(TRY_CAST(value AS BIGINT)) FILTER (is_integer) AS min_value,
        max(TRY_CAST(value AS BIGINT)) FILTER (is_integer) AS max_value
-FROM (SELECT unnest({list(_NAMES.values())}) AS column_name, unnest({[name in _INTEGERS for name in _NAMES]}) AS is_integer)
+FROM (SELECT unnest({list(_NAMES.values())}) AS column_name,
+             unnest({[name in _INTEGERS for name in _NAMES]}) AS is_integer)
 LEFT JOIN ({_VALUES}) USING (column_name)
 GROUP BY column_name, is_integer
 """

@@ -18,7 +18,8 @@ def records_sql(lines: str, line_break: str) -> str:
                unnest(string_split(states[2:], '')) = '0' AS closes
         FROM folded
     ), numbered AS (
-        SELECT *, count_if(closes) OVER (PARTITION BY source_file ORDER BY line_id) - closes::INT AS record_no FROM placed
+        SELECT *, count_if(closes) OVER (PARTITION BY source_file ORDER BY line_id) - closes::INT AS record_no
+        FROM placed
     )
     SELECT source_file, layout, min(line_id) AS line_id, count(*)::INT AS n_lines,
            string_agg(line_text, '{line_break}' ORDER BY line_id) AS line_text

@@ -68,7 +68,8 @@ def reprocess(spark: SparkSession, path: str, datasets: Mapping[str, str], repai
                 own = lines.where((F.col("dataset") == dataset) & (F.col("layout") == name))
                 tried = materialize(repaired_lines(own, layout, repairs), "repaired")
                 new = tried.where(F.col(REASON).isNull()).join(loaded, _ORIGIN, "anti")
-                write_parquet(new.selectExpr(*map(quoted, layout.columns), *_ORIGIN), folder, partition_by=[PROGRAM_YEAR])
+                rows = new.selectExpr(*map(quoted, layout.columns), *_ORIGIN)
+                write_parquet(rows, folder, partition_by=[PROGRAM_YEAR])
                 staying.append(tried.withColumn("reason", F.col(REASON)).select(*lines.columns).dropna(subset="reason"))
         quarantine.commit(version, union_aligned(staying), replacing=version.folders)
 

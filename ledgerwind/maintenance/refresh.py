@@ -70,7 +70,8 @@ class CurrentPayments:
             offered = incoming.select("record_id", _version().alias("offered"), F.col("_content").alias("content"))
             held = _standing(stored).select(*_ROW_KEY, PROGRAM_YEAR, _version().alias("held"), "_content")
             wins = "offered > held OR offered = held AND content <> _content AS wins"
-            contests = materialize(held.join(offered, "record_id").selectExpr(*_ROW_KEY, PROGRAM_YEAR, wins), "contests")
+            contests = held.join(offered, "record_id").selectExpr(*_ROW_KEY, PROGRAM_YEAR, wins)
+            contests = materialize(contests, "contests")
 
             winners = incoming.join(contests.where("NOT wins"), "record_id", "anti")
             notes = contests.where("wins").drop("wins").withColumn(_STATE, F.lit(_SUPERSEDED))
