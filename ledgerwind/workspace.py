@@ -32,20 +32,28 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _local_folder(spark)
+    files, location = storage.locate(spark, _local_folder())
+    files.deleteOnExit(location)
+    return _local_folder()
 
 
 @cache
-def _local_folder(spark: SparkSession) -> str:
-    temporary = "file:" + tempfile.mkdtemp(prefix="ledgerwind-")
-    files, location = storage.locate(spark, temporary)
-    files.deleteOnExit(location)
-    return temporary
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="ledgerwind-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that lasts until the application ends, or the `job_workspace` that it is made in."""
-    folder = f"{_JOB_FOLDER.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make an empty folder that lasts until the `job_workspace` that it is made in ends, or else the application."""
+    return _make_folder(spark, _JOB_FOLDER.get() or shared_folder(spark), label)
+
+
+def application_folder(spark: SparkSession, label: str) -> str:
+    """Make an empty folder that lasts until the application ends, even inside a `job_workspace`."""
+    return _make_folder(spark, shared_folder(spark), label)
+
+
+def _make_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     files, location = storage.locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
