@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.llm.ragged import run_offsets
 from ledgerwind.sources import storage
-from ledgerwind.workspace import new_folder
+from ledgerwind.workspace import application_folder
 
 SLICE_BYTES = 2 << 20
 
@@ -67,7 +67,7 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(package), package):
             archive.writestr(name, module.read_bytes())
-    files, location = storage.locate(spark, f"{new_folder(spark, 'package')}/{package}-tasks.zip")
+    files, location = storage.locate(spark, f"{application_folder(spark, 'package')}/{package}-tasks.zip")
     with closing(files.create(location)) as stream:
         stream.write(content.getvalue())
     context.addPyFile(files.makeQualified(location).toString())
