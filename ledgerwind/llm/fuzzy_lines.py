@@ -144,7 +144,5 @@ def _without_lines(texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the lines that it loses and a digest of the text that remains."""
-    return remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
-        "doc_id", "n_lines", "size(removed) AS n_removed", "removed", "sha2(text, 256) AS text_sha256"
-    )
+    """Every document without its repeated lines, with which and how many those were."""
+    return remove_repeated_lines(read_documents(spark, data_dir)).withColumn("n_removed", F.size("removed"))
