@@ -65,15 +65,19 @@ class ShingleMatcher:
             is_open = _overlaps(earlier, earlier_offsets[start : end + 1]) == 0
             is_open &= components[start:end, None] != components[start:end]
             if is_open.any():
-                plausible[start:end] = (is_open & self._may_be_similar(sketches, sketch_offsets[start : end + 1])).any(1)
+                is_open &= self._may_be_similar(sketches, sketch_offsets[start : end + 1])
+                plausible[start:end] = is_open.any(axis=1)
         return plausible
 
-    def links(self, tile: pa.RecordBatch) -> np.ndarray:
+    def links(self, rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+        return np.concatenate([start + self._tile_links(rows["text"][start:end]) for start, end in pairwise(offsets)])
+
+    def _tile_links(self, texts: pa.Array) -> np.ndarray:
         """Shingles are numbered by their words here, so no hash decides a link."""
-        words, columns, offsets = _shingles(tile["text"], self.width)
+        words, columns, offsets = _shingles(texts, self.width)
         numbers = columns[0]
         for column in columns[1:]:
-            numbers = pa.array(numbers.astype(np.int64) * (len(words) + 1) + column).dictionary_encode().indices.to_numpy()
+            numbers = _numbered(numbers.astype(np.int64) * (len(words) + 1) + column)
         sets = [_distinct(numbers[start:end]) for start, end in pairwise(offsets)]
         sizes = np.array(list(map(len, sets)))
         shared = _overlaps(np.concatenate(sets), offsets_of(sizes)).astype(np.int64)
@@ -105,6 +109,10 @@ def _shingles(texts: pa.Array, width: int) -> tuple[pa.Array, list[np.ndarray],
     return words.dictionary, [numbers[firsts + place] for place in range(width)], offsets_of(n_windows)
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
@@ -122,8 +130,7 @@ def _least_shared(percent: int, sketch_size: int) -> np.ndarray:
 
 def _unsettled_tiles(earlier: np.ndarray, earlier_offsets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The tiles in which no earlier value is common to all rows. In the others, every pair has met before."""
-    numbers = pa.array(earlier).dictionary_encode().indices.to_numpy()
-    keys, n_rows = np.unique(row_numbers(earlier_offsets[offsets]) << 32 | numbers, return_counts=True)
+    keys, n_rows = np.unique(row_numbers(earlier_offsets[offsets]) << 32 | _numbered(earlier), return_counts=True)
     tiles = keys >> 32
     return np.setdiff1d(np.arange(len(offsets) - 1), tiles[n_rows == np.diff(offsets)[tiles]])
 

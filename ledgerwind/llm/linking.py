@@ -12,7 +12,6 @@ the bucket's main component is compared with all of the bucket, block by block,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -35,8 +34,8 @@ class Matcher(Protocol):
     def shortlist(self, rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
         """Whether each row may be similar to another in its tile. The tiles lie between the `offsets`."""
 
-    def links(self, tile: pa.RecordBatch) -> np.ndarray:
-        """For each row, the first row that exact comparisons of their `text` connect it to."""
+    def links(self, rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+        """For each row, the first row of its tile that exact comparisons of their `text` connect it to."""
 
 
 def link_buckets(
@@ -134,8 +133,7 @@ def _shortlist(rows: DataFrame, matcher: Matcher) -> DataFrame:
 def _links(shortlisted: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     def link_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, offsets in whole_groups(batches, "tile"):
-            firsts = np.concatenate([start + matcher.links(tiles[start:end]) for start, end in pairwise(offsets)])
-            components = tiles["component"].to_numpy()
+            firsts, components = matcher.links(tiles, offsets), tiles["component"].to_numpy()
             links = pa.record_batch({"a": components, "b": components[firsts]})
             yield links.filter(components != components[firsts])
 
