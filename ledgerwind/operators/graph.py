@@ -7,7 +7,6 @@ lets a job outlive its executors.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerwind.workspace import materialize, scratch_folder
 
-# Bounds the links that a task holds at once: a million, with Arrow batches of the default size.
-BATCHES_PER_PIECE = 100
+# Bounds the links that a task holds at once.
+LINKS_PER_PIECE = 1_000_000
 NEIGHBOURS_PER_ROW = 4096
 _ITERATIONS_PER_TABLE = 5
 
 
-def connected_components(links: DataFrame, batches_per_piece: int = BATCHES_PER_PIECE) -> DataFrame:
+def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """`node` and `component` for every node of `links`. The component is named after one of its nodes.
 
     Each pass orders the nodes by a fresh hash. Tasks find the components within their own pieces of
@@ -30,15 +29,17 @@ def connected_components(links: DataFrame, batches_per_piece: int = BATCHES_PER_
     between merged nodes go on to the next pass. That merges at least as much as the randomised
     contraction of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020), so
     even a long chain takes a logarithmic number of passes, each on a smaller graph than the last.
+    The last pass is the one whose links fit one piece.
     """
     with scratch_folder(links.sparkSession, "components") as folder:
         merges: list[DataFrame] = []
         links = materialize(_unordered(links), "links", folder)
-        while not merges or not links.isEmpty():
-            merges.append(materialize(_first_connected(links, len(merges), batches_per_piece), "merges", folder))
+        while (n_pieces := -(-links.count() // links_per_piece)) > 1:
+            firsts = _first_connected(links.coalesce(n_pieces), len(merges), links_per_piece)
+            merges.append(materialize(firsts, "merges", folder))
             links = materialize(_contracted(links, merges[-1]), "links", folder)
 
-        components = merges.pop()
+        components = _first_connected(links.coalesce(1), len(merges), links_per_piece)
         while merges:
             later = components.toDF("component", "merged_into")
             merged = merges.pop().join(later, "component", "left")
@@ -85,7 +86,7 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def _first_connected(links: DataFrame, seed: int, batches_per_piece: int) -> DataFrame:
+def _first_connected(links: DataFrame, seed: int, links_per_piece: int) -> DataFrame:
     """For each node, the first node in hash order that some piece of the links connects it to.
 
     The task's functions are nested so that they travel with the job, without this package.
@@ -107,7 +108,14 @@ def _first_connected(links: DataFrame, seed: int, batches_per_piece: int) -> Dat
         return pa.table({"node": nodes, "first": nodes.take(first), "hash": hashes[in_order][first]})
 
     def firsts_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in batched(batches, batches_per_piece):
+        piece, n_links = [], 0
+        for batch in batches:
+            if n_links >= links_per_piece:
+                yield from firsts_in_piece(pa.Table.from_batches(piece)).to_batches()
+                piece, n_links = [], 0
+            piece.append(batch)
+            n_links += len(batch)
+        if n_links:
             yield from firsts_in_piece(pa.Table.from_batches(piece)).to_batches()
 
     id_type = links.schema["a"].dataType.simpleString()

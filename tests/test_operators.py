@@ -43,16 +43,15 @@ def test_exact_quantiles(spark):
     assert {key: values for key, *values in rows_of(found)} == expected
 
 
-@pytest.mark.parametrize("links_per_batch", [2, 10_000])
-def test_connected_components_of_chains_hubs_and_loners(spark, without_broadcasts, links_per_batch):
+@pytest.mark.parametrize("links_per_piece", [4, 20_000])
+def test_connected_components_of_chains_hubs_and_loners(spark, without_broadcasts, links_per_piece):
     rng = random.Random(2)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(300)] + [("hub", f"spoke{n}") for n in range(300)]
     links += [(str(rng.randrange(400)), str(rng.randrange(400))) for _ in range(220)] + [("loner", "loner")] * 2
     expected = {node: frozenset([node]) for link in links for node in link}
     for a, b in links:
         expected |= dict.fromkeys(expected[a] | expected[b], expected[a] | expected[b])
-    with job_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)}):
-        components = connected_components(frame_of(spark, links, "a string, b string"), batches_per_piece=2)
+    components = connected_components(frame_of(spark, links, "a string, b string"), links_per_piece)
     found = grouped(rows_of(components, "component", "node"))
     assert sorted(found.values()) == sorted(map(sorted, set(expected.values())))
     assert all(name in nodes for name, nodes in found.items())
