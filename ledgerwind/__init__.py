@@ -1,3 +1,3 @@
 """Spark jobs that load, maintain and report on payment disclosures and temperature feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -124,11 +124,8 @@ def store_lines(decoded: DataFrame, load: Load, dataset: str, rejects: str, repl
         return
 
     texts = [name for name in load.layout.columns if name not in (*load.layout.typed_columns, PROGRAM_YEAR)]
-    carrier, is_bad = texts[0] if texts else LINE, F.col(REASON).isNotNull()
-    packed = F.when(is_bad, F.to_json(F.struct(*REJECT_COLUMNS))).otherwise(F.col(carrier) if texts else None)
-    columns = map(quoted, dict.fromkeys([*load.layout.columns, carrier, _REJECTED]))
-    rows = _with_stored_names(decoded.withColumns({carrier: packed, _REJECTED: is_bad}).selectExpr(*columns), load)
-
+    carrier = texts[0] if texts else LINE
+    rows = _with_stored_names(_with_packed_rejects(decoded, load, carrier), load)
     with storage.draft_folder(spark, dataset) as draft:
         write_parquet(rows, draft, partition_by=[_REJECTED, *load.partition_by], max_files=load.max_files)
         drafted = spark.read.schema(rows.schema).parquet(draft)
@@ -141,6 +138,15 @@ def store_lines(decoded: DataFrame, load: Load, dataset: str, rejects: str, repl
             storage.move(spark, f"{draft}/{_REJECTED}=false", dataset)
 
 
+def _with_packed_rejects(decoded: DataFrame, load: Load, carrier: str) -> DataFrame:
+    """The dataset's columns and `is_rejected`. A bad line is in the column `carrier` as JSON, and has no year."""
+    is_bad = F.col(REASON).isNotNull()
+    packed = F.when(is_bad, F.to_json(F.struct(*REJECT_COLUMNS))).otherwise(F.col(carrier))
+    years = {PROGRAM_YEAR: F.when(~is_bad, F.col(PROGRAM_YEAR))} if load.by_year else {}
+    columns = dict.fromkeys([*load.layout.columns, carrier, _REJECTED])
+    return decoded.withColumns({carrier: packed, _REJECTED: is_bad, **years}).selectExpr(*map(quoted, columns))
+
+
 def _tolerated(decoded: DataFrame, load: Load) -> DataFrame:
     """The dataset's rows for a load that fails on a bad line, or that stores nulls for it."""
     columns = [quoted(name) for name in load.layout.columns]

@@ -29,8 +29,8 @@ def start_new_files(
     spark: SparkSession, loads: Sequence[Load], checkpoint: str, interval: str | None = LIVE_INTERVAL
 ) -> list[StreamingQuery]:
     """Append the records of each file that the `loads` have not seen yet, exactly once, and its rejects too."""
-    if replacing := [load.name for load in loads if load.mode is not Mode.APPEND]:
-        raise ValueError(f"only entries that append can follow new files, not {replacing}")
+    if unfit := [load.name for load in loads if load.mode is not Mode.APPEND or load.multiline]:
+        raise ValueError(f"only entries that append single lines can follow new files, not {unfit}")
     return [_start_entry(spark, load, f"{checkpoint}/{load.name}", interval) for load in loads]
 
 
