@@ -49,7 +49,7 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(np.asarray(offsets, np.int32), values)
 
 
 def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

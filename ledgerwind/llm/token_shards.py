@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerwind.llm.corpus import ids_and_texts, read_documents, read_tokenizer, tokenizer_path
-from ledgerwind.llm.ragged import as_lists, joined_lists, offsets_of, run_offsets, values_and_offsets
+from ledgerwind.llm.ragged import as_lists, offsets_of, run_offsets, values_and_offsets
 from ledgerwind.llm.tasks import map_batches, text_slices
 from ledgerwind.llm.wavelet import WaveletMatrix
+from ledgerwind.llm.word_encoder import load_encoder
 from ledgerwind.sources import storage
 from ledgerwind.workspace import new_folder
 
@@ -37,8 +36,7 @@ _SHARD = (
     "planes binary, directory binary"
 )
 _MANIFEST = "_manifest.json"
-_REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 250
+_SLICE_BYTES = 8 << 20
 
 
 def write_token_shards(
@@ -51,8 +49,8 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode every whole text, follow it by `end_id`, and write the ids in order of `doc_id` to the new folder `path`.
 
-    `tokenizer` is any file of the tokenizers library. If it drops white space and encodes each word by
-    itself, `by_word` gives the same ids much faster, by encoding each distinct word once.
+    `tokenizer` is any file of the tokenizers library. For lower-casing byte-level BPE with word ends,
+    `by_word` gives the same ids much faster, by encoding each distinct word once.
 
     A null or empty text is just the end id. A document is never split, so a very long one makes a longer
     shard. Every row is written: null ids come first, and rows with the same id go by a hash of their texts.
@@ -62,10 +60,11 @@ def write_token_shards(
     definition = read_tokenizer(spark, tokenizer)
 
     def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task_offset = _load_encoder(definition), 0
+        encoder, task_offset = load_encoder(definition), 0
         encode = encoder.encode_by_word if by_word else encoder.encode
         greatest = max(encoder.greatest_id, end_id)
-        encoded = (pa.table({"doc_id": rows["doc_id"], "ids": encode(rows["text"])}) for rows in text_slices(batches))
+        slices = text_slices(batches, _SLICE_BYTES)
+        encoded = (pa.table({"doc_id": rows["doc_id"], "ids": encode(rows["text"])}) for rows in slices)
         for shard in _cut_shards(encoded, tokens_per_shard):
             ids, offsets = values_and_offsets(shard["ids"].combine_chunks())
             ids = np.insert(ids.astype(np.min_scalar_type(greatest)), offsets[1:], end_id)
@@ -188,46 +187,6 @@ def _cut_shards(encoded: Iterable[pa.Table], tokens_per_shard: int) -> Iterator[
         yield pa.concat_tables(held)
 
 
-class _Encoder:
-    """A tokenizer of the library, with a bounded memory of the words that it has encoded."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        # Frequent words tend to be met early, so the later ones are forgotten.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            n_kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        places = pc.index_in(words.dictionary, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.dictionary.take(new)
-        new_ids = list(map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL)))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
-        return joined_lists(self._ids.take(places[words.indices.to_numpy()]), split.offsets.to_numpy())
-
-    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
-
-
-@lru_cache(maxsize=1)
-def _load_encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
 def shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shards, and read each one's place, length and checksum back from the files."""
     path = f"{new_folder(spark, 'tokens')}/shards"

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -6,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerwind.llm import token_shards
 from ledgerwind.llm.corpus import tokenizer_path
 from ledgerwind.llm.encoding import BYTE_BPE
 from ledgerwind.llm.token_shards import WORD_BPE, shard_checksums, write_token_shards
 from ledgerwind.llm.wavelet import WaveletMatrix
+from ledgerwind.llm.word_encoder import WordEncoder
 from ledgerwind.session import job_defaults
 from tests.llm.corpora import ODD_ROWS, bag, library_tokenizer, prose, sample_documents
 
@@ -63,12 +64,19 @@ def test_tokens_are_found_across_tasks_and_shards(spark, documents, tmp_path):
     assert bag(shards.occurrences(1)) == Counter((start + n - 1, doc_id, n - 1) for doc_id, start, n, _ in docs)
 
 
-def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(token_shards, "_REMEMBERED_BYTES", 2000)
-    encoder = token_shards._Encoder(library_tokenizer(WORD_BPE).to_str())
-    for seed in (1, 2, 1):
-        texts = pa.array([prose(seed, 300), "ΟΔΟΣ \u0301a İ\u2003b"])
+def test_encoding_by_word_gives_the_ids_of_whole_texts_even_when_words_are_forgotten():
+    encoder, chance = WordEncoder(library_tokenizer(WORD_BPE).to_str(), remembered_bytes=2000), random.Random(0)
+    pieces = [*"aJİΣßÿ÷.,!' \n\t1é\u030c\u2003\x1c", "Ab", "'s", "<|endoftext|>", "<|Endoftext|>", " word"]
+    for extra in ([], ["\x7f"], []):
+        texts = pa.array(["".join(chance.choices(pieces + extra, k=number % 9)) for number in range(3000)])
         assert encoder.encode_by_word(texts) == encoder.encode(texts)
+    for text in ("", " ", "A"):
+        assert encoder.encode_by_word(pa.array([text])) == encoder.encode(pa.array([text]))
+
+
+def test_a_tokenizer_that_heeds_spaces_cannot_encode_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(library_tokenizer(BYTE_BPE).to_str()).encode_by_word(pa.array(["text"]))
 
 
 def test_no_rows_give_no_tokens_and_a_folder_is_never_replaced(documents, tmp_path):
