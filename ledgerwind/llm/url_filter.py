@@ -97,14 +97,15 @@ def mine_rules(
         frequent = pairs.where(F.col("n") >= fewest).join(totals, "token")
         ranked = F.sort_array(F.collect_list(F.struct(F.expr("n / n_all"), "n", "token")), asc=False)["token"]
         basket = F.array_append(F.slice(ranked, 1, tokens_per_url), F.concat(F.lit("="), "verdict"))
-        baskets = join_summary(items, frequent, ["token", "verdict"]).groupBy("row", "verdict").agg(basket.alias("items"))
-        baskets = materialize(baskets, "baskets", folder)
+        offered = join_summary(items, frequent, ["token", "verdict"])
+        baskets = materialize(offered.groupBy("row", "verdict").agg(basket.alias("items")), "baskets", folder)
 
         share = min((fewest - 0.5) / max(baskets.count(), 1), 1.0)
         candidates = _candidates(FPGrowth(minSupport=share).fit(baskets).freqItemsets, frequent)
-        counted = _matches(examples.withColumnRenamed("verdict", "label"), candidates).groupBy("tokens", "verdict")
-        support = F.count_if(F.expr("label = verdict"))
-        rules = counted.agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+        alike = examples.groupBy(F.col("verdict").alias("label"), "url_tokens").count()
+        counted = _matches(alike, candidates).groupBy("tokens", "verdict")
+        support = F.expr("sum(IF(label = verdict, count, 0))")
+        rules = counted.agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
         strong = rules.where((F.col("support") >= fewest) & (F.col("confidence") >= min_confidence))
         return materialize(_without_redundant(materialize(strong, "strong", folder)), "url-rules")
 
