@@ -2,7 +2,8 @@
 
 A list of host and path rules comes first. URLs that it does not cover are judged by association rules:
 FP-growth mines the combinations of URL tokens that go with each verdict in labelled URLs, and the rules
-with enough support and confidence that no shorter rule equals are kept.
+with enough support and confidence that no shorter rule equals are kept. FP-growth lists every frequent
+subset of a URL, so the rules within URLs that are too long for that are grown one token at a time.
 
 Both kinds of rule are found through an inverted index, by host or by the rule's rarest token, so a URL
 meets only the few rules that can fit it. An index is broadcast only after its size has been measured.
@@ -10,7 +11,8 @@ meets only the few rules that can fit it. An index is broadcast only after its s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +30,8 @@ SITE_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.95
 FEWEST_EXAMPLES = 5
-# FP-growth lists every frequent subset of a URL's tokens, so this bounds its work.
-MINED_TOKENS_PER_URL = 10
+# FP-growth takes the URLs with up to this many frequent tokens. It divides the work, and never changes the rules.
+BASKET_SIZE = 10
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -73,14 +75,14 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    tokens_per_url: int = MINED_TOKENS_PER_URL,
+    basket_size: int = BASKET_SIZE,
 ) -> DataFrame:
     """Rules from rows with a `url` and its `verdict`: `tokens` (rarest first), `verdict`, `support` and `confidence`.
 
     A rule's `support` is the number of rows with its tokens and verdict. It must reach `min_support` of all
     rows, and `FEWEST_EXAMPLES`. Its `confidence` is their share of the rows with its tokens, and must beat
-    that of every rule with only some of them. Each row offers FP-growth its `tokens_per_url` tokens that go
-    with its verdict most often; the rules are then counted on all tokens of all rows.
+    that of every rule with only some of them. All such rules are found, in URLs of any length, and are counted
+    on all rows.
 
     Rows with a null URL or verdict teach nothing, and repeated rows count each time. No rows give no rules.
     """
@@ -95,17 +97,18 @@ def mine_rules(
         pairs = materialize(items.groupBy("token", "verdict").agg(F.count("*").alias("n")), "pairs", folder)
         totals = pairs.groupBy("token").agg(F.sum("n").alias("n_all"))
         frequent = pairs.where(F.col("n") >= fewest).join(totals, "token")
-        ranked = F.sort_array(F.collect_list(F.struct(F.expr("n / n_all"), "n", "token")), asc=False)["token"]
-        basket = F.array_append(F.slice(ranked, 1, tokens_per_url), F.concat(F.lit("="), "verdict"))
-        offered = join_summary(items, frequent, ["token", "verdict"])
-        baskets = materialize(offered.groupBy("row", "verdict").agg(basket.alias("items")), "baskets", folder)
+        baskets = join_summary(items, frequent, ["token", "verdict"]).groupBy("row", "verdict").agg(_rarest_first())
+        baskets = materialize(baskets.drop("row"), "baskets", folder)
+        fits = F.size("tokens") <= basket_size
+        n_short, n_long = baskets.agg(F.count_if(fits), F.count_if(~fits)).first()
 
-        share = min((fewest - 0.5) / max(baskets.count(), 1), 1.0)
-        candidates = _candidates(FPGrowth(minSupport=share).fit(baskets).freqItemsets, frequent)
         alike = examples.groupBy(F.col("verdict").alias("label"), "url_tokens").count()
-        counted = _matches(alike, candidates).groupBy("tokens", "verdict")
-        support = F.expr("sum(IF(label = verdict, count, 0))")
-        rules = counted.agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
+        share = min((fewest - 0.5) / max(n_short, 1), 1.0)
+        rules = _counted(_frequent_sets(baskets.where(fits), frequent, share), alike)
+        if n_long:
+            grown = _grown_rules(baskets.where(~fits), materialize(alike, "alike", folder), fewest, folder)
+            rules = reduce(DataFrame.unionByName, grown, rules).distinct()
+        rules = rules.selectExpr("tokens", "verdict", "support", "support / n_rows AS confidence")
         strong = rules.where((F.col("support") >= fewest) & (F.col("confidence") >= min_confidence))
         return materialize(_without_redundant(materialize(strong, "strong", folder)), "url-rules")
 
@@ -142,13 +145,44 @@ def _tokens() -> Column:
     return url_tokens(F.col("url")).alias("url_tokens")
 
 
-def _candidates(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The frequent sets with a verdict and some tokens, as `verdict` and `tokens`."""
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("n_all", "token")))["token"].alias("tokens")
+
+
+def _frequent_sets(baskets: DataFrame, frequent: DataFrame, share: float) -> DataFrame:
+    """The sets of `tokens` that FP-growth finds together with a `verdict` in a `share` of the baskets."""
+    items = baskets.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
+    itemsets = FPGrowth(minSupport=share).fit(items).freqItemsets
     verdict = F.substring(F.get(F.filter("items", lambda item: item.startswith("=")), 0), 2, 1 << 30)
     tokens = itemsets.select("items", verdict.alias("verdict"), F.explode("items").alias("token"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_all", "token")))["token"]
-    sets = tokens.join(frequent, ["token", "verdict"]).groupBy("items", "verdict")
-    return sets.agg(rarest_first.alias("tokens")).drop("items")
+    return tokens.join(frequent, ["token", "verdict"]).groupBy("items", "verdict").agg(_rarest_first()).drop("items")
+
+
+def _grown_rules(baskets: DataFrame, alike: DataFrame, fewest: float, folder: str) -> Iterator[DataFrame]:
+    """The `_counted` rules within `baskets`: those of one token, then of two, and so on.
+
+    A rule grows only by a commoner token that narrows its rows, and only while some of those rows contradict
+    it. Whatever else it could grow into would be no more confident than a shorter rule.
+    """
+    holders = materialize(baskets.selectExpr("verdict AS label", "tokens AS url_tokens").distinct(), "long", folder)
+    singles = holders.selectExpr("label AS verdict", "explode(url_tokens) AS token")
+    candidates = singles.selectExpr("verdict", "array(token) AS tokens", "bigint(NULL) AS n_before")
+    commoner = "slice(url_tokens, int(array_position(url_tokens, element_at(tokens, -1))) + 1, size(url_tokens))"
+    is_useful = (F.col("support") >= fewest) & ~F.col("n_rows").eqNullSafe(F.col("n_before"))
+    while True:
+        rules = materialize(_counted(candidates.distinct(), alike).where(is_useful).drop("n_before"), "grown", folder)
+        yield rules
+        contradicted = rules.where("support < n_rows")
+        if contradicted.isEmpty():
+            return
+        held = _matches(holders, contradicted).where("label = verdict").withColumn("token", F.explode(F.expr(commoner)))
+        candidates = held.selectExpr("verdict", "array_append(tokens, token) AS tokens", "n_rows AS n_before")
+
+
+def _counted(candidates: DataFrame, alike: DataFrame) -> DataFrame:
+    """Each candidate with the `n_rows` that hold its tokens, and the `support` of those whose label is its verdict."""
+    totals = F.expr("sum(IF(label = verdict, count, 0)) AS support"), F.sum("count").alias("n_rows")
+    return _matches(alike, candidates).groupBy(*candidates.columns).agg(*totals)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

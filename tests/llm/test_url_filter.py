@@ -108,10 +108,31 @@ def test_the_list_beats_mined_rules_and_ties_block(spark):
     assert [row.verdict for row in sorted(judged.collect())] == [BLOCK, ALLOW, BLOCK, ALLOW, "unknown"]
 
 
-def test_a_flood_of_one_long_url_gives_few_rules(spark):
-    url = "http://spam.test/" + prose(1, 60).replace(" ", "/")
-    rules = mine_rules(spark.createDataFrame([(url, BLOCK)] * 50, LABELLED), tokens_per_url=4).collect()
-    assert [(len(rule.tokens), rule.support) for rule in rules] == [(1, 50)] * 4
+@pytest.mark.parametrize("basket_size", [0, 3])
+def test_the_basket_size_never_changes_the_rules(spark, basket_size):
+    chance, labelled = random.Random(1), []
+    for _ in range(300):
+        words = {word for word in ("free", "bets", "now", "news") if chance.random() < 0.6}
+        is_spam = {"free", "bets", "now"} <= words or chance.random() < 0.05
+        labelled.append((f"http://test/{'/'.join(sorted(words))}", BLOCK if is_spam else ALLOW))
+    rules = mine_rules(spark.createDataFrame(labelled, LABELLED), 0.02, 0.8, basket_size).collect()
+    mined = {(frozenset(row.tokens), row.verdict): row[2:] for row in rules}
+    assert mined == all_rules(labelled, 6, 0.8) and len(mined) == len(rules)
+    assert (frozenset({"path:free", "path:bets", "path:now"}), BLOCK) in mined
+
+
+def test_a_flood_of_one_long_url_loses_no_rule(spark):
+    path = prose(1, 60).replace(" ", "/")
+    flood = [(f"http://a/{path}?b", BLOCK)] * 50 + [(f"http://z/{path}", ALLOW)]
+    rows = flood + [("http://a/", ALLOW), ("http://z/?b", ALLOW)] * 4
+    mined = {frozenset(row.tokens): row[1:] for row in mine_rules(spark.createDataFrame(rows, LABELLED)).collect()}
+    words = tokens_of(f"http:///{path}")
+    pairs = [{"host:a", "query:b"}, *({word, other} for word in words for other in ("host:a", "query:b"))]
+    assert mined == {
+        frozenset({"host:z"}): (ALLOW, 5, 1),
+        **{frozenset({word}): (BLOCK, 50, 50 / 51) for word in words},
+        **{frozenset(pair): (BLOCK, 50, 1) for pair in pairs},
+    }
 
 
 @pytest.mark.parametrize("rows", [[], [("http://a.test/", BLOCK)]])
