@@ -61,7 +61,8 @@ def _parser() -> ArgumentParser:
     mix = add("mix", "put documents in training order", "curriculum")
     mix.add_argument("--budget", type=float, help="in words; by default as many as the documents have")
     mix.add_argument("--seed", type=int, default=0)
-    add("encode", "turn texts into byte-level BPE ids", "tokenizer")
+    encode = add("encode", "turn texts into byte-level BPE ids", "tokenizer")
+    encode.add_argument("--steps", action="store_true", help="number the rows of a stored mix in training order")
     add("decode", "turn such ids back into texts", "tokenizer")
     add("count", "count tokens, and keep the trees that edits need", "tokenizer")
     add("edit", "apply a table of edits to counted documents", "tokenizer", "edits")
@@ -97,6 +98,8 @@ def _result(rows: DataFrame, args: Namespace) -> DataFrame:
         case "mix":
             curriculum = mixing.Curriculum.load(spark, args.curriculum)
             return mixing.mix_sources(rows, curriculum, budget=args.budget, seed=args.seed)
+        case "encode" if args.steps:
+            return encoding.encode_documents(mixing.with_training_steps(rows), args.tokenizer, carry=["step"])
         case "encode":
             return encoding.encode_documents(rows, args.tokenizer)
         case "decode":

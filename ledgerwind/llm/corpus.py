@@ -27,8 +27,8 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+def ids_and_texts(docs: DataFrame, *others: str) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *others)
 
 
 def word_count() -> Column:

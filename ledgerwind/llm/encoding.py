@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwind.llm.byte_bpe import load_bpe
 from ledgerwind.llm.corpus import ids_and_texts, read_documents, read_tokenizer, tokenizer_path
@@ -18,12 +19,12 @@ from ledgerwind.llm.tasks import map_batches, map_texts
 BYTE_BPE = "byte_bpe_50k.json"
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, audit: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, audit: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """For every row: `doc_id`, the token `ids` of its whole text, and `n_tokens`.
 
     The ids are those of the tokenizers library for the byte-level BPE file `tokenizer`, with nothing added,
     cut or padded. `audit` adds `ids_sha256`, a digest of the ids as little-endian 32-bit integers, and the
-    text `decoded` from them.
+    text `decoded` from them. The columns named in `carry` follow unchanged.
 
     A null or empty text has no ids. Texts and words may be of any length. Of equal merges the leftmost
     goes first. Rows are encoded one by one, so null and repeated ids pass through, and no rows give no rows.
@@ -36,10 +37,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, audit: bool = False) -> Da
         columns = {"doc_id": rows["doc_id"], "ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
         if audit:
             columns |= {"ids_sha256": _digests(ids), "decoded": bpe.decode(ids)}
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | {name: rows[name] for name in carry})
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint" + (", ids_sha256 string, decoded string" if audit else "")
-    return map_texts(ids_and_texts(docs), encode_slice, schema)
+    fields = [*StructType.fromDDL(schema), *(docs.schema[name] for name in carry)]
+    return map_texts(ids_and_texts(docs, *carry), encode_slice, StructType(fields).toNullable())
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:

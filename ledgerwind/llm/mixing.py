@@ -15,10 +15,12 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwind.llm.corpus import read_documents, word_count
+from ledgerwind.operators.joins import join_summary
 from ledgerwind.sources import storage
 from ledgerwind.workspace import materialize
 
@@ -121,6 +123,24 @@ def mix_sources(docs: DataFrame, curriculum: Curriculum, **options) -> DataFrame
     return plan_training(docs, curriculum, **options).where("epoch IS NOT NULL").select("document.*")
 
 
+def with_training_steps(mixed: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `step` for every row of a stored mix: its number from 0 in the order of writing.
+
+    Spark reads files largest first, so a mix that is read back has lost its order. The files' names and
+    lengths restore it without a sort. Rows that do not come from files are stored first. Null and repeated
+    rows get steps like any other, and no rows give no rows.
+    """
+    try:
+        origin = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_training_steps(materialize(mixed.select("doc_id", "text"), "mixed"))
+    rows = mixed.select("doc_id", "text", origin["file_path"].alias("path"), origin["row_index"].alias("row"))
+    files = rows.groupBy("path").agg((F.max("row") + 1).alias("size"))
+    file, first = F.xxhash64("path").alias("file"), _sum_before(Window.orderBy(F.length("path"), "path"))
+    placed = join_summary(rows.select("*", file), files.select(file, first.alias("first")), ["file"])
+    return placed.select("doc_id", "text", (F.col("first") + F.col("row")).alias("step"))
+
+
 def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
     """Share `budget` by weight, and whatever is above a cap again among the rest, until nothing is."""
     targets, is_open = np.zeros(len(weights)), weights > 0

@@ -46,6 +46,7 @@ ODD_ROWS = [
 AWKWARD_COLUMNS = (
     *("row", "rank", "digest", "salt", "lane", "lanes", "kept", "keep_id", "size", "document", "queue", "position"),
     *("node", "variant", "component", "doc", "ids", "n_words", "n_tokens", "failures", "score", "others", "a.b c"),
+    *("step", "path", "file", "first", "_metadata"),
 )
 
 

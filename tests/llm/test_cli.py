@@ -21,6 +21,8 @@ def test_commands_take_each_others_output(spark, documents, tmp_path):
     run("exact-dedup", "quality")
     run("mix", "exact-dedup", "--curriculum", tmp_path / "mix.json", "--budget", 60)
     n_tokens = run("encode", "mix", *tokenizer).first().n_tokens
+    main(["encode", str(tmp_path / "mix"), str(tmp_path / "steps"), *tokenizer, "--steps"], spark)
+    assert bag(spark.read.parquet(str(tmp_path / "steps")), "step", "n_tokens") == {(0, n_tokens): 1, (1, n_tokens): 1}
     assert bag(run("decode", "encode", *tokenizer)) == {(2, text): 2}
     assert bag(run("count", "mix", *tokenizer), "n_tokens") == {(n_tokens,): 2}
 

@@ -4,8 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwind.llm.mixing import Curriculum, capped_targets, mix_sources, plan_training, source_mix, tiered_curriculum
-from tests.llm.corpora import ODD_ROWS, bag, sample_documents, words_of
+from ledgerwind.llm.mixing import (
+    Curriculum,
+    capped_targets,
+    mix_sources,
+    plan_training,
+    source_mix,
+    tiered_curriculum,
+    with_training_steps,
+)
+from tests.llm.corpora import ODD_ROWS, bag, prose, sample_documents, words_of
 
 SIZED = "doc_id bigint, source string, size bigint"
 
@@ -65,6 +73,23 @@ def test_the_plan_depends_on_the_seed_but_not_on_partitions(documents):
     assert order(docs, 0) == order(docs.repartition(7), 0) != order(docs, 1)
 
 
+def test_steps_restore_the_order_of_a_stored_mix(spark, documents, tmp_path):
+    rows = [(number, prose(number, 1 + number * 7 % 90), "abc"[number % 3]) for number in range(120)]
+    docs = documents(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(docs, tiered_curriculum(docs))
+    mixed.write.option("maxRecordsPerFile", 9).parquet(str(tmp_path / "mix"))
+    stored, planned = spark.read.parquet(str(tmp_path / "mix")), [row.doc_id for row in mixed.collect()]
+    assert [row.doc_id for row in stored.collect()] != planned
+    assert bag(with_training_steps(stored), "step", "doc_id") == Counter(enumerate(planned))
+
+
+def test_odd_and_unstored_rows_get_a_step_each(odd_documents, documents):
+    for docs in (odd_documents, documents([(None, None), (1, ""), (1, "")]), documents([])):
+        stepped = with_training_steps(docs).collect()
+        assert Counter(row[:2] for row in stepped) == bag(docs, "doc_id", "text")
+        assert sorted(row.step for row in stepped) == list(range(len(stepped)))
+
+
 def test_odd_rows(odd_documents):
     curriculum = tiered_curriculum(odd_documents)
     plan = plan_training(odd_documents, curriculum).collect()
