@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwind.llm.corpus import read_documents, tokenizer_path
 from ledgerwind.llm.encoding import BYTE_BPE, encode_documents
 from ledgerwind.llm.exact_copies import drop_exact_copies
-from ledgerwind.llm.mixing import mix_sources, tiered_curriculum
+from ledgerwind.llm.mixing import mix_sources, tiered_curriculum, with_training_steps
 from ledgerwind.llm.near_copies import drop_near_copies
 from ledgerwind.llm.quality import drop_rejected
 from ledgerwind.workspace import materialize
@@ -40,8 +40,11 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, with digests of them and of the text that they decode to. A null text has no ids."""
-    encoded = encode_documents(docs, tokenizer_path(BYTE_BPE), audit=True)
+    """Every row's token ids and `step` in training order, with digests of the ids and of the text that they decode to.
+
+    A null text has no ids.
+    """
+    encoded = encode_documents(with_training_steps(docs), tokenizer_path(BYTE_BPE), audit=True, carry=["step"])
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
