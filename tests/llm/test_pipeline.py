@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mix_by_curriculum, run
 from ledgerwind.llm.encoding import BYTE_BPE
 from tests.llm.corpora import bag, library_tokenizer, prose, with_changes
 
@@ -28,7 +28,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     library = library_tokenizer(BYTE_BPE)
     expected = {(number, tuple(library.encode(texts[number]).ids)): n for number, n in mixed.items()}
-    assert bag(run(spark, str(tmp_path)), "doc_id", "ids") == expected
+    encoded = run(spark, str(tmp_path))
+    assert bag(encoded, "doc_id", "ids") == expected
+    planned = mix_by_curriculum(spark, spark.read.parquet(str(tmp_path / "minhash_near_dedup")), str(tmp_path))
+    assert bag(encoded, "step", "doc_id") == Counter(enumerate(row.doc_id for row in planned.collect()))
 
 
 @pytest.mark.parametrize("name, stage", STAGES)
