@@ -21,6 +21,7 @@ SALTS = 256
 SALTS_FOR_ALL = 32
 
 _FIELD_BYTES = 8
+_BITS_PER_KEY = 3
 
 
 def full_outer_chain(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -98,15 +99,25 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows, without shuffling them, into those whose keys may be in `wanted` and those whose keys are not.
 
-    The split is made with a broadcast of the wanted keys' hashes. If those are too many, all rows
-    fall into the first part. Both frames must give the keys the same types.
+    The wanted keys set bits in a blocked Bloom filter, a table of 64-bit words that is broadcast. It has no
+    more words than `spark.sql.autoBroadcastJoinThreshold` allows, so ever more keys only let ever more other
+    rows into the first part. Rows with equal keys stay together. Both frames must give the keys the same types.
     """
-    hashed = F.xxhash64(*keys)
-    hashes = materialize(wanted.select(hashed.alias("_wanted")).distinct(), "wanted")
-    if not fits_broadcast(hashes):
+    n_words = broadcast_limit(rows.sparkSession) // (2 * _FIELD_BYTES)
+    if n_words < 1:
         return rows, rows.where(F.lit(False))
-    small, is_wanted = F.broadcast(hashes), hashed == F.col("_wanted")
-    return rows.join(small, is_wanted, "semi"), rows.join(small, is_wanted, "anti")
+    word, bits = _bloom_place(keys, n_words)
+    words = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "wanted"))
+    is_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, is_wanted, "semi"), rows.join(words, is_wanted, "anti")
+
+
+def _bloom_place(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
+    """The word that stands for a row's keys, and their bits in it. Each six low bits of their hash pick one."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))
+    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words, bits
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

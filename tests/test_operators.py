@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.graph import connected_components, page_rank
 from ledgerwind.operators.itemsets import frequent_itemsets
-from ledgerwind.operators.joins import asof_join, fits_broadcast, join_summary, prefilter, split_repeated
+from ledgerwind.operators.joins import asof_join, fits_broadcast, join_summary, prefilter, split_by_keys, split_repeated
 from ledgerwind.operators.quantiles import exact_quantiles
 from ledgerwind.operators.series import consecutive_pairs, fill_gaps, trailing_sum
 from ledgerwind.operators.similarity import similar_sets
@@ -166,6 +166,16 @@ def test_prefilter_broadcasts_only_within_the_limit(spark, limit, expected):
         assert rows_of(prefilter(rows, frame_of(spark, [(None,), ("x",), ("x",)], "key string"), ["key"])) == expected
 
 
+def test_keys_too_many_to_broadcast_still_spare_most_rows(spark):
+    rows = spark.range(100_000)
+    with job_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "8000"}):
+        wanted = rows.where("id % 20 = 0")
+        assert not fits_broadcast(wanted)
+        maybe, others = ({row.id for row in part.collect()} for part in split_by_keys(rows, wanted, ["id"]))
+    assert maybe >= set(range(0, 100_000, 20)) and others == set(range(100_000)) - maybe
+    assert len(others) > 85_000
+
+
 def test_a_table_is_measured_by_its_rows_and_not_its_compressed_files(spark):
     table = materialize(spark.range(2000).selectExpr("id", "struct(repeat('x', 10000)) AS note"), "notes")
     assert fits_broadcast(table.select("id"))
