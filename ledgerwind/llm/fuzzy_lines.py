@@ -3,10 +3,11 @@
 1. Each line is normalised and fingerprinted once. Lines that are then equal become one node.
 2. Nodes meet in one bucket for each block of their SimHash. Those with near fingerprints get their texts,
    and are linked if few edits part them. See `simhash`, and `linking` for buckets of any size.
-3. Of each connected group, the first occurrence stays.
+3. Similar lines can have fingerprints that are far apart, so `edit_join` then finds every link that is left.
+   It need not compare the members of a family that the fingerprints have connected.
+4. Of each connected group, the first occurrence stays.
 
-Only digests, fingerprints and line numbers are grouped, so a line that a third of all documents hold
-costs each task one row.
+Equal lines are grouped by their digests, so a line that a third of all documents hold costs each task one row.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.llm.corpus import read_documents
+from ledgerwind.llm.edit_join import further_links, length_blocks
 from ledgerwind.llm.lanes import join_by_lane, lane_bit
 from ledgerwind.llm.linking import STEPWISE, least_per_component, link_buckets
 from ledgerwind.llm.ragged import row_numbers
 from ledgerwind.llm.simhash import HALVES, LineMatcher, fingerprints, normalised
 from ledgerwind.llm.tasks import map_texts
+from ledgerwind.operators.graph import connected_components
 from ledgerwind.session import job_defaults
 from ledgerwind.workspace import materialize, scratch_folder
 
@@ -34,6 +37,8 @@ MAX_BITS = 28
 LINES_PER_BLOCK = 1024
 # A longer line takes the room of several in a block.
 _BYTES_PER_LINE = 4096
+# The exact join indexes a block anew for each meeting, which pays off only with larger blocks.
+_BLOCKS_PER_LENGTH_BLOCK = 4
 
 
 def remove_repeated_lines(
@@ -46,9 +51,9 @@ def remove_repeated_lines(
     """For every row: `doc_id`, its `text` without the repeated lines, its former `n_lines`, and the numbers `removed`.
 
     Lines end at \\n and are numbered from 0. They are compared whole, however long, without regard to case,
-    spacing and ASCII punctuation. Two are linked if their fingerprints agree in one of `blocks` blocks and
-    differ in at most `max_bits`, and their edit similarity is at least `similarity_percent`. That finds all
-    pairs within `blocks` - 1 bits and ever fewer beyond. The line with the least id and number stays.
+    spacing and ASCII punctuation. Two are linked whenever their edit similarity is at least `similarity_percent`.
+    Of each connected group, the line with the least id and number stays. `blocks` and `max_bits` decide which
+    links the fingerprints find ahead of the exact join; like `lines_per_block`, they do not change the result.
 
     Lines without a word always stay. A null text stays null and has no lines; a text that loses all its lines
     becomes empty. A null id ranks first. Repeated rows are one document and each get its result; different
@@ -65,10 +70,13 @@ def remove_repeated_lines(
             return seats.join(nodes.select("node", *HALVES), "node")
 
         def texts_of(wanted: DataFrame) -> DataFrame:
-            return _normalised_lines(texts, nodes.join(wanted, "node").select("node", "first.*"))
+            return _normalised_lines(texts, nodes.join(wanted, "node").select("node", "first.*"), ["node"])
 
         postings = nodes.select(F.explode(_buckets(matcher)).alias("bucket"), "node", "weight")
-        linked = link_buckets(postings, with_fingerprints, texts_of, matcher, lines_per_block, folder)
+        near = link_buckets(postings, with_fingerprints, texts_of, matcher, lines_per_block, folder)
+        by_length = length_blocks(_placed_lines(texts, nodes, near), nodes, lines_per_block * _BLOCKS_PER_LENGTH_BLOCK)
+        further = further_links(materialize(by_length, "blocks", folder), similarity_percent, folder)
+        linked = connected_components(further.union(near.toDF("a", "b")))
         groups = least_per_component(linked.join(nodes.select("node", "first"), "node"), F.col("first"), "stays")
         repeated = nodes.join(groups.select("node", "stays"), "node", "left").where("n > 1 OR stays <> first")
         verdicts = repeated.selectExpr("digest", "lanes", "coalesce(stays, first) AS stays")
@@ -91,17 +99,18 @@ def _fingerprinted(texts: DataFrame) -> DataFrame:
                 "line_no": pa.array(worded - offsets[docs], pa.int32()),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, lines.to_pylist()), pa.binary()),
                 "weight": lengths[worded] // _BYTES_PER_LINE + 1,
+                "length": pc.utf8_length(lines.cast(pa.large_string())).to_numpy() - 1,
                 **dict(zip(HALVES, fingerprints(lines).T)),
             }
         )
 
-    schema = "doc struct<doc_id: bigint, variant: bigint>, line_no int, digest binary, weight bigint"
+    schema = "doc struct<doc_id: bigint, variant: bigint>, line_no int, digest binary, weight bigint, length bigint"
     return map_texts(texts.where("text IS NOT NULL"), fingerprint_slice, f"{schema}, low bigint, high bigint")
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
     """The `node` numbers mean something only once this table is stored."""
-    distinct = lines.groupBy("digest", "weight", *HALVES).agg(
+    distinct = lines.groupBy("digest", "weight", "length", *HALVES).agg(
         F.min(F.struct("doc", "line_no")).alias("first"),
         F.count("*").alias("n"),
         F.bit_or(lane_bit("doc", "line_no")).alias("lanes"),
@@ -118,17 +127,26 @@ def _buckets(matcher: LineMatcher) -> Column:
     return F.array(*buckets)
 
 
-def _normalised_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`node` and `text` for the lines `wanted` by their `doc` and `line_no`."""
+def _placed_lines(texts: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Every node with its `length`, `text` and `component`, which is the node itself unless it is `linked`."""
+    placed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    carried = ["node", "component", "length"]
+    return _normalised_lines(texts, placed.select(*carried, "first.*"), carried)
+
+
+def _normalised_lines(texts: DataFrame, wanted: DataFrame, carried: list[str]) -> DataFrame:
+    """The integers `carried` and the `text` for the lines `wanted` by their `doc` and `line_no`."""
 
     def pick_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         split, picks = pc.split_pattern(rows["text"], "\n"), rows["picks"].flatten()
         firsts = np.repeat(split.offsets.to_numpy()[:-1], rows["picks"].value_lengths())
         lines = split.flatten().take(firsts + picks.field("line_no").to_numpy())
-        return pa.record_batch({"node": picks.field("node"), "text": normalised(lines).cast(pa.binary())})
+        columns = {name: picks.field(name) for name in carried}
+        return pa.record_batch({**columns, "text": normalised(lines).cast(pa.binary())})
 
-    picks = wanted.groupBy("doc").agg(F.collect_list(F.struct("node", "line_no")).alias("picks"))
-    return map_texts(texts.join(picks, "doc").dropDuplicates(["doc"]), pick_slice, "node bigint, text binary")
+    picks = wanted.groupBy("doc").agg(F.collect_list(F.struct(*carried, "line_no")).alias("picks"))
+    schema = ", ".join([*(f"{name} bigint" for name in carried), "text binary"])
+    return map_texts(texts.join(picks, "doc").dropDuplicates(["doc"]), pick_slice, schema)
 
 
 def _without_lines(texts: DataFrame) -> DataFrame:
